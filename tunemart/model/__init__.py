@@ -1,0 +1 @@
+"""Declared schemas: the event topics and the star schema."""

@@ -1,0 +1,116 @@
+"""The star schema: seven dimensions, one bridge and two facts."""
+
+from tunemart.functions.epoch import DATE_PARTS
+from tunemart.functions.keys import EVENT, LOCATION, SESSION, SONG, WIDE_KEYS, KeyScheme
+from tunemart.model.tables import Table
+
+# Type-2 validity: epoch milliseconds, a null end while open, and 1 for the current version.
+VALIDITY_DDL = "record_valid_from bigint, record_valid_to bigint, is_record_valid int"
+
+
+class StarSchema:
+    """The warehouse tables under one key scheme, which decides the type of the ``*SK`` columns.
+
+    Table and column names are those that existing dashboards query.
+    """
+
+    def __init__(self, keys: KeyScheme = WIDE_KEYS) -> None:
+        self.keys = keys
+        sk = keys.sql_type
+        calendar = "timestamp timestamp, timestamp_unix bigint, year int, month int, day int"
+
+        self.song_dim = Table("SongDim", f"SongSK {sk}, artist string, song string", key=SONG)
+        self.user_dim = Table(
+            "UserDim",
+            "userId bigint, firstName string, lastName string, gender string, "
+            "registration_ts bigint, registration_city string, registration_zip string, "
+            "registration_state string, registration_lon double, registration_lat double",
+            key=("user_id",),
+        )
+        self.date_dim = Table("DateDim", f"DateSK {sk}, {calendar}", key=("date_sk", *DATE_PARTS))
+        self.date_time_dim = Table(
+            "DateTimeDim",
+            f"DateTimeSK {sk}, {calendar}, hour int, minute int, second int",
+            key=("date_time_sk", "timestamp"),
+            clustered_by="date_time_sk",
+        )
+        self.location_dim = Table(
+            "LocationDim",
+            f"LocationSK {sk}, city string, zip string, state string, lon double, lat double",
+            key=LOCATION,
+        )
+        self.event_dim = Table(
+            "EventDim",
+            f"EventSK {sk}, userId bigint, itemInSession bigint, sessionId bigint, "
+            "userAgent string, page string, auth string, method string, status int, "
+            "level string, is_listen_event int",
+            key=EVENT,
+            clustered_by="session_id",
+        )
+        self.session_dim = Table(
+            "SessionDim",
+            f"SessionSK {sk}, sessionId bigint, userId bigint",
+            key=SESSION,
+            clustered_by="session_id",
+        )
+        self.bridge = Table(
+            "EventSessionBridge",
+            f"SessionSK {sk}, EventSK {sk}",
+            key=("session_sk", "event_sk"),
+            clustered_by="event_sk",
+        )
+        self.event_fact = Table(
+            "EventFact",
+            f"userId bigint, EventSK {sk}, DateTimeSK {sk}, DateSK {sk}, LocationSK {sk}, "
+            f"SongSK {sk}, timestamp bigint, level string, duration double, is_moving int, "
+            "consecutive_no_song int, is_first_listen_event int, is_last_listen_event int, "
+            f"is_song_skipped int, next_listen_event_time_gap int, {VALIDITY_DDL}",
+            key=("event_sk", "record_valid_from"),
+            revisable=True,
+        )
+        self.session_fact = Table(
+            "SessionFact",
+            f"userId bigint, DateSK {sk}, DateTimeSK {sk}, session_start_ts bigint, "
+            "session_end_ts bigint, level string, session_duration double, "
+            f"primary_s_location {sk}, SessionSK {sk}, {VALIDITY_DDL}",
+            key=("session_sk", "record_valid_from"),
+            revisable=True,
+        )
+
+        # A working table beside the star. EventFact lacks a play's artist, coordinates and
+        # natural key, which are needed to correct its features when a neighbour arrives.
+        self.play_log = Table(
+            "PlayLog",
+            f"session_id bigint, item_in_session bigint, event_sk {sk}, song_sk {sk}, "
+            f"location_sk {sk}, user_id bigint, ts bigint, level string, duration double, "
+            "artist string, lon double, lat double",
+            key=EVENT,
+            clustered_by="session_id",
+        )
+
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        """The ten tables of the star."""
+        return (
+            self.song_dim,
+            self.user_dim,
+            self.date_dim,
+            self.date_time_dim,
+            self.location_dim,
+            self.event_dim,
+            self.session_dim,
+            self.bridge,
+            self.event_fact,
+            self.session_fact,
+        )
+
+
+STAR = StarSchema()
+
+# The type-2 session table of an earlier warehouse, with MD5 keys.
+LEGACY_SESSION_FACTS = Table(
+    "legacy_session_facts",
+    "session_sk string, user_id bigint, date_sk string, date_time_sk string, "
+    "session_start_ts bigint, session_end_ts bigint, level string, session_duration double, "
+    f"primary_s_location string, {VALIDITY_DDL}",
+)

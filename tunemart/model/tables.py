@@ -1,0 +1,83 @@
+"""Table declarations."""
+
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Literal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+from tunemart.functions.columns import snake_case
+
+
+class SchemaMismatch(ValueError):
+    """A DataFrame lacks declared columns or holds them in another type."""
+
+
+@dataclass(frozen=True)
+class Table:
+    """The name, columns and grain of a table.
+
+    Messages and stored tables spell columns as ``ddl`` does (``userId``, ``SongSK``). Everywhere
+    else, including ``key`` and ``clustered_by``, they go by their snake_case names.
+
+    Attributes:
+        key: the columns that identify a row. Null counts as a value.
+        revisable: whether a later load may supersede a row by writing its key again.
+        clustered_by: a never-null column whose values lie close together within one load.
+            Files are sorted by it, so that lookups can skip those outside a batch's range.
+        file_format: how the table is kept in a folder; databases ignore it.
+    """
+
+    name: str
+    ddl: str
+    key: tuple[str, ...] = ()
+    revisable: bool = False
+    clustered_by: str | None = None
+    file_format: Literal["parquet", "csv"] = "parquet"
+
+    @cached_property
+    def stored_schema(self) -> StructType:
+        """The schema under the declared spelling."""
+        return StructType.fromDDL(self.ddl)
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The schema under snake_case names."""
+        return StructType(
+            [StructField(snake_case(field.name), field.dataType) for field in self.stored_schema]
+        )
+
+    @property
+    def columns(self) -> list[str]:
+        """The snake_case column names, in declared order."""
+        return self.schema.fieldNames()
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that Spark optimises out of joins and unions."""
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._types.items())
+        return spark.range(0).selectExpr(*nulls).limit(0)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Keep exactly the declared columns, in their order and types."""
+        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._types.items())
+        return rows.selectExpr(*casts)
+
+    def to_stored(self, rows: DataFrame) -> DataFrame:
+        """Conform the rows and give the columns their declared spelling."""
+        return self.conform(rows).toDF(*self.stored_schema.fieldNames())
+
+    def check(self, rows: DataFrame) -> None:
+        """Raise `SchemaMismatch` unless ``rows`` has every declared column in its type."""
+        found = dict(rows.dtypes)
+        problems = [
+            f"{name} should be {kind} but is {found.get(name, 'missing')}"
+            for name, kind in self._types.items()
+            if found.get(name) != kind
+        ]
+        if problems:
+            raise SchemaMismatch(f"{self.name}: {'; '.join(problems)}")
+
+    @property
+    def _types(self) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in self.schema}

@@ -1,0 +1,56 @@
+"""The four event topics and the other inputs of the warehouse.
+
+``ts`` and ``registration`` are epoch milliseconds. Any message field may be null.
+"""
+
+from functools import cache
+
+from tunemart.model.tables import Table
+
+# The message fields that all topics share, in message order.
+_VISITOR = (
+    "level string, itemInSession bigint, city string, zip string, state string, "
+    "userAgent string, lon double, lat double, userId bigint, lastName string, "
+    "firstName string, gender string, registration bigint"
+)
+_TRACK = "artist string, song string, duration double"
+
+PAGE_VIEWS = Table(
+    "page_view_events",
+    "ts bigint, sessionId bigint, page string, auth string, method string, status int, "
+    f"{_VISITOR}, {_TRACK}",
+)
+LISTENS = Table("listen_events", f"{_TRACK}, ts bigint, sessionId bigint, auth string, {_VISITOR}")
+LOGINS = Table("auth_events", f"ts bigint, sessionId bigint, {_VISITOR}, success string")
+STATUS_CHANGES = Table(
+    "status_change_events", f"ts bigint, sessionId bigint, auth string, {_VISITOR}"
+)
+TOPICS = (PAGE_VIEWS, LISTENS, LOGINS, STATUS_CHANGES)
+
+# Undecoded broker records. Records with the same topic and offset are copies of one message.
+RAW_MESSAGES = Table(
+    "topic_messages",
+    "topic string, msg_offset bigint, arrived_at timestamp, payload binary",
+    key=("topic", "msg_offset"),
+)
+
+# Messages that could not be loaded in full, with their original bytes.
+QUARANTINED_MESSAGES = Table(
+    "Rejected",
+    f"{RAW_MESSAGES.ddl}, reason string, bad_fields array<string>",
+    key=RAW_MESSAGES.key,
+    clustered_by="msg_offset",
+)
+
+# Archived listen CSV files, one row per line. Line 1 of each file is its header.
+CSV_LINES = Table(
+    "listen_csv_lines",
+    "file_name string, line_no bigint, line_text string",
+    key=("file_name", "line_no"),
+)
+
+
+@cache
+def event_log(topic: Table) -> Table:
+    """A topic's decoded log: its fields, plus each message's position and arrival time."""
+    return Table(topic.name, f"msg_offset bigint, arrived_at timestamp, {topic.ddl}")
