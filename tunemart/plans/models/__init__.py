@@ -1,0 +1 @@
+"""Queries that run graph algorithms and train models."""
