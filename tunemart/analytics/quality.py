@@ -13,10 +13,17 @@ from tunemart.functions.epoch import MINUTE_MS, utc_day
 from tunemart.functions.keys import EVENT, SESSION
 from tunemart.model.tables import Table
 from tunemart.model.topics import LISTENS, PAGE_VIEWS
-from tunemart.operators.joins import labelled_union, require_unique, union_all, with_every_label
-from tunemart.operators.profiling import group_sizes
+from tunemart.operators.joins import (
+    labelled_union,
+    one_to_one_join,
+    require_unique,
+    union_all,
+    with_every_label,
+)
+from tunemart.operators.profiling import group_sizes, shared_columns
+from tunemart.operators.ranking import first_per_key
 from tunemart.operators.sequence import Ordering, with_neighbours, with_running
-from tunemart.warehouse.events import SESSION_ITEMS, TWIN_KEY
+from tunemart.warehouse.events import ARRIVAL_ORDER, SESSION_ITEMS, TWIN_KEY
 
 QUALITY_REPORT = Table(
     "EventQualityReport",
@@ -105,6 +112,30 @@ def twin_check(listens: DataFrame, views: DataFrame, strict: bool = False) -> Da
     )
 
 
+def twin_agreement(listens: DataFrame, views: DataFrame) -> DataFrame:
+    """For each field that both topics carry, how many twins differ in it, null equal to null.
+
+    A listen and a page view are twins here if each is the first to arrive with their common key.
+    """
+    envelope = ("msg_offset", "arrived_at", *TWIN_KEY)
+    fields = [name for name in shared_columns(listens, views) if name not in envelope]
+
+    def first_deliveries(log: DataFrame, side: str) -> DataFrame:
+        first = first_per_key(log, TWIN_KEY, ARRIVAL_ORDER)
+        return first.select(*TWIN_KEY, F.struct(*fields).alias(side))
+
+    twins = one_to_one_join(
+        first_deliveries(listens, "listen"), first_deliveries(views, "view"), TWIN_KEY
+    )
+    differences = [
+        F.count_if(~F.col("listen")[name].eqNullSafe(F.col("view")[name])).alias(name)
+        for name in fields
+    ]
+    counts = twins.agg(F.count("*").alias("twins"), *differences)
+    by_field = counts.unpivot("twins", fields, "column_name", "disagreements")
+    return by_field.select("column_name", "twins", "disagreements")
+
+
 def before_registration(events: DataFrame) -> DataFrame:
     """The rows dated at or before their own registration, and by how many milliseconds."""
     return events.where(_not_after_registration()).select(

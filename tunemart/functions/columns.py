@@ -1,8 +1,6 @@
 """Small helpers for naming and testing columns."""
 
-import operator
 import re
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ def as_column(column: ColumnOrName) -> Column:
 
 def filled(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna`` it is pushed into file scans."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def flag(condition: Column) -> Column:

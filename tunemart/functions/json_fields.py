@@ -4,64 +4,79 @@
 ignores whatever follows the first value, and cannot tell an ill-typed field from an absent one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    IntegralType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+
+ILL_TYPED = "_ill_typed"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_mark"
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def parse_object(payload: Column, schema: StructType) -> Column:
     """Parse bytes that hold exactly one UTF-8 JSON object; anything else gives null.
 
-    Numeric fields come back as variants, to be read with `field_value` and `is_ill_typed`.
-    The payload is parsed as the first element of an array whose second element carries the
-    payload's hash. Finding the hash there proves that nothing followed the object.
+    The result has the schema's text and numeric fields. A text field takes any value as its JSON
+    text. A numeric field that holds anything but a number of its kind is null, and is named in
+    the sorted array `ILL_TYPED`. Sound payloads are parsed once, straight into their types. Only
+    the others are parsed again, with variants for numbers, to see what is wrong.
     """
-    fields = [
-        StructField(field.name, VariantType() if is_numeric(field) else StringType())
-        for field in schema
-    ]
-    element = StructType([*fields, StructField(_END_MARK, StringType())])
-    text = payload.cast("string")
-    mark = F.xxhash64(payload).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    parsed = F.from_json(F.when(F.is_valid_utf8(text), framed), ArrayType(element), _STANDARD_JSON)
-    # Testing the result inside a lambda keeps Spark from parsing it once per use.
-    whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END_MARK] == mark)
-    return F.get(F.get(whole, 0), 0)
+    numeric = [field for field in schema if isinstance(field.dataType, NumericType)]
+    declared = {field.name: field.dataType.simpleString() for field in schema}
+    lenient = declared | {field.name: "variant" for field in numeric}
+
+    def as_sound(fields: Column) -> Column:
+        values = (fields[name].alias(name) for name in declared)
+        return F.struct(*values, F.array().alias(ILL_TYPED))
 
+    def inspected(fields: Column) -> Column:
+        values = {name: fields[name] for name in declared}
+        faults = []
+        for field in sorted(numeric, key=lambda field: field.name):
+            fits = _fits(values[field.name], field)
+            values[field.name] = F.when(fits, values[field.name].try_cast(declared[field.name]))
+            faults.append(F.when(~fits, field.name))
+        named = (value.alias(name) for name, value in values.items())
+        return F.struct(*named, F.array_compact(F.array(*faults)).alias(ILL_TYPED))
 
-def is_numeric(field: StructField) -> bool:
-    """Whether the field is declared as a number, and so can be ill-typed."""
-    return isinstance(field.dataType, NumericType)
+    return F.coalesce(
+        _with_object(payload, declared, as_sound), _with_object(payload, lenient, inspected)
+    )
 
 
-def field_value(parsed: Column, field: StructField) -> Column:
-    """The field in its declared type; null if it is absent, null or ill-typed."""
-    value = parsed[field.name]
-    if not is_numeric(field):
-        return value
-    return F.when(_has_declared_type(value, field), value.try_cast(field.dataType))
+def _with_object(
+    payload: Column, types: dict[str, str], convert: Callable[[Column], Column]
+) -> Column:
+    """Convert the payload's fields if it is one object that parses without fault, else null.
+
+    The payload is framed as the first element of an array whose second element carries the
+    payload's hash. Finding the hash there proves that nothing followed the object.
+    """
+    text = payload.cast("string")
+    mark = F.xxhash64(payload).cast("string")
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_mark":"'), mark, F.lit('"}]}'))
+    fields = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
+    schema = f"items array<struct<{fields}_mark: string>>, fault string"
+    parsed = F.from_json(F.when(F.is_valid_utf8(text), framed), schema, _PARSER_OPTIONS)
 
+    def unframed(frame: Column) -> Column:
+        first, second = (F.get(frame["items"], index) for index in (0, 1))
+        is_whole = frame["fault"].isNull() & first.isNotNull() & (second["_mark"] == mark)
+        return F.when(is_whole, convert(first))
 
-def is_ill_typed(parsed: Column, field: StructField) -> Column:
-    """Whether a numeric field holds something other than null or a number of its kind."""
-    value = parsed[field.name]
-    return value.isNotNull() & ~F.is_variant_null(value) & ~_has_declared_type(value, field)
+    # Binding the result to a lambda variable keeps Spark from parsing once per use.
+    return F.get(F.transform(F.array(parsed), unframed), 0)
 
 
-def _has_declared_type(value: Column, field: StructField) -> Column:
-    found = F.schema_of_variant(value)
-    if isinstance(field.dataType, IntegralType):
-        return found == "BIGINT"
-    return F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+def _fits(value: Column, field: StructField) -> Column:
+    """Whether a variant is JSON null or a number of the field's kind; null if it is absent."""
+    kinds = ["VOID", "BIGINT"]
+    if not isinstance(field.dataType, IntegralType):
+        kinds += ["DECIMAL", "DOUBLE"]
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(kinds)

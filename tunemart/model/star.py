@@ -104,6 +104,18 @@ class StarSchema:
             self.session_fact,
         )
 
+    @property
+    def fact_dimensions(self) -> dict[Table, str]:
+        """The dimensions that EventFact points to, with the column that it joins them on."""
+        return {
+            self.song_dim: "song_sk",
+            self.user_dim: "user_id",
+            self.location_dim: "location_sk",
+            self.date_dim: "date_sk",
+            self.date_time_dim: "date_time_sk",
+            self.event_dim: "event_sk",
+        }
+
 
 STAR = StarSchema()
 

@@ -1,6 +1,5 @@
 """Decoding and archiving messages, reading and replaying CSV, and loading plain tables."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from tunemart.operators.joins import union_all
 from tunemart.plans.workspace import database, scratch_store, scratch_warehouse, stream_job
 from tunemart.sources import csv_archive
 from tunemart.sources.brokers import FolderBroker
-from tunemart.sources.folders import materialize, scratch_folder
+from tunemart.sources.folders import scratch_folder
 from tunemart.sources.logs import arrived_before, read_input, read_log
 from tunemart.sources.messages import decode_messages, of_topics
 from tunemart.streaming.archive import CSV_ARCHIVES, start_topic_archive
@@ -118,11 +117,8 @@ def database_dimension_append(
 
 
 def _archived_listens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines as events. The others are set aside in a quarantine table."""
-    parsed = csv_archive.parse_lines(read_input(spark, data_dir, CSV_LINES), LISTENS)
-    parsed = replace(parsed, rows=materialize(parsed.rows))
-    scratch_store(spark).write(csv_archive.QUARANTINED_LINES, parsed.invalid())
-    return parsed.valid()
+    lines = read_input(spark, data_dir, CSV_LINES)
+    return csv_archive.load_lines(lines, LISTENS, scratch_store(spark))
 
 
 def _two_loads(log: DataFrame, first_load: datetime) -> dict[int, DataFrame]:

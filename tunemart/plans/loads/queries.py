@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemart.analytics.listening import breakdown
 from tunemart.functions.epoch import to_millis
 from tunemart.functions.keys import EVENT, LOCATION, SESSION
 from tunemart.model.star import STAR
@@ -19,7 +20,7 @@ from tunemart.sources.logs import arrived_before, read_input, read_log
 from tunemart.sources.stores import LOAD_ID
 from tunemart.streaming.replay import replay, replay_runs
 from tunemart.streaming.star import start_event_load, start_warehouse_load
-from tunemart.warehouse import loads, reading
+from tunemart.warehouse import audits, loads, reading
 from tunemart.warehouse.facts import VERSIONED_EVENT_FACT
 from tunemart.warehouse.ledger import Snapshot, Warehouse
 from tunemart.warehouse.sessions import refresh_sessions, time_after_all_sessions
@@ -164,15 +165,23 @@ def messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all ten tables from the logs and read every fact back through its dimensions."""
-    warehouse = scratch_warehouse(spark)
-    listens, views = (read_log(spark, data_dir, topic) for topic in (LISTENS, PAGE_VIEWS))
-    loads.backfill(warehouse, listens, views)
     looked_up = ["artist", "song", "gender", "registration_state", "city", "state", "hour", "page"]
     return reading.read_facts(
-        warehouse.snapshot(), [*EVENT, "ts", "user_id", "duration", *looked_up]
+        _backfilled(spark, data_dir), [*EVENT, "ts", "user_id", "duration", *looked_up]
     )
 
 
+def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star schema and check its stored keys for collisions and orphans."""
+    return audits.integrity_report(_backfilled(spark, data_dir))
+
+
+def star_listening_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer from the stored star: listening by the user's gender and the calendar's month."""
+    columns = ["user_id", "duration", "gender", "month"]
+    return breakdown(reading.read_facts(_backfilled(spark, data_dir), columns), "gender", "month")
+
+
 def live_dashboard_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve daily figures from each finished load while the stream is writing the next one.
 
@@ -190,6 +199,13 @@ def live_dashboard_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(readings)
 
 
+def _backfilled(spark: SparkSession, data_dir: str) -> Snapshot:
+    warehouse = scratch_warehouse(spark)
+    listens, views = (read_log(spark, data_dir, topic) for topic in (LISTENS, PAGE_VIEWS))
+    loads.backfill(warehouse, listens, views)
+    return warehouse.snapshot()
+
+
 def _named_sessions(stored: Snapshot, *columns: str) -> DataFrame:
     """Session versions under their natural key. The fact's own user is its main listener."""
     versions = stored.read(STAR.session_fact).drop("user_id")

@@ -31,6 +31,12 @@ def listen_twin_check(spark: SparkSession, data_dir: str, strict: bool = False)
     return quality.twin_check(listens, read_log(spark, data_dir, PAGE_VIEWS), strict)
 
 
+def twin_field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for every field that they share, how often a listen and its page view disagree."""
+    listens = read_log(spark, data_dir, LISTENS)
+    return quality.twin_agreement(listens, read_log(spark, data_dir, PAGE_VIEWS))
+
+
 def listens_before_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the listens dated at or before their user's registration."""
     return quality.before_registration(read_log(spark, data_dir, LISTENS))
@@ -125,6 +131,12 @@ def events_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.ranked_group_sizes(listens, ["session_id"], "event_count")
 
 
+def events_per_session_and_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each user's part of each session by its number of listen events."""
+    listens = read_log(spark, data_dir, LISTENS)
+    return profiling.ranked_group_sizes(listens, ["session_id", "user_id"], "event_count")
+
+
 def viewers_without_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the users who viewed pages but never listened."""
     views, listens = (read_log(spark, data_dir, topic) for topic in (PAGE_VIEWS, LISTENS))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.sources.folders import scratch_folder
 from tunemart.sources.stores import FolderStore, JdbcStore
-from tunemart.streaming.replay import StreamingJob, replay
-from tunemart.streaming.runner import Step, start_steps
+from tunemart.streaming.replay import replay
+from tunemart.streaming.runner import Step, StreamingJob, start_steps
 from tunemart.warehouse.ledger import Snapshot, Warehouse
 
 DATABASE_SETTING = "spark.tunemart.jdbc.url"

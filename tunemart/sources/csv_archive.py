@@ -1,7 +1,5 @@
 """Reading archived CSV files line by line, and replaying them as messages."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,27 +8,13 @@ from tunemart.functions.epoch import exact_time
 from tunemart.model.tables import Table
 from tunemart.model.topics import CSV_LINES
 from tunemart.operators.sequence import Ordering, with_row_number
+from tunemart.sources.folders import materialize
 from tunemart.sources.messages import encode_message
+from tunemart.sources.stores import Store
 
 QUARANTINED_LINES = Table("RejectedLines", f"{CSV_LINES.ddl}, reason string", key=CSV_LINES.key)
 
 
-@dataclass(frozen=True)
-class ParsedLines:
-    """The outputs of parsing. Cache ``rows`` to feed both from one parse."""
-
-    rows: DataFrame
-    topic: Table
-
-    def valid(self) -> DataFrame:
-        """The typed events, each with its ``file_name`` and ``line_no``."""
-        return self.rows.where(F.isnull("reason")).select(*CSV_LINES.key, *self.topic.columns)
-
-    def invalid(self) -> DataFrame:
-        """The other lines with a ``reason``: ``malformed`` or ``bad_number``."""
-        return self.rows.where(F.isnotnull("reason")).select(*QUARANTINED_LINES.columns)
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as rows of `CSV_LINES`. Large files are still split over tasks."""
     lines = spark.read.text(path).select(
@@ -43,11 +27,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return CSV_LINES.conform(with_row_number(lines, in_file, "line_no"))
 
 
-def parse_lines(lines: DataFrame, topic: Table) -> ParsedLines:
+def parse_lines(lines: DataFrame, topic: Table) -> DataFrame:
     """Parse every line but a file's header as the topic's fields, in their declared order.
 
     A line is valid if it is a well-formed record with exactly those fields, and each numeric one
     is empty or a number of its type. Empty fields are null; other text is kept as written.
+    ``reason`` is null for a valid line, and otherwise ``malformed`` or ``bad_number``.
     """
     split = csv_fields.split_record(F.col("line_text"), len(topic.columns))
     # Exploding a single value keeps Spark from repeating the split for every field.
@@ -59,8 +44,16 @@ def parse_lines(lines: DataFrame, topic: Table) -> ParsedLines:
     }
     unreadable = F.array(*((text != "") & F.isnull(name) for name, text in texts.items()))
     reason = F.when(F.isnull("fields"), "malformed").when(F.array_max(unreadable), "bad_number")
-    rows = records.withColumns(values).withColumn("reason", reason).drop("fields")
-    return ParsedLines(rows, topic)
+    return records.withColumns(values).withColumn("reason", reason).drop("fields")
+
+
+def load_lines(lines: DataFrame, topic: Table, quarantine: Store) -> DataFrame:
+    """The valid lines as events, each with its file and line number. The rest is quarantined."""
+    is_valid = F.isnull("reason")
+    parsed = parse_lines(lines, topic)
+    parsed = materialize(parsed.withColumn("line_text", F.when(~is_valid, F.col("line_text"))))
+    quarantine.write(QUARANTINED_LINES, parsed.where(~is_valid))
+    return parsed.where(is_valid).select(*CSV_LINES.key, *topic.columns)
 
 
 def with_timestamps(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from tunemart.functions import json_fields
 from tunemart.functions.columns import snake_case
@@ -48,13 +48,13 @@ class DecodedMessages:
 
 def of_topics(messages: DataFrame, topics: Sequence[Table]) -> DataFrame:
     """Keep the raw messages of the given topics."""
-    return messages.where(F.col("topic").isin([topic.name for topic in topics]))
+    return messages.where(_topic_in(topics))
 
 
 def decode_messages(messages: DataFrame) -> DecodedMessages:
     """Decode a batch or stream of raw messages, each with its topic's declared fields.
 
-    Each payload is parsed once, nothing is shuffled, and only faulty messages keep their bytes.
+    Nothing is shuffled, other columns pass through, and only faulty messages keep their bytes.
     """
     declared = {field.name: field for topic in TOPICS for field in topic.stored_schema}
     parsed = json_fields.parse_object(F.col("payload"), StructType(list(declared.values())))
@@ -62,24 +62,23 @@ def decode_messages(messages: DataFrame) -> DecodedMessages:
     # repeating it.
     with_body = messages.withColumn("body", F.explode(F.array(parsed)))
 
-    body = F.col("body")
-    is_known = F.col("topic").isin([topic.name for topic in TOPICS])
-    ill_typed = [
-        F.when(is_known & json_fields.is_ill_typed(body, field), name)
-        for name, field in sorted(declared.items())
-        if json_fields.is_numeric(field)
-    ]
+    is_known = F.expr(_topic_in(TOPICS))
+    is_readable = is_known & F.isnotnull("body")
+    bad_fields = F.when(is_readable, F.col("body")[json_fields.ILL_TYPED]).otherwise(F.array())
     reason = (
         F.when(~is_known, "unknown_topic")
-        .when(F.coalesce(F.length("payload"), F.lit(0)) == 0, "empty")
-        .when(body.isNull(), "not_object")
-        .when(F.size("bad_fields") > 0, "wrong_type")
+        .when(F.zeroifnull(F.length("payload")) == 0, "empty")
+        .when(F.isnull("body"), "not_object")
+        .when(F.size(bad_fields) > 0, "wrong_type")
     )
-    rows = (
-        with_body.withColumn("bad_fields", F.array_compact(F.array(*ill_typed)))
-        .withColumns({"reason": reason, "is_readable": is_known & body.isNotNull()})
-        .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
-        .withColumns({snake_case(name): _topic_field(body, declared[name]) for name in declared})
+    rows = with_body.withColumns(
+        {
+            "is_readable": is_readable,
+            "reason": reason,
+            "bad_fields": bad_fields,
+            "payload": F.when(reason.isNotNull(), F.col("payload")),
+            **{snake_case(name): _topic_field(name) for name in declared},
+        }
     )
     return DecodedMessages(rows.drop("body"))
 
@@ -90,6 +89,10 @@ def encode_message(topic: Table) -> Column:
     return F.to_json(F.struct(*(F.col(snake_case(name)).alias(name) for name in names)))
 
 
-def _topic_field(body: Column, field: StructField) -> Column:
-    declaring = [topic.name for topic in TOPICS if field in topic.stored_schema.fields]
-    return F.when(F.col("topic").isin(declaring), json_fields.field_value(body, field))
+def _topic_field(name: str) -> Column:
+    declaring = [topic for topic in TOPICS if name in topic.stored_schema.fieldNames()]
+    return F.expr(f"IF({_topic_in(declaring)}, body.`{name}`, NULL)")
+
+
+def _topic_in(topics: Sequence[Table]) -> str:
+    return f"topic IN ({', '.join(repr(topic.name) for topic in topics)})"

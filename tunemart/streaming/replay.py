@@ -4,7 +4,7 @@ The rows are delivered unchanged, in consecutive ranges of ``msg_offset``. The j
 delivery and is then started anew from its checkpoint, as it would be under a scheduler.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -14,12 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.session import in_parallel
 from tunemart.sources.folders import temporary_folder
-from tunemart.streaming.runner import StreamTarget
+from tunemart.streaming.runner import StreamingJob, StreamTarget
 from tunemart.warehouse.ledger import Warehouse
 
-# Takes one stream per log, then a StreamTarget.
-type StreamingJob = Callable[..., StreamingQuery]
-
 DEFAULT_DELIVERIES = 2
 
 

@@ -13,6 +13,9 @@ from tunemart.warehouse.ledger import Load, Warehouse
 
 type Step = Callable[[Load, DataFrame], None]
 
+# Takes its input streams, then a StreamTarget.
+type StreamingJob = Callable[..., StreamingQuery]
+
 
 @dataclass(frozen=True)
 class StreamTarget:

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.functions.columns import filled
 from tunemart.functions.epoch import SECOND_MS, epoch_day, epoch_second
 from tunemart.functions.keys import EVENT, LOCATION, NATURAL_KEYS, Entity, key_text, murmur3_key
-from tunemart.model.star import STAR
+from tunemart.model.star import STAR, StarSchema
+from tunemart.model.tables import Table
 from tunemart.operators.joins import labelled_union, lookup_join
 from tunemart.warehouse.events import to_plays
+from tunemart.warehouse.ledger import Snapshot
 
 
 def compatible_keys(events: DataFrame, entities: Sequence[Entity] = tuple(Entity)) -> DataFrame:
@@ -61,6 +64,31 @@ def orphan_facts(listens: DataFrame, views: DataFrame) -> DataFrame:
     return plays.select(*EVENT, F.explode(F.array_compact(missing)).alias("missing_from"), "ts")
 
 
+def integrity_report(snapshot: Snapshot, star: StarSchema = STAR) -> DataFrame:
+    """For each dimension of the stored facts: its rows, shared keys and orphaned facts.
+
+    ``shared_keys`` counts the surrogate keys that stand for more than one row, and which would
+    therefore multiply facts in a join. Both sides are reduced to a count per key before they meet.
+    """
+    facts = snapshot.read(star.event_fact)
+
+    def check(table: Table, key: str) -> DataFrame:
+        sides = {"dimension": snapshot.read(table), "fact": facts.where(filled(key))}
+        per_key = (
+            labelled_union(sides, "side", key)
+            .groupBy(key)
+            .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+        )
+        return per_key.agg(
+            F.sum("dimension").alias("row_count"),
+            F.count_if(F.col("dimension") > 1).alias("shared_keys"),
+            F.sum(F.when(F.col("dimension") == 0, F.col("fact"))).alias("orphaned_facts"),
+        )
+
+    checks = {table.name: check(table, key) for table, key in star.fact_dimensions.items()}
+    return labelled_union(checks, "table_name").fillna(0)
+
+
 def _key_texts(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The ``key_text`` of each distinct natural key; for the calendar, of each distinct second."""
     seconds = events.select((epoch_second("ts") * SECOND_MS).alias("ts"))

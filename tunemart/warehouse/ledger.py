@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.model.tables import Table
-from tunemart.operators.joins import fits_broadcast, new_rows
+from tunemart.operators.joins import broadcast_limit, fits_broadcast, new_rows
 from tunemart.operators.ranking import first_per_key
 from tunemart.session import in_parallel
 from tunemart.sources.stores import LOAD_ID, Store
 
 LEDGER = Table("LoadLedger", "table_name string, action string")
 
-# The most 8-byte key hashes that a lookup broadcasts.
-_MAX_BROADCAST_KEYS = 2_000_000
+# The size of a broadcast row that holds one key hash.
+_HASH_ROW_BYTES = 16
 
 
 class Action(StrEnum):
@@ -248,7 +248,7 @@ def _narrowed(
         stored = stored.where(F.col(clustered_by).between(F.lit(low), F.lit(high)))
     else:
         size = batch.count()
-    if size > _MAX_BROADCAST_KEYS:
+    if size * _HASH_ROW_BYTES > broadcast_limit(batch.sparkSession):
         return stored
     wanted = F.broadcast(batch.select(F.xxhash64(*on).alias("_wanted")))
     return stored.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
