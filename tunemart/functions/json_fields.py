@@ -55,20 +55,22 @@ def _with_object(
 ) -> Column:
     """Convert the payload's fields if it is one object that parses without fault, else null.
 
-    The payload is framed as the first element of an array whose second element carries the
-    payload's hash. Finding the hash there proves that nothing followed the object.
+    The payload is framed in an array between two marks that carry its hash. Finding the marks in
+    first and third place proves that exactly one value lies between them.
     """
     text = payload.cast("string")
     mark = F.xxhash64(payload).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_mark":"'), mark, F.lit('"}]}'))
+    marker = F.concat(F.lit('{"_mark":"'), mark, F.lit('"}'))
+    comma = F.lit(",")
+    framed = F.concat(F.lit('{"items":['), marker, comma, text, comma, marker, F.lit("]}"))
     fields = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
     schema = f"items array<struct<{fields}_mark: string>>, fault string"
     parsed = F.from_json(F.when(F.is_valid_utf8(text), framed), schema, _PARSER_OPTIONS)
 
     def unframed(frame: Column) -> Column:
-        first, second = (F.get(frame["items"], index) for index in (0, 1))
-        is_whole = frame["fault"].isNull() & first.isNotNull() & (second["_mark"] == mark)
-        return F.when(is_whole, convert(first))
+        before, fields, after = (F.get(frame["items"], index) for index in range(3))
+        is_framed = (before["_mark"] == mark) & (after["_mark"] == before["_mark"])
+        return F.when(is_framed & fields.isNotNull() & frame["fault"].isNull(), convert(fields))
 
     # Binding the result to a lambda variable keeps Spark from parsing once per use.
     return F.get(F.transform(F.array(parsed), unframed), 0)

@@ -70,7 +70,7 @@ def murmur3_key(text: Column) -> Column:
 def _decimal_text(number: Column) -> Column:
     """A double in plain notation: 0.0005 where Spark would print 5.0E-4."""
     text = number.cast("string")
-    padded = F.format_string("%.20f", text.try_cast("decimal(38, 20)"))
+    padded = text.try_cast("decimal(38, 20)").try_cast("string")
     plain = F.regexp_replace(padded, r"(?<=\d)0+\z", "")
     return F.when(text.contains("E") & (plain.try_cast("double") == number), plain).otherwise(text)
 

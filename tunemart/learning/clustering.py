@@ -14,7 +14,9 @@ def with_cluster(points: DataFrame, name: str, kmeans: KMeans, starts: int = 1)
 
     K-means can settle in a poor optimum, so the tightest of several seeded ``starts`` is kept.
     """
-    if points.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    fingerprint = F.xxhash64("features")
+    if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
         return points.withColumn(name, F.lit(0)).drop("features")
     attempts = [kmeans.copy().setSeed(seed).setPredictionCol(name) for seed in range(starts)]
     models = in_parallel(points.sparkSession, [partial(each.fit, points) for each in attempts])

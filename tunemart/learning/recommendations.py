@@ -52,7 +52,7 @@ def _user_tastes(played: DataFrame, tastes: int) -> DataFrame:
         )
     )
     hashing = HashingTF(numFeatures=_TASTE_DIMENSIONS, inputCol="terms", outputCol="features")
-    kmeans = KMeans(k=tastes, distanceMeasure="cosine", initMode="random", maxIter=15)
+    kmeans = KMeans(k=tastes, distanceMeasure="cosine", maxIter=12)
     return with_cluster(hashing.transform(profiles).drop("terms"), "taste", kmeans)
 
 

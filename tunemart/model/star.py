@@ -78,14 +78,18 @@ class StarSchema:
         )
 
         # A working table beside the star. EventFact lacks a play's artist, coordinates and
-        # natural key, which are needed to correct its features when a neighbour arrives.
+        # natural key, which are needed to correct its features when a neighbour arrives. A new
+        # play can only touch plays whose successor is no earlier than itself, so clustering by
+        # the successor's time lets a batch skip all settled history.
         self.play_log = Table(
             "PlayLog",
             f"session_id bigint, item_in_session bigint, event_sk {sk}, song_sk {sk}, "
             f"location_sk {sk}, user_id bigint, ts bigint, level string, duration double, "
-            "artist string, lon double, lat double",
+            "artist string, lon double, lat double, is_moving int, consecutive_no_song int, "
+            "is_first_listen_event int, next_ts bigint",
             key=EVENT,
-            clustered_by="session_id",
+            revisable=True,
+            clustered_by="next_ts",
         )
 
     @property

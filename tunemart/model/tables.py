@@ -24,8 +24,8 @@ class Table:
     Attributes:
         key: the columns that identify a row. Null counts as a value.
         revisable: whether a later load may supersede a row by writing its key again.
-        clustered_by: a never-null column whose values lie close together within one load.
-            Files are sorted by it, so that lookups can skip those outside a batch's range.
+        clustered_by: a column whose values lie close together within one load. Files are
+            sorted by it, so that lookups can skip whatever is outside a batch's range.
         file_format: how the table is kept in a folder; databases ignore it.
     """
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import lookup_join
-from tunemart.sources.folders import checkpoint, materialize
+from tunemart.operators.joins import lookup_join, null_safe_join
+from tunemart.sources.folders import materialize
+
+_ITERATIONS_PER_SAVE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,27 +35,33 @@ def page_rank(
     A node passes its score along its edges in proportion to their weight, or evenly to all nodes
     if it has none. Scores start equal and always add up to 1.
     """
+    even_share = 1 / max(nodes.count(), 1)
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        lookup_join(edges, outflow, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (F.col("weight") / F.col("outflow")).alias("share"),
-        )
+    dead_ends = nodes.join(outflow, F.col("node") == F.col("source"), "left_anti")
+
+    # An extra node, null, holds the summed score of the dead ends: it receives whatever they do
+    # and passes it to all nodes. That spares every iteration a separate global sum.
+    def with_pool(rows: DataFrame) -> DataFrame:
+        pooled = lookup_join(rows, dead_ends, ["node"], "inner").withColumn("node", F.lit(None))
+        summed = pooled.groupBy(rows.drop("share").columns).agg(F.sum("share").alias("share"))
+        return materialize(rows.unionByName(summed))
+
+    start = nodes.select("node", F.lit(even_share).alias("share"))
+    along_edges = lookup_join(edges, outflow, ["source"]).select(
+        "source", F.col("target").alias("node"), (F.col("weight") / F.col("outflow")).alias("share")
     )
-    node_count = max(nodes.count(), 1)
-    nothing_yet = nodes.select("node", F.lit(0.0).alias("passed"))
-
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        passed = shares.join(scores, "node").select("target", F.col("score") * F.col("share"))
-        received = checkpoint(
-            nothing_yet.union(passed).groupBy("node").agg(F.sum("passed").alias("received"))
+    links = with_pool(along_edges.unionByName(start, allowMissingColumns=True))
+    scores = with_pool(start).toDF("source", "score")
+    restart = scores.withColumn("score", (1 - damping) * F.col("score"))
+
+    for iteration in range(1, iterations + 1):
+        passed = null_safe_join(links, scores, ["source"], "inner").select(
+            "node", damping * F.col("score") * F.col("share")
         )
-        along_edges = damping * (received.agg(F.sum("received")).first()[0] or 0.0)
-        evenly = (1 - along_edges) / node_count
-        scores = received.select("node", (damping * F.col("received") + evenly).alias("score"))
-    return scores
+        scores = restart.union(passed).groupBy("source").agg(F.sum("score").alias("score"))
+        if iteration % _ITERATIONS_PER_SAVE == 0:
+            scores = materialize(scores)
+    return scores.where(F.isnotnull("source")).withColumnRenamed("source", "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -13,10 +13,8 @@ from tunemart.operators.sequence import Ordering, with_row_number
 
 def key_cardinality(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
     """For each candidate key, its distinct combinations against all rows. Null is a value."""
-    columns = dict.fromkeys(name for key in candidates.values() for name in key)
-    combinations = rows.groupBy(*columns).agg(F.count("*").alias("_rows"))
-    counts = combinations.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("total_rows"),
+    counts = rows.agg(
+        F.count("*").alias("total_rows"),
         *(F.count_distinct(F.struct(*key)).alias(name) for name, key in candidates.items()),
     )
     by_candidate = counts.unpivot("total_rows", list(candidates), "candidate", "distinct_keys")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.columns import ColumnOrName, as_column, flag
 from tunemart.functions.epoch import HOUR_MS
-from tunemart.operators.ranking import first_per_key
+from tunemart.operators.joins import lookup_join, new_rows
 from tunemart.operators.sequence import Ordering, with_neighbours
 
 VALID_FROM = "record_valid_from"
@@ -63,14 +63,14 @@ def insert_versions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFra
     other is slotted in by time, however late. The result holds the new versions and those
     stored ones that now end earlier.
     """
-    touched = stored.join(incoming.select(key), key, "left_semi")
-    merged = touched.withColumns({"_is_new": F.lit(False), "_old_end": F.col(VALID_TO)})
-    merged = merged.unionByName(
-        incoming.withColumn("_is_new", F.lit(True)), allowMissingColumns=True
+    touched = lookup_join(stored, incoming.select(key).distinct(), [key], "inner")
+    merged = (
+        new_rows(incoming, stored, [key, VALID_FROM])
+        .withColumn("_is_new", F.lit(True))
+        .unionByName(touched.withColumn("_old_end", F.col(VALID_TO)), allowMissingColumns=True)
     )
-    chained = chain_versions(first_per_key(merged, [key, VALID_FROM], ["_is_new"]), key)
     changed = F.col("_is_new") | ~F.col(VALID_TO).eqNullSafe(F.col("_old_end"))
-    return chained.where(changed).select(*stored.columns)
+    return chain_versions(merged, key).where(changed).select(*stored.columns)
 
 
 def supersede_versions(

@@ -37,13 +37,13 @@ def stream_listen_view_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match listens to page views as both arrive, and report listens without a timely twin."""
     listens = read_log(spark, data_dir, LISTENS).select(*twins.MATCH_LISTENS.columns)
     views = read_log(spark, data_dir, PAGE_VIEWS).select(*twins.MATCH_VIEWS.columns)
-    return twins.read_matches(stream_job(twins.start_twin_matching, listens, views))
+    return stream_job(twins.start_twin_matching, listens, views).read(twins.MATCHES)
 
 
 def stream_visits_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's page views into visits at 30 minutes of silence."""
     views = read_log(spark, data_dir, PAGE_VIEWS).select(*visits.VISIT_VIEWS.columns)
-    return visits.read_visits(stream_steps([visits.load_visits], views))
+    return stream_steps([visits.load_visits], views).read(visits.VISITS)
 
 
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

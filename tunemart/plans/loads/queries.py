@@ -151,7 +151,7 @@ def event_fact_versioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream listens into a type-2 fact with MD5 keys, where a correction closes its original."""
     listens = read_log(spark, data_dir, LISTENS).select(*_PLAY_COLUMNS, *LOCATION)
     stored = stream_steps([loads.load_event_versions], listens)
-    return stored.read(VERSIONED_EVENT_FACT).drop("location_sk")
+    return stored.read(VERSIONED_EVENT_FACT).drop("session_id", "location_sk")
 
 
 def messages_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ tagged with the load that wrote them: a subfolder per load in folders, a column
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -15,10 +16,12 @@ from pyspark.sql.types import IntegralType
 
 from tunemart.functions.columns import to_snake_case
 from tunemart.model.tables import Table
-from tunemart.sources.folders import list_folder
+from tunemart.sources.folders import checkpoint, list_folder
 
 LOAD_ID = "load_id"
 
+_STAGING_ATTEMPTS = 3
+
 # RFC 4180 with a header. Null is an empty field and empty text is "".
 _CSV_DIALECT = {
     "header": "true",
@@ -131,8 +134,61 @@ class JdbcStore(Store):
         return table.conform(to_snake_case(rows))
 
     def write(self, table: Table, rows: DataFrame, mode: str = "errorifexists") -> None:
-        writer = table.to_stored(rows).write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, table.name, mode, self.properties)
+        """Write exactly once, and all at once.
+
+        Spark commits each task's rows on their own, and again if the task has to be repeated.
+        So rows go to a staging table, are counted there, and move on in one transaction.
+        """
+        if mode == "ignore":
+            self._save(table.name, table.to_stored(rows), mode)
+            return
+        only_if_new = mode not in ("append", "overwrite")
+        no_rows = table.to_stored(table.empty(self.spark))
+        self._save(table.name, no_rows, mode if only_if_new else "ignore")
+        with self._staged(table.to_stored(rows)) as staging:
+            clear = [f"DELETE FROM {table.name}"] if mode == "overwrite" else []
+            columns = ", ".join(f'"{name}"' for name in no_rows.columns)
+            move = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}"
+            self._transact(*clear, move)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        name = f"staging_{uuid.uuid4().hex[:20]}"
+        # Pinned, so that a repeated task can only write the same rows again.
+        rows = checkpoint(rows)
+        expected = rows.count()
+        self._save(name, rows.limit(0), "errorifexists")
+        try:
+            for _ in range(_STAGING_ATTEMPTS):
+                self._save(name, rows, "append")
+                if self._count(name) == expected:
+                    yield name
+                    return
+                self._transact(f"DELETE FROM {name}")
+            raise RuntimeError(f"tasks wrote rows twice in each of {_STAGING_ATTEMPTS} attempts")
+        finally:
+            self._transact(f"DROP TABLE {name}")
+
+    def _save(self, name: str, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, name, mode, self.properties)
+
+    def _count(self, name: str) -> int:
+        counting = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
+        return self.spark.read.jdbc(self.url, counting, properties=self.properties).first()[0]
+
+    def _transact(self, *statements: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _shares(self, table: Table) -> list[str] | None:
         """One filter per connection, on the remainders of the table's integer columns.

@@ -9,6 +9,7 @@ from tunemart.functions.keys import EVENT
 from tunemart.model.tables import Table
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.sequence import Ordering, with_running
+from tunemart.operators.spans import near_span, time_spans
 from tunemart.warehouse.ledger import Load
 
 ALERT_WINDOW_MS = 5 * MINUTE_MS
@@ -57,14 +58,12 @@ def load_login_alerts(
     """
     failed = logins.where((F.col("success") == "false") & filled(*LOGIN_FAILURES.key))
     new = load.first_deliveries(LOGIN_FAILURES, failed)
-    spans = new.groupBy("session_id").agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"))
-
-    stored = load.before.lookup(LOGIN_FAILURES, new, ["session_id"])
+    spans = time_spans(new, "session_id")
+    stored = load.before.lookup(LOGIN_FAILURES, spans, ["session_id"])
     nearby = (
         lookup_join(stored, spans, ["session_id"], "inner")
-        .where(F.try_subtract("_from", "ts") <= window_ms)
-        .where(F.try_subtract("ts", "_to") <= window_ms)
-        .select(*LOGIN_FAILURES.columns, (F.col("ts") >= F.col("_from")).alias("may_change"))
+        .where(near_span(window_ms))
+        .select(*stored.columns, (F.col("ts") >= F.col("span_from")).alias("may_change"))
     )
     counted = with_recent_failures(
         nearby.unionByName(new.withColumn("may_change", F.lit(True))), window_ms

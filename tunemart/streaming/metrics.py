@@ -22,7 +22,7 @@ from tunemart.warehouse.ledger import Load
 
 WATERMARK_DELAY = "2 minutes"
 
-DISTINCT_LISTENS = Table("DistinctListens", LISTENS.ddl)
+DISTINCT_LISTENS = Table("DistinctListens", LISTENS.ddl, clustered_by="ts")
 
 USER_TOTALS = Table(
     "UserTotals",

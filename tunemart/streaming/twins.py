@@ -17,7 +17,7 @@ from tunemart.operators.joins import band_join, union_all
 from tunemart.session import in_parallel
 from tunemart.streaming.runner import StreamTarget, merge_streams, split_batch, start_steps
 from tunemart.warehouse.events import TWIN_KEY
-from tunemart.warehouse.ledger import Load, Snapshot
+from tunemart.warehouse.ledger import WITHDRAWN, Load
 
 TWIN_TOLERANCE_MS = 2 * MINUTE_MS
 
@@ -28,10 +28,11 @@ MATCH_LISTENS = Table("MatchListens", _MESSAGE_DDL, key=("msg_offset",), cluster
 MATCH_VIEWS = Table(
     "MatchViews", f"{_MESSAGE_DDL}, status int", key=("msg_offset",), clustered_by="msg_offset"
 )
+# One row per matching pair, and one with a null view_offset per unmatched listen.
 MATCHES = Table(
     "ListenViewMatches",
     "listen_offset bigint, view_offset bigint, ts_difference bigint, status int, "
-    "is_withdrawn boolean",
+    f"{WITHDRAWN} boolean",
     key=("listen_offset", "view_offset"),
     revisable=True,
 )
@@ -63,18 +64,8 @@ def load_matches(load: Load, listens: DataFrame, views: DataFrame) -> None:
 
     prompt = _pairs(new_listens, old_views.unionByName(new_views), "left")
     late = load.cache(_pairs(old_listens, new_views, "inner"))
-    no_longer_unmatched = late.select("listen_offset").distinct().withColumns(
-        {
-            **dict.fromkeys(("view_offset", "ts_difference", "status"), F.lit(None)),
-            "is_withdrawn": F.lit(True),
-        }
-    )
-    load.write(MATCHES, union_all([prompt, late, no_longer_unmatched]))
-
-
-def read_matches(snapshot: Snapshot) -> DataFrame:
-    """One row per matching pair, and one with a null ``view_offset`` per unmatched listen."""
-    return snapshot.read(MATCHES).where(~F.col("is_withdrawn")).drop("is_withdrawn")
+    no_longer_unmatched = late.select("listen_offset", F.lit(True).alias(WITHDRAWN)).distinct()
+    load.write(MATCHES, union_all([prompt, late, no_longer_unmatched], allow_missing_columns=True))
 
 
 def _pairs(listens: DataFrame, views: DataFrame, how: str) -> DataFrame:
@@ -84,5 +75,5 @@ def _pairs(listens: DataFrame, views: DataFrame, how: str) -> DataFrame:
         "view_offset",
         (F.col("ts") - F.col("view_ts")).alias("ts_difference"),
         "status",
-        F.lit(False).alias("is_withdrawn"),
+        F.lit(False).alias(WITHDRAWN),
     )

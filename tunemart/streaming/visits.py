@@ -12,7 +12,8 @@ from tunemart.functions.epoch import MINUTE_MS, floor_div
 from tunemart.model.tables import Table
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.ranking import first_per_key
-from tunemart.warehouse.ledger import Load, Snapshot
+from tunemart.operators.spans import earliest, near_span, time_spans
+from tunemart.warehouse.ledger import WITHDRAWN, Load, Snapshot
 
 VISIT_GAP_MS = 30 * MINUTE_MS
 
@@ -25,7 +26,7 @@ VISIT_VIEWS = Table(
 VISITS = Table(
     "Visits",
     "user_id bigint, start_ts bigint, end_ts bigint, page_views bigint, session_ids bigint, "
-    "is_withdrawn boolean",
+    f"{WITHDRAWN} boolean",
     key=("user_id", "start_ts"),
     revisable=True,
 )
@@ -63,35 +64,28 @@ def cut_visits(views: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
 def load_visits(load: Load, views: DataFrame, gap_ms: int = VISIT_GAP_MS) -> None:
     """Store the visits that a batch opens or extends, and withdraw those it merges away."""
     new = load.first_deliveries(VISIT_VIEWS, views.where(filled("user_id", "ts")))
-    new_spans = _spans(new, "ts", "ts")
-
-    stored = load.before.lookup(VISITS, new, ["user_id"]).where(~F.col("is_withdrawn"))
-    within_reach = (F.try_subtract("span_from", "end_ts") <= gap_ms) & (
-        F.try_subtract("start_ts", "span_to") <= gap_ms
-    )
-    reopened = load.cache(
-        lookup_join(stored, new_spans, ["user_id"], "inner")
-        .where(within_reach)
-        .select(*VISITS.columns)
-    )
-
-    history = load.before.lookup(VISIT_VIEWS, reopened, ["user_id"])
-    their_views = (
-        lookup_join(history, _spans(reopened, "start_ts", "end_ts"), ["user_id"], "inner")
-        .where(F.col("ts").between(F.col("span_from"), F.col("span_to")))
-        .select(*VISIT_VIEWS.columns)
-    )
-    visits = cut_visits(load.cache(their_views.unionByName(new)), gap_ms)
-    candidates = visits.withColumn("is_withdrawn", F.lit(False)).unionByName(
-        reopened.withColumn("is_withdrawn", F.lit(True))
+    if not load.before.load_ids(VISITS):
+        load.write(VISITS, cut_visits(new, gap_ms).withColumn(WITHDRAWN, F.lit(False)))
+        return
+    reopened = load.cache(_visits_near(load.before, new, gap_ms))
+    visits = cut_visits(load.cache(_views_of(load.before, reopened).unionByName(new)), gap_ms)
+    candidates = visits.withColumn(WITHDRAWN, F.lit(False)).unionByName(
+        reopened.withColumn(WITHDRAWN, F.lit(True))
     )
-    load.write(VISITS, first_per_key(candidates, VISITS.key, ["is_withdrawn"]))
+    load.write(VISITS, first_per_key(candidates, VISITS.key, [WITHDRAWN]))
 
 
-def read_visits(snapshot: Snapshot) -> DataFrame:
-    """The visits as they stand."""
-    return snapshot.read(VISITS).where(~F.col("is_withdrawn")).drop("is_withdrawn")
+def _visits_near(stored: Snapshot, views: DataFrame, gap_ms: int) -> DataFrame:
+    spans = time_spans(views, "user_id")
+    recent = F.col("end_ts") >= earliest(views, "ts", gap_ms)
+    visits = stored.lookup(VISITS, spans, ["user_id"], recent)
+    joined = lookup_join(visits, spans, ["user_id"], "inner")
+    return joined.where(near_span(gap_ms, "start_ts", "end_ts")).select(*visits.columns)
 
 
-def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
-    return rows.groupBy("user_id").agg(F.min(start).alias("span_from"), F.max(end).alias("span_to"))
+def _views_of(stored: Snapshot, visits: DataFrame) -> DataFrame:
+    spans = time_spans(visits, "user_id", "start_ts", "end_ts")
+    recent = F.col("ts") >= earliest(visits, "start_ts")
+    views = stored.lookup(VISIT_VIEWS, spans, ["user_id"], recent)
+    joined = lookup_join(views, spans, ["user_id"], "inner")
+    return joined.where(near_span(0)).select(*views.columns)

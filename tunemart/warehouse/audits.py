@@ -91,10 +91,10 @@ def integrity_report(snapshot: Snapshot, star: StarSchema = STAR) -> DataFrame:
 
 def _key_texts(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The ``key_text`` of each distinct natural key; for the calendar, of each distinct second."""
-    seconds = events.select((epoch_second("ts") * SECOND_MS).alias("ts"))
+    second = [(epoch_second("ts") * SECOND_MS).alias("ts")]
 
     def texts(entity: Entity) -> DataFrame:
-        keys = events.select(*NATURAL_KEYS[entity]) if entity in NATURAL_KEYS else seconds
+        keys = events.select(*NATURAL_KEYS.get(entity, second))
         return keys.distinct().select(key_text(entity).alias("key_text"))
 
     return labelled_union({entity.value: texts(entity) for entity in entities}, "kind")

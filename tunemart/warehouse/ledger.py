@@ -3,7 +3,8 @@
 Parquet has no transactions and no MERGE, and a streaming batch may be run twice. So rows are
 only ever appended, tagged with the id of their load, and a load counts once it is entered in the
 ledger table. Readers see entered loads only, which hides whatever a failed or unfinished load
-wrote. An update is a newer row with the same key. Nothing is rewritten or deleted.
+wrote. An update is a newer row with the same key, and a deletion is one that is marked as
+withdrawn. No file or stored row is ever changed.
 """
 
 import time
@@ -13,7 +14,7 @@ from enum import StrEnum
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.model.tables import Table
@@ -24,6 +25,9 @@ from tunemart.sources.stores import LOAD_ID, Store
 
 LEDGER = Table("LoadLedger", "table_name string, action string")
 
+# A revisable table that rows can leave declares this boolean column.
+WITHDRAWN = "is_withdrawn"
+
 # The size of a broadcast row that holds one key hash.
 _HASH_ROW_BYTES = 16
 
@@ -69,33 +73,51 @@ class Snapshot:
         """The table's rows: for a revisable table, the newest of each key."""
         load_ids = self.load_ids(table)
         if not table.revisable or len(load_ids) < 2:
-            return self._written(table, load_ids).drop(LOAD_ID)
+            return _standing(table, self._written(table, load_ids))
         # After a backfill or compaction the first load is nearly all of the table. Filtering it
         # by the later keys spares it a shuffle while those are few.
         base = self._written(table, load_ids[:1])
         later = self._written(table, load_ids[1:])
         newest = _newest(table, later) if len(load_ids) > 2 else later
-        return new_rows(base, later, table.key).unionByName(newest).drop(LOAD_ID)
+        return _standing(table, new_rows(base, later, table.key).unionByName(newest))
 
-    def lookup(self, table: Table, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    def lookup(
+        self, table: Table, batch: DataFrame, on: Sequence[str], where: Column | None = None
+    ) -> DataFrame:
         """The table's rows that match some row of ``batch``, and possibly some that do not.
 
-        This keeps a micro-batch from shuffling all of history. Files outside the batch's range
-        of the clustering column are skipped, and the rest is filtered during the scan by the
-        batch's key hashes, if those are few enough to broadcast. Revisions of a row must not
-        differ in ``on``.
+        Revisions of a row must agree in ``on``, and if one satisfies ``where`` so must all later
+        ones. See `revisions` for how little is read.
+        """
+        rows = self.revisions(table, batch, on, where)
+        if table.revisable and len(self.load_ids(table)) > 1:
+            rows = _newest(table, rows)
+        return _standing(table, rows)
+
+    def revisions(
+        self, table: Table, batch: DataFrame, on: Sequence[str], where: Column | None = None
+    ) -> DataFrame:
+        """Like `lookup`, but with superseded rows too, each with its ``load_id``.
+
+        This keeps a micro-batch from shuffling all of history. ``where`` and the batch's ranges of
+        integer keys let Spark skip whole files. The rest is filtered during the scan by the
+        batch's key hashes, if those are few enough to broadcast.
         """
         load_ids = self.load_ids(table)
         rows = self._written(table, load_ids)
-        if load_ids and not fits_broadcast(rows):
-            rows = _narrowed(rows, batch, on, table.clustered_by)
-        if table.revisable and len(load_ids) > 1:
-            rows = _newest(table, rows)
-        return rows.drop(LOAD_ID)
+        if where is not None:
+            rows = rows.where(where)
+        return _narrowed(rows, batch, on) if load_ids and not fits_broadcast(rows) else rows
+
+    def unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of the rows whose key has never been written to the table."""
+        if not self.load_ids(table):
+            return rows
+        return new_rows(rows, self.revisions(table, rows, key), key)
 
     def _written(self, table: Table, load_ids: Sequence[int]) -> DataFrame:
         if not load_ids:
-            return table.empty(self._store.spark)
+            return table.empty(self._store.spark).withColumn(LOAD_ID, F.lit(0))
         return self._store.read_loads(table, load_ids)
 
 
@@ -130,8 +152,7 @@ class Load:
         self, table: Table, rows: DataFrame, key: Sequence[str] | None = None
     ) -> DataFrame:
         """Add those of the rows whose key (default: the table's) is not stored yet."""
-        key = key or table.key
-        return self.write(table, new_rows(rows, self.before.lookup(table, rows, key), key))
+        return self.write(table, self.before.unseen(table, rows, key or table.key))
 
     def first_deliveries(self, table: Table, messages: DataFrame) -> DataFrame:
         """Record messages in ``table`` and return, once each, those never delivered before.
@@ -240,14 +261,20 @@ def _newest(table: Table, written: DataFrame) -> DataFrame:
     return first_per_key(written, table.key, [F.desc(LOAD_ID)])
 
 
-def _narrowed(
-    stored: DataFrame, batch: DataFrame, on: Sequence[str], clustered_by: str | None
-) -> DataFrame:
-    if clustered_by in on:
-        size, low, high = batch.agg(F.count("*"), F.min(clustered_by), F.max(clustered_by)).first()
-        stored = stored.where(F.col(clustered_by).between(F.lit(low), F.lit(high)))
-    else:
-        size = batch.count()
+def _standing(table: Table, newest: DataFrame) -> DataFrame:
+    rows = newest.where(~F.col(WITHDRAWN)) if WITHDRAWN in table.columns else newest
+    return rows.drop(LOAD_ID, WITHDRAWN)
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    integers = [name for name, kind in batch.dtypes if name in on and kind == "bigint"]
+    size, *ranges = batch.agg(
+        F.count("*"),
+        *(F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in integers),
+    ).first()
+    for name, (low, high, has_null) in zip(integers, ranges, strict=True):
+        in_range = F.col(name).between(F.lit(low), F.lit(high))
+        stored = stored.where(in_range | F.isnull(name) if has_null else in_range)
     if size * _HASH_ROW_BYTES > broadcast_limit(batch.sparkSession):
         return stored
     wanted = F.broadcast(batch.select(F.xxhash64(*on).alias("_wanted")))

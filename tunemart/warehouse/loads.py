@@ -8,11 +8,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunemart.model.star import STAR, StarSchema
 from tunemart.model.tables import Table
 from tunemart.model.topics import QUARANTINED_MESSAGES
 from tunemart.operators.joins import new_rows
+from tunemart.operators.spans import earliest, time_spans
 from tunemart.operators.versioning import insert_versions
 from tunemart.session import in_parallel
 from tunemart.sources.stores import Store
@@ -32,13 +34,16 @@ def load_users(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
 
 def load_event_facts(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen plays to EventFact and correct the stored plays that they land next to."""
-    new = load.insert_new(star.play_log, facts.keyed_plays(listens, star.keys))
-    if not load.before.load_ids(star.play_log):
-        load.write(star.event_fact, facts.event_facts(new, star.keys))
-        return
-    history = load.before.lookup(star.play_log, new, ["user_id"])
-    surrounding = load.cache(facts.surrounding_plays(history, new))
-    load.write(star.event_fact, facts.revised_event_facts(new, surrounding, star.keys))
+    plays = facts.keyed_plays(listens, star.keys)
+    if load.before.load_ids(star.play_log):
+        new = load.cache(load.before.unseen(star.play_log, plays, star.play_log.key))
+        unsettled = F.isnull("next_ts") | (F.col("next_ts") >= earliest(new, "ts"))
+        spans = time_spans(new, "user_id")
+        history = load.before.revisions(star.play_log, spans, ["user_id"], unsettled)
+        linked = facts.link_new_plays(new, load.cache(facts.surrounding_plays(history, spans)))
+    else:
+        linked = facts.link_plays(plays)
+    load.write(star.event_fact, facts.event_facts(load.write(star.play_log, linked), star.keys))
 
 
 def load_session_placeholders(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
@@ -78,7 +83,7 @@ def load_bridge(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
 def load_event_versions(load: Load, listens: DataFrame) -> None:
     """Merge listens into the versioned fact: a corrected event closes its earlier version."""
     incoming = load.cache(facts.event_versions(listens))
-    stored = load.before.lookup(facts.VERSIONED_EVENT_FACT, incoming, ["event_sk"])
+    stored = load.before.lookup(facts.VERSIONED_EVENT_FACT, incoming, ["session_id", "event_sk"])
     load.write(facts.VERSIONED_EVENT_FACT, insert_versions(stored, incoming, "event_sk"))
 
 
