@@ -1,8 +1,10 @@
 """Comparing results from Spark, DuckDB and plain Python."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -35,9 +37,16 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime):
-        return value.replace(tzinfo=None)
+        return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
     return tuple(value) if isinstance(value, list) else value
 
 
