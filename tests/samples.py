@@ -200,7 +200,8 @@ def _messy_lines(listens: list[dict]) -> list[dict]:
         line = io.StringIO()
         csv.writer(line).writerow(event[name] for name in LISTENS.columns)
         texts.append(line.getvalue().removesuffix("\r\n"))
-    texts += ["", header, texts[0], texts[1] + ",", texts[2] + ".0", texts[3] + ".5", '"' + texts[4]]
+    texts += ["", header, texts[0], '"' + texts[4]]
+    texts += [texts[1] + ",", texts[2] + ".0", texts[3] + ".5"]
     return [
         {"file_name": f"listens_{part}.csv", "line_no": n, "line_text": text}
         for part in range(2)

@@ -8,9 +8,7 @@ from tunemart.model.topics import LISTENS, PAGE_VIEWS, RAW_MESSAGES
 from tunemart.sources.brokers import FolderBroker
 from tunemart.sources.logs import read_input
 from tunemart.sources.stores import FolderStore, JdbcStore
-from tunemart.streaming.metrics import USER_TOTALS
 from tunemart.warehouse import legacy
-from tunemart.warehouse.ledger import Warehouse
 
 PLAYED = events({}, {"duration": 10.0})
 
@@ -55,7 +53,8 @@ def test_an_archive_can_be_replayed_into_a_live_table(spark, tmp_path, run, mess
     run("archive --broker @messages --warehouse @archive --checkpoint @archived")
     run("replay-csv --csv @archive/listen_events --broker @replayed --quarantine @bad")
     run("live user-totals --broker @replayed --warehouse @live --checkpoint @progress")
-    totals = Warehouse(FolderStore(spark, f"{tmp_path}/live")).read(USER_TOTALS)
+    run("show UserTotals --warehouse @live --output @totals")
+    totals = spark.read.parquet(f"{tmp_path}/totals")
     assert rows_of(totals.select("user_id", "messages", "listening_seconds")) == [(7, 2, 210.0)]
 
 

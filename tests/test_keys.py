@@ -34,7 +34,8 @@ def murmur3(text: str) -> int:
 
 
 def keys_of(spark, scheme, entity, *overrides):
-    return [row[0] for row in log(spark, PAGE_VIEWS, *overrides).select(scheme.of(entity)).collect()]
+    keys = log(spark, PAGE_VIEWS, *overrides).select(scheme.of(entity))
+    return [key for (key,) in keys.collect()]
 
 
 def test_default_keys_tell_apart_what_joined_texts_confuse(spark):
@@ -109,7 +110,7 @@ def test_collisions_match_a_brute_force_search(spark, messy_dir):
 
 
 def test_32_bit_keys_collide_among_a_few_hundred_thousand_events(spark):
-    many = spark.range(400_000).selectExpr("id div 100 AS session_id", "id % 100 AS item_in_session")
+    many = spark.range(400_000).selectExpr("id div 100 session_id", "id % 100 item_in_session")
     collisions = key_collisions(many, [Entity.EVENT]).collect()
     assert collisions
     assert all({murmur3(text) for text in row.key_texts} == {row.hash_key} for row in collisions)

@@ -1,4 +1,4 @@
-"""The models are judged on events that they have not seen."""
+"""The models are tested on events that they have not seen."""
 
 from datetime import timedelta
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.samples import frame
 from tunemart.operators.aggregates import exact_percentiles
 from tunemart.operators.sequence import Ordering, runs, with_neighbours, with_running
@@ -68,6 +68,12 @@ def test_exact_percentiles_equal_the_built_in(rows):
     assert_same_rows(exact_percentiles(values, ["key"], "amount", fractions), expected)
 
 
+def test_neighbours_read_their_input_once(rows):
+    result = with_neighbours(rows, Ordering(("key",), ("time",), 16), ["value"])
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)
+
+
 def test_one_key_is_spread_over_tasks(rows):
     hot = rows.sparkSession.range(20_000).selectExpr("1 AS key", "id AS time")
     result = with_neighbours(hot, Ordering(("key",), ("time",), 100), previous=["time"])

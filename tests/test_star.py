@@ -10,13 +10,15 @@ from tunemart.functions.keys import KEY_SCHEMES, LOCATION, MD5_KEYS, MURMUR3_KEY
 from tunemart.model.star import STAR, StarSchema
 from tunemart.model.topics import LISTENS, PAGE_VIEWS
 from tunemart.operators.versioning import VALIDITY
+from tunemart.sources.logs import read_log
 from tunemart.warehouse import audits, dimensions, facts, loads, reading, sessions
 from tunemart.warehouse.events import to_plays
-from tunemart.warehouse.setup import open_star
+from tunemart.warehouse.setup import create_star, open_star
 
 
-def fact_column(spark, name, *overrides):
-    rows = facts.event_facts(facts.link_plays(facts.keyed_plays(log(spark, LISTENS, *overrides))))
+def fact_column(spark, name, *overrides, **options):
+    plays = facts.keyed_plays(log(spark, LISTENS, *overrides))
+    rows = facts.event_facts(facts.link_plays(plays, **options))
     return [row[name] for row in rows.orderBy("event_sk").collect()]
 
 
@@ -33,6 +35,7 @@ def session_versions(warehouse):
 def test_moving_needs_both_coordinates_to_change(spark):
     places = [{}, {"lon": 1.0}, {"lon": 2.0, "lat": 2.0}, *2 * [{"lon": None, "lat": None}]]
     assert fact_column(spark, "is_moving", *places) == [1, 0, 1, 1, 1]
+    assert fact_column(spark, "is_moving", *places, strict_movement=True) == [0, 1, 1, 0, 0]
 
 
 def test_a_repeated_artist_is_flagged_and_not_counted(spark):
@@ -119,6 +122,33 @@ def test_a_refresh_versions_a_session_only_when_it_has_changed(spark, warehouse)
     ]
 
 
+def test_refreshing_only_the_sessions_due_equals_refreshing_all(spark, warehouse, messy_dir):
+    listens, views = (read_log(spark, messy_dir, topic) for topic in (LISTENS, PAGE_VIEWS))
+    nothing = views.limit(0)
+    # The second run repeats a time, and the last has only placeholders from the future to close.
+    runs = [
+        (listens.where("msg_offset < 1800"), views.where("msg_offset < 2000"), T0),
+        (listens.where("msg_offset < 1850"), nothing, T0),
+        (nothing, views, T0 + DAY_MS),
+        (listens, nothing, T0 + 2 * DAY_MS),
+        (nothing, nothing, T0 + 100 * DAY_MS),
+    ]
+    for new_listens, new_views, run_time in runs:
+        with warehouse.load() as load:
+            loads.load_event_facts(load, new_listens)
+            loads.load_session_placeholders(load, new_listens)
+            loads.load_bridge(load, new_views)
+        before = warehouse.snapshot()
+        sessions.refresh_sessions(warehouse, run_time)
+
+        last_load = before.load_ids(STAR.session_fact)[-1]
+        everything = (before.read(t) for t in (STAR.session_fact, STAR.event_fact, STAR.bridge))
+        assert_same_rows(
+            warehouse.snapshot().written_after(STAR.session_fact, last_load),
+            sessions.session_changes(*everything, run_time),
+        )
+
+
 def test_the_audit_finds_keys_that_stand_for_two_rows(warehouse):
     star = StarSchema(MURMUR3_KEYS)
     backfill(warehouse, {"song": "a_b", "artist": "c"}, {"song": "a", "artist": "b_c"}, star=star)
@@ -127,10 +157,12 @@ def test_the_audit_finds_keys_that_stand_for_two_rows(warehouse):
 
 
 def test_a_warehouse_remembers_its_key_scheme(warehouse):
-    open_star(warehouse, MD5_KEYS)
-    assert open_star(warehouse).keys is MD5_KEYS
+    with pytest.raises(ValueError, match="no star schema"):
+        open_star(warehouse)
+    create_star(warehouse, MD5_KEYS)
+    assert create_star(warehouse).keys is open_star(warehouse).keys is MD5_KEYS
     with pytest.raises(ValueError, match="has md5 keys"):
-        open_star(warehouse, WIDE_KEYS)
+        create_star(warehouse, WIDE_KEYS)
 
 
 def test_a_play_waits_for_its_page_view_before_the_dashboard_shows_it(spark, warehouse):

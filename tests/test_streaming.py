@@ -56,6 +56,11 @@ def apply_batches(warehouse, step, topic, *batches):
         start += len(batch)
 
 
+def last_written(warehouse, table):
+    snapshot = warehouse.snapshot()
+    return snapshot.written_after(table, snapshot.load_ids(table)[-2])
+
+
 @pytest.fixture
 def broker(spark, tmp_path):
     return FolderBroker(spark, str(tmp_path / "messages"))
@@ -132,8 +137,7 @@ def test_a_late_play_rewrites_only_itself_and_its_two_neighbours(spark, warehous
     all_plays = facts.keyed_plays(log(spark, LISTENS, *history, *late))
     expected = facts.event_facts(facts.link_plays(all_plays))
     assert_same_rows(warehouse.read(STAR.event_fact), STAR.event_fact.conform(expected))
-    last_load = warehouse.snapshot().load_ids(STAR.event_fact)[-1:]
-    assert warehouse.store.read_loads(STAR.event_fact, last_load).count() == 3
+    assert last_written(warehouse, STAR.event_fact).count() == 3
 
 
 def test_a_late_view_joins_two_visits_and_moves_a_start(warehouse):
@@ -191,7 +195,7 @@ def test_a_repeated_batch_of_corrections_writes_nothing(spark, warehouse, messy_
     with warehouse.load() as load:
         loads.load_event_versions(load, listens)
 
-    assert warehouse.store.read_loads(table, warehouse.snapshot().load_ids(table)[-1:]).isEmpty()
+    assert last_written(warehouse, table).isEmpty()
     expected = run_sql(sql_of(QUERIES["event_fact_versioned_upsert"]), messy_dir)
     assert_same_rows(warehouse.read(table).select(*expected.column_names), expected)
 

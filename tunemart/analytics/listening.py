@@ -54,14 +54,21 @@ def breakdown(plays: DataFrame, *columns: str) -> DataFrame:
     grouped_by = F.concat_ws("_", *(F.when(F.grouping(name) == 0, name) for name in columns))
     # The cube multiplies its input, so it runs on one row per user and cell.
     per_user = plays.groupBy(*columns, "user_id").agg(*_play_totals())
-    cube = per_user.cube(*columns).agg(
-        F.when(grouped_by == "", "total").otherwise(grouped_by).alias("grain"),
-        F.sum("plays").alias("plays"),
-        F.count_distinct("user_id").alias("listeners"),
-        F.sum("listening_seconds").alias("listening_seconds"),
-        (F.sum("skips") / F.sum("plays")).alias("skip_rate"),
+    # A row of no plays makes sure of a total even when there is nothing to count.
+    nothing = plays.sparkSession.range(1, numPartitions=1).toDF("plays")
+    return (
+        per_user.unionByName(nothing, allowMissingColumns=True)
+        .cube(*columns)
+        .agg(
+            F.when(grouped_by == "", "total").otherwise(grouped_by).alias("grain"),
+            F.sum("plays").alias("plays"),
+            F.count_distinct("user_id").alias("listeners"),
+            F.sum("listening_seconds").alias("listening_seconds"),
+            F.try_divide(F.sum("skips"), F.sum("plays")).alias("skip_rate"),
+        )
+        .where("plays > 0 OR grain = 'total'")
+        .select("grain", *columns, "plays", "listeners", "listening_seconds", "skip_rate")
     )
-    return cube.select("grain", *columns, "plays", "listeners", "listening_seconds", "skip_rate")
 
 
 def session_lengths(plays: DataFrame) -> DataFrame:

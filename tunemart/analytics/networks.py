@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled
+from tunemart.functions.keys import SESSION
 from tunemart.operators.graph import connected_components, page_rank
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.overlap import most_similar_sets
@@ -14,7 +15,7 @@ from tunemart.warehouse.events import SESSION_ITEMS
 
 def account_groups(events: DataFrame) -> DataFrame:
     """Each user's group of accounts linked by shared sessions, named by its lowest user id."""
-    members = materialize(events.where(filled("user_id")).select("user_id", "session_id").distinct())
+    members = materialize(events.where(filled("user_id")).select(*SESSION).distinct())
     # Linking a session's users to one of them connects them all, without forming pairs.
     anchors = (
         members.where(filled("session_id"))
@@ -37,7 +38,7 @@ def account_groups(events: DataFrame) -> DataFrame:
 
 
 def artist_flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
-    """PageRank of artists, where listeners going from one to the next in a session are the links."""
+    """PageRank of artists, linked by listeners who go from one to the next in a session."""
     steps = with_neighbours(plays.where(filled("artist")), SESSION_ITEMS, following=["artist"])
     flows = materialize(
         steps.groupBy("artist", "next_artist").count().toDF("source", "target", "weight")

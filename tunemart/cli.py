@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tunemart.functions.epoch import to_millis
 from tunemart.functions.keys import KEY_SCHEMES
 from tunemart.model.star import StarSchema
-from tunemart.model.topics import LISTENS, TOPICS
+from tunemart.model.tables import Table
+from tunemart.model.topics import LISTENS, QUARANTINED_MESSAGES, TOPICS
 from tunemart.plans.catalog import QUERIES
 from tunemart.session import build_session
 from tunemart.sources import csv_archive
 from tunemart.sources.brokers import Broker, open_broker
 from tunemart.sources.logs import read_log
 from tunemart.sources.stores import FolderStore, JdbcStore, open_store
-from tunemart.streaming.archive import start_topic_archive
-from tunemart.streaming.jobs import LIVE_JOBS, start_live_job
+from tunemart.streaming.archive import ARCHIVED_OFFSETS, CSV_ARCHIVES, start_topic_archive
+from tunemart.streaming.jobs import LIVE_JOBS
 from tunemart.streaming.runner import StreamTarget
 from tunemart.streaming.star import WAREHOUSE_TOPICS, start_warehouse_load
 from tunemart.warehouse import audits, legacy, loads, reading, sessions
 from tunemart.warehouse.ledger import Warehouse
-from tunemart.warehouse.setup import open_star
+from tunemart.warehouse.setup import SETTINGS, create_star, open_star
 
 type Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -47,6 +48,7 @@ _ARGUMENTS = {
     "--target": {"required": True, "help": _STORE_ADDRESS},
     "--settled": {"action": "store_true", "help": "hold back plays that lack a dimension row"},
     "--output": {"help": "new folder for the result as Parquet; by default a preview is printed"},
+    "table": {"help": "such as EventFact or UserTotals"},
     "job": {"choices": LIVE_JOBS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see 'tunemart list'"},
 }
@@ -56,12 +58,12 @@ _PREVIEW_ROWS = 100
 
 def create(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the tables of the star schema that are missing."""
-    _open_warehouse(spark, args)
+    _create_warehouse(spark, args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the star schema from the listen and page view topics."""
-    warehouse, star = _open_warehouse(spark, args)
+    warehouse, star = _create_warehouse(spark, args)
     messages = _broker(spark, args).subscribe(WAREHOUSE_TOPICS)
     start_warehouse_load(messages, _target(warehouse, args), star).awaitTermination()
 
@@ -74,7 +76,7 @@ def refresh_sessions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the star schema from stored event logs."""
-    warehouse, star = _open_warehouse(spark, args)
+    warehouse, star = _create_warehouse(spark, args)
     listens, views = (read_log(spark, args.data_dir, topic) for topic in WAREHOUSE_TOPICS)
     loads.backfill(warehouse, listens, views, star)
 
@@ -92,10 +94,19 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audits.integrity_report(warehouse.snapshot(), star)
 
 
+def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read one table of a warehouse."""
+    warehouse = _warehouse(spark, args)
+    tables = _stored_tables(warehouse)
+    if args.table not in tables:
+        raise SystemExit(f"no table {args.table}; the warehouse has: {', '.join(tables)}")
+    return warehouse.read(tables[args.table])
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite each table's many small loads as one. Stop the other loads first."""
-    warehouse, star = _open_warehouse(spark, args)
-    warehouse.compact([*star.tables, star.play_log])
+    warehouse = _warehouse(spark, args)
+    warehouse.compact(list(_stored_tables(warehouse).values()))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,7 +119,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live table up to date from its topics."""
     target = _target(_warehouse(spark, args), args)
-    start_live_job(args.job, _broker(spark, args), target).awaitTermination()
+    LIVE_JOBS[args.job].start_on(_broker(spark, args), target).awaitTermination()
 
 
 def archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,6 +153,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     backfill: ("--data-dir", "--warehouse", "--keys"),
     dashboard: ("--warehouse", "--settled", "--output"),
     audit: ("--warehouse", "--output"),
+    show: ("table", "--warehouse", "--output"),
     compact: ("--warehouse",),
     export: ("--warehouse", "--target"),
     live: ("job", *_STREAMING),
@@ -170,7 +182,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tunemart", description=__doc__)
-    parser.set_defaults(command=None, keys=None)
+    parser.set_defaults(command=None)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, arguments in _COMMANDS.items():
         name = command.__name__.replace("_", "-")
@@ -197,7 +209,24 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _open_warehouse(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, StarSchema]:
     warehouse = _warehouse(spark, args)
-    return warehouse, open_star(warehouse, KEY_SCHEMES.get(args.keys))
+    return warehouse, open_star(warehouse)
+
+
+def _create_warehouse(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[Warehouse, StarSchema]:
+    warehouse = _warehouse(spark, args)
+    return warehouse, create_star(warehouse, KEY_SCHEMES.get(args.keys))
+
+
+def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
+    snapshot = warehouse.snapshot()
+    known = [QUARANTINED_MESSAGES, ARCHIVED_OFFSETS, *CSV_ARCHIVES]
+    known += [table for job in LIVE_JOBS.values() for table in job.tables]
+    if snapshot.exists(SETTINGS):
+        star = open_star(warehouse)
+        known += [*star.tables, star.play_log, sessions.REFRESH_RUNS]
+    return {table.name: table for table in known if snapshot.exists(table)}
 
 
 def _target(warehouse: Warehouse, args: argparse.Namespace) -> StreamTarget:

@@ -17,7 +17,6 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 DATE_PARTS = ("year", "month", "day")
-TIME_PARTS = ("hour", "minute", "second")
 
 # Spark keeps timestamps as 64-bit microseconds.
 _LARGEST_MS = 9_000_000_000_000_000

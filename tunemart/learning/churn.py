@@ -18,7 +18,7 @@ def predict_churn(events: DataFrame, cutoff: datetime, horizon_days: int = 28) -
     """For each user seen before ``cutoff``, the chance of no event in the horizon after it.
 
     The model learns the same question asked one horizon earlier, whose answers are all known by
-    the cutoff. ``churned`` is what really happened, for judging it.
+    the cutoff. ``churned`` is what really happened, for testing it.
     """
     # Days are counted from the cutoff: -1 is the last one before it.
     user_days = materialize(

@@ -1,10 +1,12 @@
 """Table declarations."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tunemart.functions.columns import snake_case
@@ -58,6 +60,11 @@ class Table:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self._types.items())
         return spark.range(0).selectExpr(*nulls).limit(0)
 
+    def one_row(self, spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+        """A single row of the table, built inside the JVM."""
+        columns = {name: F.lit(value) for name, value in values.items()}
+        return self.conform(spark.range(1, numPartitions=1).withColumns(columns))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly the declared columns, in their order and types."""
         casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._types.items())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import filled
 from tunemart.functions.epoch import floor_div
 from tunemart.operators.sequence import Ordering, with_running
+from tunemart.session import SHUFFLE_PARTITIONS
 
 # Keys with at least this share of the rows are spread over tasks.
 _HOT_SHARE = 0.002
@@ -82,7 +83,7 @@ def lookup_join(
     key_hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in on))
     profiled = (rows if skewed_like is None else skewed_like).select(key_hash.alias("key"))
     hot_hashes = profiled.freqItems(["key"], _HOT_SHARE).first()[0]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
     # The salt depends on the row alone, so a retried task sends it to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))

@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(user)`` sends all of a user's rows to one task. Here each key's sequence is
 cut into consecutive slices and the window runs per slice. What a slice has to know about the
-others, such as the row just before it or the total so far, is worked out from one summary row per
-slice and handed to it as an extra row. No join is involved, and null is a key like any other.
+others, such as the row just before it or the total so far, comes from a second window that sees
+at most two rows per slice. No join is involved, and null is a key like any other.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,7 +17,6 @@ from tunemart.functions.epoch import floor_div
 from tunemart.sources.folders import checkpoint
 
 _SLICE = "_slice"
-_BORROWED = "_borrowed"
 
 
 @dataclass(frozen=True)
@@ -45,24 +44,28 @@ def with_neighbours(
 
     The order columns must identify a row within its key.
     """
-    sliced = _sliced(rows, ordering)
-    edge = F.struct(*dict.fromkeys([*ordering.order, *previous, *following]))
-    across = _across_slices(ordering)
-    outer_rows = []
-    if previous:
-        outer_rows.append(F.lag(F.max(edge)).over(across))
-    if following:
-        outer_rows.append(F.lead(F.min(edge)).over(across))
-    borrowed = (
-        sliced.groupBy(*ordering.keys, _SLICE)
-        .agg(F.array(*outer_rows).alias("_edges"))
-        .select(*ordering.keys, _SLICE, F.inline(F.array_compact("_edges")))
+    within = _within_slice(ordering)
+    before = {f"previous_{name}": F.lag(name) for name in previous}
+    after = {f"next_{name}": F.lead(name) for name in following}
+    in_slice = _sliced(rows, ordering).withColumns(
+        {
+            **{name: shift.over(within) for name, shift in (before | after).items()},
+            "_opens": F.lag(_SLICE).over(within).isNull(),
+            "_closes": F.lead(_SLICE).over(within).isNull(),
+        }
     )
 
-    within = _within_slice(ordering)
-    neighbours = {f"previous_{name}": F.lag(name).over(within) for name in previous}
-    neighbours |= {f"next_{name}": F.lead(name).over(within) for name in following}
-    return _computed_with(sliced, borrowed, neighbours)
+    # Among the rows at the ends of slices, each one's missing neighbour is the adjacent row.
+    at_an_end = F.col("_opens") | F.col("_closes")
+    across = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
+    completed = in_slice.where(at_an_end).withColumns(
+        {
+            name: F.when(F.col(end), shift.over(across)).otherwise(F.col(name))
+            for end, shifts in (("_opens", before), ("_closes", after))
+            for name, shift in shifts.items()
+        }
+    )
+    return in_slice.where(~at_an_end).unionByName(completed).drop(_SLICE, "_opens", "_closes")
 
 
 def with_running(
@@ -78,15 +81,19 @@ def with_running(
     its own results, as ``sum``, ``min`` and ``max`` can.
     """
     sliced = _sliced(rows.withColumn(name, value), ordering)
-    earlier_slices = _across_slices(ordering).rowsBetween(Window.unboundedPreceding, -1)
-    # These rows have null order columns, which sorts them to the front of their slice.
+    across = Window.partitionBy(*ordering.keys).orderBy(_SLICE)
+    # One extra row per slice brings in the earlier slices. Its null order columns sort it first.
     carried_over = (
         sliced.groupBy(*ordering.keys, _SLICE)
-        .agg(aggregate(name).alias(name))
-        .withColumn(name, aggregate(name).over(earlier_slices))
+        .agg(aggregate(name).alias(name), F.lit(True).alias("_carried"))
+        .withColumn(name, aggregate(name).over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    return (
+        sliced.unionByName(carried_over, allowMissingColumns=True)
+        .withColumn(name, aggregate(name).over(_within_slice(ordering)))
+        .where(F.isnull("_carried"))
+        .drop(_SLICE, "_carried")
     )
-    running = aggregate(name).over(_within_slice(ordering))
-    return _computed_with(sliced, carried_over, {name: running})
 
 
 def with_row_number(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
@@ -146,17 +153,3 @@ def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 def _within_slice(ordering: Ordering) -> WindowSpec:
     return Window.partitionBy(*ordering.keys, _SLICE).orderBy(*ordering.order)
-
-
-def _across_slices(ordering: Ordering) -> WindowSpec:
-    return Window.partitionBy(*ordering.keys).orderBy(_SLICE)
-
-
-def _computed_with(
-    sliced: DataFrame, borrowed: DataFrame, columns: dict[str, Column]
-) -> DataFrame:
-    """Evaluate per-slice windows with the borrowed rows present, then drop those rows."""
-    together = sliced.unionByName(
-        borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True
-    )
-    return together.withColumns(columns).where(F.col(_BORROWED).isNull()).drop(_SLICE, _BORROWED)

@@ -1,5 +1,7 @@
 """Live tables beside the star schema. Each query streams a log and returns the stored table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.model.topics import LISTENS, LOGINS, PAGE_VIEWS
@@ -30,7 +32,9 @@ def stream_sliding_listen_counts(spark: SparkSession, data_dir: str) -> DataFram
 def stream_hourly_views_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count page views per hour in bounded state; those over two minutes late may be dropped."""
     views = read_log(spark, data_dir, PAGE_VIEWS).select("msg_offset", "ts")
-    return stream_job(metrics.start_hourly_views, views).read(metrics.HOURLY_VIEWS)
+    cores = spark.sparkContext.defaultParallelism
+    job = partial(metrics.start_hourly_views, state_partitions=cores)
+    return stream_job(job, views).read(metrics.HOURLY_VIEWS)
 
 
 def stream_listen_view_match(spark: SparkSession, data_dir: str) -> DataFrame:

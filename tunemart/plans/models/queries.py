@@ -15,7 +15,7 @@ from tunemart.model.topics import LISTENS, PAGE_VIEWS
 from tunemart.sources.logs import read_log
 from tunemart.warehouse.events import to_plays
 
-# Models learn from the events before this time, so that the later ones can judge them.
+# Models learn from the events before this time, so that the later ones can test them.
 TRAINING_CUTOFF = datetime(2024, 2, 12, tzinfo=UTC)
 
 

@@ -49,6 +49,7 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
     finally:
         file_system, path = _locate(spark, folder)
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,10 +64,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read by column, and tells the planner
     its true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a ``with`` block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _written(rows, folder)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -77,6 +82,11 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's handles for a path, so that any file system known to Spark works."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegralType
 
 from tunemart.functions.columns import to_snake_case
 from tunemart.model.tables import Table
-from tunemart.sources.folders import checkpoint, list_folder
+from tunemart.sources.folders import list_folder, temporary_table
 
 LOAD_ID = "load_id"
 
@@ -145,7 +145,8 @@ class JdbcStore(Store):
         only_if_new = mode not in ("append", "overwrite")
         no_rows = table.to_stored(table.empty(self.spark))
         self._save(table.name, no_rows, mode if only_if_new else "ignore")
-        with self._staged(table.to_stored(rows)) as staging:
+        # The rows are pinned first, so that a repeated task can only write the same ones again.
+        with temporary_table(table.to_stored(rows)) as pinned, self._staged(pinned) as staging:
             clear = [f"DELETE FROM {table.name}"] if mode == "overwrite" else []
             columns = ", ".join(f'"{name}"' for name in no_rows.columns)
             move = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {staging}"
@@ -154,8 +155,6 @@ class JdbcStore(Store):
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         name = f"staging_{uuid.uuid4().hex[:20]}"
-        # Pinned, so that a repeated task can only write the same rows again.
-        rows = checkpoint(rows)
         expected = rows.count()
         self._save(name, rows.limit(0), "errorifexists")
         try:

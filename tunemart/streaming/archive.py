@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.model.tables import Table
 from tunemart.model.topics import QUARANTINED_MESSAGES, RAW_MESSAGES, TOPICS
-from tunemart.operators.joins import new_rows
 from tunemart.session import in_parallel
-from tunemart.sources.messages import decode_messages, of_topics
+from tunemart.sources.messages import DecodedMessages, decode_messages, of_topics
 from tunemart.streaming.runner import StreamTarget, start_steps
 from tunemart.warehouse.ledger import Load
 
@@ -32,11 +31,10 @@ def start_topic_archive(messages: DataFrame, target: StreamTarget) -> StreamingQ
 
 def archive_messages(load: Load, messages: DataFrame) -> None:
     """Archive the messages of a batch that no earlier load has."""
-    key = list(ARCHIVED_OFFSETS.key)
-    archived = load.before.lookup(ARCHIVED_OFFSETS, messages, key)
-    decoded = decode_messages(new_rows(messages.dropDuplicates(key), archived, key))
+    unseen = load.before.unseen(ARCHIVED_OFFSETS, messages, ARCHIVED_OFFSETS.key).distinct()
+    decoded = DecodedMessages(load.stage(decode_messages(unseen).rows))
     outputs = {
-        ARCHIVED_OFFSETS: load.cache(decoded.rows),
+        ARCHIVED_OFFSETS: decoded.rows,
         QUARANTINED_MESSAGES: decoded.rejected(),
         **{archive: decoded.events(archive) for archive in CSV_ARCHIVES},
     }

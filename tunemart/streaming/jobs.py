@@ -1,6 +1,7 @@
 """The live tables beside the star schema, by name, for starting them on a message broker."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,27 +11,46 @@ from tunemart.sources.brokers import Broker
 from tunemart.sources.messages import decode_messages
 from tunemart.streaming import alerts, metrics, twins, visits
 from tunemart.streaming.runner import Step, StreamingJob, StreamTarget, start_steps
+from tunemart.warehouse.facts import VERSIONED_EVENT_FACT
 from tunemart.warehouse.loads import load_event_versions
 
 
-def _each_batch(step: Step) -> StreamingJob:
-    return partial(start_steps, steps=[step])
-
-
-LIVE_JOBS: dict[str, tuple[StreamingJob, list[Table]]] = {
-    "distinct-listens": (_each_batch(metrics.load_distinct_listens), [LISTENS]),
-    "user-totals": (_each_batch(metrics.load_user_totals), [LISTENS]),
-    "sliding-counts": (_each_batch(metrics.load_sliding_counts), [LISTENS]),
-    "event-versions": (_each_batch(load_event_versions), [LISTENS]),
-    "hourly-views": (metrics.start_hourly_views, [PAGE_VIEWS]),
-    "visits": (_each_batch(visits.load_visits), [PAGE_VIEWS]),
-    "twin-matches": (twins.start_twin_matching, [LISTENS, PAGE_VIEWS]),
-    "login-alerts": (_each_batch(alerts.load_login_alerts), [LOGINS]),
+class LiveJob(NamedTuple):
+    """A streaming job, the topics that it reads and the tables that it keeps."""
+
+    start: StreamingJob
+    topics: list[Table]
+    tables: list[Table]
+
+    def start_on(self, broker: Broker, target: StreamTarget) -> StreamingQuery:
+        """Start the job on the decoded messages of its topics."""
+        streams = [decode_messages(broker.subscribe([each])).events(each) for each in self.topics]
+        return self.start(*streams, target)
+
+
+def _each_batch(step: Step, topic: Table, *tables: Table) -> LiveJob:
+    return LiveJob(partial(start_steps, steps=[step]), [topic], list(tables))
+
+
+LIVE_JOBS = {
+    "distinct-listens": _each_batch(
+        metrics.load_distinct_listens, LISTENS, metrics.DISTINCT_LISTENS
+    ),
+    "user-totals": _each_batch(
+        metrics.load_user_totals, LISTENS, metrics.USER_TOTALS, metrics.USER_TOTALS_INPUT
+    ),
+    "sliding-counts": _each_batch(
+        metrics.load_sliding_counts, LISTENS, metrics.SLIDING_COUNTS, metrics.SLIDING_COUNTS_INPUT
+    ),
+    "event-versions": _each_batch(load_event_versions, LISTENS, VERSIONED_EVENT_FACT),
+    "visits": _each_batch(visits.load_visits, PAGE_VIEWS, visits.VISITS, visits.VISIT_VIEWS),
+    "login-alerts": _each_batch(
+        alerts.load_login_alerts, LOGINS, alerts.LOGIN_ALERTS, alerts.LOGIN_FAILURES
+    ),
+    "hourly-views": LiveJob(metrics.start_hourly_views, [PAGE_VIEWS], [metrics.HOURLY_VIEWS]),
+    "twin-matches": LiveJob(
+        twins.start_twin_matching,
+        [LISTENS, PAGE_VIEWS],
+        [twins.MATCHES, twins.MATCH_LISTENS, twins.MATCH_VIEWS],
+    ),
 }
-
-
-def start_live_job(name: str, broker: Broker, target: StreamTarget) -> StreamingQuery:
-    """Start one of `LIVE_JOBS` on the decoded messages of its topics."""
-    job, topics = LIVE_JOBS[name]
-    streams = [decode_messages(broker.subscribe([topic])).events(topic) for topic in topics]
-    return job(*streams, target)

@@ -16,6 +16,7 @@ from tunemart.functions.epoch import exact_time
 from tunemart.model.tables import Table
 from tunemart.model.topics import LISTENS
 from tunemart.operators.joins import null_safe_join
+from tunemart.session import shuffle_partitions
 from tunemart.streaming.runner import StreamTarget, start_steps
 from tunemart.warehouse.events import is_skip
 from tunemart.warehouse.ledger import Load
@@ -63,7 +64,8 @@ HOURLY_VIEWS = Table(
 def load_distinct_listens(load: Load, listens: DataFrame) -> None:
     """Store each distinct listen message once, however far apart its copies arrive."""
     fields = DISTINCT_LISTENS.columns
-    load.insert_new(DISTINCT_LISTENS, listens.select(*fields).distinct(), key=fields)
+    distinct = listens.select(*fields).distinct()
+    load.write(DISTINCT_LISTENS, load.before.unseen(DISTINCT_LISTENS, distinct, fields, listens))
 
 
 def load_user_totals(load: Load, listens: DataFrame) -> None:
@@ -104,17 +106,27 @@ def load_sliding_counts(
 
 
 def start_hourly_views(
-    views: DataFrame, target: StreamTarget, delay: str = WATERMARK_DELAY
+    views: DataFrame,
+    target: StreamTarget,
+    delay: str = WATERMARK_DELAY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count page views per UTC hour, dropping those that fall behind the watermark.
 
     Spark forgets offsets and hours once the watermark has passed them. Update mode stores an
     hour's count whenever it changes, so the hours still open are in the table too.
+
+    Every state partition is saved in every batch, and their number is fixed at the first start.
+    It defaults to the session's shuffle partitions.
     """
     counts = (
         views.select("msg_offset", exact_time("ts").alias("event_time"))
         .where(filled("event_time"))
         .withWatermark("event_time", delay)
+        # Streaming deduplication does not combine before its shuffle. A first pass per input
+        # partition keeps a flood of copies of one message from reaching a single task.
+        .withColumn("input_partition", F.spark_partition_id())
+        .dropDuplicates(["msg_offset", "event_time", "input_partition"])
         .dropDuplicates(["msg_offset", "event_time"])
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count("*").alias("page_views"))
@@ -124,7 +136,8 @@ def start_hourly_views(
     def store_counts(load: Load, changed_hours: DataFrame) -> None:
         load.write(HOURLY_VIEWS, changed_hours.hint("rebalance"))
 
-    return start_steps(counts, target, [store_counts], output_mode="update")
+    with shuffle_partitions(views.sparkSession, state_partitions):
+        return start_steps(counts, target, [store_counts], output_mode="update")
 
 
 def _sums(*names: str) -> list[Column]:

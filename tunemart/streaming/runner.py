@@ -43,7 +43,7 @@ def start_steps(
 
     def load_batch(batch: DataFrame, _batch_id: int) -> None:
         with target.warehouse.load() as load:
-            rows = load.cache(batch) if len(steps) > 1 else batch
+            rows = load.stage(batch) if len(steps) > 1 else batch
             in_parallel(batch.sparkSession, [partial(step, load, rows) for step in steps])
 
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}

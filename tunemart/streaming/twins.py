@@ -44,7 +44,7 @@ def start_twin_matching(
     """Keep a table of every listen and the page views that match it, if any."""
 
     def load_both(load: Load, batch: DataFrame) -> None:
-        load_matches(load, *split_batch(load.cache(batch)))
+        load_matches(load, *split_batch(load.stage(batch)))
 
     both = merge_streams(listens.select(*MATCH_LISTENS.columns), views.select(*MATCH_VIEWS.columns))
     return start_steps(both, target, [load_both])
@@ -63,7 +63,7 @@ def load_matches(load: Load, listens: DataFrame, views: DataFrame) -> None:
     old_listens = load.before.lookup(MATCH_LISTENS, new_views, TWIN_KEY)
 
     prompt = _pairs(new_listens, old_views.unionByName(new_views), "left")
-    late = load.cache(_pairs(old_listens, new_views, "inner"))
+    late = load.stage(_pairs(old_listens, new_views, "inner"))
     no_longer_unmatched = late.select("listen_offset", F.lit(True).alias(WITHDRAWN)).distinct()
     load.write(MATCHES, union_all([prompt, late, no_longer_unmatched], allow_missing_columns=True))
 

@@ -67,8 +67,8 @@ def load_visits(load: Load, views: DataFrame, gap_ms: int = VISIT_GAP_MS) -> Non
     if not load.before.load_ids(VISITS):
         load.write(VISITS, cut_visits(new, gap_ms).withColumn(WITHDRAWN, F.lit(False)))
         return
-    reopened = load.cache(_visits_near(load.before, new, gap_ms))
-    visits = cut_visits(load.cache(_views_of(load.before, reopened).unionByName(new)), gap_ms)
+    reopened = load.stage(_visits_near(load.before, new, gap_ms))
+    visits = cut_visits(load.stage(_views_of(load.before, reopened).unionByName(new)), gap_ms)
     candidates = visits.withColumn(WITHDRAWN, F.lit(False)).unionByName(
         reopened.withColumn(WITHDRAWN, F.lit(True))
     )

@@ -9,7 +9,7 @@ withdrawn. No file or stored row is ever changed.
 
 import time
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from enum import StrEnum
 from functools import partial
 from typing import NamedTuple
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.model.tables import Table
-from tunemart.operators.joins import broadcast_limit, fits_broadcast, new_rows
+from tunemart.operators.joins import broadcast_limit, fits_broadcast, lookup_join, new_rows
 from tunemart.operators.ranking import first_per_key
 from tunemart.session import in_parallel
+from tunemart.sources.folders import temporary_table
 from tunemart.sources.stores import LOAD_ID, Store
 
 LEDGER = Table("LoadLedger", "table_name string, action string")
@@ -81,6 +82,16 @@ class Snapshot:
         newest = _newest(table, later) if len(load_ids) > 2 else later
         return _standing(table, new_rows(base, later, table.key).unionByName(newest))
 
+    def written_after(self, table: Table, load_id: int) -> DataFrame:
+        """What the loads after the given one wrote to the table, superseded rows included."""
+        later = [each for each in self.load_ids(table) if each > load_id]
+        return self._written(table, later).drop(LOAD_ID)
+
+    def matching(self, table: Table, batch: DataFrame, *on: str) -> DataFrame:
+        """Exactly the table's rows that match some row of ``batch``, null equal to null."""
+        keys = batch.select(*on).distinct()
+        return lookup_join(self.lookup(table, batch, on), keys, on, "inner")
+
     def lookup(
         self, table: Table, batch: DataFrame, on: Sequence[str], where: Column | None = None
     ) -> DataFrame:
@@ -109,11 +120,23 @@ class Snapshot:
             rows = rows.where(where)
         return _narrowed(rows, batch, on) if load_ids and not fits_broadcast(rows) else rows
 
-    def unseen(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Those of the rows whose key has never been written to the table."""
+    def unseen(
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: Sequence[str] | None = None,
+        drawn_from: DataFrame | None = None,
+    ) -> DataFrame:
+        """Those of the rows whose key (default: the table's) has never been written to it.
+
+        If the rows are aggregated from events that hold the key columns, pass those as
+        ``drawn_from``. The lookup then scans them instead of aggregating a second time.
+        """
         if not self.load_ids(table):
             return rows
-        return new_rows(rows, self.revisions(table, rows, key), key)
+        key = key or table.key
+        stored = self.revisions(table, rows if drawn_from is None else drawn_from, key)
+        return new_rows(rows, stored, key)
 
     def _written(self, table: Table, load_ids: Sequence[int]) -> DataFrame:
         if not load_ids:
@@ -137,7 +160,7 @@ class Load:
         self._store = store
         self._load_id = load_id
         self._rebuilt = rebuilt
-        self._cached: list[DataFrame] = []
+        self._staged = ExitStack()
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, at most one per key. In a revisable table they supersede stored ones."""
@@ -149,32 +172,30 @@ class Load:
         return self._store.read_loads(table, [self._load_id]).drop(LOAD_ID)
 
     def insert_new(
-        self, table: Table, rows: DataFrame, key: Sequence[str] | None = None
+        self, table: Table, rows: DataFrame, drawn_from: DataFrame | None = None
     ) -> DataFrame:
-        """Add those of the rows whose key (default: the table's) is not stored yet."""
-        return self.write(table, self.before.unseen(table, rows, key or table.key))
+        """Add those of the rows whose key is not stored yet. See `Snapshot.unseen`."""
+        return self.write(table, self.before.unseen(table, rows, drawn_from=drawn_from))
 
     def first_deliveries(self, table: Table, messages: DataFrame) -> DataFrame:
         """Record messages in ``table`` and return, once each, those never delivered before.
 
         Messages with the same key must be copies in the table's columns.
         """
-        return self.insert_new(table, messages.select(*table.columns).distinct())
+        return self.insert_new(table, messages.select(*table.columns).distinct(), messages)
 
     def create(self, table: Table) -> None:
         """Store the table's schema without any rows."""
         self._store.write_load(table, table.empty(self._store.spark), self._load_id)
         self.entries.append(Entry(self._load_id, table.name, Action.CREATE))
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several writes need, until the load ends."""
-        self._cached.append(rows.persist())
-        return rows
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute rows that several steps need into a table that lasts until the load ends."""
+        return self._staged.enter_context(temporary_table(rows))
 
     def release(self) -> None:
-        """Free what `cache` kept."""
-        for rows in reversed(self._cached):
-            rows.unpersist()
+        """Drop the tables that `stage` made."""
+        self._staged.close()
 
 
 class Warehouse:
@@ -186,7 +207,7 @@ class Warehouse:
 
     def __init__(self, store: Store) -> None:
         self.store = store
-        self._entries: set[Entry] = set()
+        self._entries: frozenset[Entry] = frozenset()
 
     @property
     def spark(self) -> SparkSession:
@@ -239,12 +260,13 @@ class Warehouse:
 
     def _read_ledger(self) -> frozenset[Entry]:
         """Entries never change, so only those not seen before are fetched."""
-        known = {entry.load_id for entry in frozenset(self._entries)}
-        unseen = self.store.load_ids(LEDGER) - known
+        entries = self._entries
+        unseen = self.store.load_ids(LEDGER) - {entry.load_id for entry in entries}
         if unseen:
             rows = self.store.read_loads(LEDGER, sorted(unseen)).select(*Entry._fields)
-            self._entries.update([Entry(*row) for row in rows.collect()])
-        return frozenset(self._entries)
+            entries |= {Entry(*row) for row in rows.collect()}
+            self._entries |= entries
+        return entries
 
     def _enter(self, load_id: int, entries: Sequence[Entry]) -> None:
         """One task writes all entries, so they appear as one file or one transaction."""
@@ -254,7 +276,7 @@ class Warehouse:
         one_task = self.spark.range(1, numPartitions=1)
         rows = one_task.select(F.explode(actions).alias(*LEDGER.columns))
         self.store.write_load(LEDGER, rows, load_id)
-        self._entries.update(entries)
+        self._entries |= set(entries)
 
 
 def _newest(table: Table, written: DataFrame) -> DataFrame:

@@ -24,23 +24,23 @@ from tunemart.warehouse.ledger import Load, Warehouse
 
 def load_songs(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen songs to SongDim."""
-    load.insert_new(star.song_dim, dimensions.song_dim(listens, star.keys))
+    load.insert_new(star.song_dim, dimensions.song_dim(listens, star.keys), listens)
 
 
 def load_users(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen listeners to UserDim. A stored profile never changes."""
-    load.insert_new(star.user_dim, dimensions.user_dim(listens))
+    load.insert_new(star.user_dim, dimensions.user_dim(listens), listens)
 
 
 def load_event_facts(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen plays to EventFact and correct the stored plays that they land next to."""
     plays = facts.keyed_plays(listens, star.keys)
     if load.before.load_ids(star.play_log):
-        new = load.cache(load.before.unseen(star.play_log, plays, star.play_log.key))
+        new = load.stage(load.before.unseen(star.play_log, plays, drawn_from=listens))
         unsettled = F.isnull("next_ts") | (F.col("next_ts") >= earliest(new, "ts"))
         spans = time_spans(new, "user_id")
         history = load.before.revisions(star.play_log, spans, ["user_id"], unsettled)
-        linked = facts.link_new_plays(new, load.cache(facts.surrounding_plays(history, spans)))
+        linked = facts.link_new_plays(new, load.stage(facts.surrounding_plays(history, spans)))
     else:
         linked = facts.link_plays(plays)
     load.write(star.event_fact, facts.event_facts(load.write(star.play_log, linked), star.keys))
@@ -49,12 +49,13 @@ def load_event_facts(load: Load, listens: DataFrame, star: StarSchema = STAR) ->
 def load_session_placeholders(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Open a SessionFact placeholder for each listening session that has no version yet."""
     placeholders = sessions.session_placeholders(listens, star.keys)
-    load.insert_new(star.session_fact, placeholders, key=["session_sk"])
+    unversioned = load.before.unseen(star.session_fact, placeholders, key=["session_sk"])
+    load.write(star.session_fact, unversioned)
 
 
 def load_locations(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen places to LocationDim."""
-    load.insert_new(star.location_dim, dimensions.location_dim(views, star.keys))
+    load.insert_new(star.location_dim, dimensions.location_dim(views, star.keys), views)
 
 
 def load_calendar(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
@@ -67,12 +68,12 @@ def load_calendar(load: Load, views: DataFrame, star: StarSchema = STAR) -> None
 
 def load_events(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen events to EventDim."""
-    load.insert_new(star.event_dim, dimensions.event_dim(views, star.keys))
+    load.insert_new(star.event_dim, dimensions.event_dim(views, star.keys), views)
 
 
 def load_sessions(load: Load, events: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen sessions to SessionDim."""
-    load.insert_new(star.session_dim, dimensions.session_dim(events, star.keys))
+    load.insert_new(star.session_dim, dimensions.session_dim(events, star.keys), events)
 
 
 def load_bridge(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
@@ -82,15 +83,14 @@ def load_bridge(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
 
 def load_event_versions(load: Load, listens: DataFrame) -> None:
     """Merge listens into the versioned fact: a corrected event closes its earlier version."""
-    incoming = load.cache(facts.event_versions(listens))
+    incoming = load.stage(facts.event_versions(listens))
     stored = load.before.lookup(facts.VERSIONED_EVENT_FACT, incoming, ["session_id", "event_sk"])
     load.write(facts.VERSIONED_EVENT_FACT, insert_versions(stored, incoming, "event_sk"))
 
 
 def load_quarantine(load: Load, faulty_messages: DataFrame) -> None:
     """Keep each faulty message once, for repair."""
-    distinct = faulty_messages.dropDuplicates(list(QUARANTINED_MESSAGES.key))
-    load.insert_new(QUARANTINED_MESSAGES, distinct)
+    load.first_deliveries(QUARANTINED_MESSAGES, faulty_messages)
 
 
 LISTEN_STEPS = (load_event_facts, load_session_placeholders, load_songs, load_users)
