@@ -29,9 +29,9 @@ def test_from_messages_to_dashboard_and_export(spark, tmp_path, run, messages):
     run("create --warehouse @star --keys md5")
     run("stream --broker @messages --warehouse @star --checkpoint @progress")
     run("refresh-sessions --warehouse @star --run-time 2024-03-01")
-    run("compact --warehouse @star")
-    run("dashboard --warehouse @star --output @figures")
-    run("export --warehouse @star --target @plain")
+    run("compact --warehouse @star --into @compacted")
+    run("dashboard --warehouse @compacted --output @figures")
+    run("export --warehouse @compacted --target @plain")
 
     figures = spark.read.parquet(f"{tmp_path}/figures")
     assert rows_of(figures) == [(MIDNIGHT.date(), 2, 1, 210.0, 1, 1, 210.0)]

@@ -7,7 +7,7 @@ from tests.conftest import BROADCAST_THRESHOLD
 from tests.samples import embedded_database, frame
 from tunemart.model.tables import Table
 from tunemart.sources.stores import FolderStore, open_store
-from tunemart.warehouse.ledger import Warehouse
+from tunemart.warehouse.ledger import WITHDRAWN, LoadConflict, Warehouse
 
 NAMES = Table("Labels", "id bigint, label string", key=("id",), clustered_by="id")
 TOTALS = Table("Totals", "id bigint, total int", key=("id",), revisable=True)
@@ -73,6 +73,14 @@ def test_a_rebuild_replaces_only_the_named_tables(warehouse):
     assert rows_of(warehouse.read(TOTALS)) == [(1, 1)]
 
 
+@pytest.mark.parametrize(("slow", "fast"), [([NAMES], []), ([], [NAMES])])
+def test_a_rebuild_and_a_load_of_one_table_cannot_overlap(spark, warehouse, slow, fast):
+    with pytest.raises(LoadConflict), warehouse.load(rebuild=slow) as load:
+        load.write(NAMES, frame(spark, NAMES, [(1, "slow")]))
+        write(reopened(warehouse), NAMES, [(2, "fast")], rebuild=fast)
+    assert rows_of(warehouse.read(NAMES)) == [(2, "fast")]
+
+
 def test_compaction_keeps_the_rows_and_removes_no_file(warehouse):
     for number in range(3):
         write(warehouse, TOTALS, [(0, number), (number + 1, number)])
@@ -88,6 +96,19 @@ def test_compaction_keeps_the_rows_and_removes_no_file(warehouse):
     assert files < set(Path(warehouse.store.root).rglob("*"))
 
 
+def test_withdrawn_rows_are_gone_and_stay_behind_when_a_warehouse_moves(spark, warehouse, tmp_path):
+    table = Table("Open", f"id bigint, {WITHDRAWN} boolean", key=("id",), revisable=True)
+    write(warehouse, table, [(1, False), (2, False)])
+    write(warehouse, table, [(1, True)])
+    moved = Warehouse(FolderStore(spark, str(tmp_path / "moved")))
+    warehouse.compact([table], into=moved)
+
+    assert rows_of(warehouse.read(table)) == rows_of(moved.read(table)) == [(2,)]
+    assert moved.store.read(table).count() == 1
+    with pytest.raises(ValueError, match="must be empty"):
+        warehouse.compact([table], into=moved)
+
+
 def test_a_lookup_narrows_a_large_table_to_the_batch(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(BROADCAST_THRESHOLD, "160")

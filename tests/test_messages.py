@@ -1,6 +1,7 @@
 """Decoding JSON messages and CSV lines. The damaged inputs are made up for these tests."""
 
 import json
+import random
 
 import pytest
 
@@ -68,6 +69,39 @@ def test_an_ill_typed_field_is_null_and_spares_the_others(spark):
     assert_same_rows(rows, [(offset, *wanted) for offset, wanted in enumerate(cases.values())])
 
 
+def read_strictly(payload):
+    """``ts`` and ``lon`` by Python's own parser, or None if the payload is not one object."""
+    try:
+        fields = json.loads(payload.decode(), parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(fields, dict):
+        return None
+    ts, lon = fields.get("ts"), fields.get("lon")
+    return (
+        ts if type(ts) is int and -(2**63) <= ts < 2**63 else None,
+        float(lon) if type(lon) in (int, float) else None,
+    )
+
+
+def test_randomly_damaged_messages_decode_as_in_python(spark):
+    rng = random.Random(8)
+    sound = '{"ts": 1706745600000, "x": [{"ts": null}], "zip": "é\\n", "lon": -7.5e1}'.encode()
+    pieces = [b"", b"\xff", b"\0", b"true", b'"ts":', *(bytes([c]) for c in b'{}[]",:\\ .-+e09\n/')]
+    payloads = []
+    for _ in range(6000):
+        payload = sound
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(payload) + 1)
+            payload = payload[:at] + rng.choice(pieces) + payload[at + rng.choice([0, 1, 1, 9]) :]
+        payloads.append(payload)
+
+    readings = enumerate(map(read_strictly, payloads))
+    expected = [(offset, *fields) for offset, fields in readings if fields]
+    decoded = decode(spark, payloads).all_events()
+    assert_same_rows(decoded.select("msg_offset", "ts", "lon"), expected)
+
+
 def test_a_topic_keeps_only_the_fields_that_it_declares(spark):
     decoded = decode(spark, [b'{"page": "Home", "success": false}'], LOGINS.name)
     assert rows_of(decoded.all_events().select("page", "success")) == [(None, "false")]

@@ -32,9 +32,10 @@ def weekly_retention(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("users"))
     )
     cohorts = cohort_weeks.groupBy("cohort_week").agg(
-        F.map_from_entries(F.collect_list(F.struct("later", "users"))).alias("users")
+        F.map_from_entries(F.collect_list(F.struct("later", "users"))).alias("users"),
+        F.date_add("cohort_week", 7 * F.max("later")).alias("last_active"),
     )
-    last_week = active.agg(utc_week(F.max("ts"))).scalar()
+    last_week = F.max("last_active").over(Window.partitionBy())
     return (
         cohorts.withColumn("weeks", (F.datediff(last_week, "cohort_week") / 7).cast("int"))
         .withColumn("weeks_later", F.explode(F.sequence(F.lit(0), "weeks")))
@@ -74,12 +75,15 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -
         .select(
             "day",
             F.date_sub(F.lead("day").over(in_time), 1).alias("until"),
+            # The last exit of all comes the longest span after the last active day.
+            F.date_sub(F.max("day").over(Window.partitionBy()), max(spans)).alias("last_day"),
             *(F.sum(str(span)).over(in_time).alias(name) for span, name in names.items()),
         )
     )
     return (
-        counts.select(F.explode(F.sequence("day", "until")).alias("day"), *names.values())
-        .where(F.col("day") <= active.agg(utc_day(F.max("ts"))).scalar())
+        counts.withColumn("day", F.explode(F.sequence("day", "until")))
+        .where(F.col("day") <= F.col("last_day"))
+        .select("day", *names.values())
         .withColumn("stickiness", F.try_divide(names[min(spans)], names[max(spans)]))
     )
 

@@ -15,7 +15,7 @@ from tunemart.model.tables import Table
 from tunemart.model.topics import LISTENS, PAGE_VIEWS
 from tunemart.operators.joins import (
     labelled_union,
-    one_to_one_join,
+    null_safe_join,
     require_unique,
     union_all,
     with_every_label,
@@ -124,8 +124,8 @@ def twin_agreement(listens: DataFrame, views: DataFrame) -> DataFrame:
         first = first_per_key(log, TWIN_KEY, ARRIVAL_ORDER)
         return first.select(*TWIN_KEY, F.struct(*fields).alias(side))
 
-    twins = one_to_one_join(
-        first_deliveries(listens, "listen"), first_deliveries(views, "view"), TWIN_KEY
+    twins = null_safe_join(
+        first_deliveries(listens, "listen"), first_deliveries(views, "view"), TWIN_KEY, "inner"
     )
     differences = [
         F.count_if(~F.col("listen")[name].eqNullSafe(F.col("view")[name])).alias(name)

@@ -16,7 +16,7 @@ from tunemart.session import build_session
 from tunemart.sources import csv_archive
 from tunemart.sources.brokers import Broker, open_broker
 from tunemart.sources.logs import read_log
-from tunemart.sources.stores import FolderStore, JdbcStore, open_store
+from tunemart.sources.stores import FolderStore, JdbcStore, Store, open_store
 from tunemart.streaming.archive import ARCHIVED_OFFSETS, CSV_ARCHIVES, start_topic_archive
 from tunemart.streaming.jobs import LIVE_JOBS
 from tunemart.streaming.runner import StreamTarget
@@ -25,7 +25,7 @@ from tunemart.warehouse import audits, legacy, loads, reading, sessions
 from tunemart.warehouse.ledger import Warehouse
 from tunemart.warehouse.setup import SETTINGS, create_star, open_star
 
-type Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 # Spark settings under these prefixes become connector options, which keeps passwords in a
 # properties file instead of on the command line.
@@ -46,6 +46,7 @@ _ARGUMENTS = {
     "--quarantine": {"required": True, "help": "new folder for the rows that are set aside"},
     "--database": {"required": True, "help": "jdbc:URL"},
     "--target": {"required": True, "help": _STORE_ADDRESS},
+    "--into": {"help": "a new warehouse to move the current rows to"},
     "--settled": {"action": "store_true", "help": "hold back plays that lack a dimension row"},
     "--output": {"help": "new folder for the result as Parquet; by default a preview is printed"},
     "table": {"help": "such as EventFact or UserTotals"},
@@ -106,14 +107,14 @@ def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite each table's many small loads as one. Stop the other loads first."""
     warehouse = _warehouse(spark, args)
-    warehouse.compact(list(_stored_tables(warehouse).values()))
+    into = Warehouse(_store(spark, args.into)) if args.into else None
+    warehouse.compact(list(_stored_tables(warehouse).values()), into)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the current star schema into new plain tables."""
     warehouse, star = _open_warehouse(spark, args)
-    target = open_store(spark, args.target, _options(spark, STORE_OPTIONS))
-    reading.export_tables(warehouse.snapshot(), star.tables, target)
+    reading.export_tables(warehouse.snapshot(), star.tables, _store(spark, args.target))
 
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +155,7 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     dashboard: ("--warehouse", "--settled", "--output"),
     audit: ("--warehouse", "--output"),
     show: ("table", "--warehouse", "--output"),
-    compact: ("--warehouse",),
+    compact: ("--warehouse", "--into"),
     export: ("--warehouse", "--target"),
     live: ("job", *_STREAMING),
     archive: _STREAMING,
@@ -203,8 +204,12 @@ def _broker(spark: SparkSession, args: argparse.Namespace) -> Broker:
     return open_broker(spark, args.broker, _options(spark, BROKER_OPTIONS))
 
 
+def _store(spark: SparkSession, address: str) -> Store:
+    return open_store(spark, address, _options(spark, STORE_OPTIONS))
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(open_store(spark, args.warehouse, _options(spark, STORE_OPTIONS)))
+    return Warehouse(_store(spark, args.warehouse))
 
 
 def _open_warehouse(spark: SparkSession, args: argparse.Namespace) -> tuple[Warehouse, StarSchema]:
@@ -225,7 +230,7 @@ def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
     known += [table for job in LIVE_JOBS.values() for table in job.tables]
     if snapshot.exists(SETTINGS):
         star = open_star(warehouse)
-        known += [*star.tables, star.play_log, sessions.REFRESH_RUNS]
+        known += [*star.tables, star.play_log, sessions.REFRESH_RUNS, SETTINGS]
     return {table.name: table for table in known if snapshot.exists(table)}
 
 

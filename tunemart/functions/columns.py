@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 

@@ -14,11 +14,7 @@ from tunemart.sources.folders import materialize
 from tunemart.warehouse.events import is_skip
 
 # Whose past skip rates the model weighs.
-_HABITS = {
-    "user_habit": ["user_id"],
-    "artist_habit": ["artist"],
-    "taste_habit": ["user_id", "artist"],
-}
+_HABITS = {"user_habit": "user_id", "artist_habit": "artist"}
 _FOLDS = 5
 # A rate starts out as this many plays at the overall rate, which steadies rare users and artists.
 _PRIOR_PLAYS = 20
@@ -27,7 +23,7 @@ _PRIOR_PLAYS = 20
 def predict_skips(plays: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the plays before ``cutoff`` and give each later one a ``skip_probability``.
 
-    The features are the earlier skip rates of the play's user, its artist and the two together.
+    The features are the earlier skip rates of the play's user and of its artist.
     A training play gets its rates from other folds of sessions only; otherwise they would hold
     its own outcome and the model would trust them too much.
     """
@@ -46,13 +42,13 @@ def predict_skips(plays: DataFrame, cutoff: datetime) -> DataFrame:
 
     featured = labelled
     for name, key in _HABITS.items():
-        tallies = past.groupBy(*key).agg(
+        tallies = past.groupBy(key).agg(
             _count_by_fold(F.lit(True)).alias("plays"), _count_by_fold(_skipped()).alias("skips")
         )
         skips = _in_other_folds("skips") + _PRIOR_PLAYS * overall
         log_odds = F.log(skips / (_in_other_folds("plays") + _PRIOR_PLAYS - skips))
         featured = (
-            lookup_join(featured, tallies, key, skewed_like=labelled)
+            lookup_join(featured, tallies, [key], skewed_like=labelled)
             .withColumn(name, log_odds)
             .drop("plays", "skips")
         )

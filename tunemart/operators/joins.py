@@ -85,8 +85,8 @@ def lookup_join(
     hot_hashes = profiled.freqItems(["key"], _HOT_SHARE).first()[0]
     partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     salts = F.when(key_hash.isin(hot_hashes), partitions).otherwise(1)
-    # The salt depends on the row alone, so a retried task sends it to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # Unlike a random salt this one is the same in a retried task, and it still parts equal rows.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
 

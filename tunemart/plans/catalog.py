@@ -14,7 +14,7 @@ from tunemart.plans.modelling import queries as modelling
 from tunemart.plans.models import queries as models
 from tunemart.plans.profiling import queries as profiling
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemart.session import is_local
 from tunemart.sources.folders import scratch_folder
 from tunemart.sources.stores import FolderStore, JdbcStore
 from tunemart.streaming.replay import replay
@@ -31,8 +32,11 @@ def database(spark: SparkSession) -> JdbcStore:
     Without the setting it is a new in-memory Derby database. Only one JVM can see that, so it
     serves local mode alone and a cluster must have the setting.
     """
-    embedded = f"jdbc:derby:memory:tunemart-{uuid.uuid4().hex};create=true"
-    return JdbcStore(spark, spark.conf.get(DATABASE_SETTING, embedded))
+    if url := spark.conf.get(DATABASE_SETTING, None):
+        return JdbcStore(spark, url)
+    if not is_local(spark):
+        raise ValueError(f"set {DATABASE_SETTING} to a database that all executors can reach")
+    return JdbcStore(spark, f"jdbc:derby:memory:tunemart-{uuid.uuid4().hex};create=true")
 
 
 def stream_job(job: StreamingJob, *logs: DataFrame) -> Snapshot:

@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
@@ -28,6 +31,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Use ``count`` shuffle partitions, if given, for what starts within a ``with`` block."""
@@ -39,7 +47,7 @@ def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]
         spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
-def in_parallel[T](spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster.
 
     The actions inherit the caller's job group, so stopping a streaming query cancels them.

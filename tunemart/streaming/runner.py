@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tunemart.session import in_parallel
 from tunemart.warehouse.ledger import Load, Warehouse
 
-type Step = Callable[[Load, DataFrame], None]
+Step = Callable[[Load, DataFrame], None]
 
 # Takes its input streams, then a StreamTarget.
-type StreamingJob = Callable[..., StreamingQuery]
+StreamingJob = Callable[..., StreamingQuery]
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,11 @@ withdrawn. No file or stored row is ever changed.
 """
 
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from enum import StrEnum
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ WITHDRAWN = "is_withdrawn"
 _HASH_ROW_BYTES = 16
 
 
+class LoadConflict(RuntimeError):
+    """A table was rebuilt while another load was writing to it. Run the load again."""
+
+
 class Action(StrEnum):
     """What a load did to a table."""
 
@@ -227,6 +231,8 @@ class Warehouse:
         """Run a load, and enter it in the ledger if the ``with`` block ends without an error.
 
         The load sees the ``rebuild`` tables as empty, and what it writes to them replaces them.
+        If a rebuild and another load write one table at the same time, the one that ends second
+        raises `LoadConflict` instead of losing rows.
         """
         entries = self._read_ledger()
         last_id = max((entry.load_id for entry in entries), default=0)
@@ -239,6 +245,7 @@ class Warehouse:
         finally:
             load.release()
         if load.entries:
+            _check_no_conflict(load.entries, self._read_ledger() - entries)
             self._enter(load_id, load.entries)
 
     def create(self, tables: Iterable[Table]) -> None:
@@ -247,13 +254,19 @@ class Warehouse:
             missing = [table for table in tables if not load.before.exists(table)]
             in_parallel(self.spark, [partial(load.create, table) for table in missing])
 
-    def compact(self, tables: Sequence[Table]) -> None:
-        """Rewrite each table's many small loads as one. Stop the tables' writers first."""
+    def compact(self, tables: Sequence[Table], into: Self | None = None) -> None:
+        """Rewrite each table's many small loads as one. Stop the tables' writers first.
+
+        Compacting ``into`` an empty warehouse also starts a new ledger and leaves all superseded
+        rows behind, so that the old warehouse can be dropped as a whole.
+        """
+        if into is not None and into._read_ledger():
+            raise ValueError("the warehouse to compact into must be empty")
         snapshot = self.snapshot()
-        with self.load(rebuild=tables) as load:
+        with (into or self).load(rebuild=tables) as load:
             for table in tables:
-                if len(snapshot.load_ids(table)) > 1:
-                    rows = snapshot.read(table)
+                if into is not None or len(snapshot.load_ids(table)) > 1:
+                    rows = snapshot.read(table).withColumn(WITHDRAWN, F.lit(False))
                     if table.clustered_by:
                         rows = rows.repartitionByRange(table.clustered_by, *table.key)
                     load.write(table, rows)
@@ -279,6 +292,13 @@ class Warehouse:
         self._entries |= set(entries)
 
 
+def _check_no_conflict(own: Sequence[Entry], meanwhile: Collection[Entry]) -> None:
+    shared = {entry.table_name for entry in own} & {entry.table_name for entry in meanwhile}
+    for entry in (*own, *meanwhile):
+        if entry.table_name in shared and entry.action == Action.REPLACE:
+            raise LoadConflict(f"{entry.table_name} was rebuilt and loaded at the same time")
+
+
 def _newest(table: Table, written: DataFrame) -> DataFrame:
     return first_per_key(written, table.key, [F.desc(LOAD_ID)])
 
