@@ -40,13 +40,19 @@ def test_from_messages_to_dashboard_and_export(spark, tmp_path, run, messages):
     assert rows_of(exported.select("is_record_valid")) == [(0,), (1,)]
 
 
-def test_backfill_and_audit_a_warehouse_in_a_database(spark, tmp_path, run):
+def test_backfill_then_stream_into_a_warehouse_in_a_database(spark, tmp_path, run, messages):
     write_inputs(tmp_path, {LISTENS.name: PLAYED, PAGE_VIEWS.name: PLAYED[:1]})
     database = embedded_database()
+
+    def tables_with_orphans(report):
+        run(f"audit --warehouse {database} --output @{report}")
+        audited = spark.read.parquet(f"{tmp_path}/{report}")
+        return rows_of(audited.where("orphaned_facts > 0").select("table_name"))
+
     run(f"backfill --data-dir @ --warehouse {database}")
-    run(f"audit --warehouse {database} --output @report")
-    orphans = spark.read.parquet(f"{tmp_path}/report").where("orphaned_facts = 1")
-    assert rows_of(orphans.select("table_name")) == [("DateTimeDim",), ("EventDim",)]
+    assert tables_with_orphans("before") == [("DateTimeDim",), ("EventDim",)]
+    run(f"stream --broker @messages --warehouse {database} --checkpoint @progress")
+    assert tables_with_orphans("after") == []
 
 
 def test_an_archive_can_be_replayed_into_a_live_table(spark, tmp_path, run, messages):

@@ -49,21 +49,21 @@ def test_anything_but_one_json_object_is_rejected_with_its_bytes(spark):
 def test_faults_are_named_in_order_of_precedence(spark):
     payloads = [None, b"", b'{"ts": "x"}']
     faults = decode(spark, payloads).faulty().select("msg_offset", "reason", "bad_fields")
-    assert rows_of(faults) == [(0, "empty", ()), (1, "empty", ()), (2, "wrong_type", ("ts",))]
+    assert rows_of(faults) == [(0, "empty", ""), (1, "empty", ""), (2, "wrong_type", "ts")]
     foreign = decode(spark, payloads, "other").faulty().select("reason", "bad_fields")
-    assert rows_of(foreign) == 3 * [("unknown_topic", ())]
+    assert rows_of(foreign) == 3 * [("unknown_topic", "")]
 
 
 def test_an_ill_typed_field_is_null_and_spares_the_others(spark):
     cases = {
-        b'{"ts": "5", "lon": 1, "zip": 501}': (None, 1.0, "501", ["ts"]),
-        b'{"ts": 5.0, "lon": "NaN", "zip": true}': (None, None, "true", ["lon", "ts"]),
-        b'{"ts": 9223372036854775808, "lon": 1e2}': (None, 100.0, None, ["ts"]),
-        b'{"ts": {"ts": 1}, "lon": -70.12345, "zip": [1]}': (None, -70.12345, "[1]", ["ts"]),
-        b'{"ts": 1, "ts": "", "lon": null}': (None, None, None, ["ts"]),
-        b'{"ts": false, "ts": 2}': (2, None, None, []),
-        b'\n {"TS": 1, "more": {"ts": 3}, "zip": "\\u00e9"} ': (None, None, "é", []),
-        b"{}": (None, None, None, []),
+        b'{"ts": "5", "lon": 1, "zip": 501}': (None, 1.0, "501", "ts"),
+        b'{"ts": 5.0, "lon": "NaN", "zip": true}': (None, None, "true", "lon,ts"),
+        b'{"ts": 9223372036854775808, "lon": 1e2}': (None, 100.0, None, "ts"),
+        b'{"ts": {"ts": 1}, "lon": -70.12345, "zip": [1]}': (None, -70.12345, "[1]", "ts"),
+        b'{"ts": 1, "ts": "", "lon": null}': (None, None, None, "ts"),
+        b'{"ts": false, "ts": 2}': (2, None, None, ""),
+        b'\n {"TS": 1, "more": {"ts": 3}, "zip": "\\u00e9"} ': (None, None, "é", ""),
+        b"{}": (None, None, None, ""),
     }
     rows = decode(spark, cases).rows.select("msg_offset", "ts", "lon", "zip", "bad_fields")
     assert_same_rows(rows, [(offset, *wanted) for offset, wanted in enumerate(cases.values())])

@@ -16,6 +16,16 @@ from tunemart.plans.catalog import QUERIES, sql_of
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
+# Surrogate keys that SQL cannot compute, but that must be filled and differ between rows.
+ROW_KEYS = {
+    "song_dim_stream": "song_sk",
+    "location_dim_stream": "location_sk",
+    "event_dim_stream": "event_sk",
+    "event_fact_stream": "event_sk",
+    "session_dim_bridge_stream": "session_sk",
+    "session_placeholder_stream": "session_sk",
+}
+
 
 @pytest.fixture(scope="module")
 def folders(data_dir, messy_dir) -> dict[str, str]:
@@ -47,6 +57,8 @@ def test_query_matches_its_sql(results, folders, name, inputs):
     expected = run_sql(sql_of(QUERIES[name]), folders[inputs])
     actual = results[name, inputs].result()
     assert_same_rows(actual.select(expected.column_names), expected)
+    if name in ROW_KEYS:
+        assert len(actual[ROW_KEYS[name]].drop_null().unique()) == actual.num_rows
 
 
 def test_every_query_says_what_it_does():

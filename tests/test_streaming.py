@@ -129,6 +129,14 @@ def test_a_job_with_an_interval_keeps_running(spark, warehouse, broker, tmp_path
     assert rows_of(warehouse.read(archive).select("song")) == [("Later",), ("Placeholder",)]
 
 
+def test_a_stored_day_keeps_the_stamp_of_its_first_load(warehouse):
+    batches = [[{"ts": T0 + 5500}, {"ts": T0 + 5400}], [{"ts": T0}, {"ts": -(10**13) - 1}]]
+    apply_batches(warehouse, loads.load_calendar, PAGE_VIEWS, *batches)
+    days = warehouse.read(STAR.date_dim).selectExpr("timestamp_unix", "unix_millis(timestamp)")
+    assert rows_of(days) == [(-(10**13) - 1, -(10**13) - 1000), (T0 + 5400, T0 + 5000)]
+    assert warehouse.read(STAR.date_time_dim).count() == 3
+
+
 def test_a_late_play_rewrites_only_itself_and_its_two_neighbours(spark, warehouse):
     history = [{"ts": T0 + day * DAY_MS} for day in range(10)]
     late = [{"ts": T0 + 4 * DAY_MS + 1000, "artist": "Another", "lon": 0.0, "lat": 0.0}]

@@ -1,6 +1,7 @@
 """Load and query a warehouse of music-streaming events."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -168,6 +169,8 @@ _COMMANDS: dict[Command, Sequence[str]] = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tunemart").setLevel(logging.INFO)
     if args.command is None:
         for name, function in QUERIES.items():
             print(f"{name}: {function.__doc__.splitlines()[0]}")

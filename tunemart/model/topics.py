@@ -34,10 +34,11 @@ RAW_MESSAGES = Table(
     key=("topic", "msg_offset"),
 )
 
-# Messages that could not be loaded in full, with their original bytes.
+# Messages that could not be loaded in full, with their original bytes. The ill-typed fields are
+# joined by commas, since not every database has arrays.
 QUARANTINED_MESSAGES = Table(
     "Rejected",
-    f"{RAW_MESSAGES.ddl}, reason string, bad_fields array<string>",
+    f"{RAW_MESSAGES.ddl}, reason string, bad_fields string",
     key=RAW_MESSAGES.key,
     clustered_by="msg_offset",
 )

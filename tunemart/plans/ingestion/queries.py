@@ -45,9 +45,10 @@ def faulty_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     with warehouse.load() as load:
         load_quarantine(load, decode_messages(read_input(spark, data_dir, RAW_MESSAGES)).faulty())
+    names = F.array_remove(F.split("bad_fields", ","), "")
     size = F.zeroifnull(F.length("payload")).cast("bigint")
     return warehouse.read(QUARANTINED_MESSAGES).select(
-        *RAW_MESSAGES.key, "reason", "bad_fields", size.alias("payload_bytes")
+        *RAW_MESSAGES.key, "reason", names.alias("bad_fields"), size.alias("payload_bytes")
     )
 
 

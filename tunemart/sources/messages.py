@@ -22,8 +22,8 @@ class DecodedMessages:
     - ``unknown_topic``: its topic is none of the four.
     - ``empty``: it has no bytes.
     - ``not_object``: the bytes are not exactly one UTF-8 JSON object.
-    - ``wrong_type``: the numeric fields in ``bad_fields`` hold something else. Such a message
-      still gives an event, with those fields null.
+    - ``wrong_type``: the numeric fields listed in ``bad_fields`` hold something else. Such a
+      message still gives an event, with those fields null.
     """
 
     rows: DataFrame
@@ -64,12 +64,12 @@ def decode_messages(messages: DataFrame) -> DecodedMessages:
 
     is_known = F.expr(_topic_in(TOPICS))
     is_readable = is_known & F.isnotnull("body")
-    bad_fields = F.when(is_readable, F.col("body")[json_fields.ILL_TYPED]).otherwise(F.array())
+    bad_fields = F.concat_ws(",", F.when(is_known, F.col("body")[json_fields.ILL_TYPED]))
     reason = (
         F.when(~is_known, "unknown_topic")
         .when(F.zeroifnull(F.length("payload")) == 0, "empty")
         .when(F.isnull("body"), "not_object")
-        .when(F.size(bad_fields) > 0, "wrong_type")
+        .when(bad_fields != "", "wrong_type")
     )
     rows = with_body.withColumns(
         {

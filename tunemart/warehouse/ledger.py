@@ -7,6 +7,7 @@ wrote. An update is a newer row with the same key, and a deletion is one that is
 withdrawn. No file or stored row is ever changed.
 """
 
+import logging
 import time
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -24,6 +25,8 @@ from tunemart.session import in_parallel
 from tunemart.sources.folders import temporary_table
 from tunemart.sources.stores import LOAD_ID, Store
 
+logger = logging.getLogger(__name__)
+
 LEDGER = Table("LoadLedger", "table_name string, action string")
 
 # A revisable table that rows can leave declares this boolean column.
@@ -290,6 +293,7 @@ class Warehouse:
         rows = one_task.select(F.explode(actions).alias(*LEDGER.columns))
         self.store.write_load(LEDGER, rows, load_id)
         self._entries |= set(entries)
+        logger.info("load %d wrote %s", load_id, ", ".join(entry.table_name for entry in entries))
 
 
 def _check_no_conflict(own: Sequence[Entry], meanwhile: Collection[Entry]) -> None:
