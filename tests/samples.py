@@ -16,9 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunemart.functions.columns import snake_case
 from tunemart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, to_millis
-from tunemart.model.star import LEGACY_SESSION_FACTS
-from tunemart.model.tables import Table
-from tunemart.model.topics import (
+from tunemart.schemas.star import LEGACY_SESSION_FACTS
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import (
     CSV_LINES,
     LISTENS,
     LOGINS,

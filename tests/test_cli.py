@@ -3,8 +3,8 @@ import pytest
 from tests.comparing import rows_of
 from tests.samples import MIDNIGHT, embedded_database, events, frame, message, write_inputs
 from tunemart.cli import main
-from tunemart.model.star import LEGACY_SESSION_FACTS
-from tunemart.model.topics import LISTENS, PAGE_VIEWS, RAW_MESSAGES
+from tunemart.schemas.star import LEGACY_SESSION_FACTS
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, RAW_MESSAGES
 from tunemart.sources.brokers import FolderBroker
 from tunemart.sources.logs import read_input
 from tunemart.sources.stores import FolderStore, JdbcStore

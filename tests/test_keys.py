@@ -9,8 +9,8 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import T0, frame, log
 from tunemart.functions import epoch
 from tunemart.functions.keys import MD5_KEYS, MURMUR3_KEYS, WIDE_KEYS, Entity, key_text
-from tunemart.model.topics import PAGE_VIEWS
 from tunemart.plans.modelling.queries import compatible_surrogate_keys, surrogate_key_collisions
+from tunemart.schemas.topics import PAGE_VIEWS
 from tunemart.warehouse.audits import key_collisions
 
 

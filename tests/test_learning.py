@@ -14,8 +14,8 @@ from tunemart.learning.churn import predict_churn
 from tunemart.learning.recommendations import recommend_artists
 from tunemart.learning.segments import FEATURES, listener_features, segment_listeners
 from tunemart.learning.skips import predict_skips
-from tunemart.model.topics import LISTENS, PAGE_VIEWS
-from tunemart.plans.models import queries
+from tunemart.plans.mining import queries
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS
 from tunemart.sources.logs import read_log
 from tunemart.warehouse.events import to_plays
 

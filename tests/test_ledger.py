@@ -5,7 +5,7 @@ import pytest
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.conftest import BROADCAST_THRESHOLD
 from tests.samples import embedded_database, frame
-from tunemart.model.tables import Table
+from tunemart.schemas.tables import Table
 from tunemart.sources.stores import FolderStore, open_store
 from tunemart.warehouse.ledger import WITHDRAWN, LoadConflict, Warehouse
 

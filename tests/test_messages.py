@@ -7,8 +7,8 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import AWKWARD_TEXTS, MIDNIGHT, frame, log
-from tunemart.model.topics import CSV_LINES, LISTENS, LOGINS, PAGE_VIEWS, RAW_MESSAGES
 from tunemart.plans.ingestion.queries import csv_replay_to_messages
+from tunemart.schemas.topics import CSV_LINES, LISTENS, LOGINS, PAGE_VIEWS, RAW_MESSAGES
 from tunemart.sources import csv_archive
 from tunemart.sources.messages import decode_messages, encode_message
 from tunemart.sources.stores import FolderStore

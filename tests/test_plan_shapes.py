@@ -5,8 +5,8 @@ import re
 import pytest
 
 from tests.comparing import plan_of
-from tunemart.model.topics import LISTENS, RAW_MESSAGES
 from tunemart.plans.catalog import QUERIES
+from tunemart.schemas.topics import LISTENS, RAW_MESSAGES
 from tunemart.sources.logs import read_input, read_log
 from tunemart.sources.messages import decode_messages
 from tunemart.warehouse.events import to_plays

@@ -10,12 +10,12 @@ import pytest
 from tests.comparing import rows_of, run_sql
 from tests.samples import frame, log, write_inputs
 from tunemart.analytics.quality import twin_check
-from tunemart.model.tables import SchemaMismatch
-from tunemart.model.topics import LISTENS, PAGE_VIEWS
 from tunemart.operators import profiling
 from tunemart.operators.joins import RepeatedKey
 from tunemart.plans.dashboard.queries import approx_distinct_listeners
 from tunemart.plans.profiling.queries import approx_duration_quantiles, event_quality_report
+from tunemart.schemas.tables import SchemaMismatch
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS
 
 EXACT_LISTENERS = """
     SELECT unnest(['day', 'week', 'all']) AS grain,

@@ -11,6 +11,7 @@ from tests.comparing import assert_same_rows, plan_of
 from tests.samples import frame
 from tunemart.operators.aggregates import exact_percentiles
 from tunemart.operators.sequence import Ordering, runs, with_neighbours, with_running
+from tunemart.operators.spans import fitted_to
 
 
 def whole_key():
@@ -74,8 +75,11 @@ def test_neighbours_read_their_input_once(rows):
     assert "ReusedExchange" in plan_of(result)
 
 
-def test_one_key_is_spread_over_tasks(rows):
-    hot = rows.sparkSession.range(20_000).selectExpr("1 AS key", "id AS time")
-    result = with_neighbours(hot, Ordering(("key",), ("time",), 100), previous=["time"])
+@pytest.mark.parametrize("slice_width", [100, 3_600_000], ids=["long history", "short batch"])
+def test_one_key_is_spread_over_tasks(rows, slice_width):
+    a_few_late = "IF(id % 50 = 0, -id * 10000, id) AS time"
+    hot = rows.sparkSession.range(20_000).selectExpr("1 AS key", a_few_late)
+    ordering = fitted_to(hot, Ordering(("key",), ("time",), slice_width))
+    result = with_neighbours(hot, ordering, previous=["time"])
     per_task = result.groupBy(F.spark_partition_id()).agg(F.count("previous_time")).collect()
     assert max(count for _, count in per_task) < 20_000 / 4

@@ -7,9 +7,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import T0, log
 from tunemart.functions.epoch import DAY_MS, MINUTE_MS
 from tunemart.functions.keys import KEY_SCHEMES, LOCATION, MD5_KEYS, MURMUR3_KEYS, WIDE_KEYS
-from tunemart.model.star import STAR, StarSchema
-from tunemart.model.topics import LISTENS, PAGE_VIEWS
 from tunemart.operators.versioning import VALIDITY
+from tunemart.schemas.star import STAR, StarSchema
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS
 from tunemart.sources.logs import read_log
 from tunemart.warehouse import audits, dimensions, facts, loads, reading, sessions
 from tunemart.warehouse.events import to_plays

@@ -6,9 +6,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import AWKWARD_TEXTS, MIDNIGHT, embedded_database, frame
-from tunemart.model.star import STAR
-from tunemart.model.tables import Table
-from tunemart.model.topics import LISTENS, PAGE_VIEWS, RAW_MESSAGES
+from tunemart.schemas.star import STAR
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, RAW_MESSAGES
 from tunemart.sources import folders
 from tunemart.sources.brokers import open_broker
 from tunemart.sources.stores import JdbcStore, open_store

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import T0, events, frame, log, message
 from tunemart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, to_millis
-from tunemart.model.star import STAR
-from tunemart.model.topics import LISTENS, LOGINS, PAGE_VIEWS, QUARANTINED_MESSAGES, RAW_MESSAGES
 from tunemart.plans.catalog import QUERIES, sql_of
+from tunemart.schemas.star import STAR
+from tunemart.schemas.topics import LISTENS, LOGINS, PAGE_VIEWS, QUARANTINED_MESSAGES, RAW_MESSAGES
 from tunemart.sources.brokers import FolderBroker
 from tunemart.sources.logs import read_log
 from tunemart.sources.stores import FolderStore

@@ -1,7 +1,7 @@
 from tests.comparing import assert_same_rows
 from tests.samples import frame
-from tunemart.model.star import VALIDITY_DDL
 from tunemart.operators.versioning import insert_versions, supersede_versions
+from tunemart.schemas.star import VALIDITY_DDL
 
 VERSIONS = f"key string, value int, {VALIDITY_DDL}"
 

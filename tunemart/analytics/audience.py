@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled
 from tunemart.functions.epoch import HOUR_MS, utc_day, utc_week
-from tunemart.model.tables import Table
 from tunemart.operators.sequence import Ordering, with_running
+from tunemart.schemas.tables import Table
 
 # HyperLogLog with 2^14 buckets: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import filled
 from tunemart.functions.epoch import MINUTE_MS, utc_day
 from tunemart.functions.keys import EVENT, SESSION
-from tunemart.model.tables import Table
-from tunemart.model.topics import LISTENS, PAGE_VIEWS
 from tunemart.operators.joins import (
     labelled_union,
     null_safe_join,
@@ -23,6 +21,8 @@ from tunemart.operators.joins import (
 from tunemart.operators.profiling import group_sizes, shared_columns
 from tunemart.operators.ranking import first_per_key
 from tunemart.operators.sequence import Ordering, with_neighbours, with_running
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS
 from tunemart.warehouse.events import ARRIVAL_ORDER, SESSION_ITEMS, TWIN_KEY
 
 QUALITY_REPORT = Table(

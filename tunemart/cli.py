@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.functions.epoch import to_millis
 from tunemart.functions.keys import KEY_SCHEMES
-from tunemart.model.star import StarSchema
-from tunemart.model.tables import Table
-from tunemart.model.topics import LISTENS, QUARANTINED_MESSAGES, TOPICS
 from tunemart.plans.catalog import QUERIES
+from tunemart.schemas.star import StarSchema
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import LISTENS, QUARANTINED_MESSAGES, TOPICS
 from tunemart.session import build_session
 from tunemart.sources import csv_archive
 from tunemart.sources.brokers import Broker, open_broker

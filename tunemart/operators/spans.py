@@ -1,8 +1,16 @@
-"""The stretch of time that a batch covers, for finding the stored rows that it can affect."""
+"""The time that a batch covers: which stored rows it can affect, and how to split it."""
+
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators.sequence import Ordering
+from tunemart.session import SHUFFLE_PARTITIONS
+
+# Slices reach tasks by hash, so it takes several per task to even them out.
+_SLICES_PER_TASK = 4
+
 
 def time_spans(rows: DataFrame, key: str, start: str = "ts", end: str = "ts") -> DataFrame:
     """Per key, the least ``start`` as ``span_from`` and the greatest ``end`` as ``span_to``."""
@@ -19,3 +27,16 @@ def earliest(rows: DataFrame, time: str, margin: int = 0) -> Column:
     """The rows' least time less a margin, as a constant that file scans can skip by."""
     least = rows.agg(F.min(time)).first()[0]
     return F.lit(None if least is None else max(least - margin, -(2**63)))
+
+
+def fitted_to(batch: DataFrame, ordering: Ordering) -> Ordering:
+    """The ordering with slices narrow enough to spread one hot key of this batch over all tasks.
+
+    A micro-batch may cover less time than a single slice. Its span is measured without the
+    first and last tenth, so that a few late rows do not stretch it.
+    """
+    deciles = batch.agg(F.percentile_approx(ordering.order[0], [0.1, 0.9], 100)).first()[0]
+    lower, upper = deciles or (0, 0)
+    slices = _SLICES_PER_TASK * int(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    width = (upper - lower) // slices
+    return replace(ordering, slice_width=max(1, min(width, ordering.slice_width)))

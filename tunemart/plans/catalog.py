@@ -10,15 +10,15 @@ from tunemart.plans.dashboard import queries as dashboard
 from tunemart.plans.ingestion import queries as ingestion
 from tunemart.plans.live import queries as live
 from tunemart.plans.loads import queries as loads
+from tunemart.plans.mining import queries as mining
 from tunemart.plans.modelling import queries as modelling
-from tunemart.plans.models import queries as models
 from tunemart.plans.profiling import queries as profiling
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (loads, ingestion, modelling, profiling, dashboard, live, models)
+    for module in (loads, ingestion, modelling, profiling, dashboard, live, mining)
     for name, member in vars(module).items()
     if inspect.isfunction(member)
     and member.__module__ == module.__name__

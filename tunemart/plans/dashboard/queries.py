@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.analytics import audience, behaviour, charts, listening, subscriptions
 from tunemart.functions.keys import EVENT
-from tunemart.model.topics import LISTENS, PAGE_VIEWS, STATUS_CHANGES
 from tunemart.plans.workspace import scratch_store
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, STATUS_CHANGES
 from tunemart.sources.logs import read_log
 from tunemart.warehouse.dimensions import user_dim
 from tunemart.warehouse.events import to_plays, to_views

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tunemart.analytics.exploration import message_fields
 from tunemart.functions.columns import filled
 from tunemart.functions.keys import EVENT, SONG
-from tunemart.model.star import LEGACY_SESSION_FACTS
-from tunemart.model.tables import Table
-from tunemart.model.topics import CSV_LINES, LISTENS, QUARANTINED_MESSAGES, RAW_MESSAGES, TOPICS
 from tunemart.operators.joins import union_all
 from tunemart.plans.workspace import database, scratch_store, scratch_warehouse, stream_job
+from tunemart.schemas.star import LEGACY_SESSION_FACTS
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import CSV_LINES, LISTENS, QUARANTINED_MESSAGES, RAW_MESSAGES, TOPICS
 from tunemart.sources import csv_archive
 from tunemart.sources.brokers import FolderBroker
 from tunemart.sources.folders import scratch_folder

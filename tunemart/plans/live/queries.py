@@ -4,8 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemart.model.topics import LISTENS, LOGINS, PAGE_VIEWS
 from tunemart.plans.workspace import stream_job, stream_steps
+from tunemart.schemas.topics import LISTENS, LOGINS, PAGE_VIEWS
 from tunemart.sources.logs import read_log
 from tunemart.streaming import alerts, metrics, twins, visits
 

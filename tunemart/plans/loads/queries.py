@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tunemart.analytics.listening import breakdown
 from tunemart.functions.epoch import to_millis
 from tunemart.functions.keys import EVENT, LOCATION, SESSION
-from tunemart.model.star import STAR
-from tunemart.model.topics import LISTENS, PAGE_VIEWS, QUARANTINED_MESSAGES, RAW_MESSAGES
 from tunemart.operators.joins import labelled_union, union_all
 from tunemart.operators.versioning import VALIDITY
 from tunemart.plans.workspace import scratch_store, scratch_warehouse, stream_job, stream_steps
+from tunemart.schemas.star import STAR
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, QUARANTINED_MESSAGES, RAW_MESSAGES
 from tunemart.session import in_parallel
 from tunemart.sources.folders import materialize
 from tunemart.sources.logs import arrived_before, read_input, read_log

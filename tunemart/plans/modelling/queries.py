@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.analytics.subscriptions import level_history
-from tunemart.model.star import LEGACY_SESSION_FACTS
-from tunemart.model.topics import LISTENS, PAGE_VIEWS
 from tunemart.plans.workspace import scratch_store
+from tunemart.schemas.star import LEGACY_SESSION_FACTS
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS
 from tunemart.sources.logs import arrived_before, read_input, read_log
 from tunemart.warehouse import audits, legacy
 from tunemart.warehouse.events import to_plays, to_views

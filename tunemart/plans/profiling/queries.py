@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.analytics import exploration, quality
 from tunemart.functions.keys import EVENT, SESSION
-from tunemart.model.topics import LISTENS, PAGE_VIEWS, STATUS_CHANGES
 from tunemart.operators import profiling
 from tunemart.operators.joins import labelled_union
 from tunemart.plans.workspace import scratch_store
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, STATUS_CHANGES
 from tunemart.sources.csv_archive import with_timestamps
 from tunemart.sources.logs import check_logs, read_log, read_logs
 from tunemart.warehouse.events import TWIN_KEY

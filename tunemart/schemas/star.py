@@ -2,7 +2,7 @@
 
 from tunemart.functions.epoch import DATE_PARTS
 from tunemart.functions.keys import EVENT, LOCATION, SESSION, SONG, WIDE_KEYS, KeyScheme
-from tunemart.model.tables import Table
+from tunemart.schemas.tables import Table
 
 # Type-2 validity: epoch milliseconds, a null end while open, and 1 for the current version.
 VALIDITY_DDL = "record_valid_from bigint, record_valid_to bigint, is_record_valid int"

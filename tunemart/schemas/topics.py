@@ -5,7 +5,7 @@
 
 from functools import cache
 
-from tunemart.model.tables import Table
+from tunemart.schemas.tables import Table
 
 # The message fields that all topics share, in message order.
 _VISITOR = (

@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.model.tables import Table
-from tunemart.model.topics import RAW_MESSAGES
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import RAW_MESSAGES
 from tunemart.sources.messages import of_topics
 
 _PARTITION_BITS = 16

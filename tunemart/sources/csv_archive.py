@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tunemart.functions import csv_fields
 from tunemart.functions.epoch import exact_time
-from tunemart.model.tables import Table
-from tunemart.model.topics import CSV_LINES
 from tunemart.operators.sequence import Ordering, with_row_number
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import CSV_LINES
 from tunemart.sources.folders import materialize
 from tunemart.sources.messages import encode_message
 from tunemart.sources.stores import Store

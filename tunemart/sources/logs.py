@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.epoch import to_millis
-from tunemart.model.tables import Table
-from tunemart.model.topics import TOPICS, event_log
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import TOPICS, event_log
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from tunemart.functions import json_fields
 from tunemart.functions.columns import snake_case
-from tunemart.model.tables import Table
-from tunemart.model.topics import QUARANTINED_MESSAGES, TOPICS, event_log
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import QUARANTINED_MESSAGES, TOPICS, event_log
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tunemart.functions.columns import to_snake_case
-from tunemart.model.tables import Table
+from tunemart.schemas.tables import Table
 from tunemart.sources.folders import list_folder, temporary_table
 
 LOAD_ID = "load_id"

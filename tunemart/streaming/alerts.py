@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import filled
 from tunemart.functions.epoch import HOUR_MS, MINUTE_MS
 from tunemart.functions.keys import EVENT
-from tunemart.model.tables import Table
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.sequence import Ordering, with_running
-from tunemart.operators.spans import near_span, time_spans
+from tunemart.operators.spans import fitted_to, near_span, time_spans
+from tunemart.schemas.tables import Table
 from tunemart.warehouse.ledger import Load
 
 ALERT_WINDOW_MS = 5 * MINUTE_MS
 ALERT_FAILURES = 3
 
+_SESSION_TIMELINE = Ordering(("session_id",), ("ts",), HOUR_MS)
+
 LOGIN_FAILURES = Table(
     "LoginFailures",
     "session_id bigint, item_in_session bigint, ts bigint",
@@ -29,21 +31,20 @@ LOGIN_ALERTS = Table(
 )
 
 
-def with_recent_failures(failures: DataFrame, window_ms: int = ALERT_WINDOW_MS) -> DataFrame:
+def with_recent_failures(
+    failures: DataFrame, window_ms: int = ALERT_WINDOW_MS, timeline: Ordering = _SESSION_TIMELINE
+) -> DataFrame:
     """Count, for each failure, its session's failures in the ``window_ms`` up to its own time.
 
     A failure adds one when it happens and takes it away on leaving the window. The running sum
     is linear in a session's failures, where a sliding frame would be quadratic in a burst.
     """
-    leaves_at = F.try_add("ts", F.lit(window_ms + 1))
-    steps = F.array(
-        F.struct(F.col("ts").alias("_at"), F.lit(1).alias("_step")),
-        F.struct(leaves_at.alias("_at"), F.lit(-1).alias("_step")),
-    )
-    stepped = failures.select("*", F.inline(steps)).where(filled("_at"))
-    timeline = Ordering(("session_id",), ("_at",), HOUR_MS)
-    counted = with_running(stepped, timeline, "recent_failures", F.sum, F.col("_step"))
-    return counted.where(F.col("_step") == 1).drop("_at", "_step")
+    is_entry = F.col("_step") == 1
+    step_time = F.when(is_entry, F.col("ts")).otherwise(F.try_add("ts", F.lit(window_ms + 1)))
+    steps = failures.withColumn("_step", F.explode(F.lit([1, -1]))).withColumn("ts", step_time)
+    timed = steps.where(filled("ts"))
+    counted = with_running(timed, timeline, "recent_failures", F.sum, F.col("_step"))
+    return counted.where(is_entry).drop("_step")
 
 
 def load_login_alerts(
@@ -65,8 +66,7 @@ def load_login_alerts(
         .where(near_span(window_ms))
         .select(*stored.columns, (F.col("ts") >= F.col("span_from")).alias("may_change"))
     )
-    counted = with_recent_failures(
-        nearby.unionByName(new.withColumn("may_change", F.lit(True))), window_ms
-    )
+    together = nearby.unionByName(new.withColumn("may_change", F.lit(True)))
+    counted = with_recent_failures(together, window_ms, fitted_to(new, _SESSION_TIMELINE))
     alerts = counted.where(F.col("may_change") & (F.col("recent_failures") >= min_failures))
     load.write(LOGIN_ALERTS, alerts)

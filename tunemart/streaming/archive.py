@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tunemart.model.tables import Table
-from tunemart.model.topics import QUARANTINED_MESSAGES, RAW_MESSAGES, TOPICS
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import QUARANTINED_MESSAGES, RAW_MESSAGES, TOPICS
 from tunemart.session import in_parallel
 from tunemart.sources.messages import DecodedMessages, decode_messages, of_topics
 from tunemart.streaming.runner import StreamTarget, start_steps

@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tunemart.model.tables import Table
-from tunemart.model.topics import LISTENS, LOGINS, PAGE_VIEWS
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import LISTENS, LOGINS, PAGE_VIEWS
 from tunemart.sources.brokers import Broker
 from tunemart.sources.messages import decode_messages
 from tunemart.streaming import alerts, metrics, twins, visits

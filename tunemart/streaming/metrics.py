@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.functions.columns import filled, flag
 from tunemart.functions.epoch import exact_time
-from tunemart.model.tables import Table
-from tunemart.model.topics import LISTENS
 from tunemart.operators.joins import null_safe_join
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import LISTENS
 from tunemart.session import shuffle_partitions
 from tunemart.streaming.runner import StreamTarget, start_steps
 from tunemart.warehouse.events import is_skip

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.functions.columns import filled
 from tunemart.functions.epoch import MINUTE_MS
-from tunemart.model.tables import Table
 from tunemart.operators.joins import band_join, union_all
+from tunemart.schemas.tables import Table
 from tunemart.session import in_parallel
 from tunemart.streaming.runner import StreamTarget, merge_streams, split_batch, start_steps
 from tunemart.warehouse.events import TWIN_KEY

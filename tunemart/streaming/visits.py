@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled, flag
 from tunemart.functions.epoch import MINUTE_MS, floor_div
-from tunemart.model.tables import Table
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.ranking import first_per_key
 from tunemart.operators.spans import earliest, near_span, time_spans
+from tunemart.schemas.tables import Table
 from tunemart.warehouse.ledger import WITHDRAWN, Load, Snapshot
 
 VISIT_GAP_MS = 30 * MINUTE_MS
@@ -64,7 +64,7 @@ def cut_visits(views: DataFrame, gap_ms: int = VISIT_GAP_MS) -> DataFrame:
 def load_visits(load: Load, views: DataFrame, gap_ms: int = VISIT_GAP_MS) -> None:
     """Store the visits that a batch opens or extends, and withdraw those it merges away."""
     new = load.first_deliveries(VISIT_VIEWS, views.where(filled("user_id", "ts")))
-    if not load.before.load_ids(VISITS):
+    if not load.before.is_loaded(VISITS):
         load.write(VISITS, cut_visits(new, gap_ms).withColumn(WITHDRAWN, F.lit(False)))
         return
     reopened = load.stage(_visits_near(load.before, new, gap_ms))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tunemart.functions.columns import filled
 from tunemart.functions.epoch import SECOND_MS, epoch_day, epoch_second
 from tunemart.functions.keys import EVENT, LOCATION, NATURAL_KEYS, Entity, key_text, murmur3_key
-from tunemart.model.star import STAR, StarSchema
-from tunemart.model.tables import Table
 from tunemart.operators.joins import labelled_union, lookup_join
+from tunemart.schemas.star import STAR, StarSchema
+from tunemart.schemas.tables import Table
 from tunemart.warehouse.events import to_plays
 from tunemart.warehouse.ledger import Snapshot
 

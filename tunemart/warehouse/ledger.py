@@ -18,9 +18,9 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemart.model.tables import Table
 from tunemart.operators.joins import broadcast_limit, fits_broadcast, lookup_join, new_rows
 from tunemart.operators.ranking import first_per_key
+from tunemart.schemas.tables import Table
 from tunemart.session import in_parallel
 from tunemart.sources.folders import temporary_table
 from tunemart.sources.stores import LOAD_ID, Store
@@ -73,6 +73,10 @@ class Snapshot:
         """Whether the table has been created or written to."""
         return table.name in self._loads
 
+    def is_loaded(self, table: Table) -> bool:
+        """Whether any load has written to the table. If not, it has no rows."""
+        return bool(self._loads.get(table.name))
+
     def load_ids(self, table: Table) -> list[int]:
         """The loads that make up the table, oldest first."""
         return list(self._loads.get(table.name, ()))
@@ -139,7 +143,7 @@ class Snapshot:
         If the rows are aggregated from events that hold the key columns, pass those as
         ``drawn_from``. The lookup then scans them instead of aggregating a second time.
         """
-        if not self.load_ids(table):
+        if not self.is_loaded(table):
             return rows
         key = key or table.key
         stored = self.revisions(table, rows if drawn_from is None else drawn_from, key)
@@ -189,7 +193,8 @@ class Load:
 
         Messages with the same key must be copies in the table's columns.
         """
-        return self.insert_new(table, messages.select(*table.columns).distinct(), messages)
+        distinct = messages.select(*table.columns).distinct()
+        return self.insert_new(table, distinct, drawn_from=messages)
 
     def create(self, table: Table) -> None:
         """Store the table's schema without any rows."""

@@ -10,40 +10,45 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.model.star import STAR, StarSchema
-from tunemart.model.tables import Table
-from tunemart.model.topics import QUARANTINED_MESSAGES
 from tunemart.operators.joins import new_rows
-from tunemart.operators.spans import earliest, time_spans
+from tunemart.operators.spans import earliest, fitted_to, time_spans
 from tunemart.operators.versioning import insert_versions
+from tunemart.schemas.star import STAR, StarSchema
+from tunemart.schemas.tables import Table
+from tunemart.schemas.topics import QUARANTINED_MESSAGES
 from tunemart.session import in_parallel
 from tunemart.sources.stores import Store
 from tunemart.warehouse import dimensions, facts, sessions
+from tunemart.warehouse.events import USER_HISTORY
 from tunemart.warehouse.ledger import Load, Warehouse
 
 
 def load_songs(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen songs to SongDim."""
-    load.insert_new(star.song_dim, dimensions.song_dim(listens, star.keys), listens)
+    load.insert_new(star.song_dim, dimensions.song_dim(listens, star.keys), drawn_from=listens)
 
 
 def load_users(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen listeners to UserDim. A stored profile never changes."""
-    load.insert_new(star.user_dim, dimensions.user_dim(listens), listens)
+    load.insert_new(star.user_dim, dimensions.user_dim(listens), drawn_from=listens)
 
 
 def load_event_facts(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen plays to EventFact and correct the stored plays that they land next to."""
+    stored = load.before
     plays = facts.keyed_plays(listens, star.keys)
-    if load.before.load_ids(star.play_log):
-        new = load.stage(load.before.unseen(star.play_log, plays, drawn_from=listens))
-        unsettled = F.isnull("next_ts") | (F.col("next_ts") >= earliest(new, "ts"))
+    history = fitted_to(listens, USER_HISTORY)
+    if stored.is_loaded(star.play_log):
+        new = load.stage(stored.unseen(star.play_log, plays, drawn_from=listens))
         spans = time_spans(new, "user_id")
-        history = load.before.revisions(star.play_log, spans, ["user_id"], unsettled)
-        linked = facts.link_new_plays(new, load.stage(facts.surrounding_plays(history, spans)))
+        unsettled = F.isnull("next_ts") | (F.col("next_ts") >= earliest(new, "ts"))
+        revisions = stored.revisions(star.play_log, spans, ["user_id"], unsettled)
+        surrounding = load.stage(facts.surrounding_plays(revisions, spans))
+        linked = facts.link_new_plays(new, surrounding, history)
     else:
-        linked = facts.link_plays(plays)
-    load.write(star.event_fact, facts.event_facts(load.write(star.play_log, linked), star.keys))
+        linked = facts.link_plays(plays, history)
+    logged = load.write(star.play_log, linked)
+    load.write(star.event_fact, facts.event_facts(logged, star.keys))
 
 
 def load_session_placeholders(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
@@ -55,7 +60,7 @@ def load_session_placeholders(load: Load, listens: DataFrame, star: StarSchema =
 
 def load_locations(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen places to LocationDim."""
-    load.insert_new(star.location_dim, dimensions.location_dim(views, star.keys), views)
+    load.insert_new(star.location_dim, dimensions.location_dim(views, star.keys), drawn_from=views)
 
 
 def load_calendar(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
@@ -68,12 +73,12 @@ def load_calendar(load: Load, views: DataFrame, star: StarSchema = STAR) -> None
 
 def load_events(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen events to EventDim."""
-    load.insert_new(star.event_dim, dimensions.event_dim(views, star.keys), views)
+    load.insert_new(star.event_dim, dimensions.event_dim(views, star.keys), drawn_from=views)
 
 
 def load_sessions(load: Load, events: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen sessions to SessionDim."""
-    load.insert_new(star.session_dim, dimensions.session_dim(events, star.keys), events)
+    load.insert_new(star.session_dim, dimensions.session_dim(events, star.keys), drawn_from=events)
 
 
 def load_bridge(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
