@@ -63,7 +63,8 @@ HOURLY_VIEWS = Table(
 
 def load_distinct_listens(load: Load, listens: DataFrame) -> None:
     """Store each distinct listen message once, however far apart its copies arrive."""
-    fields = DISTINCT_LISTENS.columns
+    # A selective column comes first, since the join sorts by its keys in this order.
+    fields = list(dict.fromkeys(["ts", *DISTINCT_LISTENS.columns]))
     distinct = listens.select(*fields).distinct()
     load.write(DISTINCT_LISTENS, load.before.unseen(DISTINCT_LISTENS, distinct, fields, listens))
 

@@ -1,23 +1,27 @@
 """Checks on surrogate keys and on the ties between facts and dimensions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled
-from tunemart.functions.epoch import SECOND_MS, epoch_day, epoch_second
+from tunemart.functions.epoch import epoch_day, epoch_second
 from tunemart.functions.keys import EVENT, LOCATION, NATURAL_KEYS, Entity, key_text, murmur3_key
-from tunemart.operators.joins import labelled_union, lookup_join
+from tunemart.operators.joins import labelled_union, lookup_join, new_rows
 from tunemart.schemas.star import STAR, StarSchema
 from tunemart.schemas.tables import Table
+from tunemart.session import in_parallel
+from tunemart.sources.folders import materialize
 from tunemart.warehouse.events import to_plays
 from tunemart.warehouse.ledger import Snapshot
 
 
 def compatible_keys(events: DataFrame, entities: Sequence[Entity] = tuple(Entity)) -> DataFrame:
     """Each distinct ``kind`` and ``key_text`` with the two keys that older warehouses give it."""
-    texts = _key_texts(events, entities).distinct()
+    by_kind = events.select(*(key_text(entity).alias(entity.value) for entity in entities))
+    texts = by_kind.unpivot([], by_kind.columns, "kind", "key_text").distinct()
     return texts.withColumns(
         {"md5_key": F.md5("key_text"), "hash_key": murmur3_key(F.col("key_text"))}
     )
@@ -30,8 +34,13 @@ def key_collisions(
 
     A single entry in ``key_texts`` means that joining the parts merged them, not the hash.
     """
+
+    def texts(entity: Entity) -> DataFrame:
+        natural_keys = events.select(*NATURAL_KEYS[entity]).distinct()
+        return natural_keys.select(key_text(entity).alias("key_text"))
+
     return (
-        _key_texts(events, entities)
+        labelled_union({entity.value: texts(entity) for entity in entities}, "kind")
         .groupBy("kind", murmur3_key(F.col("key_text")).alias("hash_key"))
         .agg(
             F.count("*").alias("natural_keys"),
@@ -42,26 +51,36 @@ def key_collisions(
 
 
 def orphan_facts(listens: DataFrame, views: DataFrame) -> DataFrame:
-    """One row per play and table, ``missing_from``, in which its key would find nothing."""
-    seen = F.lit(True)
+    """One row per play and table, ``missing_from``, in which its key would find nothing.
+
+    Places and times are shared by many plays and few are missing. Those few are found first, so
+    that the plays meet short lists instead of being shuffled once per dimension.
+    """
     times = {"day": epoch_day("ts"), "second": epoch_second("ts")}
-    events = views.groupBy(*EVENT).agg(
-        seen.alias(STAR.event_dim.name), F.max("user_id").alias(STAR.bridge.name)
-    )
-    plays = (
-        to_plays(listens)
-        .select(*EVENT, *LOCATION, "ts", F.col("user_id").alias(STAR.user_dim.name))
-        .withColumns(times)
-        .join(events, list(EVENT), "left")
-    )
     shared = {STAR.location_dim: LOCATION, STAR.date_dim: ["day"], STAR.date_time_dim: ["second"]}
-    for table, key in shared.items():
-        entries = views.withColumns(times).select(*key).distinct().withColumn(table.name, seen)
-        plays = lookup_join(plays, entries, key, skewed_like=listens.withColumns(times))
 
-    checked = (STAR.event_dim, STAR.bridge, STAR.user_dim, *shared)
-    missing = F.array(*(F.when(F.isnull(table.name), table.name) for table in checked))
-    return plays.select(*EVENT, F.explode(F.array_compact(missing)).alias("missing_from"), "ts")
+    def missing_keys(table: Table) -> DataFrame:
+        needed, stored = (
+            log.withColumns(times).select(*shared[table]).distinct() for log in (listens, views)
+        )
+        return materialize(new_rows(needed, stored, shared[table]))
+
+    events = views.groupBy(*EVENT).agg(F.bool_or(filled("user_id")).alias("has_user"))
+    plays = to_plays(listens).select(*EVENT, *LOCATION, "ts", "user_id")
+    plays = plays.join(events, list(EVENT), "left").withColumns(times)
+    lacks = {
+        STAR.event_dim: F.isnull("has_user"),
+        STAR.bridge: ~F.col("has_user").eqNullSafe(True),
+        STAR.user_dim: F.isnull("user_id"),
+    }
+    found = in_parallel(listens.sparkSession, [partial(missing_keys, table) for table in shared])
+    for (table, key), missing in zip(shared.items(), found, strict=True):
+        marked = missing.withColumn(table.name, F.lit(True))
+        plays = lookup_join(plays, marked, key, skewed_like=listens.withColumns(times))
+        lacks[table] = F.col(table.name)
+
+    tables = F.array(*(F.when(is_lacking, table.name) for table, is_lacking in lacks.items()))
+    return plays.select(*EVENT, F.explode(F.array_compact(tables)).alias("missing_from"), "ts")
 
 
 def integrity_report(snapshot: Snapshot, star: StarSchema = STAR) -> DataFrame:
@@ -87,14 +106,3 @@ def integrity_report(snapshot: Snapshot, star: StarSchema = STAR) -> DataFrame:
 
     checks = {table.name: check(table, key) for table, key in star.fact_dimensions.items()}
     return labelled_union(checks, "table_name").fillna(0)
-
-
-def _key_texts(events: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """The ``key_text`` of each distinct natural key; for the calendar, of each distinct second."""
-    second = [(epoch_second("ts") * SECOND_MS).alias("ts")]
-
-    def texts(entity: Entity) -> DataFrame:
-        keys = events.select(*NATURAL_KEYS.get(entity, second))
-        return keys.distinct().select(key_text(entity).alias("key_text"))
-
-    return labelled_union({entity.value: texts(entity) for entity in entities}, "kind")
