@@ -1,11 +1,14 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.samples import write_messy_inputs
+from tests.samples import write_inputs, write_messy_inputs
+from tunemart.plans.catalog import QUERIES
 from tunemart.session import build_session
 from tunemart.sources.stores import FolderStore
 from tunemart.warehouse.ledger import Warehouse
@@ -49,14 +52,31 @@ def messy_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
-@pytest.fixture
-def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(FolderStore(spark, str(tmp_path / "warehouse")))
+@pytest.fixture(scope="session")
+def input_folders(data_dir: str, messy_dir: str, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"), {})
+    return {"stored": data_dir, "messy": messy_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_results(request, spark, input_folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases of test_queries.py, run in the background to use the idle cores."""
+    sessions = {inputs: spark.newSession() for inputs in input_folders}
+    sessions["messy"].conf.set(BROADCAST_THRESHOLD, "-1")
+
+    def run(name: str, inputs: str) -> pa.Table:
+        return QUERIES[name](sessions[inputs], input_folders[inputs]).toArrow()
+
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["inputs"])
+        for item in request.session.items
+        if item.originalname == "test_query_matches_its_sql"
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones."""
-    spark.conf.set(BROADCAST_THRESHOLD, "-1")
-    yield
-    spark.conf.unset(BROADCAST_THRESHOLD)
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(FolderStore(spark, str(tmp_path / "warehouse")))

@@ -10,6 +10,15 @@ from tunemart.operators import joins
 from tunemart.operators.sequence import Ordering
 
 
+@pytest.fixture
+def session(spark):
+    """A session that joins small inputs as it would large ones."""
+    large = spark.newSession()
+    large.conf.set(BROADCAST_THRESHOLD, "-1")
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    return large
+
+
 def test_new_rows_treats_null_as_a_key(spark):
     batch = frame(spark, "a string, b int", [("x", None), (None, None), ("", None), ("x", 0)])
     stored = frame(spark, "a string, b int", [("x", None), (None, None)])
@@ -17,10 +26,7 @@ def test_new_rows_treats_null_as_a_key(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_lookup_join_spreads_hot_keys_and_loses_nothing(spark, how):
-    session = spark.newSession()
-    session.conf.set(BROADCAST_THRESHOLD, "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
+def test_lookup_join_spreads_hot_keys_and_loses_nothing(session, how):
     rows = session.range(9000).selectExpr(
         "id", "CASE id % 3 WHEN 0 THEN 42 WHEN 1 THEN NULL ELSE id END AS key"
     )
@@ -31,9 +37,9 @@ def test_lookup_join_spreads_hot_keys_and_loses_nothing(spark, how):
     assert max(count for _, count in per_task) < 2000
 
 
-def test_lookup_join_accepts_no_rows(spark, no_broadcast):
-    nothing = frame(spark, "key int", [])
-    assert joins.lookup_join(nothing, frame(spark, "key int", [(1,)]), ["key"]).isEmpty()
+def test_lookup_join_accepts_no_rows(session):
+    nothing = frame(session, "key int", [])
+    assert joins.lookup_join(nothing, frame(session, "key int", [(1,)]), ["key"]).isEmpty()
 
 
 def test_as_of_join_takes_the_latest_change_at_or_before(spark):

@@ -1,17 +1,12 @@
 """Every named query that has an SQL statement returns the same rows as that statement.
 
-Each runs on the stored sample data as it normally would, and on small, deliberately messy inputs
-with broadcasts turned off, which sends it down the paths meant for large data.
+Each runs on the stored sample data as it normally would, on empty inputs, and on small,
+deliberately messy ones with broadcasts turned off, which takes the paths meant for large data.
 """
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
-import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
-from tests.conftest import BROADCAST_THRESHOLD
 from tunemart.plans.catalog import QUERIES, sql_of
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
@@ -27,35 +22,11 @@ ROW_KEYS = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(data_dir, messy_dir) -> dict[str, str]:
-    return {"stored": data_dir, "messy": messy_dir}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries, started ahead of their tests, since one alone leaves cores idle."""
-    sessions = {"stored": spark, "messy": spark.newSession()}
-    sessions["messy"].conf.set(BROADCAST_THRESHOLD, "-1")
-
-    def run(name: str, inputs: str) -> pa.Table:
-        return QUERIES[name](sessions[inputs], folders[inputs]).toArrow()
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["inputs"])
-        for item in request.session.items
-        if item.originalname == "test_query_matches_its_sql"
-    ]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(run, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("inputs", ["stored", "messy"])
+@pytest.mark.parametrize("inputs", ["stored", "messy", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(results, folders, name, inputs):
-    expected = run_sql(sql_of(QUERIES[name]), folders[inputs])
-    actual = results[name, inputs].result()
+def test_query_matches_its_sql(query_results, input_folders, name, inputs):
+    expected = run_sql(sql_of(QUERIES[name]), input_folders[inputs])
+    actual = query_results[name, inputs].result()
     assert_same_rows(actual.select(expected.column_names), expected)
     if name in ROW_KEYS:
         assert len(actual[ROW_KEYS[name]].drop_null().unique()) == actual.num_rows

@@ -208,9 +208,9 @@ def test_a_repeated_batch_of_corrections_writes_nothing(spark, warehouse, messy_
     assert_same_rows(warehouse.read(table).select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("inputs", ["data_dir", "messy_dir"])
-def test_the_watermark_drops_late_views_at_most(request, spark, inputs):
-    folder = request.getfixturevalue(inputs)
+@pytest.mark.parametrize("inputs", ["stored", "messy"])
+def test_the_watermark_drops_late_views_at_most(spark, input_folders, inputs):
+    folder = input_folders[inputs]
     timed = "SELECT DISTINCT msg_offset, ts FROM page_view_events WHERE ts IS NOT NULL"
     everything, on_time, greatest = Counter(), Counter(), 0
     for _, ts in sorted(rows_of(run_sql(timed, folder))):
