@@ -63,9 +63,9 @@ def test_calendar_keys_change_at_midnight_utc_and_not_within_a_second(spark):
 
 @pytest.mark.parametrize(
     ("lon", "text"),
-    [(-70.0, "-70.0"), (12.34567, "12.34567"), (-0.0005, "-0.0005"), (1e7, "10000000.0")],
+    [(-70.0, "-70.0"), (12.34567, "12.34567"), (0.001, "0.001"), (-0.0005, "-5.0E-4")],
 )
-def test_coordinates_enter_key_texts_as_plain_decimals(spark, lon, text):
+def test_coordinates_enter_key_texts_as_spark_writes_them(spark, lon, text):
     place = log(spark, PAGE_VIEWS, {"lon": lon, "zip": None})
     assert place.select(key_text(Entity.LOCATION)).first()[0] == f"Testville_XA_{text}_40.25"
 

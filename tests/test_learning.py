@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import MIDNIGHT, T0, log
+from tests.samples import MIDNIGHT, T0, events, log, write_inputs
 from tunemart.functions.epoch import DAY_MS, to_millis
 from tunemart.learning.churn import predict_churn
 from tunemart.learning.recommendations import recommend_artists
@@ -33,6 +33,59 @@ def log_loss(truth: pd.Series, probability) -> float:
     return -np.log(np.where(truth == 1, probability, 1 - probability)).mean()
 
 
+@pytest.fixture(scope="module")
+def planted_dir(spark, tmp_path_factory):
+    """Five kinds of listener, told apart by their id's remainder, among repeated and null rows.
+
+    Each kind has twelve artists of its own, of which a user plays one only after the cutoff.
+    Kind 0 skips everything, and the users of kind 1 leave early.
+    """
+    rows = []
+    for user in range(100):
+        kind = user % 5
+        for number in range(11 if kind == 1 else 12):
+            day = 3 if number == 11 else -60 + (number if kind == 1 else 5 * number)
+            listen = {
+                "user_id": user,
+                "session_id": 100 * user + number,
+                "artist": f"{kind}-{(user + number) % 12}",
+                "ts": CUTOFF_MS + day * DAY_MS,
+                "duration": 5.0 if kind == 0 else 200.0,
+                "level": "paid" if kind in (2, 3) else "free",
+            }
+            rows += [listen] * (3 if kind > 2 else 1)
+    odd = [{**rows[0], name: None} for name in ("user_id", "artist", "ts", "duration")]
+    logged = events(*rows, *odd, {"user_id": None, "artist": None, "ts": CUTOFF_MS})
+    logs = dict.fromkeys((LISTENS.name, PAGE_VIEWS.name), logged + logged[:50])
+    return write_inputs(tmp_path_factory.mktemp("planted"), logs)
+
+
+def test_the_missing_artist_of_a_planted_taste_is_recommended(spark, planted_dir):
+    best = queries.artist_recommendations(spark, planted_dir).where("position = 1").collect()
+    hits = [row.artist == f"{row.user_id % 5}-{(row.user_id + 11) % 12}" for row in best]
+    assert len(hits) == 100
+    assert sum(hits) >= 60
+
+
+def test_planted_skippers_are_found_and_unknown_users_get_a_probability(spark, planted_dir):
+    result = queries.skip_prediction(spark, planted_dir).toPandas()
+    assert (result.session_id == 1).sum() == 1
+    assert result.skip_probability.between(0, 1, inclusive="neither").all()
+    assert area_under_roc(result.is_song_skipped, result.skip_probability) == 1
+
+
+def test_planted_leavers_are_found(spark, planted_dir):
+    result = queries.user_churn_prediction(spark, planted_dir).toPandas()
+    assert (result.churned == (result.user_id % 5 == 1)).all()
+    assert area_under_roc(result.churned, result.churn_probability) == 1
+
+
+def test_planted_kinds_become_the_segments(spark, planted_dir):
+    result = queries.listener_segments(spark, planted_dir).toPandas()
+    assert result.segment.nunique() == 5
+    assert (result.groupby(result.user_id % 5).segment.nunique() == 1).all()
+
+
 @pytest.mark.parametrize(("scale", "gain"), [("sf0.01", 1.0), ("sf0.1", 1.5)])
 def test_recommendations_beat_the_most_popular_artists(spark, data_root, scale, gain):
     folder = str(data_root / scale)

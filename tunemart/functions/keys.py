@@ -19,7 +19,6 @@ EVENT = ("session_id", "item_in_session")
 SESSION = ("user_id", "session_id")
 LOCATION = ("city", "zip", "state", "lon", "lat")
 
-_COORDINATES = ("lon", "lat")
 _SESSION_BITS = 43
 _ITEM_BITS = 20
 
@@ -43,23 +42,18 @@ NATURAL_KEYS = {
 }
 
 
-def key_parts(entity: Entity) -> list[Column]:
-    """The parts of an event row's natural key, each as text."""
+def key_text(entity: Entity) -> Column:
+    """An event row's natural key as older warehouses write it: non-null parts joined by ``_``.
+
+    Numbers are in Spark's own notation. The text is ambiguous: ('a_b', 'c') reads as ('a', 'b_c').
+    """
     if entity is Entity.DATE:
-        parts = epoch.date_parts("ts")
+        parts = epoch.date_parts("ts").values()
     elif entity is Entity.DATE_TIME:
-        parts = epoch.date_time_parts("ts")
+        parts = epoch.date_time_parts("ts").values()
     else:
-        parts = {name: F.col(name) for name in NATURAL_KEYS[entity]}
-    return [
-        _decimal_text(part) if name in _COORDINATES else part.cast("string")
-        for name, part in parts.items()
-    ]
-
-
-def key_text(entity: Entity) -> Column:
-    """The non-null parts joined by ``_``. It is ambiguous: ('a_b', 'c') reads as ('a', 'b_c')."""
-    return F.concat_ws("_", *key_parts(entity))
+        parts = map(F.col, NATURAL_KEYS[entity])
+    return F.concat_ws("_", *(part.cast("string") for part in parts))
 
 
 def murmur3_key(text: Column) -> Column:
@@ -67,14 +61,6 @@ def murmur3_key(text: Column) -> Column:
     return F.hash(text).cast("bigint")
 
 
-def _decimal_text(number: Column) -> Column:
-    """A double in plain notation: 0.0005 where Spark would print 5.0E-4."""
-    text = number.cast("string")
-    padded = text.try_cast("decimal(38, 20)").try_cast("string")
-    plain = F.regexp_replace(padded, r"(?<=\d)0+\z", "")
-    return F.when(text.contains("E") & (plain.try_cast("double") == number), plain).otherwise(text)
-
-
 def _wide_key(entity: Entity) -> Column:
     if entity is Entity.DATE:
         return epoch.epoch_day("ts")

@@ -11,8 +11,6 @@ from tunemart.learning.classifier import fit_probability
 from tunemart.sources.folders import materialize
 from tunemart.warehouse.events import is_paid
 
-_FEATURES = ("idle_days", "active_days", "days_of_28", "days_of_14", "views_in_28", "paid_share")
-
 
 def predict_churn(events: DataFrame, cutoff: datetime, horizon_days: int = 28) -> DataFrame:
     """For each user seen before ``cutoff``, the chance of no event in the horizon after it.
@@ -27,8 +25,9 @@ def predict_churn(events: DataFrame, cutoff: datetime, horizon_days: int = 28) -
         .agg(F.count("*").alias("views"), F.count_if(is_paid()).alias("paid_views"))
     )
     examples = _users_on(user_days.where(F.col("day") < 0), -horizon_days, horizon_days)
+    features = examples.drop("user_id", "churned").columns
     # The features overlap heavily, so their weights need firm shrinking.
-    probability = fit_probability(examples, _FEATURES, "churned", regularization=0.1)
+    probability = fit_probability(examples, features, "churned", regularization=0.1)
     return _users_on(user_days, 0, horizon_days).select(
         "user_id", "churned", probability.alias("churn_probability")
     )
@@ -42,13 +41,16 @@ def _users_on(user_days: DataFrame, today: int, horizon_days: int) -> DataFrame:
     def total(name: str, condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
+    engagement = {
+        "recency": -F.log(F.min(F.when(is_past, days_ago))),
+        "active_days": F.log1p(F.count_if(is_past)),
+        "days_of_28": F.log1p(F.count_if(days_ago.between(1, 28))),
+        "days_of_14": F.log1p(F.count_if(days_ago.between(1, 14))),
+        "views_in_28": F.log1p(total("views", days_ago.between(1, 28))),
+        "paid_share": F.try_divide(total("paid_views", is_past), total("views", is_past)),
+    }
     users = user_days.groupBy("user_id").agg(
-        F.log(F.min(F.when(is_past, days_ago))).alias("idle_days"),
-        F.log1p(F.count_if(is_past)).alias("active_days"),
-        F.log1p(F.count_if(days_ago.between(1, 28))).alias("days_of_28"),
-        F.log1p(F.count_if(days_ago.between(1, 14))).alias("days_of_14"),
-        F.log1p(total("views", days_ago.between(1, 28))).alias("views_in_28"),
-        F.try_divide(total("paid_views", is_past), total("views", is_past)).alias("paid_share"),
         flag(~F.bool_or(days_ago.between(1 - horizon_days, 0))).alias("churned"),
+        *((-value).alias(f"low_{name}") for name, value in engagement.items()),
     )
-    return users.where(filled("idle_days"))
+    return users.where(filled("low_recency"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ def fit_probability(
 ) -> Column:
     """Train on examples with a 0/1 label and return the model as a column expression.
 
+    Every feature must be a risk signal, higher meaning likelier. Weights are kept from turning
+    negative, so a quirk of the training period cannot reverse the model on later data.
     Examples that lack one of the outcomes teach nothing but its rarity, and give a constant.
     """
     vectors = examples.select(array_to_vector(F.array(*features)).alias("features"), label)
@@ -24,7 +27,12 @@ def fit_probability(
         total, positives = vectors.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
         if positives in (0, total):
             return F.lit((positives + 1) / (total + 2))
-        model = LogisticRegression(labelCol=label, regParam=regularization, tol=1e-4).fit(vectors)
+        model = LogisticRegression(
+            labelCol=label,
+            regParam=regularization,
+            tol=1e-4,
+            lowerBoundsOnCoefficients=Matrices.dense(1, len(features), [0.0] * len(features)),
+        ).fit(vectors)
     finally:
         vectors.unpersist()
 
