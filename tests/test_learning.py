@@ -110,6 +110,15 @@ def test_recommendations_beat_the_most_popular_artists(spark, data_root, scale,
     assert len(suggested & future) > gain * len(baseline & future)
 
 
+def test_recommendations_depend_on_neither_later_rows_nor_layout(spark, data_dir):
+    other_layout = spark.newSession()
+    other_layout.conf.set("spark.sql.adaptive.enabled", "false")
+    history = read_log(other_layout, data_dir, LISTENS).where(F.col("ts") < CUTOFF_MS)
+    assert_same_rows(
+        recommend_artists(history.repartition(3)), queries.artist_recommendations(spark, data_dir)
+    )
+
+
 def test_a_user_gets_all_remaining_artists_when_few_are_left(spark):
     plays = [{"user_id": 1, "artist": name} for name in "abc"] + [{"user_id": 2, "artist": "a"}]
     history = log(spark, LISTENS, *plays, {"user_id": None, "artist": "d"}, {"artist": None})

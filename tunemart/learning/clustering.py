@@ -1,5 +1,6 @@
-"""K-means that accepts any number of points."""
+"""K-means that accepts any number of points and gives the same clusters on every run."""
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -8,17 +9,26 @@ from pyspark.sql import functions as F
 
 from tunemart.session import in_parallel
 
+_POINTS_PER_TASK = 20_000
+
 
 def with_cluster(points: DataFrame, name: str, kmeans: KMeans, starts: int = 1) -> DataFrame:
     """Replace the ``features`` vector of each point by its cluster number, as ``name``.
 
     K-means can settle in a poor optimum, so the tightest of several seeded ``starts`` is kept.
     """
-    # Spark's k-means fails unless there are two different points.
     fingerprint = F.xxhash64("features")
-    if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+    count, any_differ = points.agg(F.count("*"), F.min(fingerprint) < F.max(fingerprint)).first()
+    # Spark's k-means fails unless there are two different points.
+    if not any_differ:
         return points.withColumn(name, F.lit(0)).drop("features")
+
+    # Starting points are drawn by position, so positions must not depend on the input's layout.
+    tasks = math.ceil(count / _POINTS_PER_TASK)
+    ordered = points.select("features").repartition(tasks, fingerprint)
+    ordered = ordered.sortWithinPartitions(fingerprint)
     attempts = [kmeans.copy().setSeed(seed).setPredictionCol(name) for seed in range(starts)]
-    models = in_parallel(points.sparkSession, [partial(each.fit, points) for each in attempts])
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    models = in_parallel(points.sparkSession, [partial(each.fit, ordered) for each in attempts])
+    least_cost = min(model.summary.trainingCost for model in models)
+    tightest = next(each for each in models if math.isclose(each.summary.trainingCost, least_cost))
     return tightest.transform(points).drop("features")
