@@ -10,8 +10,9 @@ sides AS (
     UNION ALL BY NAME SELECT 'view' AS side, * FROM page_view_events
 ),
 natural_keys AS (
+    -- Adding zero gives -0.0 and 0.0 the same text.
     SELECT side, to_json([artist, song])::VARCHAR AS SongDim, user_id::VARCHAR AS UserDim,
-           json_array(city, zip, state, lon, lat)::VARCHAR AS LocationDim,
+           json_array(city, zip, state, lon + 0, lat + 0)::VARCHAR AS LocationDim,
            floor(ts / 86400000)::VARCHAR AS DateDim, floor(ts / 1000)::VARCHAR AS DateTimeDim,
            session_id || '/' || item_in_session AS EventDim
     FROM sides

@@ -1,5 +1,8 @@
 WITH texts AS (
-    SELECT COLUMNS(* EXCLUDE (msg_offset, arrived_at))::VARCHAR FROM page_view_events
+    SELECT COLUMNS(* EXCLUDE (msg_offset, arrived_at))::VARCHAR
+    -- Adding zero gives -0.0 and 0.0 the same text.
+    FROM (SELECT * REPLACE (lon + 0 AS lon, lat + 0 AS lat, duration + 0 AS duration)
+          FROM page_view_events)
 ),
 cells AS (FROM texts UNPIVOT (value FOR column_name IN (COLUMNS(*)))),
 fields AS (
