@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of
 from tests.samples import frame
+from tunemart.functions.epoch import HOUR_MS
 from tunemart.operators.aggregates import exact_percentiles
 from tunemart.operators.sequence import Ordering, runs, with_neighbours, with_running
 from tunemart.operators.spans import fitted_to
@@ -75,11 +76,16 @@ def test_neighbours_read_their_input_once(rows):
     assert "ReusedExchange" in plan_of(result)
 
 
-@pytest.mark.parametrize("slice_width", [100, 3_600_000], ids=["long history", "short batch"])
-def test_one_key_is_spread_over_tasks(rows, slice_width):
-    a_few_late = "IF(id % 50 = 0, -id * 10000, id) AS time"
-    hot = rows.sparkSession.range(20_000).selectExpr("1 AS key", a_few_late)
-    ordering = fitted_to(hot, Ordering(("key",), ("time",), slice_width))
-    result = with_neighbours(hot, ordering, previous=["time"])
-    per_task = result.groupBy(F.spark_partition_id()).agg(F.count("previous_time")).collect()
-    assert max(count for _, count in per_task) < 20_000 / 4
+@pytest.mark.parametrize(
+    "time",
+    ["id * 10000", "IF(id % 50 = 0, -id * 10000, id)", "5"],
+    ids=["long history", "short batch with late rows", "stuck clock"],
+)
+def test_one_key_is_spread_over_tasks(rows, time):
+    size = 120_000
+    hot = rows.sparkSession.range(size).selectExpr("1 AS key", f"{time} AS time", "id")
+    ordering = fitted_to(hot, Ordering(("key",), ("time", "id"), HOUR_MS))
+    result = with_neighbours(hot, ordering, previous=["id"])
+    per_task = dict(result.groupBy(F.spark_partition_id()).agg(F.count("previous_id")).collect())
+    assert sum(per_task.values()) == size - 1
+    assert max(per_task.values()) < size / 4

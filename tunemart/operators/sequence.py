@@ -47,7 +47,7 @@ def with_neighbours(
     within = _within_slice(ordering)
     before = {f"previous_{name}": F.lag(name) for name in previous}
     after = {f"next_{name}": F.lead(name) for name in following}
-    in_slice = _sliced(rows, ordering).withColumns(
+    in_slice = _placed(_sliced(rows, ordering), ordering).withColumns(
         {
             **{name: shift.over(within) for name, shift in (before | after).items()},
             "_opens": F.lag(_SLICE).over(within).isNull(),
@@ -89,7 +89,7 @@ def with_running(
         .withColumn(name, aggregate(name).over(across.rowsBetween(Window.unboundedPreceding, -1)))
     )
     return (
-        sliced.unionByName(carried_over, allowMissingColumns=True)
+        _placed(sliced, ordering, carried_over)
         .withColumn(name, aggregate(name).over(_within_slice(ordering)))
         .where(F.isnull("_carried"))
         .drop(_SLICE, "_carried")
@@ -113,7 +113,7 @@ def runs(rows: DataFrame, ordering: Ordering, value: str, sums: Mapping[str, Col
     position = F.struct(*ordering.order)
     continues = F.lag(F.struct(value)).over(within).eqNullSafe(F.struct(value))
     pieces = (
-        _sliced(rows, ordering)
+        _placed(_sliced(rows, ordering), ordering)
         .withColumns({"_starts": flag(~continues), "_ends": F.lead(_SLICE).over(within).isNull()})
         .withColumn("_piece", F.sum("_starts").over(within))
         .groupBy(*keys, _SLICE, "_piece", value)
@@ -151,5 +151,14 @@ def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _placed(sliced: DataFrame, ordering: Ordering, extra: DataFrame | None = None) -> DataFrame:
+    """The sliced rows and any ``extra`` ones, ready for a window per slice."""
+    rows = sliced if extra is None else sliced.unionByName(extra, allowMissingColumns=True)
+    if ordering.slice_width is not None:
+        return rows
+    # There are only as many ranges as tasks, and hashing would give some tasks several.
+    return rows.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+
+
 def _within_slice(ordering: Ordering) -> WindowSpec:
     return Window.partitionBy(*ordering.keys, _SLICE).orderBy(*ordering.order)

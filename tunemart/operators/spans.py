@@ -1,6 +1,7 @@
 """The time that a batch covers: which stored rows it can affect, and how to split it."""
 
 from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tunemart.session import SHUFFLE_PARTITIONS
 
 # Slices reach tasks by hash, so it takes several per task to even them out.
 _SLICES_PER_TASK = 4
+# One task sorts this many rows faster than sampled ranges can be set up.
+_SMALL_BATCH = 100_000
 
 
 def time_spans(rows: DataFrame, key: str, start: str = "ts", end: str = "ts") -> DataFrame:
@@ -33,10 +36,14 @@ def fitted_to(batch: DataFrame, ordering: Ordering) -> Ordering:
     """The ordering with slices narrow enough to spread one hot key of this batch over all tasks.
 
     A micro-batch may cover less time than a single slice. Its span is measured without the
-    first and last tenth, so that a few late rows do not stretch it.
+    first and last tenth, so that a few late rows do not stretch it. If a tenth of a large batch
+    still shares a slice, as with a stuck clock, the ordering falls back to sampled ranges.
     """
-    deciles = batch.agg(F.percentile_approx(ordering.order[0], [0.1, 0.9], 100)).first()[0]
-    lower, upper = deciles or (0, 0)
+    tenths = F.percentile_approx(ordering.order[0], [n / 10 for n in range(1, 10)], 100)
+    size, deciles = batch.agg(F.count("*"), tenths).first()
+    if deciles is None:
+        return ordering
     slices = _SLICES_PER_TASK * int(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    width = (upper - lower) // slices
-    return replace(ordering, slice_width=max(1, min(width, ordering.slice_width)))
+    width = max(1, min((deciles[-1] - deciles[0]) // slices, ordering.slice_width))
+    is_crowded = size > _SMALL_BATCH and any(high - low < width for low, high in pairwise(deciles))
+    return replace(ordering, slice_width=None if is_crowded else width)
