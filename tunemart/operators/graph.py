@@ -1,12 +1,10 @@
 """Iterative graph algorithms on edge DataFrames. Progress is saved in the shared folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import lookup_join, null_safe_join
-from tunemart.sources.folders import materialize
-
-_ITERATIONS_PER_SAVE = 4
+from tunemart.operators.joins import hot_keys, key_hash, lookup_join, salted_join
+from tunemart.sources.folders import materialize, successive_tables, temporary_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,15 +14,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond"), so a long
     chain takes about log(length) passes and the number of edges never grows.
     """
-    links = materialize(
-        edges.where(F.col("source") != F.col("target"))
-        .select(F.greatest("source", "target"), F.least("source", "target"))
-        .toDF("high", "low")
-        .distinct()
-    )
-    while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.toDF("node", "component")
+    with successive_tables() as save:
+        links = save(
+            edges.where(F.col("source") != F.col("target"))
+            .select(F.greatest("source", "target"), F.least("source", "target"))
+            .toDF("high", "low")
+            .distinct()
+        )
+        while not _all_stars(links):
+            links = save(_small_star(save(_large_star(links))))
+        return materialize(links.toDF("node", "component"))
 
 
 def page_rank(
@@ -37,37 +36,41 @@ def page_rank(
     """
     even_share = 1 / max(nodes.count(), 1)
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    dead_ends = nodes.join(outflow, F.col("node") == F.col("source"), "left_anti")
-
-    # An extra node, null, holds the summed score of the dead ends: it receives whatever they do
-    # and passes it to all nodes. That spares every iteration a separate global sum.
-    def with_pool(rows: DataFrame) -> DataFrame:
-        pooled = lookup_join(rows, dead_ends, ["node"], "inner").withColumn("node", F.lit(None))
-        summed = pooled.groupBy(rows.drop("share").columns).agg(F.sum("share").alias("share"))
-        return materialize(rows.unionByName(summed))
-
-    start = nodes.select("node", F.lit(even_share).alias("share"))
-    along_edges = lookup_join(edges, outflow, ["source"]).select(
-        "source", F.col("target").alias("node"), (F.col("weight") / F.col("outflow")).alias("share")
+    shares = lookup_join(edges, outflow, ["source"], spread_by=["target"]).select(
+        F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share")
     )
-    links = with_pool(along_edges.unionByName(start, allowMissingColumns=True))
-    scores = with_pool(start).toDF("source", "score")
-    restart = scores.withColumn("score", (1 - damping) * F.col("score"))
-
-    for iteration in range(1, iterations + 1):
-        passed = null_safe_join(links, scores, ["source"], "inner").select(
-            "node", damping * F.col("score") * F.col("share")
-        )
-        scores = restart.union(passed).groupBy("source").agg(F.sum("score").alias("score"))
-        if iteration % _ITERATIONS_PER_SAVE == 0:
-            scores = materialize(scores)
-    return scores.where(F.isnotnull("source")).withColumnRenamed("source", "node")
+    marked = nodes.join(outflow.toDF("node", "outflow"), "node", "left").select(
+        "node", F.isnull("outflow").alias("is_dead_end")
+    )
+    with (
+        temporary_table(shares) as links,
+        temporary_table(marked) as everyone,
+        successive_tables() as save,
+    ):
+        (salts,) = hot_keys(links, [key_hash(links, ["node"])])
+        scores = everyone.withColumn("score", F.lit(even_share))
+        for _ in range(iterations):
+            # What the dead ends hold is summed while the scores are written, and is one number.
+            stranded = Observation()
+            held = F.sum(F.when(F.col("is_dead_end"), F.col("score")))
+            scores = save(scores.observe(stranded, F.zeroifnull(held).alias("score")))
+            restart = even_share * (1 - damping + damping * stranded.get["score"])
+            passed = salted_join(links, scores, ["node"], "inner", salts, ["target"]).select(
+                "target", F.lit(False), damping * F.col("score") * F.col("share")
+            )
+            scores = (
+                everyone.withColumn("score", F.lit(restart))
+                .union(passed)
+                .groupBy("node")
+                .agg(F.max("is_dead_end").alias("is_dead_end"), F.sum("score").alias("score"))
+            )
+        return materialize(scores.drop("is_dead_end"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour, or else to itself."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    relinked = lookup_join(links, lowest, ["low"])
+    relinked = lookup_join(links, lowest, ["low"], spread_by=["high"])
     return relinked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
@@ -75,7 +78,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    relinked = lookup_join(links, lowest, ["high"])
+    relinked = lookup_join(links, lowest, ["high"], spread_by=["low"])
     return relinked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -6,8 +6,8 @@ where they outlive the loss of any executor.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +76,18 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+@contextmanager
+def successive_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for loops: each table is dropped as soon as the next has been written."""
+    with ExitStack() as latest:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with latest.pop_all():
+                return latest.enter_context(temporary_table(rows))
+
+        yield advance
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
