@@ -31,7 +31,7 @@ def test_lookup_join_spreads_hot_keys_and_loses_nothing(session, how):
         "id", "CASE id % 3 WHEN 0 THEN 42 WHEN 1 THEN NULL ELSE id END AS key"
     )
     lookup = frame(session, "key int, name string", [(None, "none"), (42, "hot"), (5, "cold")])
-    joined = joins.lookup_join(rows, lookup, ["key"], how)
+    joined = joins.lookup_join(rows, lookup, ["key"], how, spread_by=["id"])
     assert_same_rows(joined, joins.null_safe_join(rows, lookup, ["key"], how))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("name")).collect()
     assert max(count for _, count in per_task) < 2000
@@ -39,7 +39,8 @@ def test_lookup_join_spreads_hot_keys_and_loses_nothing(session, how):
 
 def test_lookup_join_accepts_no_rows(session):
     nothing = frame(session, "key int", [])
-    assert joins.lookup_join(nothing, frame(session, "key int", [(1,)]), ["key"]).isEmpty()
+    lookup = frame(session, "key int", [(1,)])
+    assert joins.lookup_join(nothing, lookup, ["key"], spread_by=["key"]).isEmpty()
 
 
 def test_as_of_join_takes_the_latest_change_at_or_before(spark):

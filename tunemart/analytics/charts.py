@@ -75,6 +75,6 @@ def song_skip_rates(plays: DataFrame) -> DataFrame:
     rated = songs.where(filled("artist", "song")).withColumn(
         "skip_rate", F.col("skips") / F.col("plays")
     )
-    return lookup_join(rated, artists, ["artist"]).withColumn(
+    return lookup_join(rated, artists, ["artist"], spread_by=["song"]).withColumn(
         "overall_skip_rate", songs.agg(pooled_rate).scalar()
     )

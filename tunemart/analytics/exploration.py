@@ -76,7 +76,7 @@ def anonymous_session_users(events: DataFrame) -> DataFrame:
     anonymous = group_sizes(events.where(F.isnull("user_id")), ["session_id"], "anonymous_rows")
     known = group_sizes(events, ["session_id", "user_id"], "user_rows")
     return (
-        lookup_join(known, anonymous, ["session_id"], "inner", skewed_like=events)
+        lookup_join(known, anonymous, ["session_id"], "inner", events, spread_by=["user_id"])
         .select("session_id", "user_id", "anonymous_rows", "user_rows")
         .withColumn("pair_count", F.col("anonymous_rows") * F.col("user_rows"))
         .where(F.col("pair_count") > 1)

@@ -23,7 +23,7 @@ def account_groups(events: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("target"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = lookup_join(members, anchors, ["session_id"], "inner")
+    links = lookup_join(members, anchors, ["session_id"], "inner", spread_by=["user_id"])
     components = connected_components(links.withColumnRenamed("user_id", "source"))
 
     linked = components.toDF("user_id", "group_id")
@@ -34,7 +34,8 @@ def account_groups(events: DataFrame) -> DataFrame:
         .join(linked, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
     )
-    return lookup_join(users, sizes, ["group_id"], skewed_like=linked).fillna({"group_size": 1})
+    sized = lookup_join(users, sizes, ["group_id"], skewed_like=linked, spread_by=["user_id"])
+    return sized.fillna({"group_size": 1})
 
 
 def artist_flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:

@@ -51,7 +51,7 @@ def funnel(steps: Sequence[DataFrame]) -> DataFrame:
     stages = [materialize(reached)]
     for events in later:
         reached = (
-            lookup_join(events, stages[-1], ["user_id"], "inner")
+            lookup_join(events, stages[-1], ["user_id"], "inner", spread_by=["ts"])
             .where(F.col("ts") >= F.col("reached"))
             .groupBy("user_id", "began")
             .agg(F.min("ts").alias("reached"))

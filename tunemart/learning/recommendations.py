@@ -31,7 +31,7 @@ def recommend_artists(history: DataFrame, count: int = 10, tastes: int = 16) ->
     rankings = materialize(_taste_rankings(played, users, tastes))
 
     places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("artists") + count)))
-    candidates = lookup_join(places, rankings, ["taste", "place"], "inner")
+    candidates = lookup_join(places, rankings, ["taste", "place"], "inner", spread_by=["user_id"])
     unplayed = candidates.join(played, ["user_id", "artist"], "left_anti")
     best = top_per_key(unplayed, ["user_id"], ["place"], count)
     return best.select("user_id", "position", "artist", "score")
@@ -65,7 +65,7 @@ def _taste_rankings(played: DataFrame, users: DataFrame, tastes: int) -> DataFra
     by_taste = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(tastes)))
     reach = F.count("*") / (F.count("*") + 1)
     scored = (
-        lookup_join(played, users, ["user_id"])
+        lookup_join(played, users, ["user_id"], spread_by=["artist"])
         .groupBy("artist")
         .agg(by_taste.alias("by_taste"), reach.alias("reach"))
         .select("artist", "reach", F.posexplode("by_taste").alias("taste", "listeners"))

@@ -48,7 +48,7 @@ def predict_skips(plays: DataFrame, cutoff: datetime) -> DataFrame:
         skips = _in_other_folds("skips") + _PRIOR_PLAYS * overall
         log_odds = F.log(skips / (_in_other_folds("plays") + _PRIOR_PLAYS - skips))
         featured = (
-            lookup_join(featured, tallies, [key], skewed_like=labelled)
+            lookup_join(featured, tallies, [key], skewed_like=labelled, spread_by=EVENT)
             .withColumn(name, log_odds)
             .drop("plays", "skips")
         )

@@ -43,7 +43,7 @@ def exact_percentiles(
         return below + (above - below) * F.max(position - F.floor(position))
 
     return (
-        lookup_join(ranked, sizes, keys)
+        lookup_join(ranked, sizes, keys, spread_by=[value])
         .groupBy(*keys)
         .agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
     )

@@ -45,7 +45,7 @@ def most_similar_sets(
     catalogue = materialize(_catalogue(distinct, min_shared, block_width, members_per_task))
 
     baskets = (
-        lookup_join(distinct, catalogue, ["name"], "inner")
+        lookup_join(distinct, catalogue, ["name"], "inner", spread_by=["member"])
         .groupBy("member", "block", "shards")
         .agg(F.collect_list(F.struct("slot", "number", "size")).alias("sets"))
     )
@@ -78,7 +78,8 @@ def most_similar_sets(
         top_per_key(matches, ["number"], [F.desc("similarity"), "other_number"], count)
     )
     names = catalogue.select("number", "name")
-    named = lookup_join(best, names.toDF("other_number", "other_name"), ["other_number"])
+    others = names.toDF("other_number", "other_name")
+    named = lookup_join(best, others, ["other_number"], spread_by=["number"])
     return named.join(names, "number").select(
         "name", "position", "other_name", "shared", "similarity"
     )

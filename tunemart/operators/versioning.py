@@ -63,7 +63,8 @@ def insert_versions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFra
     other is slotted in by time, however late. The result holds the new versions and those
     stored ones that now end earlier.
     """
-    touched = lookup_join(stored, incoming.select(key).distinct(), [key], "inner")
+    keys = incoming.select(key).distinct()
+    touched = lookup_join(stored, keys, [key], "inner", spread_by=[VALID_FROM])
     merged = (
         new_rows(incoming, stored, [key, VALID_FROM])
         .withColumn("_is_new", F.lit(True))

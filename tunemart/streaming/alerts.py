@@ -62,7 +62,7 @@ def load_login_alerts(
     spans = time_spans(new, "session_id")
     stored = load.before.lookup(LOGIN_FAILURES, spans, ["session_id"])
     nearby = (
-        lookup_join(stored, spans, ["session_id"], "inner")
+        lookup_join(stored, spans, ["session_id"], "inner", spread_by=LOGIN_FAILURES.key)
         .where(near_span(window_ms))
         .select(*stored.columns, (F.col("ts") >= F.col("span_from")).alias("may_change"))
     )

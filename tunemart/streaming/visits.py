@@ -79,7 +79,7 @@ def _visits_near(stored: Snapshot, views: DataFrame, gap_ms: int) -> DataFrame:
     spans = time_spans(views, "user_id")
     recent = F.col("end_ts") >= earliest(views, "ts", gap_ms)
     visits = stored.lookup(VISITS, spans, ["user_id"], recent)
-    joined = lookup_join(visits, spans, ["user_id"], "inner")
+    joined = lookup_join(visits, spans, ["user_id"], "inner", spread_by=VISITS.key)
     return joined.where(near_span(gap_ms, "start_ts", "end_ts")).select(*visits.columns)
 
 
@@ -87,5 +87,5 @@ def _views_of(stored: Snapshot, visits: DataFrame) -> DataFrame:
     spans = time_spans(visits, "user_id", "start_ts", "end_ts")
     recent = F.col("ts") >= earliest(visits, "start_ts")
     views = stored.lookup(VISIT_VIEWS, spans, ["user_id"], recent)
-    joined = lookup_join(views, spans, ["user_id"], "inner")
+    joined = lookup_join(views, spans, ["user_id"], "inner", spread_by=VISIT_VIEWS.key)
     return joined.where(near_span(0)).select(*views.columns)

@@ -76,7 +76,7 @@ def orphan_facts(listens: DataFrame, views: DataFrame) -> DataFrame:
     found = in_parallel(listens.sparkSession, [partial(missing_keys, table) for table in shared])
     for (table, key), missing in zip(shared.items(), found, strict=True):
         marked = missing.withColumn(table.name, F.lit(True))
-        plays = lookup_join(plays, marked, key, skewed_like=listens.withColumns(times))
+        plays = lookup_join(plays, marked, key, "left", listens.withColumns(times), spread_by=EVENT)
         lacks[table] = F.col(table.name)
 
     tables = F.array(*(F.when(is_lacking, table.name) for table, is_lacking in lacks.items()))

@@ -101,7 +101,7 @@ class Snapshot:
     def matching(self, table: Table, batch: DataFrame, *on: str) -> DataFrame:
         """Exactly the table's rows that match some row of ``batch``, null equal to null."""
         keys = batch.select(*on).distinct()
-        return lookup_join(self.lookup(table, batch, on), keys, on, "inner")
+        return lookup_join(self.lookup(table, batch, on), keys, on, "inner", spread_by=table.key)
 
     def lookup(
         self, table: Table, batch: DataFrame, on: Sequence[str], where: Column | None = None
