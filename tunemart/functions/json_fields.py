@@ -18,6 +18,11 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# Read as text, the string "5" and the number 5 look alike. So every string is first given this
+# tag, a letter with which no other JSON value begins.
+_TAG = "s"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+
 
 def parse_object(payload: Column, schema: StructType) -> Column:
     """Parse bytes that hold exactly one UTF-8 JSON object; anything else gives null.
@@ -25,47 +30,52 @@ def parse_object(payload: Column, schema: StructType) -> Column:
     The result has the schema's text and numeric fields. A text field takes any value as its JSON
     text. A numeric field that holds anything but a number of its kind is null, and is named in
     the sorted array `ILL_TYPED`. Sound payloads are parsed once, straight into their types. Only
-    the others are parsed again, with variants for numbers, to see what is wrong.
+    the others are parsed again, with every field as text, so that no value can spoil the rest.
     """
     numeric = [field for field in schema if isinstance(field.dataType, NumericType)]
     declared = {field.name: field.dataType.simpleString() for field in schema}
-    lenient = declared | {field.name: "variant" for field in numeric}
 
     def as_sound(fields: Column) -> Column:
         values = (fields[name].alias(name) for name in declared)
         return F.struct(*values, F.array().alias(ILL_TYPED))
 
     def inspected(fields: Column) -> Column:
-        values = {name: fields[name] for name in declared}
-        faults = []
+        values, faults = {}, []
         for field in sorted(numeric, key=lambda field: field.name):
-            fits = _fits(values[field.name], field)
-            values[field.name] = F.when(fits, values[field.name].try_cast(declared[field.name]))
-            faults.append(F.when(~fits, field.name))
-        named = (value.alias(name) for name, value in values.items())
+            found = fields[_TAG + field.name]
+            number = _number(found, field)
+            values[field.name] = number.try_cast(declared[field.name])
+            faults.append(F.when(found.isNotNull() & number.isNull(), field.name))
+        named = (
+            (values[name] if name in values else _untagged(fields[_TAG + name])).alias(name)
+            for name in declared
+        )
         return F.struct(*named, F.array_compact(F.array(*faults)).alias(ILL_TYPED))
 
+    text = F.try_validate_utf8(payload.cast("string"))
+    tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
+    as_texts = {_TAG + name: "string" for name in declared}
     return F.coalesce(
-        _with_object(payload, declared, as_sound), _with_object(payload, lenient, inspected)
+        _with_object(text, payload, declared, as_sound),
+        _with_object(tagged, payload, as_texts, inspected),
     )
 
 
 def _with_object(
-    payload: Column, types: dict[str, str], convert: Callable[[Column], Column]
+    text: Column, payload: Column, types: dict[str, str], convert: Callable[[Column], Column]
 ) -> Column:
-    """Convert the payload's fields if it is one object that parses without fault, else null.
+    """Convert the text's fields if it is one object that parses without fault, else null.
 
-    The payload is framed in an array between two marks that carry its hash. Finding the marks in
-    first and third place proves that exactly one value lies between them.
+    The text is framed in an array between two marks that carry the payload's hash. Finding the
+    marks in first and third place proves that exactly one value lies between them.
     """
-    text = payload.cast("string")
     mark = F.xxhash64(payload).cast("string")
     marker = F.concat(F.lit('{"_mark":"'), mark, F.lit('"}'))
     comma = F.lit(",")
     framed = F.concat(F.lit('{"items":['), marker, comma, text, comma, marker, F.lit("]}"))
     fields = "".join(f"`{name}`: {kind}, " for name, kind in types.items())
     schema = f"items array<struct<{fields}_mark: string>>, fault string"
-    parsed = F.from_json(F.when(F.is_valid_utf8(text), framed), schema, _PARSER_OPTIONS)
+    parsed = F.from_json(framed, schema, _PARSER_OPTIONS)
 
     def unframed(frame: Column) -> Column:
         before, fields, after = (F.get(frame["items"], index) for index in range(3))
@@ -76,9 +86,15 @@ def _with_object(
     return F.get(F.transform(F.array(parsed), unframed), 0)
 
 
-def _fits(value: Column, field: StructField) -> Column:
-    """Whether a variant is JSON null or a number of the field's kind; null if it is absent."""
-    kinds = ["VOID", "BIGINT"]
-    if not isinstance(field.dataType, IntegralType):
-        kinds += ["DECIMAL", "DOUBLE"]
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin(kinds)
+def _number(found: Column, field: StructField) -> Column:
+    """A tagged value as a 64-bit number of the field's kind, or null if it is none."""
+    if isinstance(field.dataType, IntegralType):
+        return found.try_cast("bigint")
+    # The parser writes a number that is too large for a double as a quoted infinity.
+    return F.btrim(found, F.lit('"')).try_cast("double")
+
+
+def _untagged(found: Column) -> Column:
+    """A string's own text, or the JSON text of any other value."""
+    nested = F.regexp_replace(found, f'"{_TAG}{_REST_OF_STRING}', '"$1')
+    return F.when(found.startswith(_TAG), F.substr(found, F.lit(2))).otherwise(nested)
