@@ -1,25 +1,30 @@
 """For each set, the sets that overlap it most, found exactly.
 
-Joining memberships to themselves would emit every pair of sets that a member is in, which is
-quadratic for a member of nearly all of them. The overlaps are instead computed as a blocked matrix
-product. Sets are packed into blocks, largest first; a member's sets within a block form one basket;
-and one task multiplies out the baskets of two blocks, a tile, passing on only its best matches.
+Joining memberships to themselves would emit every pair of sets that a member is in. Two things
+keep the work and the intermediate rows far below that:
+
+- The few members who are in the most sets are the heavy ones, and become a bit mask on each set.
+  If two sets share only heavy members, their masks and sizes give their similarity. So of all sets
+  with one mask only the smallest few can be anybody's best match, and each set is compared with
+  just those. A member of every set thus costs linear work.
+- The overlaps of the other members are a blocked matrix product. Sets are packed into blocks,
+  largest first; a member's sets within a block form a basket; and the baskets of two blocks form a
+  tile. A tile exists only if its blocks share a member, and passes on only its best matches.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup_join
+from tunemart.operators.overlap_tiles import MATCH, PARTIAL_COUNTS, SET_FIELDS, Matcher, sets_of
 from tunemart.operators.ranking import top_per_key
 from tunemart.operators.sequence import Ordering, with_row_number
-from tunemart.sources.folders import materialize
+from tunemart.sources.folders import materialize, temporary_table
 
-_TILE_RESULT = "number bigint, other_number bigint, both_sizes bigint, shared bigint"
-_MEMBERS_PER_PRODUCT = 4096
+_TILE = ("first_block", "second_block")
 
 
 def most_similar_sets(
@@ -27,7 +32,8 @@ def most_similar_sets(
     count: int,
     min_shared: int = 1,
     block_width: int = 512,
-    members_per_task: int = 50_000,
+    members_per_task: int = 500_000,
+    heavy_members: int = 8,
 ) -> DataFrame:
     """The ``count`` nearest other sets of each set, by Jaccard similarity and then by name.
 
@@ -36,47 +42,25 @@ def most_similar_sets(
         count: how many matches to return per set.
         min_shared: the fewest common members that make a match.
         block_width: sets per block. A task holds a square of counts of this width.
-        members_per_task: tiles that may have more members are split by member.
+        members_per_task: tiles that may have more members are counted in parts and then added up.
+        heavy_members: how many members are heavy. Each set is compared with at most
+            ``(count + 1) * 2 ** heavy_members`` others on their account.
 
     Returns:
         ``name``, ``position``, ``other_name``, ``shared`` and ``similarity``.
     """
-    distinct = materialize(memberships.select("name", "member").distinct())
-    catalogue = materialize(_catalogue(distinct, min_shared, block_width, members_per_task))
-
-    baskets = (
-        lookup_join(distinct, catalogue, ["name"], "inner", spread_by=["member"])
-        .groupBy("member", "block", "shards")
-        .agg(F.collect_list(F.struct("slot", "number", "size")).alias("sets"))
-    )
-    member_blocks = F.collect_list(F.struct("block", "shards")).over(Window.partitionBy("member"))
-    # A tile's members are at most those of its later block, so that one decides the split.
-    later = F.greatest(F.struct("block", "shards"), "partner")
-    counted = (
-        baskets.withColumn("partners", member_blocks)
-        .repartition("member", "block")
-        .withColumn("partner", F.explode("partners"))
-        .select(
-            F.least("block", "partner.block").alias("first_block"),
-            later["block"].alias("second_block"),
-            F.when(later["shards"] > 1, F.pmod(F.hash("member"), later["shards"])).alias("shard"),
-            "member",
-            "block",
-            "sets",
+    matcher = Matcher(count, min_shared, block_width)
+    with temporary_table(memberships.select("name", "member").distinct()) as distinct:
+        catalogue, candidates = candidate_matches(distinct, matcher, members_per_task, heavy_members)
+        # Where a pair is found in both ways, the tile's count is the whole one.
+        matches = (
+            candidates.groupBy("number", "other_number", "both_sizes")
+            .agg(F.max("shared").alias("shared"))
+            .withColumn("similarity", F.col("shared") / (F.col("both_sizes") - F.col("shared")))
+        )
+        best = materialize(
+            top_per_key(matches, ["number"], [F.desc("similarity"), "other_number"], count)
         )
-        .groupBy("first_block", "second_block", "shard")
-        .applyInArrow(_tile_counter(count, min_shared, block_width), _TILE_RESULT)
-    )
-
-    matches = (
-        counted.groupBy("number", "other_number", "both_sizes")
-        .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .withColumn("similarity", F.col("shared") / (F.col("both_sizes") - F.col("shared")))
-    )
-    best = materialize(
-        top_per_key(matches, ["number"], [F.desc("similarity"), "other_number"], count)
-    )
     names = catalogue.select("number", "name")
     others = names.toDF("other_number", "other_name")
     named = lookup_join(best, others, ["other_number"], spread_by=["number"])
@@ -85,13 +69,26 @@ def most_similar_sets(
     )
 
 
-def _catalogue(
-    memberships: DataFrame, min_shared: int, block_width: int, members_per_task: int
-) -> DataFrame:
-    """Each set's size, ``number`` in name order, block and slot, and the block's shards."""
-    sizes = memberships.groupBy("name").agg(F.count("*").alias("size"))
+def candidate_matches(
+    distinct: DataFrame, matcher: Matcher, members_per_task: int, heavy_members: int
+) -> tuple[DataFrame, DataFrame]:
+    """The catalogue of numbered sets, and matches between them that include all the best ones."""
+    by_member = distinct.groupBy("member").count().orderBy(F.desc("count"), "member")
+    heavy = [row.member for row in by_member.limit(heavy_members).collect()]
+    bit = F.lit(0)
+    for place, member in enumerate(heavy):
+        bit = F.when(F.col("member") == member, 1 << place).otherwise(bit)
+    marked = distinct.withColumn("bit", bit)
+    catalogue = materialize(_catalogue(marked, matcher, members_per_task))
+    by_tile = _tile_matches(marked.where(F.col("bit") == 0), catalogue, matcher)
+    return catalogue, by_tile.unionByName(_heavy_matches(catalogue, matcher))
+
+
+def _catalogue(memberships: DataFrame, matcher: Matcher, members_per_task: int) -> DataFrame:
+    """Each set's size, mask, ``number`` in name order, block and slot, and the block's shards."""
+    sizes = memberships.groupBy("name").agg(F.count("*").alias("size"), F.sum("bit").alias("mask"))
     numbered = with_row_number(
-        sizes.where(F.col("size") >= min_shared), Ordering((), ("name",)), "number"
+        sizes.where(F.col("size") >= matcher.min_shared), Ordering((), ("name",)), "number"
     )
     placed = with_row_number(
         numbered.withColumn("descending", -F.col("size")),
@@ -103,52 +100,61 @@ def _catalogue(
         "name",
         "number",
         "size",
-        F.expr(f"(place - 1) div {block_width}").alias("block"),
-        ((F.col("place") - 1) % block_width).cast("int").alias("slot"),
+        "mask",
+        F.expr(f"(place - 1) div {matcher.block_width}").alias("block"),
+        ((F.col("place") - 1) % matcher.block_width).alias("slot"),
     ).withColumn("shards", F.ceil(block_members / members_per_task))
 
 
-def _tile_counter(count: int, min_shared: int, width: int) -> Callable[..., pa.Table]:
-    """The task that counts one tile. A shard of a tile returns all of its partial counts."""
-
-    def count_tile(key, baskets):
-        first_block, second_block, shard = (part.as_py() for part in key)
-        lists = baskets["sets"].combine_chunks()
-        basket = lists.value_parent_indices().to_numpy()
-        slot, number, size = (field.to_numpy() for field in lists.flatten().flatten())
-        member = baskets["member"].combine_chunks().dictionary_encode().indices.to_numpy()[basket]
-        # The first block's sets take the first `width` columns and the second's the next.
-        column = slot + width * (baskets["block"].to_numpy()[basket] != first_block)
-        numbers, sizes = np.zeros((2, 2 * width), np.int64)
-        numbers[column], sizes[column] = number, size
-
-        offset = 0 if first_block == second_block else width
-        overlaps = np.zeros((width, width), np.int64)
-        for start in range(0, member.max() + 1, _MEMBERS_PER_PRODUCT):
-            chosen = (member >= start) & (member < start + _MEMBERS_PER_PRODUCT)
-            belongs = np.zeros((member[chosen].max() + 1 - start, 2 * width), np.float32)
-            belongs[member[chosen] - start, column[chosen]] = 1
-            product = belongs[:, :width].T @ belongs[:, offset : offset + width]
-            overlaps += product.astype(np.int64)
-        if not offset:
-            overlaps = np.triu(overlaps, 1)
-
-        left, right = np.nonzero(overlaps >= (min_shared if shard is None else 1))
-        shared = np.tile(overlaps[left, right], 2)
-        own, other = np.r_[left, right + offset], np.r_[right + offset, left]
-        both_sizes = sizes[own] + sizes[other]
-        pairs = pa.table(
-            {
-                "number": numbers[own],
-                "other_number": numbers[other],
-                "both_sizes": both_sizes,
-                "shared": shared,
-            }
+def _heavy_matches(catalogue: DataFrame, matcher: Matcher) -> DataFrame:
+    """Each set's best matches if only heavy members are counted as shared."""
+    sets = catalogue.where(F.bit_count("mask") >= matcher.min_shared).select(*SET_FIELDS)
+    smallest = top_per_key(sets, ["mask"], ["size", "number"], matcher.count + 1)
+    contenders = sets_of(smallest.toArrow())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, matcher.block_width):
+                own = sets_of(batch.slice(first, matcher.block_width))
+                yield matcher.best_matches(own, contenders, 0)
+
+    return sets.mapInArrow(compare, MATCH)
+
+
+def _tile_matches(light: DataFrame, catalogue: DataFrame, matcher: Matcher) -> DataFrame:
+    """Each set's best matches within each tile that it has a light member in."""
+    baskets = (
+        lookup_join(light, catalogue, ["name"], "inner", spread_by=["member"])
+        .groupBy("member", "block", "shards")
+        .agg(F.collect_list(F.struct(*SET_FIELDS)).alias("sets"))
+    )
+    member_blocks = F.collect_list(F.struct("block", "shards")).over(Window.partitionBy("member"))
+    # A tile's members are at most those of its later block, so that one decides the split.
+    later = F.greatest(F.struct("block", "shards"), "partner")
+    tiles = (
+        baskets.withColumn("partners", member_blocks)
+        .repartition("member", "block")
+        .withColumn("partner", F.explode("partners"))
+        .select(
+            F.least("block", "partner.block").alias("first_block"),
+            later["block"].alias("second_block"),
+            F.when(later["shards"] > 1, F.pmod(F.hash("member"), later["shards"])).alias("shard"),
+            "member",
+            "block",
+            "sets",
         )
-        if shard is not None:
-            return pairs
-        order = np.lexsort((numbers[other], -shared / (both_sizes - shared), own))
-        place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
-        return pairs.take(order[place < count])
+    )
+    whole = tiles.where(F.isnull("shard")).groupBy(*_TILE)
+    in_parts = (
+        tiles.where(F.isnotnull("shard"))
+        .groupBy(*_TILE, "shard")
+        .applyInArrow(lambda part: matcher.count_part(part), PARTIAL_COUNTS)
+        .groupBy(*_TILE)
+    )
 
-    return count_tile
+    def add_parts(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from matcher.match_parts(parts).to_batches()
+
+    return whole.applyInArrow(lambda tile: matcher.match_tile(tile), MATCH).unionByName(
+        in_parts.applyInArrow(add_parts, MATCH)
+    )
