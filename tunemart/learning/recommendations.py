@@ -12,22 +12,25 @@ from tunemart.operators.ranking import top_per_key
 from tunemart.operators.sequence import Ordering, with_row_number
 from tunemart.sources.folders import materialize
 
-_TASTE_DIMENSIONS = 2**14
 
-
-def recommend_artists(history: DataFrame, count: int = 10, tastes: int = 16) -> DataFrame:
+def recommend_artists(
+    history: DataFrame, count: int = 10, tastes: int = 16, dimensions: int = 2**14
+) -> DataFrame:
     """For each user, the ``count`` unplayed artists that people of their taste like most.
 
     Users are clustered into ``tastes`` and every taste ranks all artists. A user who has played
     n artists finds their best unplayed ones within the first n + ``count`` places of that
     ranking, so the result is exact while the work grows with the history, not users x artists.
+
+    For clustering only, artists are hashed into ``dimensions`` features. Raise it towards the size
+    of the catalogue if tastes blur; the model holds ``tastes`` times that many numbers.
     """
     played = materialize(
         history.where(filled("user_id", "artist"))
         .groupBy("user_id", "artist")
         .agg(F.count("*").alias("plays"))
     )
-    users = materialize(_user_tastes(played, tastes))
+    users = materialize(_user_tastes(played, tastes, dimensions))
     rankings = materialize(_taste_rankings(played, users, tastes))
 
     places = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("artists") + count)))
@@ -37,10 +40,10 @@ def recommend_artists(history: DataFrame, count: int = 10, tastes: int = 16) ->
     return best.select("user_id", "position", "artist", "score")
 
 
-def _user_tastes(played: DataFrame, tastes: int) -> DataFrame:
+def _user_tastes(played: DataFrame, tastes: int, dimensions: int) -> DataFrame:
     """Each user's number of ``artists`` and ``taste``: a cosine cluster of what they play."""
     # Hashing first bounds a user's list, however many artists they play.
-    dimension = F.pmod(F.hash("artist"), F.lit(_TASTE_DIMENSIONS)).alias("dimension")
+    dimension = F.pmod(F.hash("artist"), F.lit(dimensions)).alias("dimension")
     damped_plays = F.ceil(F.log1p(F.sum("plays"))).cast("int")
     profiles = materialize(
         played.groupBy("user_id", dimension)
@@ -51,7 +54,7 @@ def _user_tastes(played: DataFrame, tastes: int) -> DataFrame:
             F.flatten(F.collect_list(F.array_repeat("dimension", "weight"))).alias("terms"),
         )
     )
-    hashing = HashingTF(numFeatures=_TASTE_DIMENSIONS, inputCol="terms", outputCol="features")
+    hashing = HashingTF(numFeatures=dimensions, inputCol="terms", outputCol="features")
     kmeans = KMeans(k=tastes, distanceMeasure="cosine", maxIter=12)
     return with_cluster(hashing.transform(profiles).drop("terms"), "taste", kmeans)
 
