@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled, flag
 from tunemart.functions.geo import great_circle_km
-from tunemart.operators.sequence import runs, with_neighbours
+from tunemart.operators.sequence import Ordering, runs, with_neighbours
 from tunemart.warehouse.events import SESSION_ITEMS, USER_HISTORY
 
 
-def artist_runs(plays: DataFrame, min_plays: int = 2) -> DataFrame:
+def artist_runs(
+    plays: DataFrame, history: Ordering = USER_HISTORY, min_plays: int = 2
+) -> DataFrame:
     """Stretches in which a user plays one artist again and again, named by their first play."""
     totals = {"plays": F.lit(1), "listening_seconds": F.col("duration")}
-    stretches = runs(plays.where(filled("user_id")), USER_HISTORY, "artist", totals)
+    stretches = runs(plays.where(filled("user_id")), history, "artist", totals)
     return stretches.where(filled("artist") & (F.col("plays") >= min_plays)).select(
         "user_id",
         "artist",
@@ -24,14 +26,14 @@ def artist_runs(plays: DataFrame, min_plays: int = 2) -> DataFrame:
     )
 
 
-def listener_movement(plays: DataFrame) -> DataFrame:
+def listener_movement(plays: DataFrame, history: Ordering = USER_HISTORY) -> DataFrame:
     """How often and how far each user moves between located plays.
 
     A change of either coordinate is a move. The fact table's ``is_moving`` needs both to change,
     and ``one_axis_moves`` shows how many it misses.
     """
     located = plays.where(filled("user_id", "lon", "lat"))
-    steps = with_neighbours(located, USER_HISTORY, previous=["lon", "lat"])
+    steps = with_neighbours(located, history, previous=["lon", "lat"])
     from_lon, from_lat, lon, lat = map(F.col, ("previous_lon", "previous_lat", "lon", "lat"))
     changed_axes = flag(lon != from_lon) + flag(lat != from_lat)
     distance = F.coalesce(great_circle_km(from_lon, from_lat, lon, lat), F.lit(0.0))

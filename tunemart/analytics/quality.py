@@ -8,12 +8,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemart.functions.columns import filled
+from tunemart.functions.columns import filled, flag
 from tunemart.functions.epoch import MINUTE_MS, utc_day
 from tunemart.functions.keys import EVENT, SESSION
 from tunemart.operators.joins import (
     labelled_union,
     null_safe_join,
+    one_to_one_join,
     require_unique,
     union_all,
     with_every_label,
@@ -23,7 +24,7 @@ from tunemart.operators.ranking import first_per_key
 from tunemart.operators.sequence import Ordering, with_neighbours, with_running
 from tunemart.schemas.tables import Table
 from tunemart.schemas.topics import LISTENS, PAGE_VIEWS
-from tunemart.warehouse.events import ARRIVAL_ORDER, SESSION_ITEMS, TWIN_KEY
+from tunemart.warehouse.events import SESSION_ITEMS, TWIN_KEY, arrival_order
 
 QUALITY_REPORT = Table(
     "EventQualityReport",
@@ -44,27 +45,27 @@ def quality_report(logs: Mapping[str, DataFrame]) -> DataFrame:
     - ``no_twin``, ``twin_time_differs``: listens with no page view, or none at the same time.
     """
     events = labelled_union(logs, "topic", *TWIN_KEY, "ts", "registration")
-    by_row = events.groupBy("topic").agg(
-        F.count("*").alias("total_rows"),
-        F.count_if(F.isnull("session_id")).alias("null_session"),
-        F.count_if(F.isnull("user_id")).alias("null_user"),
-        F.count_if(F.isnull("ts")).alias("null_ts"),
-        F.count_if(_not_after_registration()).alias("not_after_registration"),
-    )
-    by_event = (
-        group_sizes(events, ["topic", *EVENT])
-        .groupBy("topic")
-        .agg(F.sum(F.col("row_count") - 1).alias("repeated_event"))
-    )
-    session_users = events.where(filled(*SESSION)).select("topic", *SESSION).distinct()
-    by_session = (
-        group_sizes(session_users, ["topic", "session_id"], "users")
-        .groupBy("topic")
-        .agg(F.count_if(F.col("users") > 1).alias("shared_session"))
+    by_row = {
+        "total_rows": F.count("*"),
+        "null_session": F.count_if(F.isnull("session_id")),
+        "null_user": F.count_if(F.isnull("user_id")),
+        "null_ts": F.count_if(F.isnull("ts")),
+        "not_after_registration": F.count_if(_not_after_registration()),
+        "repeated_event": F.when(filled(*EVENT), F.count("*") - 1),
+    }
+    # One chain of ever coarser aggregates serves all rules that concern a single topic.
+    by_event = events.groupBy("topic", *EVENT).agg(
+        *(count.alias(name) for name, count in by_row.items()),
+        F.min("user_id").alias("lowest_user"),
+        F.max("user_id").alias("highest_user"),
+    )
+    is_shared = filled("session_id") & (F.min("lowest_user") < F.max("highest_user"))
+    by_session = by_event.groupBy("topic", "session_id").agg(
+        *(F.sum(name).alias(name) for name in by_row), flag(is_shared).alias("shared_session")
     )
     by_twin = _twin_violations(logs[LISTENS.name], logs[PAGE_VIEWS.name])
 
-    parts = union_all([by_row, by_event, by_session, by_twin], allow_missing_columns=True)
+    parts = union_all([by_session.drop("session_id"), by_twin], allow_missing_columns=True)
     totals = parts.groupBy("topic").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
     report = (
         with_every_label(totals, "topic", logs)
@@ -112,21 +113,21 @@ def twin_check(listens: DataFrame, views: DataFrame, strict: bool = False) -> Da
     )
 
 
-def twin_agreement(listens: DataFrame, views: DataFrame) -> DataFrame:
+def twin_agreement(listens: DataFrame, views: DataFrame, strict: bool = False) -> DataFrame:
     """For each field that both topics carry, how many twins differ in it, null equal to null.
 
     A listen and a page view are twins here if each is the first to arrive with their common key.
+    ``strict`` raises `RepeatedKey` instead of choosing among several.
     """
     envelope = ("msg_offset", "arrived_at", *TWIN_KEY)
     fields = [name for name in shared_columns(listens, views) if name not in envelope]
 
     def first_deliveries(log: DataFrame, side: str) -> DataFrame:
-        first = first_per_key(log, TWIN_KEY, ARRIVAL_ORDER)
+        first = log if strict else first_per_key(log, TWIN_KEY, arrival_order(log))
         return first.select(*TWIN_KEY, F.struct(*fields).alias(side))
 
-    twins = null_safe_join(
-        first_deliveries(listens, "listen"), first_deliveries(views, "view"), TWIN_KEY, "inner"
-    )
+    sides = (first_deliveries(listens, "listen"), first_deliveries(views, "view"), TWIN_KEY)
+    twins = one_to_one_join(*sides) if strict else null_safe_join(*sides, "inner")
     differences = [
         F.count_if(~F.col("listen")[name].eqNullSafe(F.col("view")[name])).alias(name)
         for name in fields

@@ -1,12 +1,13 @@
 """Free and paid listening over time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled
-from tunemart.functions.epoch import HOUR_MS, SECOND_MS
+from tunemart.functions.epoch import SECOND_MS
 from tunemart.operators.joins import as_of_join, lookup_join, union_all
 from tunemart.operators.sequence import Ordering, runs, with_neighbours, with_row_number
 from tunemart.operators.versioning import VALIDITY, validity
@@ -14,22 +15,24 @@ from tunemart.sources.folders import materialize
 from tunemart.warehouse.events import USER_HISTORY, is_paid
 
 
-def level_history(views: DataFrame) -> DataFrame:
+def level_history(views: DataFrame, history: Ordering = USER_HISTORY) -> DataFrame:
     """Type-2 history of each user's level: one numbered version per stretch of equal level."""
     known = views.where(filled("user_id", "level"))
-    stretches = runs(known, USER_HISTORY, "level", {"views": F.lit(1)})
+    stretches = runs(known, history, "level", {"views": F.lit(1)})
     starts = materialize(stretches.select("user_id", "level", "views", "first_row.*"))
-    numbered = with_row_number(starts, USER_HISTORY, "version")
+    numbered = with_row_number(starts, history, "version")
     return (
-        with_neighbours(numbered, USER_HISTORY, following=["ts"])
+        with_neighbours(numbered, history, following=["ts"])
         .withColumns(validity("ts", "next_ts"))
         .select("user_id", "version", "level", "views", *VALIDITY)
     )
 
 
-def with_last_status_change(plays: DataFrame, status_changes: DataFrame) -> DataFrame:
+def with_last_status_change(
+    plays: DataFrame, status_changes: DataFrame, history: Ordering = USER_HISTORY
+) -> DataFrame:
     """Add the time of the user's latest plan change, the level before it and the time since."""
-    timeline = Ordering(("user_id",), ("ts",), HOUR_MS)
+    timeline = replace(history, order=("ts",))
     joined = as_of_join(plays, status_changes, timeline, ["msg_offset", "level"], "change")
     return joined.withColumns(
         {

@@ -3,12 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.functions.epoch import to_millis
-from tunemart.functions.keys import KEY_SCHEMES
+from tunemart.functions.keys import KEY_SCHEMES, MURMUR3_KEYS
 from tunemart.plans.catalog import QUERIES
 from tunemart.schemas.star import StarSchema
 from tunemart.schemas.tables import Table
@@ -22,7 +22,18 @@ from tunemart.streaming.archive import ARCHIVED_OFFSETS, CSV_ARCHIVES, start_top
 from tunemart.streaming.jobs import LIVE_JOBS
 from tunemart.streaming.runner import StreamTarget
 from tunemart.streaming.star import WAREHOUSE_TOPICS, start_warehouse_load
-from tunemart.warehouse import audits, legacy, loads, reading, sessions
+from tunemart.warehouse import (
+    arrivals,
+    audits,
+    erasure,
+    legacy,
+    loads,
+    publishing,
+    reading,
+    reconciliation,
+    sessions,
+    takeover,
+)
 from tunemart.warehouse.ledger import Warehouse
 from tunemart.warehouse.setup import SETTINGS, create_star, open_star
 
@@ -40,6 +51,9 @@ _ARGUMENTS = {
     "--broker": {"required": True, "help": "kafka://HOST:PORT, or a folder of raw messages"},
     "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "--interval": {"help": "keep running, such as '1 minute'; by default end when drained"},
+    "--compact-after": {"type": int, "help": "compact a table once it has more loads than this"},
+    "--until": {"type": datetime.fromisoformat, "required": True, "help": "ISO time in UTC"},
+    "--day": {"type": date.fromisoformat, "help": "report one UTC day, and read no other"},
     "--run-time": {"type": datetime.fromisoformat, "help": "ISO time in UTC (default: now)"},
     "--data-dir": {"required": True, "help": "folder of stored inputs, NAME.parquet each"},
     "--csv": {"required": True, "help": "CSV file or folder"},
@@ -47,6 +61,10 @@ _ARGUMENTS = {
     "--quarantine": {"required": True, "help": "new folder for the rows that are set aside"},
     "--database": {"required": True, "help": "jdbc:URL"},
     "--target": {"required": True, "help": _STORE_ADDRESS},
+    "--source": {"required": True, "help": _STORE_ADDRESS},
+    "--format": {"choices": publishing.FORMATS, "default": "parquet"},
+    "--address": {"required": True, "help": "a folder, a JDBC URL or PROJECT.DATASET"},
+    "--accounts": {"required": True, "help": "Parquet file or folder with a user_id column"},
     "--into": {"help": "a new warehouse to move the current rows to"},
     "--settled": {"action": "store_true", "help": "hold back plays that lack a dimension row"},
     "--output": {"help": "new folder for the result as Parquet; by default a preview is printed"},
@@ -54,7 +72,7 @@ _ARGUMENTS = {
     "job": {"choices": LIVE_JOBS},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see 'tunemart list'"},
 }
-_STREAMING = ("--broker", "--warehouse", "--checkpoint", "--interval")
+_STREAMING = ("--broker", "--warehouse", "--checkpoint", "--interval", "--compact-after")
 _PREVIEW_ROWS = 100
 
 
@@ -83,11 +101,25 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     loads.backfill(warehouse, listens, views, star)
 
 
+def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load what stored event logs have gained since the last such run."""
+    warehouse, star = _create_warehouse(spark, args)
+    listens, views = (read_log(spark, args.data_dir, topic) for topic in WAREHOUSE_TOPICS)
+    arrivals.load_arrivals(warehouse, listens, views, args.until, star)
+
+
+def take_over(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a warehouse from another loader's plain tables, by default with murmur3 keys."""
+    keys = KEY_SCHEMES.get(args.keys, MURMUR3_KEYS)
+    takeover.take_over(_store(spark, args.source), _warehouse(spark, args), keys)
+
+
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report daily figures from the stored facts."""
     warehouse, star = _open_warehouse(spark, args)
     figures = reading.settled_daily_figures if args.settled else reading.daily_figures
-    return figures(warehouse.snapshot(), star)
+    snapshot = warehouse.snapshot()
+    return figures(snapshot.on_days(args.day, args.day) if args.day else snapshot, star)
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,6 +150,27 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     reading.export_tables(warehouse.snapshot(), star.tables, _store(spark, args.target))
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the plain tables that dashboard tools read, or bring them up to date."""
+    warehouse, star = _open_warehouse(spark, args)
+    options = _options(spark, STORE_OPTIONS)
+    publishing.publish(warehouse, star.tables, args.format, args.address, options)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move a warehouse to a new place without some accounts. Stop its loads first."""
+    warehouse, star = _open_warehouse(spark, args)
+    accounts, into = spark.read.parquet(args.accounts), Warehouse(_store(spark, args.target))
+    erasure.erase_accounts(warehouse, accounts, into, star, list(_stored_tables(warehouse).values()))
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Account for every message as stored or left out, and list those that were left out."""
+    warehouse, star = _open_warehouse(spark, args)
+    messages = _broker(spark, args).read(WAREHOUSE_TOPICS)
+    return reconciliation.reconcile(messages, warehouse.snapshot(), _store(spark, args.target), star)
+
+
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live table up to date from its topics."""
     target = _target(_warehouse(spark, args), args)
@@ -153,11 +206,16 @@ _COMMANDS: dict[Command, Sequence[str]] = {
     stream: (*_STREAMING, "--keys"),
     refresh_sessions: ("--warehouse", "--run-time"),
     backfill: ("--data-dir", "--warehouse", "--keys"),
-    dashboard: ("--warehouse", "--settled", "--output"),
+    catch_up: ("--data-dir", "--warehouse", "--keys", "--until"),
+    take_over: ("--source", "--warehouse", "--keys"),
+    dashboard: ("--warehouse", "--settled", "--day", "--output"),
     audit: ("--warehouse", "--output"),
     show: ("table", "--warehouse", "--output"),
     compact: ("--warehouse", "--into"),
     export: ("--warehouse", "--target"),
+    publish: ("--warehouse", "--format", "--address"),
+    erase: ("--warehouse", "--accounts", "--target"),
+    reconcile: ("--broker", "--warehouse", "--target", "--output"),
     live: ("job", *_STREAMING),
     archive: _STREAMING,
     replay_csv: ("--csv", "--broker", "--first-offset", "--quarantine"),
@@ -233,9 +291,10 @@ def _stored_tables(warehouse: Warehouse) -> dict[str, Table]:
     known += [table for job in LIVE_JOBS.values() for table in job.tables]
     if snapshot.exists(SETTINGS):
         star = open_star(warehouse)
-        known += [*star.tables, star.play_log, sessions.REFRESH_RUNS, SETTINGS]
+        known += [*star.tables, *star.working_tables, *erasure.ERASURE_TABLES]
+        known += [arrivals.LOADED_ARRIVALS, sessions.REFRESH_RUNS, SETTINGS]
     return {table.name: table for table in known if snapshot.exists(table)}
 
 
 def _target(warehouse: Warehouse, args: argparse.Namespace) -> StreamTarget:
-    return StreamTarget(warehouse, args.checkpoint, args.interval)
+    return StreamTarget(warehouse, args.checkpoint, args.interval, args.compact_after)

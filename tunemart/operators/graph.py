@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tunemart.operators.joins import hot_keys, key_hash, lookup_join, salted_join
+from tunemart.operators.joins import lookup_join, salted_join
+from tunemart.operators.skew import hot_keys, key_hash
 from tunemart.sources.folders import materialize, successive_tables, temporary_table
 
 

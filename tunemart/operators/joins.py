@@ -1,21 +1,15 @@
 """Joins and unions that Spark lacks, or that need care when one key is hot."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled
 from tunemart.functions.epoch import floor_div
 from tunemart.operators.sequence import Ordering, with_running
-from tunemart.session import SHUFFLE_PARTITIONS
-
-# Keys with less than this share of the rows are never spread over tasks.
-_HOT_SHARE = 0.002
-# Salts reach tasks by hash, so it takes several per task to even them out.
-_SALTS_PER_TASK = 4
+from tunemart.operators.skew import hot_keys, is_among, key_hash
 
 
 class RepeatedKey(ValueError):
@@ -47,10 +41,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate lets it broadcast the rows."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -65,23 +63,6 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFram
     return null_safe_join(rows, stored.select(*key), key, "left_anti")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[Column]) -> list[dict[int, int]]:
-    """For each hashed key, its values that would overload a task and over how many to spread them.
-
-    One pass in bounded memory serves all the keys, and finds at most 1 / `_HOT_SHARE` values each.
-    """
-    hashes = rows.select(*(key.alias(f"key_{number}") for number, key in enumerate(keys)))
-    leaders = [F.expr(f"approx_top_k({name}, {round(1 / _HOT_SHARE)})") for name in hashes.columns]
-    total, *found = hashes.agg(F.count("*"), *leaders).first()
-    per_task = total / int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    per_salt = max(per_task / _SALTS_PER_TASK, 1)
-    least = max(per_salt, _HOT_SHARE * total)
-    return [
-        {value: math.ceil(count / per_salt) for value, count in values if count > least}
-        for values in found
-    ]
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -96,7 +77,7 @@ def lookup_join(
     A small lookup is left for Spark to broadcast. Otherwise the `hot_keys` of ``rows`` are salted,
     by the narrow columns ``spread_by``, which should tell the rows of one key apart. Either way
     the rows are the same, and later filters and projections still reach the scan. If ``rows`` is
-    costly to compute, pass the scan that it comes from as ``skewed_like`` to look for hot keys there.
+    costly to compute, pass the scan that it comes from as ``skewed_like`` to find hot keys there.
     """
     if fits_broadcast(lookup):
         return null_safe_join(rows, lookup, on, how)
@@ -116,20 +97,14 @@ def salted_join(
     if not salts:
         return null_safe_join(rows, lookup, on, how)
     key = key_hash(rows, on)
-    by_key = F.create_map(*(F.lit(number) for entry in salts.items() for number in entry))
-    count = F.when(key.isin(*salts), by_key[key]).otherwise(1)
+    by_key = ", ".join(f"{value}L, {parts}" for value, parts in salts.items())
+    count = F.when(is_among(key, salts), F.expr(f"map({by_key})[{key}]")).otherwise(1)
     # Unlike a random salt, this one is the same in a retried task.
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), count).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     return null_safe_join(salted, copied, [*on, "_salt"], how).drop("_salt")
 
 
-def key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
-    """A hash of the key columns in the types that ``rows`` has for them."""
-    types = dict(rows.dtypes)
-    return F.xxhash64(*(F.col(name).cast(types[name]) for name in on))
-
-
 def as_of_join(
     rows: DataFrame, changes: DataFrame, timeline: Ordering, values: Sequence[str], name: str
 ) -> DataFrame:

@@ -27,11 +27,13 @@ class Ordering:
         slice_width: how much of the first order column, a non-null integer, one slice covers.
             Without it, slices are the even ranges that Spark's range partitioner finds by
             sampling. That suits any values, but costs one more shuffle and a checkpoint.
+        is_hot: a condition on the keys. If given, any other key is a single slice.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     slice_width: int | None = None
+    is_hot: Column | None = None
 
 
 def with_neighbours(
@@ -56,7 +58,7 @@ def with_neighbours(
     )
 
     # Among the rows at the ends of slices, each one's missing neighbour is the adjacent row.
-    at_an_end = F.col("_opens") | F.col("_closes")
+    at_an_end = _is_sliced(ordering) & (F.col("_opens") | F.col("_closes"))
     across = Window.partitionBy(*ordering.keys).orderBy(*ordering.order)
     completed = in_slice.where(at_an_end).withColumns(
         {
@@ -84,7 +86,8 @@ def with_running(
     across = Window.partitionBy(*ordering.keys).orderBy(_SLICE)
     # One extra row per slice brings in the earlier slices. Its null order columns sort it first.
     carried_over = (
-        sliced.groupBy(*ordering.keys, _SLICE)
+        sliced.where(_is_sliced(ordering))
+        .groupBy(*ordering.keys, _SLICE)
         .agg(aggregate(name).alias(name), F.lit(True).alias("_carried"))
         .withColumn(name, aggregate(name).over(across.rowsBetween(Window.unboundedPreceding, -1)))
     )
@@ -143,9 +146,14 @@ def runs(rows: DataFrame, ordering: Ordering, value: str, sums: Mapping[str, Col
     )
 
 
+def _is_sliced(ordering: Ordering) -> Column:
+    return F.lit(True) if ordering.is_hot is None else ordering.is_hot
+
+
 def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
     if ordering.slice_width is not None:
-        return rows.withColumn(_SLICE, floor_div(ordering.order[0], ordering.slice_width))
+        number = floor_div(ordering.order[0], ordering.slice_width)
+        return rows.withColumn(_SLICE, F.when(_is_sliced(ordering), number).otherwise(0))
     # The ranges come from a sample, so they are pinned before the rows are read twice.
     ranges = rows.repartitionByRange(*ordering.keys, *ordering.order)
     return checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))

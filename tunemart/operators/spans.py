@@ -6,13 +6,12 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.operators import skew
 from tunemart.operators.sequence import Ordering
-from tunemart.session import SHUFFLE_PARTITIONS
 
-# Slices reach tasks by hash, so it takes several per task to even them out.
-_SLICES_PER_TASK = 4
 # One task sorts this many rows faster than sampled ranges can be set up.
 _SMALL_BATCH = 100_000
+_MOST_QUANTILES = 1000
 
 
 def time_spans(rows: DataFrame, key: str, start: str = "ts", end: str = "ts") -> DataFrame:
@@ -32,18 +31,27 @@ def earliest(rows: DataFrame, time: str, margin: int = 0) -> Column:
     return F.lit(None if least is None else max(least - margin, -(2**63)))
 
 
-def fitted_to(batch: DataFrame, ordering: Ordering) -> Ordering:
-    """The ordering with slices narrow enough to spread one hot key of this batch over all tasks.
+def fitted_to(rows: DataFrame, ordering: Ordering) -> Ordering:
+    """The ordering with slices that spread the hot keys of these rows over all tasks.
 
-    A micro-batch may cover less time than a single slice. Its span is measured without the
-    first and last tenth, so that a few late rows do not stretch it. If a tenth of a large batch
-    still shares a slice, as with a stuck clock, the ordering falls back to sampled ranges.
+    A key is hot if it has more than one task's share of the rows; any other takes a plain window.
+    Slices narrow as the tasks grow in number. They divide the rows' span without its outer
+    quantiles, so that a few late rows do not stretch it. If more than a task's share of a large
+    input still falls in one slice, as with a stuck clock, sampled ranges are used instead.
+
+    Only the plan depends on the result, so ``rows`` may be the scan that the input comes from.
     """
-    tenths = F.percentile_approx(ordering.order[0], [n / 10 for n in range(1, 10)], 100)
-    size, deciles = batch.agg(F.count("*"), tenths).first()
-    if deciles is None:
-        return ordering
-    slices = _SLICES_PER_TASK * int(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    width = max(1, min((deciles[-1] - deciles[0]) // slices, ordering.slice_width))
-    is_crowded = size > _SMALL_BATCH and any(high - low < width for low, high in pairwise(deciles))
-    return replace(ordering, slice_width=None if is_crowded else width)
+    spark, key = rows.sparkSession, skew.key_hash(rows, ordering.keys)
+    tasks = skew.task_count(spark)
+    steps = min(max(tasks, 10), _MOST_QUANTILES)
+    fractions = ", ".join(f"{step / steps}D" for step in range(1, steps))
+    cuts = F.expr(f"percentile_approx(`{ordering.order[0]}`, array({fractions}), {10 * steps})")
+    size, leaders, quantiles = rows.agg(F.count("*"), skew.leading_keys(spark, key), cuts).first()
+
+    parts = skew.parts_needed(leaders, size, tasks)
+    hot = [value for value, count in parts.items() if count > skew.PARTS_PER_TASK]
+    span = quantiles[-1] - quantiles[0] if quantiles else 0
+    width = max(1, span // (skew.PARTS_PER_TASK * steps))
+    if hot and size > _SMALL_BATCH and any(b - a < width for a, b in pairwise(quantiles or ())):
+        return replace(ordering, slice_width=None, is_hot=None)
+    return replace(ordering, slice_width=width, is_hot=skew.is_among(key, hot))

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import ColumnOrName, as_column, flag
-from tunemart.functions.epoch import HOUR_MS
 from tunemart.operators.joins import lookup_join, new_rows
 from tunemart.operators.sequence import Ordering, with_neighbours
+from tunemart.operators.spans import fitted_to
 
 VALID_FROM = "record_valid_from"
 VALID_TO = "record_valid_to"
@@ -35,22 +35,24 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return versions.where(F.col(IS_VALID) == 1)
 
 
-def history_of(key: str, *tie_breakers: str) -> Ordering:
-    """The versions of each key, oldest first."""
-    return Ordering((key,), (VALID_FROM, *tie_breakers), HOUR_MS)
+def history_of(versions: DataFrame, key: str, *tie_breakers: str) -> Ordering:
+    """The versions of each key, oldest first. Only keys with very many of them are sliced."""
+    return fitted_to(versions, Ordering((key,), (VALID_FROM, *tie_breakers)))
 
 
-def chain_versions(versions: DataFrame, key: str) -> DataFrame:
+def chain_versions(versions: DataFrame, history: Ordering) -> DataFrame:
     """End each version where its key's next one starts. A key's starts must all differ."""
     following = f"next_{VALID_FROM}"
-    chained = with_neighbours(versions, history_of(key), following=[VALID_FROM])
+    chained = with_neighbours(versions, history, following=[VALID_FROM])
     return chained.withColumns(validity(VALID_FROM, following)).drop(following)
 
 
-def drop_unchanged_versions(versions: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def drop_unchanged_versions(
+    versions: DataFrame, history: Ordering, values: Sequence[str]
+) -> DataFrame:
     """Drop the versions whose ``values`` all equal those of the version before."""
     compared = with_neighbours(
-        versions.withColumn("_values", F.struct(*values)), history_of(key), previous=["_values"]
+        versions.withColumn("_values", F.struct(*values)), history, previous=["_values"]
     )
     changed = compared.where(~F.col("_values").eqNullSafe(F.col("previous__values")))
     return changed.select(*versions.columns)
@@ -71,7 +73,8 @@ def insert_versions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFra
         .unionByName(touched.withColumn("_old_end", F.col(VALID_TO)), allowMissingColumns=True)
     )
     changed = F.col("_is_new") | ~F.col(VALID_TO).eqNullSafe(F.col("_old_end"))
-    return chain_versions(merged, key).where(changed).select(*stored.columns)
+    history = history_of(incoming.unionByName(stored), key)
+    return chain_versions(merged, history).where(changed).select(*stored.columns)
 
 
 def supersede_versions(

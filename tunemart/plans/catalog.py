@@ -13,12 +13,13 @@ from tunemart.plans.loads import queries as loads
 from tunemart.plans.mining import queries as mining
 from tunemart.plans.modelling import queries as modelling
 from tunemart.plans.profiling import queries as profiling
+from tunemart.plans.upkeep import queries as upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: member
-    for module in (loads, ingestion, modelling, profiling, dashboard, live, mining)
+    for module in (loads, upkeep, ingestion, modelling, profiling, dashboard, live, mining)
     for name, member in vars(module).items()
     if inspect.isfunction(member)
     and member.__module__ == module.__name__

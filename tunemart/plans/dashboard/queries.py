@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemart.analytics import audience, behaviour, charts, listening, subscriptions
 from tunemart.functions.keys import EVENT
+from tunemart.operators.sequence import Ordering
 from tunemart.plans.workspace import scratch_store
 from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, STATUS_CHANGES
 from tunemart.sources.logs import read_log
 from tunemart.warehouse.dimensions import user_dim
-from tunemart.warehouse.events import to_plays, to_views
+from tunemart.warehouse.events import history_in, to_plays, to_views
 
 
 def top_artists_by_listening_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def listening_by_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def plays_with_last_status_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every play its user's most recent upgrade or downgrade."""
     plays = _plays(spark, data_dir).select(*EVENT, "user_id", "ts", "level")
-    return subscriptions.with_last_status_change(plays, read_log(spark, data_dir, STATUS_CHANGES))
+    changes = read_log(spark, data_dir, STATUS_CHANGES)
+    return subscriptions.with_last_status_change(plays, changes, _history(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +96,12 @@ def approx_distinct_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_listening_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the runs of consecutive plays of one artist, which the fact table only flags."""
-    return behaviour.artist_runs(_plays(spark, data_dir))
+    return behaviour.artist_runs(_plays(spark, data_dir), _history(spark, data_dir))
 
 
 def listener_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and how far listeners move between plays."""
-    return behaviour.listener_movement(_plays(spark, data_dir))
+    return behaviour.listener_movement(_plays(spark, data_dir), _history(spark, data_dir))
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +111,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_plays(read_log(spark, data_dir, LISTENS))
+
+
+def _history(spark: SparkSession, data_dir: str) -> Ordering:
+    return history_in(read_log(spark, data_dir, LISTENS))

@@ -1,10 +1,12 @@
 """Creating, streaming into, refreshing and rebuilding the star schema."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tunemart.analytics.listening import breakdown
 from tunemart.functions.epoch import to_millis
@@ -16,16 +18,21 @@ from tunemart.schemas.star import STAR
 from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, QUARANTINED_MESSAGES, RAW_MESSAGES
 from tunemart.session import in_parallel
 from tunemart.sources.folders import materialize
-from tunemart.sources.logs import arrived_before, read_input, read_log
-from tunemart.sources.stores import LOAD_ID
-from tunemart.streaming.replay import replay, replay_runs
-from tunemart.streaming.star import start_event_load, start_warehouse_load
+from tunemart.sources.logs import read_input, read_log
+from tunemart.sources.stores import EPOCH_DAY, LOAD_ID
+from tunemart.streaming.replay import replay
+from tunemart.streaming.runner import StreamTarget, merge_streams, start_steps
+from tunemart.streaming.star import load_merged, start_warehouse_load
 from tunemart.warehouse import audits, loads, reading
+from tunemart.warehouse.arrivals import load_arrivals, session_writes
 from tunemart.warehouse.facts import VERSIONED_EVENT_FACT
-from tunemart.warehouse.ledger import Snapshot, Warehouse
+from tunemart.warehouse.ledger import Load, Snapshot, Warehouse
 from tunemart.warehouse.sessions import refresh_sessions, time_after_all_sessions
 
 REFRESH_TIMES = (datetime(2024, 2, 1, tzinfo=UTC), datetime(2024, 4, 1, tzinfo=UTC))
+FREQUENT_REFRESH_TIMES = tuple(
+    datetime(2024, month, day, tzinfo=UTC) for month, day in ((2, 1), (2, 2), (3, 10), (4, 1))
+)
 
 _PLAY_COLUMNS = ("msg_offset", *EVENT, "user_id", "ts", "level", "duration", "artist", "song")
 _SESSION_MEASURES = ("session_start_ts", "session_end_ts", "level", "session_duration")
@@ -43,7 +50,7 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     files = in_parallel(spark, [partial(spark.read.parquet, store.path(t)) for t in STAR.tables])
     sizes = {
         table.name: rows.agg(
-            F.lit(len(rows.drop(LOAD_ID).columns)).alias("column_count"),
+            F.lit(len(rows.drop(LOAD_ID, EPOCH_DAY).columns)).alias("column_count"),
             F.count("*").alias("row_count"),
         )
         for table, rows in zip(STAR.tables, files, strict=True)
@@ -130,21 +137,18 @@ def session_fact_refresh(
     spark: SparkSession, data_dir: str, run_times: tuple[datetime, ...] = REFRESH_TIMES
 ) -> DataFrame:
     """At each run time, load what has arrived and refresh the sessions; return all versions."""
-    warehouse = scratch_warehouse(spark)
-    for run_time in run_times:
-        listens = arrived_before(read_log(spark, data_dir, LISTENS), run_time)
-        views = arrived_before(read_log(spark, data_dir, PAGE_VIEWS), run_time)
-        both = listens.select(*SESSION).union(views.select(*SESSION))
-        with warehouse.load(rebuild=[STAR.play_log, STAR.event_fact]) as load:
-            writes = [
-                partial(loads.load_event_facts, load, listens),
-                partial(loads.load_session_placeholders, load, listens),
-                partial(loads.load_bridge, load, views),
-                partial(loads.load_sessions, load, both),
-            ]
-            in_parallel(spark, writes)
-        refresh_sessions(warehouse, to_millis(run_time))
-    return _named_sessions(warehouse.snapshot(), *_SESSION_MEASURES)
+    return _refreshed_history(spark, data_dir, [(run_time, run_time) for run_time in run_times])
+
+
+def incremental_session_refresh(
+    spark: SparkSession, data_dir: str, run_times: tuple[datetime, ...] = FREQUENT_REFRESH_TIMES
+) -> DataFrame:
+    """Refresh several times, each run rolling up only the sessions touched since the one before.
+
+    The last run takes in all that is left of the logs. Returns all versions.
+    """
+    cutoffs = [*run_times[:-1], None]
+    return _refreshed_history(spark, data_dir, list(zip(run_times, cutoffs, strict=True)))
 
 
 def event_fact_versioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,20 +187,41 @@ def star_listening_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_dashboard_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve daily figures from each finished load while the stream is writing the next one.
+    """Serve daily figures in the middle of each load of the stream, and once it has ended.
 
-    ``loads_seen`` tells the readings apart; the last one covers the whole logs.
+    A reader of its own opens the warehouse when a load's files are written but the load is not
+    finished. ``loads_seen`` tells the readings apart; the last one covers the whole logs.
     """
     warehouse = scratch_warehouse(spark)
-    logs = [read_log(spark, data_dir, topic) for topic in (LISTENS, PAGE_VIEWS)]
     readings: list[DataFrame] = []
-    for running in replay_runs(start_event_load, logs, warehouse):
-        if readings:
-            readings[-1] = materialize(readings[-1])
-        running.awaitTermination()
-        figures = reading.settled_daily_figures(warehouse.snapshot())
-        readings.append(figures.select(F.lit(len(readings) + 1).alias("loads_seen"), "*"))
-    return union_all(readings)
+
+    def read() -> DataFrame:
+        snapshot = Warehouse(warehouse.store).snapshot()
+        loads_seen = F.lit(len(snapshot.load_ids(STAR.event_fact))).alias("loads_seen")
+        return reading.settled_daily_figures(snapshot).select(loads_seen, "*")
+
+    def load_and_read(load: Load, batch: DataFrame) -> None:
+        load_merged(load, batch)
+        readings.append(materialize(read()))
+
+    def job(listens: DataFrame, views: DataFrame, target: StreamTarget) -> StreamingQuery:
+        return start_steps(merge_streams(listens, views), target, [load_and_read])
+
+    replay(job, [read_log(spark, data_dir, topic) for topic in (LISTENS, PAGE_VIEWS)], warehouse)
+    return union_all([*readings, read()])
+
+
+def _refreshed_history(
+    spark: SparkSession, data_dir: str, runs: Sequence[tuple[datetime, datetime | None]]
+) -> DataFrame:
+    """Load up to each run's cutoff and refresh at its time. Runs share only what is stored."""
+    store = scratch_store(spark)
+    listens, views = (read_log(spark, data_dir, topic) for topic in (LISTENS, PAGE_VIEWS))
+    for run_time, cutoff in runs:
+        warehouse = Warehouse(store)
+        load_arrivals(warehouse, listens, views, cutoff, writes=session_writes)
+        refresh_sessions(warehouse, to_millis(run_time))
+    return _named_sessions(Warehouse(store).snapshot(), *_SESSION_MEASURES)
 
 
 def _backfilled(spark: SparkSession, data_dir: str) -> Snapshot:

@@ -8,9 +8,9 @@ from tunemart.analytics.subscriptions import level_history
 from tunemart.plans.workspace import scratch_store
 from tunemart.schemas.star import LEGACY_SESSION_FACTS
 from tunemart.schemas.topics import LISTENS, PAGE_VIEWS
-from tunemart.sources.logs import arrived_before, read_input, read_log
+from tunemart.sources.logs import is_arrived_before, read_input, read_log
 from tunemart.warehouse import audits, legacy
-from tunemart.warehouse.events import to_plays, to_views
+from tunemart.warehouse.events import history_in, to_plays, to_views
 from tunemart.warehouse.facts import changed_features
 from tunemart.warehouse.sessions import describe_sessions
 
@@ -38,7 +38,7 @@ def late_listen_fact_changes(
 ) -> DataFrame:
     """Find the facts of an earlier load whose sequence features later listens have changed."""
     listens = read_log(spark, data_dir, LISTENS)
-    return changed_features(arrived_before(listens, earlier_load), listens)
+    return changed_features(listens, is_arrived_before(earlier_load))
 
 
 def orphan_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,5 @@ def session_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type-2 history of each user's free or paid level from their page views."""
-    return level_history(to_views(read_log(spark, data_dir, PAGE_VIEWS)))
+    views = read_log(spark, data_dir, PAGE_VIEWS)
+    return level_history(to_views(views), history_in(views))

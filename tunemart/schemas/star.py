@@ -1,5 +1,7 @@
 """The star schema: seven dimensions, one bridge and two facts."""
 
+from dataclasses import replace
+
 from tunemart.functions.epoch import DATE_PARTS
 from tunemart.functions.keys import EVENT, LOCATION, SESSION, SONG, WIDE_KEYS, KeyScheme
 from tunemart.schemas.tables import Table
@@ -11,11 +13,14 @@ VALIDITY_DDL = "record_valid_from bigint, record_valid_to bigint, is_record_vali
 class StarSchema:
     """The warehouse tables under one key scheme, which decides the type of the ``*SK`` columns.
 
-    Table and column names are those that existing dashboards query.
+    Table and column names are those that existing dashboards query. A star that was ``inherited``
+    from another loader keeps that loader's grain: a dimension has one row per surrogate key, even
+    where two natural keys collide.
     """
 
-    def __init__(self, keys: KeyScheme = WIDE_KEYS) -> None:
+    def __init__(self, keys: KeyScheme = WIDE_KEYS, inherited: bool = False) -> None:
         self.keys = keys
+        self.inherited = inherited
         sk = keys.sql_type
         calendar = "timestamp timestamp, timestamp_unix bigint, year int, month int, day int"
 
@@ -67,6 +72,7 @@ class StarSchema:
             f"is_song_skipped int, next_listen_event_time_gap int, {VALIDITY_DDL}",
             key=("event_sk", "record_valid_from"),
             revisable=True,
+            dated_by="timestamp",
         )
         self.session_fact = Table(
             "SessionFact",
@@ -91,6 +97,21 @@ class StarSchema:
             revisable=True,
             clustered_by="next_ts",
         )
+        # Each user's latest play has no successor, so it is kept where a batch finds it at once.
+        self.last_plays = Table("LastPlays", self.play_log.ddl, key=("user_id",), revisable=True)
+
+        if inherited:
+            self.song_dim = replace(self.song_dim, key=("song_sk",))
+            self.date_dim = replace(self.date_dim, key=("date_sk",))
+            self.date_time_dim = replace(self.date_time_dim, key=("date_time_sk",))
+            self.location_dim = replace(self.location_dim, key=("location_sk",))
+            self.event_dim = replace(self.event_dim, key=("event_sk",))
+            self.session_dim = replace(self.session_dim, key=("session_sk",))
+
+    @property
+    def working_tables(self) -> tuple[Table, ...]:
+        """The tables from which EventFact is kept up to date."""
+        return (self.play_log, self.last_plays)
 
     @property
     def tables(self) -> tuple[Table, ...]:

@@ -28,6 +28,8 @@ class Table:
         revisable: whether a later load may supersede a row by writing its key again.
         clustered_by: a column whose values lie close together within one load. Files are
             sorted by it, so that lookups can skip whatever is outside a batch's range.
+        dated_by: a column of epoch milliseconds that revisions of a row agree in. In a folder,
+            each load is partitioned by its UTC day.
         file_format: how the table is kept in a folder; databases ignore it.
     """
 
@@ -36,6 +38,7 @@ class Table:
     key: tuple[str, ...] = ()
     revisable: bool = False
     clustered_by: str | None = None
+    dated_by: str | None = None
     file_format: Literal["parquet", "csv"] = "parquet"
 
     @cached_property

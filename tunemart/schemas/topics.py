@@ -34,6 +34,9 @@ RAW_MESSAGES = Table(
     key=("topic", "msg_offset"),
 )
 
+# A further column of messages whose offsets are ordered only within a partition of their topic.
+BROKER_TIME = "broker_time"
+
 # Messages that could not be loaded in full, with their original bytes. The ill-typed fields are
 # joined by commas, since not every database has arrays.
 QUARANTINED_MESSAGES = Table(

@@ -3,15 +3,20 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tunemart.schemas.tables import Table
-from tunemart.schemas.topics import RAW_MESSAGES
+from tunemart.schemas.topics import BROKER_TIME, RAW_MESSAGES
 from tunemart.sources.messages import of_topics
 
 _PARTITION_BITS = 16
 
+# Default limits of one micro-batch, so that a backlog is worked off in steps of bounded cost.
+MAX_BATCH_MESSAGES = "50000000"
+MAX_BATCH_BYTES = 8 << 30
+
 
 class Broker(ABC):
     """A log of raw messages. ``options`` are passed to Spark's source and sink."""
@@ -27,22 +32,48 @@ class Broker(ABC):
     def subscribe(self, topics: Sequence[Table]) -> DataFrame:
         """Stream the topics from their first message, in the columns of `RAW_MESSAGES`."""
 
+    @abstractmethod
+    def read(self, topics: Sequence[Table]) -> DataFrame:
+        """The messages that the topics hold now, as a batch."""
+
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
         """Add a batch of messages, given in the columns of `RAW_MESSAGES`."""
 
 
 class KafkaBroker(Broker):
-    """A Kafka cluster, by its bootstrap servers. Needs Spark's Kafka connector."""
+    """A Kafka cluster, by its bootstrap servers. Needs Spark's Kafka connector.
+
+    Messages arrive in the order of the broker's time, and on a tie in that of their offsets, so
+    topics should use ``message.timestamp.type=LogAppendTime``. Published messages are keyed by
+    user, or by session if anonymous, which keeps each listener's events in one partition.
+    """
 
     def subscribe(self, topics: Sequence[Table]) -> DataFrame:
+        return self._messages(self.spark.readStream, topics, maxOffsetsPerTrigger=MAX_BATCH_MESSAGES)
+
+    def read(self, topics: Sequence[Table]) -> DataFrame:
+        return self._messages(self.spark.read, topics)
+
+    def publish(self, messages: DataFrame) -> None:
+        ids = F.json_tuple(F.col("payload").cast("string"), "userId", "sessionId")
+        records = messages.select("topic", "payload", ids.alias("user", "session")).select(
+            "topic", F.coalesce("user", "session").alias("key"), F.col("payload").alias("value")
+        )
+        options = {"kafka.bootstrap.servers": self.address, **self.options}
+        records.write.format("kafka").mode("append").options(**options).save()
+
+    def _messages(
+        self, reader: DataFrameReader | DataStreamReader, topics: Sequence[Table], **limits: str
+    ) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.address,
             "subscribe": ",".join(topic.name for topic in topics),
             "startingOffsets": "earliest",
+            **limits,
             **self.options,
         }
-        records = self.spark.readStream.format("kafka").options(**options).load()
+        records = reader.format("kafka").options(**options).load()
         # Kafka counts offsets per partition. Folding the partition in makes them unique in the
         # topic and keeps each partition's order.
         position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
@@ -51,21 +82,23 @@ class KafkaBroker(Broker):
             position.alias("msg_offset"),
             F.col("timestamp").alias("arrived_at"),
             F.col("value").alias("payload"),
+            F.col("timestamp").alias(BROKER_TIME),
         )
 
-    def publish(self, messages: DataFrame) -> None:
-        records = messages.select("topic", F.col("payload").alias("value"))
-        options = {"kafka.bootstrap.servers": self.address, **self.options}
-        records.write.format("kafka").mode("append").options(**options).save()
-
 
 class FolderBroker(Broker):
-    """A folder that receives Parquet files of raw messages."""
+    """A folder that receives Parquet files of raw messages. Files arrive oldest first."""
 
     def subscribe(self, topics: Sequence[Table]) -> DataFrame:
-        reader = self.spark.readStream.schema(RAW_MESSAGES.schema).options(**self.options)
+        reader = self.spark.readStream.schema(RAW_MESSAGES.schema)
+        if "maxFilesPerTrigger" not in self.options:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = reader.options(**self.options)
         return of_topics(reader.parquet(self.address), topics)
 
+    def read(self, topics: Sequence[Table]) -> DataFrame:
+        return of_topics(self.published(), topics)
+
     def publish(self, messages: DataFrame) -> None:
         RAW_MESSAGES.conform(messages).write.mode("append").parquet(self.address)
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.epoch import to_millis
@@ -36,7 +36,12 @@ def check_logs(spark: SparkSession, data_dir: str, topics: Sequence[Table] = TOP
 
 def arrived_before(log: DataFrame, moment: datetime) -> DataFrame:
     """The log as it stood at ``moment``."""
-    return log.where(F.col("arrived_at") < F.timestamp_millis(F.lit(to_millis(moment))))
+    return log.where(is_arrived_before(moment))
+
+
+def is_arrived_before(moment: datetime) -> Column:
+    """Whether a row was in its log at ``moment``."""
+    return F.col("arrived_at") < F.timestamp_millis(F.lit(to_millis(moment)))
 
 
 def _path(data_dir: str, table: Table) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tunemart.functions import json_fields
 from tunemart.functions.columns import snake_case
 from tunemart.schemas.tables import Table
-from tunemart.schemas.topics import QUARANTINED_MESSAGES, TOPICS, event_log
+from tunemart.schemas.topics import BROKER_TIME, QUARANTINED_MESSAGES, TOPICS, event_log
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,10 @@ class DecodedMessages:
     rows: DataFrame
 
     def events(self, topic: Table) -> DataFrame:
-        """One topic's decoded log."""
+        """One topic's decoded log, with the `BROKER_TIME` if the messages have it."""
         readable = self.rows.where(F.col("is_readable") & (F.col("topic") == topic.name))
-        return readable.select(*event_log(topic).columns)
+        ordering = [BROKER_TIME] if BROKER_TIME in readable.columns else []
+        return readable.select(*event_log(topic).columns, *ordering)
 
     def all_events(self) -> DataFrame:
         """The events of all topics together, null in the fields that a topic does not declare."""

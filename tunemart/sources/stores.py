@@ -10,15 +10,17 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tunemart.functions.columns import to_snake_case
+from tunemart.functions.epoch import DAY_MS, epoch_day
 from tunemart.schemas.tables import Table
 from tunemart.sources.folders import list_folder, temporary_table
 
 LOAD_ID = "load_id"
+EPOCH_DAY = "epoch_day"
 
 _STAGING_ATTEMPTS = 3
 
@@ -65,9 +67,21 @@ class Store(ABC):
         """Add rows to a table as part of a load."""
         self.write(_tagged(table), rows.withColumn(LOAD_ID, F.lit(load_id)), "append")
 
-    def read_loads(self, table: Table, load_ids: Sequence[int]) -> DataFrame:
-        """The rows that the given loads wrote, with their ``load_id``."""
-        return self.read(_tagged(table)).where(F.col(LOAD_ID).isin(*load_ids))
+    def write_empty_load(self, table: Table, load_id: int) -> None:
+        """Store a table's schema as part of a load."""
+        self.write_load(table, table.empty(self.spark), load_id)
+
+    def read_loads(
+        self, table: Table, load_ids: Sequence[int], days: range | None = None
+    ) -> DataFrame:
+        """The rows that the given loads wrote, with their ``load_id``.
+
+        Of a dated table, only the rows of the given ``days`` since 1970 are read.
+        """
+        rows = self.read(_tagged(table)).where(F.col(LOAD_ID).isin(*load_ids))
+        if days is None or not table.dated_by:
+            return rows
+        return rows.where(F.col(table.dated_by).between(days.start * DAY_MS, days.stop * DAY_MS - 1))
 
     def load_ids(self, table: Table) -> set[int]:
         """The loads that have begun writing to a table."""
@@ -91,14 +105,29 @@ class FolderStore(Store):
         return read_files(self.spark, table, self.path(table))
 
     def write(self, table: Table, rows: DataFrame, mode: str = "errorifexists") -> None:
-        _write_files(table, rows, self.path(table), mode)
+        _file_writer(table, table.to_stored(rows)).mode(mode).save(self.path(table))
 
     def write_load(self, table: Table, rows: DataFrame, load_id: int) -> None:
-        _write_files(table, rows, self._load_path(table, load_id), "errorifexists")
-
-    def read_loads(self, table: Table, load_ids: Sequence[int]) -> DataFrame:
-        reader = _file_reader(self.spark, _tagged(table)).option("basePath", self.path(table))
-        return to_snake_case(reader.load([self._load_path(table, each) for each in load_ids]))
+        stored, partitions = table.to_stored(rows), []
+        if table.dated_by:
+            time = stored[table.columns.index(table.dated_by)]
+            stored = stored.withColumn(EPOCH_DAY, epoch_day(time)).hint("rebalance", EPOCH_DAY)
+            partitions = [EPOCH_DAY]
+        _file_writer(table, stored).partitionBy(partitions).save(self._load_path(table, load_id))
+
+    def write_empty_load(self, table: Table, load_id: int) -> None:
+        path = self._load_path(table, load_id) + (f"/{EPOCH_DAY}=0" if table.dated_by else "")
+        _file_writer(table, table.to_stored(table.empty(self.spark))).save(path)
+
+    def read_loads(
+        self, table: Table, load_ids: Sequence[int], days: range | None = None
+    ) -> DataFrame:
+        tagged = _tagged(table, EPOCH_DAY) if table.dated_by else _tagged(table)
+        reader = _file_reader(self.spark, tagged).option("basePath", self.path(table))
+        rows = to_snake_case(reader.load([self._load_path(table, each) for each in load_ids]))
+        if days is not None and table.dated_by:
+            rows = rows.where(F.col(EPOCH_DAY).between(days.start, days.stop - 1))
+        return rows.drop(EPOCH_DAY) if table.dated_by else rows
 
     def load_ids(self, table: Table) -> set[int]:
         prefix = f"{LOAD_ID}="
@@ -248,10 +277,10 @@ def _file_reader(spark: SparkSession, table: Table) -> DataFrameReader:
     return reader.options(**_READ_OPTIONS[table.file_format])
 
 
-def _write_files(table: Table, rows: DataFrame, path: str, mode: str) -> None:
-    writer = table.to_stored(rows).write.format(table.file_format).mode(mode)
-    writer.options(**_WRITE_OPTIONS[table.file_format]).save(path)
+def _file_writer(table: Table, stored: DataFrame) -> DataFrameWriter:
+    return stored.write.format(table.file_format).options(**_WRITE_OPTIONS[table.file_format])
 
 
-def _tagged(table: Table) -> Table:
-    return replace(table, ddl=f"{table.ddl}, {LOAD_ID} bigint")
+def _tagged(table: Table, *more: str) -> Table:
+    tags = (f"{name} bigint" for name in (LOAD_ID, *more))
+    return replace(table, ddl=", ".join([table.ddl, *tags]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled
-from tunemart.functions.epoch import HOUR_MS, MINUTE_MS
+from tunemart.functions.epoch import MINUTE_MS
 from tunemart.functions.keys import EVENT
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.sequence import Ordering, with_running
@@ -15,7 +15,7 @@ from tunemart.warehouse.ledger import Load
 ALERT_WINDOW_MS = 5 * MINUTE_MS
 ALERT_FAILURES = 3
 
-_SESSION_TIMELINE = Ordering(("session_id",), ("ts",), HOUR_MS)
+_SESSION_TIMELINE = Ordering(("session_id",), ("ts",))
 
 LOGIN_FAILURES = Table(
     "LoginFailures",
@@ -37,14 +37,20 @@ def with_recent_failures(
     """Count, for each failure, its session's failures in the ``window_ms`` up to its own time.
 
     A failure adds one when it happens and takes it away on leaving the window. The running sum
-    is linear in a session's failures, where a sliding frame would be quadratic in a burst.
+    is linear in a session's failures, where a sliding frame would be quadratic in a burst. Steps
+    are first summed per moment, so any number of tied failures is one row of the timeline.
     """
-    is_entry = F.col("_step") == 1
+    moment = ["session_id", "ts"]
+    is_entry = F.col("step") == 1
     step_time = F.when(is_entry, F.col("ts")).otherwise(F.try_add("ts", F.lit(window_ms + 1)))
-    steps = failures.withColumn("_step", F.explode(F.lit([1, -1]))).withColumn("ts", step_time)
-    timed = steps.where(filled("ts"))
-    counted = with_running(timed, timeline, "recent_failures", F.sum, F.col("_step"))
-    return counted.where(is_entry).drop("_step")
+    steps = (
+        failures.select(*moment, F.explode(F.lit([1, -1])).alias("step"))
+        .groupBy("session_id", step_time.alias("ts"))
+        .agg(F.sum("step").alias("step"))
+        .where(filled("ts"))
+    )
+    counted = with_running(steps, timeline, "recent_failures", F.sum, F.col("step")).drop("step")
+    return lookup_join(failures, counted, moment, "inner", spread_by=["item_in_session"])
 
 
 def load_login_alerts(
@@ -66,7 +72,7 @@ def load_login_alerts(
         .where(near_span(window_ms))
         .select(*stored.columns, (F.col("ts") >= F.col("span_from")).alias("may_change"))
     )
-    together = nearby.unionByName(new.withColumn("may_change", F.lit(True)))
-    counted = with_recent_failures(together, window_ms, fitted_to(new, _SESSION_TIMELINE))
+    together = load.stage(nearby.unionByName(new.withColumn("may_change", F.lit(True))))
+    counted = with_recent_failures(together, window_ms, fitted_to(together, _SESSION_TIMELINE))
     alerts = counted.where(F.col("may_change") & (F.col("recent_failures") >= min_failures))
     load.write(LOGIN_ALERTS, alerts)

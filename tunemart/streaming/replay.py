@@ -4,6 +4,7 @@ The rows are delivered unchanged, in consecutive ranges of ``msg_offset``. The j
 delivery and is then started anew from its checkpoint, as it would be under a scheduler.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -12,36 +13,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunemart.operators.joins import estimated_bytes
 from tunemart.session import in_parallel
+from tunemart.sources.brokers import MAX_BATCH_BYTES
 from tunemart.sources.folders import temporary_folder
 from tunemart.streaming.runner import StreamingJob, StreamTarget
 from tunemart.warehouse.ledger import Warehouse
 
-DEFAULT_DELIVERIES = 2
+_LEAST_DELIVERIES = 2
 
 
 def replay(
     job: StreamingJob,
     logs: Sequence[DataFrame],
     warehouse: Warehouse,
-    deliveries: int = DEFAULT_DELIVERIES,
+    deliveries: int | None = None,
 ) -> None:
-    """Run a streaming job over whole logs. A failure of the job is raised."""
-    for query in replay_runs(job, logs, warehouse, deliveries):
+    """Run a streaming job over whole logs. A failure of the job is raised.
+
+    By default there are two deliveries, or as many as keep each within a micro-batch's size limit.
+    """
+    if deliveries is None:
+        size = sum(map(estimated_bytes, logs))
+        deliveries = max(_LEAST_DELIVERIES, math.ceil(size / MAX_BATCH_BYTES))
+    portions = in_parallel(warehouse.spark, [partial(offset_ranges, log, deliveries) for log in logs])
+    for query in replay_runs(job, portions, warehouse):
         query.awaitTermination()
 
 
 def replay_runs(
-    job: StreamingJob,
-    logs: Sequence[DataFrame],
-    warehouse: Warehouse,
-    deliveries: int = DEFAULT_DELIVERIES,
+    job: StreamingJob, portions: Sequence[Sequence[DataFrame]], warehouse: Warehouse
 ) -> Iterator[StreamingQuery]:
-    """Like `replay`, but yield each run while it is loading, so the caller can work beside it."""
+    """Deliver each log in the given portions, and yield the job's run on each delivery."""
     spark = warehouse.spark
-    portions = in_parallel(spark, [partial(offset_ranges, log, deliveries) for log in logs])
     with temporary_folder(spark) as folder:
-        inboxes = [f"{folder}/log-{number}" for number in range(len(logs))]
+        inboxes = [f"{folder}/log-{number}" for number in range(len(portions))]
         target = StreamTarget(warehouse, f"{folder}/progress")
         for delivery in zip(*portions, strict=True):
             streams = in_parallel(

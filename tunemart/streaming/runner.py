@@ -1,6 +1,7 @@
 """Running load steps on a stream."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunemart.schemas.tables import Table
 from tunemart.session import in_parallel
-from tunemart.warehouse.ledger import Load, Warehouse
+from tunemart.warehouse.ledger import Load, LoadConflict, Warehouse
 
 Step = Callable[[Load, DataFrame], None]
 
@@ -25,11 +27,14 @@ class StreamTarget:
         checkpoint: a shared folder for the job's progress. Starting again with it resumes.
         interval: time between micro-batches, such as ``"1 minute"``. Without one, the job takes
             the messages that are there and then ends.
+        compact_after: if given, a table that has more loads than this is compacted between two
+            batches. That bounds the files that a batch opens, at the price of rewriting the table.
     """
 
     warehouse: Warehouse
     checkpoint: str
     interval: str | None = None
+    compact_after: int | None = None
 
 
 def start_steps(
@@ -45,6 +50,8 @@ def start_steps(
         with target.warehouse.load() as load:
             rows = load.stage(batch) if len(steps) > 1 else batch
             in_parallel(batch.sparkSession, [partial(step, load, rows) for step in steps])
+        if target.compact_after is not None:
+            _compact_crowded(target, load.tables)
 
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     return (
@@ -67,3 +74,11 @@ def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Take a micro-batch of `merge_streams` apart again."""
     is_first = F.col("_is_first")
     return batch.where(is_first).drop("_is_first"), batch.where(~is_first).drop("_is_first")
+
+
+def _compact_crowded(target: StreamTarget, tables: Sequence[Table]) -> None:
+    stored = target.warehouse.snapshot()
+    crowded = [table for table in tables if len(stored.load_ids(table)) > target.compact_after]
+    # If another job wrote to one of them meanwhile, the next batch tries again.
+    with suppress(LoadConflict):
+        target.warehouse.compact(crowded)

@@ -13,7 +13,7 @@ from tunemart.functions import epoch
 from tunemart.functions.columns import ColumnOrName, filled, flag
 from tunemart.functions.keys import LOCATION, SESSION, WIDE_KEYS, Entity, KeyScheme
 from tunemart.operators.ranking import first_per_key
-from tunemart.warehouse.events import ARRIVAL_ORDER, TWIN_KEY, first_per_event
+from tunemart.warehouse.events import TWIN_KEY, arrival_order, first_per_event
 
 
 def song_dim(listens: DataFrame, keys: KeyScheme = WIDE_KEYS) -> DataFrame:
@@ -26,9 +26,10 @@ def location_dim(views: DataFrame, keys: KeyScheme = WIDE_KEYS) -> DataFrame:
     return views.select(*LOCATION).distinct().select(keys.of(Entity.LOCATION), "*")
 
 
-def user_dim(listens: DataFrame, order: Sequence[ColumnOrName] = ARRIVAL_ORDER) -> DataFrame:
-    """Each known listener, with the profile and place of their first listen in ``order``."""
-    first = first_per_key(listens.where(filled("user_id")), ["user_id"], order)
+def user_dim(listens: DataFrame, order: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Each known listener, as in their first listen in ``order`` (default: of arrival)."""
+    known = listens.where(filled("user_id"))
+    first = first_per_key(known, ["user_id"], order or arrival_order(listens))
     return first.select(
         "user_id",
         "first_name",

@@ -4,29 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import filled
-from tunemart.functions.epoch import HOUR_MS
 from tunemart.functions.keys import EVENT
 from tunemart.operators.ranking import first_per_key
 from tunemart.operators.sequence import Ordering
+from tunemart.operators.spans import fitted_to
+from tunemart.schemas.topics import BROKER_TIME
 
 # A play shorter than this many seconds is a skip.
 SKIP_SECONDS = 30
 
-ARRIVAL_ORDER = ("msg_offset",)
-
 # A listen and the page view of the same play, its twin, agree in these columns.
 TWIN_KEY = ("user_id", *EVENT)
 
-# A user's events through time, across sessions.
-USER_HISTORY = Ordering(("user_id",), ("ts", *EVENT), slice_width=HOUR_MS)
+# A user's events through time, across sessions. `history_in` gives a cheaper form for a known log.
+USER_HISTORY = Ordering(("user_id",), ("ts", *EVENT))
 
 # A session's events by item number, whoever was logged in.
 SESSION_ITEMS = Ordering(("session_id",), ("item_in_session",), slice_width=1024)
 
 
+def arrival_order(log: DataFrame) -> list[str]:
+    """The columns that sort a log by arrival: its offsets, after the broker's time if it has one."""
+    return [name for name in (BROKER_TIME, "msg_offset") if name in log.columns]
+
+
+def history_in(log: DataFrame) -> Ordering:
+    """`USER_HISTORY`, sliced to suit the users and times of a log."""
+    return fitted_to(log, USER_HISTORY)
+
+
 def first_per_event(log: DataFrame) -> DataFrame:
     """One row per session and item: the first to arrive. Resends and corrections drop out."""
-    return first_per_key(log.where(filled(*EVENT)), EVENT, ARRIVAL_ORDER)
+    return first_per_key(log.where(filled(*EVENT)), EVENT, arrival_order(log))
 
 
 def playable(listens: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ withdrawn. No file or stored row is ever changed.
 
 import logging
 import time
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from copy import copy
+from datetime import date
 from enum import StrEnum
 from functools import partial
 from typing import NamedTuple, Self
@@ -61,6 +63,7 @@ class Snapshot:
 
     def __init__(self, store: Store, entries: Iterable[Entry]) -> None:
         self._store = store
+        self._days: range | None = None
         self._loads: dict[str, list[int]] = {}
         for load_id, table_name, action in sorted(entries):
             loads = self._loads.setdefault(table_name, [])
@@ -69,6 +72,12 @@ class Snapshot:
             if action != Action.CREATE:
                 loads.append(load_id)
 
+    def on_days(self, first: date, last: date) -> Self:
+        """The snapshot with its dated tables cut down to some UTC days. No other day is read."""
+        narrowed, epoch = copy(self), date(1970, 1, 1)
+        narrowed._days = range((first - epoch).days, (last - epoch).days + 1)
+        return narrowed
+
     def exists(self, table: Table) -> bool:
         """Whether the table has been created or written to."""
         return table.name in self._loads
@@ -152,7 +161,7 @@ class Snapshot:
     def _written(self, table: Table, load_ids: Sequence[int]) -> DataFrame:
         if not load_ids:
             return table.empty(self._store.spark).withColumn(LOAD_ID, F.lit(0))
-        return self._store.read_loads(table, load_ids)
+        return self._store.read_loads(table, load_ids, self._days)
 
 
 class Load:
@@ -163,10 +172,12 @@ class Load:
 
     Attributes:
         before: the warehouse as it was when the load began.
+        tables: the tables that it has written rows to.
     """
 
     def __init__(self, store: Store, load_id: int, before: Snapshot, rebuilt: set[str]) -> None:
         self.before = before
+        self.tables: list[Table] = []
         self.entries: list[Entry] = []
         self._store = store
         self._load_id = load_id
@@ -175,12 +186,17 @@ class Load:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, at most one per key. In a revisable table they supersede stored ones."""
+        self.add(table, rows)
+        return self._store.read_loads(table, [self._load_id]).drop(LOAD_ID)
+
+    def add(self, table: Table, rows: DataFrame, replacing: bool = False) -> None:
+        """`write` without reading back. With ``replacing``, the rows become the whole table."""
         if table.clustered_by:
             rows = rows.sortWithinPartitions(table.clustered_by)
         self._store.write_load(table, rows, self._load_id)
-        action = Action.REPLACE if table.name in self._rebuilt else Action.APPEND
+        action = Action.REPLACE if replacing or table.name in self._rebuilt else Action.APPEND
+        self.tables.append(table)
         self.entries.append(Entry(self._load_id, table.name, action))
-        return self._store.read_loads(table, [self._load_id]).drop(LOAD_ID)
 
     def insert_new(
         self, table: Table, rows: DataFrame, drawn_from: DataFrame | None = None
@@ -198,7 +214,7 @@ class Load:
 
     def create(self, table: Table) -> None:
         """Store the table's schema without any rows."""
-        self._store.write_load(table, table.empty(self._store.spark), self._load_id)
+        self._store.write_empty_load(table, self._load_id)
         self.entries.append(Entry(self._load_id, table.name, Action.CREATE))
 
     def stage(self, rows: DataFrame) -> DataFrame:
@@ -268,16 +284,22 @@ class Warehouse:
         Compacting ``into`` an empty warehouse also starts a new ledger and leaves all superseded
         rows behind, so that the old warehouse can be dropped as a whole.
         """
-        if into is not None and into._read_ledger():
-            raise ValueError("the warehouse to compact into must be empty")
         snapshot = self.snapshot()
-        with (into or self).load(rebuild=tables) as load:
+        if into is not None:
+            into.fill({table: snapshot.read(table) for table in tables})
+            return
+        with self.load(rebuild=tables) as load:
             for table in tables:
-                if into is not None or len(snapshot.load_ids(table)) > 1:
-                    rows = snapshot.read(table).withColumn(WITHDRAWN, F.lit(False))
-                    if table.clustered_by:
-                        rows = rows.repartitionByRange(table.clustered_by, *table.key)
-                    load.write(table, rows)
+                if len(snapshot.load_ids(table)) > 1:
+                    load.add(table, _whole(table, snapshot.read(table)))
+
+    def fill(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Give an empty warehouse its tables in one load. If that is stopped, it stays empty."""
+        if self._read_ledger():
+            raise ValueError("the warehouse to fill must be empty")
+        with self.load() as load:
+            writes = [partial(load.add, table, _whole(table, contents[table])) for table in contents]
+            in_parallel(self.spark, writes)
 
     def _read_ledger(self) -> frozenset[Entry]:
         """Entries never change, so only those not seen before are fetched."""
@@ -308,6 +330,14 @@ def _check_no_conflict(own: Sequence[Entry], meanwhile: Collection[Entry]) -> No
             raise LoadConflict(f"{entry.table_name} was rebuilt and loaded at the same time")
 
 
+def _whole(table: Table, rows: DataFrame) -> DataFrame:
+    """All of a table's rows, laid out so that lookups can skip most of its files."""
+    rows = rows.withColumn(WITHDRAWN, F.lit(False))
+    if table.clustered_by:
+        return rows.repartitionByRange(table.clustered_by, *table.key)
+    return rows if table.dated_by else rows.hint("rebalance")
+
+
 def _newest(table: Table, written: DataFrame) -> DataFrame:
     return first_per_key(written, table.key, [F.desc(LOAD_ID)])
 

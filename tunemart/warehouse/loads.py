@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import new_rows
-from tunemart.operators.spans import earliest, fitted_to, time_spans
+from tunemart.operators.ranking import first_per_key
+from tunemart.operators.spans import earliest, time_spans
 from tunemart.operators.versioning import insert_versions
 from tunemart.schemas.star import STAR, StarSchema
 from tunemart.schemas.tables import Table
@@ -19,71 +20,93 @@ from tunemart.schemas.topics import QUARANTINED_MESSAGES
 from tunemart.session import in_parallel
 from tunemart.sources.stores import Store
 from tunemart.warehouse import dimensions, facts, sessions
-from tunemart.warehouse.events import USER_HISTORY
+from tunemart.warehouse.erasure import ERASED_PLAYS, ERASED_VIEWS, without_erased
+from tunemart.warehouse.events import history_in
 from tunemart.warehouse.ledger import Load, Warehouse
+from tunemart.warehouse.takeover import adopt_inherited_facts
+
+# The table of last plays is rewritten as one load whenever it has this many.
+_MOST_LAST_PLAY_LOADS = 4
 
 
 def load_songs(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen songs to SongDim."""
-    load.insert_new(star.song_dim, dimensions.song_dim(listens, star.keys), drawn_from=listens)
+    _add_unseen(load, star, star.song_dim, dimensions.song_dim(listens, star.keys), listens)
 
 
 def load_users(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen listeners to UserDim. A stored profile never changes."""
-    load.insert_new(star.user_dim, dimensions.user_dim(listens), drawn_from=listens)
+    users = dimensions.user_dim(without_erased(load.before, listens))
+    load.insert_new(star.user_dim, users, drawn_from=listens)
 
 
 def load_event_facts(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
-    """Add unseen plays to EventFact and correct the stored plays that they land next to."""
+    """Add unseen plays to EventFact and correct the stored plays that they land next to.
+
+    Those are found among the users' last plays and the plays whose successor is recent enough, so
+    settled history is not read, however long it grows.
+    """
     stored = load.before
-    plays = facts.keyed_plays(listens, star.keys)
-    history = fitted_to(listens, USER_HISTORY)
+    plays = facts.keyed_plays(without_erased(stored, listens, ERASED_PLAYS), star.keys)
+    new = stored.unseen(star.play_log, plays, drawn_from=listens)
+    if star.inherited and stored.is_loaded(star.event_fact):
+        new = adopt_inherited_facts(load, load.stage(new), star)
     if stored.is_loaded(star.play_log):
-        new = load.stage(stored.unseen(star.play_log, plays, drawn_from=listens))
+        new, history = in_parallel(
+            listens.sparkSession, [partial(load.stage, new), partial(history_in, listens)]
+        )
         spans = time_spans(new, "user_id")
-        unsettled = F.isnull("next_ts") | (F.col("next_ts") >= earliest(new, "ts"))
-        revisions = stored.revisions(star.play_log, spans, ["user_id"], unsettled)
-        surrounding = load.stage(facts.surrounding_plays(revisions, spans))
-        linked = facts.link_new_plays(new, surrounding, history)
+        recent = F.col("next_ts") >= earliest(new, "ts")
+        revisions = stored.revisions(star.play_log, spans, ["user_id"], recent).unionByName(
+            stored.revisions(star.last_plays, spans, ["user_id"])
+        )
+        linked = facts.link_new_plays(new, facts.surrounding_plays(revisions, spans), history)
     else:
-        linked = facts.link_plays(plays, history)
+        linked = facts.link_plays(new, history_in(listens))
     logged = load.write(star.play_log, linked)
-    load.write(star.event_fact, facts.event_facts(logged, star.keys))
+    add_facts = partial(load.add, star.event_fact, facts.event_facts(logged, star.keys))
+    in_parallel(listens.sparkSession, [add_facts, partial(_note_last_plays, load, logged, star)])
 
 
 def load_session_placeholders(load: Load, listens: DataFrame, star: StarSchema = STAR) -> None:
     """Open a SessionFact placeholder for each listening session that has no version yet."""
-    placeholders = sessions.session_placeholders(listens, star.keys)
+    placeholders = sessions.session_placeholders(without_erased(load.before, listens), star.keys)
+    if star.inherited:
+        placeholders = first_per_key(placeholders, ["session_sk"], placeholders.columns)
     unversioned = load.before.unseen(star.session_fact, placeholders, key=["session_sk"])
-    load.write(star.session_fact, unversioned)
+    load.add(star.session_fact, unversioned)
 
 
 def load_locations(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen places to LocationDim."""
-    load.insert_new(star.location_dim, dimensions.location_dim(views, star.keys), drawn_from=views)
+    _add_unseen(load, star, star.location_dim, dimensions.location_dim(views, star.keys), views)
 
 
 def load_calendar(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen seconds to DateTimeDim and unseen days to DateDim."""
-    seconds = load.insert_new(star.date_time_dim, dimensions.date_time_dim(views, star.keys))
+    seconds = _add_unseen(load, star, star.date_time_dim, dimensions.date_time_dim(views, star.keys))
     # Only a new second can lie on a new day, and there are far fewer of those than page views.
-    times = seconds.withColumnRenamed("timestamp_unix", "ts")
-    load.insert_new(star.date_dim, dimensions.date_dim(times, star.keys))
+    # An inherited star, though, leaves out a new second whose key is taken.
+    times = views if star.inherited else seconds.withColumnRenamed("timestamp_unix", "ts")
+    _add_unseen(load, star, star.date_dim, dimensions.date_dim(times, star.keys))
 
 
 def load_events(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen events to EventDim."""
-    load.insert_new(star.event_dim, dimensions.event_dim(views, star.keys), drawn_from=views)
+    events = dimensions.event_dim(without_erased(load.before, views, ERASED_VIEWS), star.keys)
+    _add_unseen(load, star, star.event_dim, events, views)
 
 
 def load_sessions(load: Load, events: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen sessions to SessionDim."""
-    load.insert_new(star.session_dim, dimensions.session_dim(events, star.keys), drawn_from=events)
+    rows = dimensions.session_dim(without_erased(load.before, events), star.keys)
+    _add_unseen(load, star, star.session_dim, rows, events)
 
 
 def load_bridge(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen pairs of session and event to EventSessionBridge."""
-    load.insert_new(star.bridge, dimensions.event_session_bridge(views, star.keys))
+    pairs = dimensions.event_session_bridge(without_erased(load.before, views), star.keys)
+    _add_unseen(load, star, star.bridge, pairs)
 
 
 def load_event_versions(load: Load, listens: DataFrame) -> None:
@@ -116,7 +139,7 @@ def backfill(
     warehouse: Warehouse, listens: DataFrame, views: DataFrame, star: StarSchema = STAR
 ) -> None:
     """Rebuild all ten tables from event history. Readers see the old ones until it is done."""
-    with warehouse.load(rebuild=[*star.tables, star.play_log]) as load:
+    with warehouse.load(rebuild=[*star.tables, *star.working_tables]) as load:
         in_parallel(warehouse.spark, star_writes(load, listens, views, star))
 
 
@@ -127,3 +150,20 @@ def append_new_rows(store: Store, table: Table, rows: DataFrame) -> None:
     """
     store.create(table)
     store.write(table, new_rows(rows, store.read(table), table.key), "append")
+
+
+def _add_unseen(
+    load: Load, star: StarSchema, table: Table, rows: DataFrame, events: DataFrame | None = None
+) -> DataFrame:
+    """`Load.insert_new` for rows that are distinct in their natural key."""
+    if star.inherited:
+        return load.insert_new(table, first_per_key(rows, table.key, table.columns))
+    return load.insert_new(table, rows, drawn_from=events)
+
+
+def _note_last_plays(load: Load, logged: DataFrame, star: StarSchema) -> None:
+    table, latest = star.last_plays, logged.where(F.isnull("next_ts"))
+    is_due = len(load.before.load_ids(table)) >= _MOST_LAST_PLAY_LOADS
+    if is_due:
+        latest = latest.unionByName(new_rows(load.before.read(table), latest, table.key))
+    load.add(table, latest.hint("rebalance"), replacing=is_due)
