@@ -40,7 +40,7 @@ AWKWARD_ROWS = [
     (5, "one two  three four five six", None, "web"),
     (None, "one two three four five six", "en", "web"),
     (None, None, None, None),
-    (6, "😀 é é \0 İß 漢字 <|endoftext|>", "de", "books"),
+    (6, "😀 é\u00a0é \0 İß 漢字 <|endoftext|>", "de", "books"),
     (6, "another text under the same id", "de", "books"),
     (-7, "123 ... 456", "de", "books"),
     (2**62, LONG_TEXT, "en", "books"),

@@ -24,7 +24,7 @@ def brute_force(texts):
 @pytest.mark.parametrize("heavy_share", [1e-4, 0.1, 1.0], ids=["all heavy", "split", "none heavy"])
 def test_copies_match_brute_force_wherever_the_split_lies(session, heavy_share):
     rng = random.Random(1)
-    texts = ["".join(rng.choices("ab \n\x0b 😀", k=rng.randrange(7))) for _ in range(400)]
+    texts = ["".join(rng.choices("ab \n\x0b\u00a0😀", k=rng.randrange(7))) for _ in range(400)]
     texts += [rng.choice(["hot text", "hottext", "h o t\ttext", None]) for _ in range(250)]
     rng.shuffle(texts)
     docs, expected = documents(session, texts), list(brute_force(texts))

@@ -31,7 +31,8 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
 
 def test_a_path_overrides_a_name_and_zero_weight_excludes(spark):
     sources = Level("source", {("de", "a"): 0, "a": 3})
-    sizes = {("en", "a"): 900, ("en", None): 900, ("de", "a"): 900, ("de", "b"): 100, (None, "a"): 9}
+    sizes = {("en", "a"): 900, ("en", None): 900, ("de", "a"): 900, ("de", "b"): 100}
+    sizes[None, "a"] = 9
     mixture = Mixture([Level("lang", {"en": 1, "de": 1}, default_weight=0), sources], tokens=500)
     assert budgets(spark, sizes, mixture) == [300, 100, 0, 100, 0]
 

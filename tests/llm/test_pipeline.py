@@ -36,7 +36,7 @@ def stage_results(spark, docs, folder):
 def test_each_stage_removes_what_it_is_for(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     harmless, distinct, dissimilar, mixed, packed = (
-        {row.doc_id for row in result.collect()} for result in stage_results(spark, docs, corpus_dir)
+        {row.doc_id for row in rows.collect()} for rows in stage_results(spark, docs, corpus_dir)
     )
     assert harmless == CLEAN | COPIES | NEAR_COPIES
     assert distinct == CLEAN | NEAR_COPIES

@@ -81,8 +81,8 @@ def test_the_threshold_is_a_share_of_the_entitys_information(session):
 
 def test_overlapping_spans_and_very_long_runs_are_rewritten(session):
     runs = "7" * 200_000 + " " + "a" * 200_000 + " " + "1." * 3 + "x "
-    texts = ["﻿é 10.0.0.1@example.com!", runs + "a@b" + ".c" * 50_000, "é 10.0.0.1," * 20_000]
-    assert sanitised(session, texts) == ["﻿é [EMAIL]!", runs + "[EMAIL]", "é [IP]," * 20_000]
+    texts = ["\ufeffé 10.0.0.1@example.com!", runs + "a@b" + ".c" * 50_000, "é 10.0.0.1," * 20_000]
+    assert sanitised(session, texts) == ["\ufeffé [EMAIL]!", runs + "[EMAIL]", "é [IP]," * 20_000]
 
 
 def test_awkward_rows_come_out_unchanged(session):

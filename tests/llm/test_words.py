@@ -10,7 +10,7 @@ from tests.samples import frame
 from tunemart.llm.columns import WORD, floor_index, running
 from tunemart.llm.words import Words, lay_out, portions
 
-TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x1c \0ab.é😀", max_size=30), min_size=1)
+TEXTS = st.lists(st.none() | st.text(" \t\n\x0b\x1c\u00a0\0ab.é😀", max_size=30), min_size=1)
 repeatable = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -50,7 +50,7 @@ def test_each_sequence_runs_down_one_lane_and_shares_no_cell(lengths):
 
 
 def test_running_sums_and_binary_search_at_every_small_size(spark):
-    arrays = frame(spark, "numbers array<int>", [(list(range(2, 2 * n + 2, 2)),) for n in range(35)])
+    arrays = frame(spark, "numbers array<int>", [(list(range(2, end, 2)),) for end in range(72)])
     sought = F.sequence(F.lit(0), F.lit(75))
     results = arrays.select(
         "numbers",

@@ -92,7 +92,9 @@ def corpus_sketch(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame
     return docs.select(F.explode(sketcher.fingerprint("text")["hashes"]).alias("hash")).distinct()
 
 
-def containment_in(docs: DataFrame, sketch: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
+def containment_in(
+    docs: DataFrame, sketch: DataFrame, sketcher: Sketcher = Sketcher()
+) -> DataFrame:
     """Per row, ``doc_id`` and the text's ``containment`` in a `corpus_sketch`; 0 without hashes."""
     sketches = materialize(
         docs.select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemart.llm.columns import let, running
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def find_matches(text: Column, pattern: str) -> Column:
