@@ -70,7 +70,7 @@ def query_results(request, spark, input_folders) -> Iterator[dict[tuple[str, str
     selected = [
         (item.callspec.params["name"], item.callspec.params["inputs"])
         for item in request.session.items
-        if item.originalname == "test_query_matches_its_sql"
+        if item.originalname.startswith("test_query_")
     ]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {case: pool.submit(run, *case) for case in selected}

@@ -40,6 +40,23 @@ def test_from_messages_to_dashboard_and_export(spark, tmp_path, run, messages):
     assert rows_of(exported.select("is_record_valid")) == [(0,), (1,)]
 
 
+def test_catch_up_take_over_erase_publish_and_reconcile(spark, tmp_path, run, messages):
+    write_inputs(tmp_path, {LISTENS.name: PLAYED, PAGE_VIEWS.name: PLAYED})
+    frame(spark, "user_id bigint", [(7,)]).write.parquet(f"{tmp_path}/accounts")
+    run("catch-up --data-dir @ --warehouse @old --keys murmur3 --until 2024-03-01")
+    run("export --warehouse @old --target @plain")
+    run("take-over --source @plain --warehouse @star")
+    run("dashboard --warehouse @star --day 2024-02-01 --output @figures")
+    run("reconcile --broker @messages --warehouse @star --target @report --output @counts")
+    run("erase --warehouse @star --accounts @accounts --target @purged")
+    run("publish --warehouse @purged --format orc --address @command_line")
+
+    assert spark.read.parquet(f"{tmp_path}/figures").first().plays == 2
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts").select("stored")) == [(2,), (2,)]
+    assert spark.read.table("command_line.EventFact").isEmpty()
+    assert not spark.read.table("command_line.SongDim").isEmpty()
+
+
 def test_backfill_then_stream_into_a_warehouse_in_a_database(spark, tmp_path, run, messages):
     write_inputs(tmp_path, {LISTENS.name: PLAYED, PAGE_VIEWS.name: PLAYED[:1]})
     database = embedded_database()

@@ -63,6 +63,9 @@ def test_an_ill_typed_field_is_null_and_spares_the_others(spark):
         b'{"ts": 1, "ts": "", "lon": null}': (None, None, None, "ts"),
         b'{"ts": false, "ts": 2}': (2, None, None, ""),
         b'\n {"TS": 1, "more": {"ts": 3}, "zip": "\\u00e9"} ': (None, None, "é", ""),
+        b'{"ts": {"a": 1, "a": 2}, "lon": 5}': (None, 5.0, None, "ts"),
+        b'{"ts": true, "zip": {"s": ["s\\"", ""]}}': (None, None, '{"s":["s\\"",""]}', "ts"),
+        b'{"ts": [], "lon": 1e999, "zip": "s\\"s"}': (None, float("inf"), 's"s', "ts"),
         b"{}": (None, None, None, ""),
     }
     rows = decode(spark, cases).rows.select("msg_offset", "ts", "lon", "zip", "bad_fields")

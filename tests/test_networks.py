@@ -8,7 +8,8 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.samples import frame
 from tunemart.operators.graph import connected_components, page_rank
-from tunemart.operators.overlap import most_similar_sets
+from tunemart.operators.overlap import candidate_matches, most_similar_sets
+from tunemart.operators.overlap_tiles import Matcher
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
@@ -46,11 +47,11 @@ def test_page_rank_equals_matrix_iteration(spark, iterations):
 
 
 @pytest.mark.parametrize(
-    ("block_width", "members_per_task"),
-    [(64, 1000), (4, 1000), (4, 25)],
-    ids=["one tile", "many tiles", "sharded tiles"],
+    "layout",
+    [(64, 1000, 8), (4, 1000, 2), (4, 25, 3), (4, 25, 0)],
+    ids=["one tile", "many tiles", "sharded tiles", "no heavy members"],
 )
-def test_similar_sets_match_a_brute_force_search(spark, block_width, members_per_task):
+def test_similar_sets_match_a_brute_force_search(spark, layout):
     rng = random.Random(4)
     names = [f"set {number:02}" for number in range(25)]
     memberships = [(name, member) for name in names for member in (0, 1)]
@@ -72,4 +73,12 @@ def test_similar_sets_match_a_brute_force_search(spark, block_width, members_per
             for position, (negated, other, shared) in enumerate(matches[:3], start=1)
         ]
     rows = frame(spark, "name string, member bigint", memberships)
-    assert_same_rows(most_similar_sets(rows, 3, 2, block_width, members_per_task), expected)
+    assert_same_rows(most_similar_sets(rows, 3, 2, *layout), expected)
+
+
+@pytest.mark.parametrize("sets", [500, 2000])
+def test_members_of_every_set_make_only_a_few_candidates_per_set(spark, sets):
+    # Members -1 and -2 are in all sets, and each other member is in four neighbouring ones.
+    rows = spark.range(sets).selectExpr("id AS name", "explode(array(-1, -2, id div 4)) AS member")
+    _, candidates = candidate_matches(rows, Matcher(5, 2, 32), members_per_task=50, heavy_members=8)
+    assert candidates.count() <= 10 * sets

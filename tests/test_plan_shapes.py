@@ -4,12 +4,18 @@ import re
 
 import pytest
 
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
+from tests.conftest import BROADCAST_THRESHOLD
+from tests.samples import MIDNIGHT, T0
+from tunemart.analytics.listening import breakdown
 from tunemart.plans.catalog import QUERIES
-from tunemart.schemas.topics import LISTENS, RAW_MESSAGES
+from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, RAW_MESSAGES
 from tunemart.sources.logs import read_input, read_log
 from tunemart.sources.messages import decode_messages
+from tunemart.sources.stores import FolderStore
+from tunemart.warehouse import loads, reading
 from tunemart.warehouse.events import to_plays
+from tunemart.warehouse.ledger import Warehouse
 
 REPORTS = [
     name
@@ -41,3 +47,36 @@ def test_decoding_is_not_repeated_by_later_filters_and_does_not_shuffle(spark, d
     # One parse for every message, and the fallback for faulty ones.
     assert plan.count("from_json") == 2
     assert "Exchange" not in plan
+
+
+@pytest.fixture(scope="module")
+def large_star(spark, messy_dir, tmp_path_factory):
+    """A star with a hot user, none of whose dimensions may be broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_THRESHOLD, "-1")
+    warehouse = Warehouse(FolderStore(session, str(tmp_path_factory.mktemp("star"))))
+    logs = [read_log(session, messy_dir, topic) for topic in (LISTENS, PAGE_VIEWS)]
+    loads.backfill(warehouse, *logs)
+    return warehouse.snapshot()
+
+
+def fact_scan(rows):
+    (scan,) = [node for node in plan_of(rows).split("\n\n") if "timestamp:bigint" in node]
+    return scan
+
+
+def test_salted_dimension_joins_leave_the_fact_scan_pruned_and_filtered(large_star):
+    facts = reading.read_facts(large_star, ["ts", "user_id", "duration", "gender", "month"])
+    report = breakdown(facts.where(f"ts >= {T0}"), "gender", "month")
+    assert "_salt" in plan_of(report)
+    assert f"GreaterThanOrEqual(timestamp,{T0})" in fact_scan(report)
+    read = re.findall(r"(\w+):\w", re.search("ReadSchema: .*", fact_scan(report))[0])
+    assert read == ["userId", "EventSK", "DateSK", "timestamp", "duration", "is_record_valid"]
+
+
+def test_one_day_of_the_dashboard_reads_one_partition(large_star):
+    day = MIDNIGHT.date()
+    figures = reading.daily_figures(large_star.on_days(day, day))
+    assert re.search(r"PartitionFilters: .*epoch_day\S* >= 19754.* <= 19754", fact_scan(figures))
+    assert figures.count() == 1
+    assert_same_rows(figures, reading.daily_figures(large_star).where(f"day = '{day}'"))

@@ -4,13 +4,20 @@ Each runs on the stored sample data as it normally would, on empty inputs, and o
 deliberately messy ones with broadcasts turned off, which takes the paths meant for large data.
 """
 
+from configparser import ConfigParser
+from pathlib import Path
+
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.comparing import assert_same_rows, run_sql
 from tunemart.plans.catalog import QUERIES, sql_of
 
 STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
+PROMISED = ConfigParser()
+PROMISED.read(Path(__file__).with_name("result_columns.ini"))
+
 # Surrogate keys that SQL cannot compute, but that must be filled and differ between rows.
 ROW_KEYS = {
     "song_dim_stream": "song_sk",
@@ -22,15 +29,27 @@ ROW_KEYS = {
 }
 
 
+def assert_promised_columns(name, schema):
+    promised = [column.strip() for column in PROMISED["columns"][name].split(",")]
+    assert [f"{field.name} {field.dataType.simpleString()}" for field in schema] == promised
+
+
 @pytest.mark.parametrize("inputs", ["stored", "messy", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(query_results, input_folders, name, inputs):
     expected = run_sql(sql_of(QUERIES[name]), input_folders[inputs])
     actual = query_results[name, inputs].result()
+    assert_promised_columns(name, from_arrow_schema(actual.schema))
     assert_same_rows(actual.select(expected.column_names), expected)
     if name in ROW_KEYS:
         assert len(actual[ROW_KEYS[name]].drop_null().unique()) == actual.num_rows
 
 
+@pytest.mark.parametrize("inputs", ["empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_query_without_sql_has_its_columns(query_results, name, inputs):
+    assert_promised_columns(name, from_arrow_schema(query_results[name, inputs].result().schema))
+
+
 def test_every_query_says_what_it_does():
     assert all(query.__doc__ for query in QUERIES.values())

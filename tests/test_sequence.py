@@ -34,8 +34,10 @@ def rows(spark, records):
     return frame(session, "key int, time bigint, value bigint", records)
 
 
-@pytest.fixture(params=[1, 16, 10_000, None], ids=lambda width: f"width {width}")
-def ordering(request):
+@pytest.fixture(params=[1, 16, 10_000, None, "hot keys only"], ids=lambda width: f"width {width}")
+def ordering(request, rows):
+    if isinstance(request.param, str):
+        return fitted_to(rows.where("key IS NULL OR key = 1"), Ordering(("key",), ("time",)))
     return Ordering(("key",), ("time",), request.param)
 
 
@@ -78,8 +80,8 @@ def test_neighbours_read_their_input_once(rows):
 
 @pytest.mark.parametrize(
     "time",
-    ["id * 10000", "IF(id % 50 = 0, -id * 10000, id)", "5"],
-    ids=["long history", "short batch with late rows", "stuck clock"],
+    ["id * 10000", "id", "IF(id % 50 = 0, -id * 10000, id)", "5"],
+    ids=["long history", "two minutes", "short batch with late rows", "stuck clock"],
 )
 def test_one_key_is_spread_over_tasks(rows, time):
     size = 120_000
@@ -89,3 +91,9 @@ def test_one_key_is_spread_over_tasks(rows, time):
     per_task = dict(result.groupBy(F.spark_partition_id()).agg(F.count("previous_id")).collect())
     assert sum(per_task.values()) == size - 1
     assert max(per_task.values()) < size / 4
+
+
+def test_without_a_hot_key_there_is_one_plain_window(spark):
+    even = spark.range(1000).selectExpr("id % 500 AS key", "id AS time")
+    result = with_neighbours(even, fitted_to(even, Ordering(("key",), ("time",))), ["time"])
+    assert plan_of(result).count(") Exchange") == plan_of(result).count(") Sort") == 1

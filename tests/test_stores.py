@@ -1,21 +1,26 @@
 import random
+import threading
+from datetime import timedelta
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import AWKWARD_TEXTS, MIDNIGHT, embedded_database, frame
+from tests.samples import AWKWARD_TEXTS, MIDNIGHT, embedded_database, events, frame, message
 from tunemart.schemas.star import STAR
 from tunemart.schemas.tables import Table
 from tunemart.schemas.topics import LISTENS, PAGE_VIEWS, RAW_MESSAGES
 from tunemart.sources import folders
 from tunemart.sources.brokers import open_broker
+from tunemart.sources.messages import decode_messages
 from tunemart.sources.stores import JdbcStore, open_store
-from tunemart.warehouse.loads import append_new_rows
+from tunemart.warehouse.dimensions import user_dim
+from tunemart.warehouse.loads import append_new_rows, load_users
 
 TEXTS = Table("Texts", "firstText string, secondText string, amount bigint", key=("first_text",))
 CSV_TEXTS = Table(TEXTS.name, TEXTS.ddl, TEXTS.key, file_format="csv")
+KAFKA_RECORDS = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
 
 
 @pytest.fixture(params=["parquet", "csv", "jdbc"])
@@ -30,7 +35,7 @@ def test_any_text_survives_being_stored(spark, place):
     store, table = place
     rng = random.Random(6)
     # Random strings of the characters that CSV readers stumble over.
-    characters = "\"',\\\n\r\t #a\0﻿ 😀"
+    characters = "\"',\\\n\r\t #a\0\ufeff\u2028😀"
     noise = ["".join(rng.choices(characters, k=rng.randrange(6))) for _ in range(1500)]
     texts = [None, "firstText", *AWKWARD_TEXTS, *noise]
     rows = [(text, rng.choice(texts), rng.choice([None, -5, 2**62])) for text in texts]
@@ -87,7 +92,7 @@ def test_kafka_records_become_raw_messages_with_unique_offsets(spark):
     reader = session.readStream.format.return_value
     reader.options.return_value.load.return_value = frame(
         spark,
-        "topic string, partition int, offset bigint, timestamp timestamp, value binary",
+        KAFKA_RECORDS,
         [(LISTENS.name, part, offset, MIDNIGHT, b"{}") for part in (0, 1) for offset in (0, 1)],
     )
     broker = open_broker(session, "kafka://broker.invalid:9092", {"minPartitions": "64"})
@@ -98,12 +103,77 @@ def test_kafka_records_become_raw_messages_with_unique_offsets(spark):
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "listen_events,page_view_events",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50000000",
         "minPartitions": "64",
     }
     RAW_MESSAGES.check(messages)
     assert messages.select("msg_offset").distinct().count() == 4
 
 
+def test_two_partitions_give_the_same_profile_in_one_batch_and_in_two(spark, warehouse):
+    def listens(*records):
+        # A stand-in for the Kafka connector, at a made-up address.
+        session = MagicMock()
+        session.read.format().options().load.return_value = frame(spark, KAFKA_RECORDS, records)
+        messages = open_broker(session, "kafka://broker.invalid:9092").read([LISTENS])
+        return decode_messages(messages).events(LISTENS)
+
+    first, second = (message(LISTENS, event)["payload"] for event in events({}, {"city": "Later"}))
+    # The first message is far down a busy partition, and the second opens a quiet one.
+    records = [
+        (LISTENS.name, 0, 900, MIDNIGHT, first),
+        (LISTENS.name, 1, 0, MIDNIGHT + timedelta(seconds=1), second),
+    ]
+    for record in records:
+        with warehouse.load() as load:
+            load_users(load, listens(record))
+    assert warehouse.read(STAR.user_dim).first().registration_city == "Testville"
+    assert_same_rows(user_dim(listens(*records)), warehouse.read(STAR.user_dim))
+
+
+@pytest.fixture
+def writer(spark):
+    """A stand-in for a connector's writer. ``writer.rows`` is what it was given."""
+    stand_in = MagicMock()
+    for step in (stand_in.format, stand_in.mode, stand_in.options):
+        step.return_value = stand_in
+
+    own_thread, real = threading.get_ident(), type(spark.range(0)).write
+
+    def write(rows):
+        # Other tests run beside this one, so only this thread's writes are caught.
+        if threading.get_ident() != own_thread:
+            return real.fget(rows)
+        stand_in.rows = rows
+        return stand_in
+
+    with patch.object(type(spark.range(0)), "write", property(write)):
+        yield stand_in
+
+
+def test_kafka_messages_are_keyed_by_user_or_else_by_session(spark, writer):
+    sent = [message(LISTENS, event) for event in events({}, {"user_id": None})]
+    open_broker(spark, "kafka://broker.invalid:9092").publish(frame(spark, RAW_MESSAGES, sent))
+
+    writer.format.assert_called_once_with("kafka")
+    assert writer.options.call_args.kwargs == {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    writer.save.assert_called_once_with()
+    assert writer.rows.columns == ["topic", "key", "value"]
+    assert_same_rows(writer.rows, [(LISTENS.name, key, m["payload"]) for key, m in zip("71", sent)])
+
+
+def test_bigquery_gets_the_declared_columns(spark, writer):
+    rows = frame(spark, "event_sk bigint, extra string, session_sk int", [(1, "x", 2)])
+    open_store(spark, "bigquery:example.music").write(STAR.bridge, rows, "append")
+
+    writer.format.assert_called_once_with("bigquery")
+    writer.mode.assert_called_once_with("append")
+    table = "example.music.EventSessionBridge"
+    writer.options.assert_called_once_with(writeMethod="direct", table=table)
+    writer.save.assert_called_once_with()
+    assert writer.rows.first().asDict() == {"SessionSK": 2, "EventSK": 1}
+
+
 def test_bigquery_tables_are_addressed_within_their_dataset(spark):
     # A stand-in for the BigQuery connector, with a made-up project.
     session = MagicMock()
@@ -133,3 +203,15 @@ def test_a_temporary_folder_lies_in_the_shared_one_and_goes_alone(spark):
         assert local.is_dir()
     assert not local.exists()
     assert local.parent.is_dir()
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).parent
+
+    with folders.successive_tables() as save:
+        first = save(spark.range(3))
+        second = save(first.where("id > 0"))
+        assert not folder_of(first).exists()
+        assert second.count() == 2
+    assert not folder_of(second).exists()

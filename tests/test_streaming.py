@@ -5,8 +5,10 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.conftest import BROADCAST_THRESHOLD
 from tests.samples import T0, events, frame, log, message
 from tunemart.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, to_millis
 from tunemart.plans.catalog import QUERIES, sql_of
@@ -21,7 +23,7 @@ from tunemart.streaming.replay import offset_ranges, replay
 from tunemart.streaming.runner import StreamTarget, start_steps
 from tunemart.streaming.star import WAREHOUSE_TOPICS, start_event_load, start_warehouse_load
 from tunemart.warehouse import facts, loads
-from tunemart.warehouse.ledger import LEDGER, Warehouse
+from tunemart.warehouse.ledger import LEDGER, Snapshot, Warehouse
 from tunemart.warehouse.reading import row_counts
 
 LIVE_TABLES = {
@@ -148,6 +150,54 @@ def test_a_late_play_rewrites_only_itself_and_its_two_neighbours(spark, warehous
     assert last_written(warehouse, STAR.event_fact).count() == 3
 
 
+def test_the_loads_that_a_batch_finds_neighbours_in_do_not_grow(spark, warehouse, monkeypatch):
+    def counting(snapshot, table, batch, on, where=None):
+        rows = revisions(snapshot, table, batch, on, where)
+        if on == ["user_id"]:
+            batch_number = len(snapshot.load_ids(STAR.play_log)) + 1
+            touched[batch_number] += len({row.load_id for row in rows.collect()})
+        return rows
+
+    touched, revisions = Counter(), Snapshot.revisions
+    monkeypatch.setattr(Snapshot, "revisions", counting)
+    # User 7 plays in every batch. User 0 is away from the first batch until the last.
+    batches = [[{}, {"user_id": 100 * (number % 9)}] for number in range(10)]
+    apply_batches(warehouse, loads.load_event_facts, LISTENS, *batches)
+
+    assert 0 < max(touched.values()) == touched[5]
+    all_plays = facts.keyed_plays(log(spark, LISTENS, *sum(batches, [])))
+    expected = facts.event_facts(facts.link_plays(all_plays))
+    assert_same_rows(warehouse.read(STAR.event_fact), STAR.event_fact.conform(expected))
+
+
+def test_compacting_between_batches_bounds_the_files_of_a_table(spark, warehouse, tmp_path):
+    def load_and_count(load, listens):
+        files.append(len(load.before.read(STAR.song_dim).inputFiles()))
+        loads.load_songs(load, listens)
+
+    files = []
+    songs = spark.range(20, numPartitions=20).selectExpr("'A' AS artist", "string(id) AS song")
+    songs.write.parquet(str(tmp_path / "songs"))
+    reader = spark.readStream.schema(songs.schema).option("maxFilesPerTrigger", 1)
+    target = StreamTarget(warehouse, str(tmp_path / "progress"), compact_after=4)
+    stream = reader.parquet(str(tmp_path / "songs"))
+    start_steps(stream, target, [load_and_count]).awaitTermination()
+    assert len(files) == warehouse.read(STAR.song_dim).count() == 20
+    assert max(files) == files[4]
+
+
+def test_tied_failures_are_counted_on_many_tasks(spark):
+    session, size = spark.newSession(), 120_000
+    session.conf.set(BROADCAST_THRESHOLD, "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tied = session.range(size).selectExpr("1L AS session_id", "id AS item_in_session", "5L AS ts")
+    counted = alerts.with_recent_failures(tied).groupBy(F.spark_partition_id(), "recent_failures")
+    _, totals, per_task = zip(*counted.count().collect())
+    assert set(totals) == {size} == {sum(per_task)}
+    assert max(per_task) < size / 4
+
+
 def test_a_late_view_joins_two_visits_and_moves_a_start(warehouse):
     def at(minutes, **more):
         return {"ts": T0 + minutes * MINUTE_MS, **more}

@@ -19,7 +19,7 @@ from tunemart.operators.joins import (
     union_all,
     with_every_label,
 )
-from tunemart.operators.profiling import group_sizes, shared_columns
+from tunemart.operators.profiling import shared_columns
 from tunemart.operators.ranking import first_per_key
 from tunemart.operators.sequence import Ordering, with_neighbours, with_running
 from tunemart.schemas.tables import Table

@@ -161,14 +161,15 @@ def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Move a warehouse to a new place without some accounts. Stop its loads first."""
     warehouse, star = _open_warehouse(spark, args)
     accounts, into = spark.read.parquet(args.accounts), Warehouse(_store(spark, args.target))
-    erasure.erase_accounts(warehouse, accounts, into, star, list(_stored_tables(warehouse).values()))
+    tables = list(_stored_tables(warehouse).values())
+    erasure.erase_accounts(warehouse, accounts, into, star, tables)
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Account for every message as stored or left out, and list those that were left out."""
     warehouse, star = _open_warehouse(spark, args)
-    messages = _broker(spark, args).read(WAREHOUSE_TOPICS)
-    return reconciliation.reconcile(messages, warehouse.snapshot(), _store(spark, args.target), star)
+    messages, report = _broker(spark, args).read(WAREHOUSE_TOPICS), _store(spark, args.target)
+    return reconciliation.reconcile(messages, warehouse.snapshot(), report, star)
 
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:

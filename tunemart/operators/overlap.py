@@ -51,10 +51,10 @@ def most_similar_sets(
     """
     matcher = Matcher(count, min_shared, block_width)
     with temporary_table(memberships.select("name", "member").distinct()) as distinct:
-        catalogue, candidates = candidate_matches(distinct, matcher, members_per_task, heavy_members)
+        catalogue, found = candidate_matches(distinct, matcher, members_per_task, heavy_members)
         # Where a pair is found in both ways, the tile's count is the whole one.
         matches = (
-            candidates.groupBy("number", "other_number", "both_sizes")
+            found.groupBy("number", "other_number", "both_sizes")
             .agg(F.max("shared").alias("shared"))
             .withColumn("similarity", F.col("shared") / (F.col("both_sizes") - F.col("shared")))
         )

@@ -62,7 +62,8 @@ class Matcher:
         self, own: np.ndarray, others: np.ndarray, light_counts: np.ndarray | int
     ) -> pa.RecordBatch:
         """Rows of `MATCH` for each own set, given how many light members each pair shares."""
-        shared = np.bitwise_count(own[:, [_MASK]] & others[:, _MASK]).astype(np.int64) + light_counts
+        heavy_counts = np.bitwise_count(own[:, [_MASK]] & others[:, _MASK]).astype(np.int64)
+        shared = heavy_counts + light_counts
         is_match = (shared >= self.min_shared) & (own[:, [_NUMBER]] != others[:, _NUMBER])
         row, column = np.nonzero(is_match)
         shared, both_sizes = shared[is_match], own[row, _SIZE] + others[column, _SIZE]

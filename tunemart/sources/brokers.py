@@ -50,7 +50,8 @@ class KafkaBroker(Broker):
     """
 
     def subscribe(self, topics: Sequence[Table]) -> DataFrame:
-        return self._messages(self.spark.readStream, topics, maxOffsetsPerTrigger=MAX_BATCH_MESSAGES)
+        reader = self.spark.readStream
+        return self._messages(reader, topics, maxOffsetsPerTrigger=MAX_BATCH_MESSAGES)
 
     def read(self, topics: Sequence[Table]) -> DataFrame:
         return self._messages(self.spark.read, topics)

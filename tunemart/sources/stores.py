@@ -81,7 +81,8 @@ class Store(ABC):
         rows = self.read(_tagged(table)).where(F.col(LOAD_ID).isin(*load_ids))
         if days is None or not table.dated_by:
             return rows
-        return rows.where(F.col(table.dated_by).between(days.start * DAY_MS, days.stop * DAY_MS - 1))
+        time = F.col(table.dated_by)
+        return rows.where((time >= days.start * DAY_MS) & (time < days.stop * DAY_MS))
 
     def load_ids(self, table: Table) -> set[int]:
         """The loads that have begun writing to a table."""

@@ -36,8 +36,8 @@ def replay(
     if deliveries is None:
         size = sum(map(estimated_bytes, logs))
         deliveries = max(_LEAST_DELIVERIES, math.ceil(size / MAX_BATCH_BYTES))
-    portions = in_parallel(warehouse.spark, [partial(offset_ranges, log, deliveries) for log in logs])
-    for query in replay_runs(job, portions, warehouse):
+    cuts = [partial(offset_ranges, log, deliveries) for log in logs]
+    for query in replay_runs(job, in_parallel(warehouse.spark, cuts), warehouse):
         query.awaitTermination()
 
 

@@ -24,7 +24,7 @@ SESSION_ITEMS = Ordering(("session_id",), ("item_in_session",), slice_width=1024
 
 
 def arrival_order(log: DataFrame) -> list[str]:
-    """The columns that sort a log by arrival: its offsets, after the broker's time if it has one."""
+    """The columns that sort a log by arrival: the broker's time, if it has one, then offsets."""
     return [name for name in (BROKER_TIME, "msg_offset") if name in log.columns]
 
 

@@ -298,8 +298,8 @@ class Warehouse:
         if self._read_ledger():
             raise ValueError("the warehouse to fill must be empty")
         with self.load() as load:
-            writes = [partial(load.add, table, _whole(table, contents[table])) for table in contents]
-            in_parallel(self.spark, writes)
+            laid_out = [(table, _whole(table, rows)) for table, rows in contents.items()]
+            in_parallel(self.spark, [partial(load.add, *content) for content in laid_out])
 
     def _read_ledger(self) -> frozenset[Entry]:
         """Entries never change, so only those not seen before are fetched."""

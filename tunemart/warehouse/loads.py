@@ -84,7 +84,8 @@ def load_locations(load: Load, views: DataFrame, star: StarSchema = STAR) -> Non
 
 def load_calendar(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
     """Add unseen seconds to DateTimeDim and unseen days to DateDim."""
-    seconds = _add_unseen(load, star, star.date_time_dim, dimensions.date_time_dim(views, star.keys))
+    viewed = dimensions.date_time_dim(views, star.keys)
+    seconds = _add_unseen(load, star, star.date_time_dim, viewed)
     # Only a new second can lie on a new day, and there are far fewer of those than page views.
     # An inherited star, though, leaves out a new second whose key is taken.
     times = views if star.inherited else seconds.withColumnRenamed("timestamp_unix", "ts")
