@@ -35,7 +35,8 @@ def packed(lengths, capacity):
 
 def test_encoding_fragments_equals_encoding_whole_texts(tokenizer):
     rng = random.Random(9)
-    parts = [*"   \n\n\t\r\x0b\x0c\x1c\x85\u00a0\u2003\0.,!'a1é😀", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\x0b\x0c\x1c\x85\u00a0\u1680\u2003\u3000\0.,!'a1é×ж漢😀"]
+    parts += ["'s", "'ll", "the", "<|endoftext|>"]
     texts = [None, *("".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5000))]
     batch = pa.array(["sliced off", *texts])[1:]
     found = [

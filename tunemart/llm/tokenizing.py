@@ -1,10 +1,11 @@
 """Token ids of whole documents by a byte-level BPE tokenizer, cut into pieces that fit a sequence.
 
 Such a tokenizer never merges across the edge of a word. So a batch is cut at those edges, and only
-its distinct fragments go through the tokenizer, which is about a tenth of the text.
+its distinct fragments go through the tokenizer, which is a small part of the text.
 """
 
 import os
+import re
 import string
 from collections.abc import Iterator
 from pathlib import Path
@@ -92,8 +93,11 @@ class BatchEncoder:
 def _require_byte_level(tokenizer: Tokenizer) -> None:
     splitter = tokenizer.pre_tokenizer
     is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
-    added = pa.array([token.content for token in tokenizer.get_added_tokens_decoder().values()])
-    cuts_added_token = len(added) and len(_fragments(added)[0]) > len(added)
+    # Added tokens are matched before the pattern is, so they must lie clear of any cut.
+    cuts_added_token = any(
+        token.lstrip or token.rstrip or not re.fullmatch(r"<[\w|/]+>", token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
     if not is_byte_level or splitter.add_prefix_space or tokenizer.normalizer or cuts_added_token:
         raise ValueError("the tokenizer must be byte-level BPE that leaves the text as it is")
 
@@ -106,24 +110,27 @@ _IS_SPACE = _byte_class(string.whitespace)
 _IS_VISIBLE = _byte_class(string.ascii_letters + string.digits + string.punctuation)
 _IS_LETTER = _byte_class(string.ascii_letters)
 _IS_STOP = _byte_class(".,;:!?")
+# ASCII letters, and the first bytes of UTF-8 sequences other than those that may be white space.
+_OPENS_WORD = _IS_LETTER | np.isin(np.arange(256), [*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut into fragments, and the number of fragments up to the end of each text.
 
-    The tokenizer's own pattern always splits before white space that is next to a visible
-    character, and between a letter and punctuation. Cutting there changes no token.
+    The tokenizer's own pattern always splits before white space that follows a visible character
+    or precedes a word, and between a letter and punctuation. Cutting there changes no token.
     """
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
     _, offset_buffer, data = texts.buffers()
     data = data.slice(np.frombuffer(offset_buffer, np.int32)[texts.offset], bounds[-1])
     octets = np.frombuffer(data, np.uint8)
-    is_space, is_visible = _IS_SPACE.take(octets), _IS_VISIBLE.take(octets)
+    is_space, opens_word = _IS_SPACE.take(octets), _OPENS_WORD.take(octets)
+    # White space at the end of a text does not precede the next text's first word.
+    opens_word[bounds[bounds < len(octets)]] = False
     is_cut = np.zeros(len(octets) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & is_visible[:-1]
-    is_cut[:-2] |= is_space[:-1] & is_visible[1:]
-    stops = np.flatnonzero(_IS_STOP.take(octets))
-    is_cut[stops[_IS_LETTER[octets[stops - 1]]]] = True
+    is_cut[1:-1] = is_space[1:] & _IS_VISIBLE.take(octets[:-1])
+    is_cut[:-2] |= is_space[:-1] & opens_word[1:]
+    is_cut[1:-1] |= _IS_LETTER.take(octets[:-1]) & _IS_STOP.take(octets[1:])
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
