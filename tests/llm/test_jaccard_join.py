@@ -15,9 +15,11 @@ from tests.llm.corpora import (
     prose,
     vocabulary,
 )
+from tests.samples import frame
 from tunemart.llm.jaccard_join import Similarity, drop_similar, similar_documents, similar_pairs
-from tunemart.llm.lsh_forest import DEPTH, Forest, shingle_sets
+from tunemart.llm.lsh_forest import DEPTH, Forest, shared_branches, shingle_sets
 from tunemart.llm.set_overlap import jaccard_matrix
+from tunemart.sources.folders import materialize
 
 
 def shingles(text):
@@ -54,8 +56,12 @@ def texts():
 
 @pytest.mark.parametrize(
     "similarity",
-    [Similarity(), Similarity(block_sets=8), Similarity(threshold=0.5, block_shingles=2000)],
-    ids=["whole groups", "many tiles", "low threshold"],
+    [
+        Similarity(),
+        Similarity(forest=Forest(crowd=5), block_sets=8),
+        Similarity(threshold=0.5, block_shingles=2000),
+    ],
+    ids=["whole groups", "crowds and many tiles", "low threshold"],
 )
 def test_classes_and_links_match_brute_force(session, texts, similarity):
     found = similar_documents(documents(session, texts), similarity)
@@ -91,23 +97,36 @@ def test_prefixes_are_shortened_just_far_enough(threshold):
     def recall(depths):
         return 1 - math.prod(1 - threshold**depth for depth in depths)
 
-    depths = Forest().depths(threshold)
+    depths = Forest(tiers=(32,)).depths(threshold, 32)
     assert recall(depths) >= Forest().recall > recall([depths[0] + 1, *depths[1:]])
 
 
 def test_an_unreachable_recall_is_an_error():
     with pytest.raises(ValueError, match="too few"):
-        Forest(trees=2).depths(0.5)
+        Forest().depths(0.5, trees=2)
 
 
 def test_pairs_at_the_threshold_are_proposed_as_often_as_promised():
-    forest = Forest(trees=8, recall=0.9)
+    forest = Forest(tiers=(8,), recall=0.9)
     unions = np.random.default_rng(1).integers(2**64, size=(3000, 100), dtype=np.uint64)
     differing = forest.labels(list(unions[:, :90])) ^ forest.labels(list(unions[:, 10:]))
-    matches = differing >> 8 * (DEPTH - np.array(forest.depths(0.8))) == 0
+    matches = differing >> 8 * (DEPTH - np.array(forest.depths(0.8, 8))) == 0
     assert 0.89 < matches.any(axis=1).mean() < 0.94
 
 
+def test_prefixes_stay_longer_around_a_much_quoted_passage(spark):
+    shingles = np.random.default_rng(2).integers(2**64, size=(3000, 100), dtype=np.uint64)
+    shingles[:, :55] = shingles[0, :55]
+    labels = Forest().labels(list(shingles)).tolist()
+    labelled = frame(spark, "node bigint, labels array<bigint>", list(enumerate(labels)))
+
+    def proposals(forest):
+        sizes = shared_branches(forest, labelled, 0.8, materialize).groupBy("branch").count()
+        return sum(math.comb(size, 2) for _, size in sizes.collect())
+
+    assert proposals(Forest()) < proposals(Forest(crowd=3000)) / 2
+
+
 def test_labels_do_not_depend_on_the_other_texts_of_a_batch():
     sets = shingle_sets(pa.array(["", LONG_TEXT, "a b", LONG_TEXT, LONG_TEXT]), 5)
     alone = np.vstack([Forest().labels([members]) for members in sets])

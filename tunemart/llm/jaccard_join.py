@@ -3,7 +3,7 @@
 1. Rows with equal sets of shingles collapse into one, so copies cost nothing further.
 2. An LSH forest proposes the sets that share a branch.
 3. Sets that are near each other in the forest are dealt into blocks of bounded size. Two blocks
-   that share a branch form a tile, which gets the sets of either that have a candidate in the other.
+   that share a branch form a tile, which gets the sets of each with a candidate in the other.
 4. Each tile computes the exact similarities of its sets. A pair lies in exactly one tile.
 
 Candidates are never listed pair by pair, and nothing is capped: a large group of near copies just
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tunemart.llm.columns import id_from_order, id_order
-from tunemart.llm.lsh_forest import Forest, shingle_sets
+from tunemart.llm.lsh_forest import Forest, shared_branches, shingle_sets
 from tunemart.llm.set_overlap import jaccard_matrix, lowest_reachable
 from tunemart.llm.words import portions
 from tunemart.operators.graph import connected_components
@@ -142,7 +142,7 @@ def _tiled(docs: DataFrame, similarity: Similarity) -> Iterator[tuple[DataFrame,
                 F.any_value("labels").alias("labels"),
             )
         )
-        leaves = store(similarity.forest.shared_branches(sets, similarity.threshold))
+        leaves = shared_branches(similarity.forest, sets, similarity.threshold, store)
         blocks = store(_blocks(leaves, sets, similarity, store))
         members = store(
             _partner_blocks(store(leaves.join(blocks, "node")))
@@ -154,7 +154,8 @@ def _tiled(docs: DataFrame, similarity: Similarity) -> Iterator[tuple[DataFrame,
             first_per_key(texts, ["key"], ["key"])
             .select("key", "copies", "block", "partners", _shingles(similarity).alias("shingles"))
             .select("key", "copies", "block", "shingles", F.explode("partners").alias("partner"))
-            .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner"))
             .groupBy("low", "high")
         )
         rows = signed.select(F.col("key").alias("row_key"), "digest")

@@ -3,12 +3,16 @@
 Each tree gives a set of shingles a label of `DEPTH` symbols, one byte per min-hash. Two sets of
 Jaccard similarity s agree in the first d symbols with probability at least s ** d. A tree's trie is
 simply its labels in sorted order: the leaves under a branch lie side by side, and a leaf's longest
-match is with a neighbour. Unlike fixed bands, one forest serves any threshold and any recall, by
-shortening the prefixes that have to match.
+match is with a neighbour.
+
+The prefixes that have to match are shortened until the target recall is reached, and how far
+depends on the data. Where the shortened branch stays small, a few trees are enough. Where it gets
+crowded, as around a passage that many documents quote, its documents bring in more trees and so
+reach the recall with longer prefixes, which far fewer dissimilar pairs share.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import cycle, pairwise
 
@@ -18,7 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunemart.llm.bloom import split_by_keys
 from tunemart.llm.words import Words, offsets_of, owners
+from tunemart.operators.joins import lookup_join, union_all
 
 DEPTH = 8
 
@@ -30,20 +36,27 @@ _STRETCH = 1 << 16
 
 @dataclass(frozen=True)
 class Forest:
-    """``recall`` is the least probability of proposing a pair that just reaches the threshold."""
+    """The shape of a forest and the recall that it guarantees.
+
+    Attributes:
+        tiers: how many trees are searched, first for all sets and then for those in a crowd.
+        crowd: a branch with more leaves is crowded. The last tier takes branches of any size.
+        recall: the least probability of proposing a pair that just reaches the threshold.
+    """
 
-    trees: int = 32
+    tiers: tuple[int, ...] = (32, 56)
+    crowd: int = 64
     recall: float = 0.9999
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.trees < 1 or not 0 < self.recall < 1:
+        if min(self.tiers) < 1 or not 0 < self.recall < 1:
             raise ValueError("a forest needs a tree, and a recall between 0 and 1")
 
     def labels(self, sets: list[np.ndarray]) -> np.ndarray:
         """Each non-empty set's label in each tree, with the first symbol in the highest byte."""
         random = np.random.default_rng(self.seed)
-        multipliers = random.integers(2**32, size=self.trees * DEPTH, dtype=np.uint32) | 1
+        multipliers = random.integers(2**32, size=max(self.tiers) * DEPTH, dtype=np.uint32) | 1
         shingles = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32) | 1
         owner = owners([len(members) for members in sets])
         least = np.full((len(multipliers), len(sets)), 2**32 - 1, np.uint32)
@@ -56,45 +69,71 @@ class Forest:
         symbols = (least.T * _MIXER >> np.uint64(56)).astype(np.uint8, order="C")
         return symbols.view(">i8").astype(np.int64)
 
-    def depths(self, threshold: float) -> list[int]:
-        """How many symbols must match in each tree.
+    def depths(self, threshold: float, trees: int) -> list[int]:
+        """How many symbols must match in each tree of a tier.
 
         Prefixes start at full length and are shortened by one symbol, tree after tree, until the
-        recall is reached. No prefix is shorter, and so no branch more crowded, than it has to be.
+        tier misses no more than its share of what the recall allows.
         """
-        depths = [DEPTH] * self.trees
-        for tree in cycle(range(self.trees)):
-            if 1 - math.prod(1 - threshold**depth for depth in depths) >= self.recall:
+        depths, allowed = [DEPTH] * trees, (1 - self.recall) / len(self.tiers)
+        for tree in cycle(range(trees)):
+            if math.prod(1 - threshold**depth for depth in depths) <= allowed:
                 return depths
             if depths[tree] == 1:
-                raise ValueError(f"{self.trees} trees are too few for a threshold of {threshold}")
+                raise ValueError(f"{trees} trees are too few for a threshold of {threshold}")
             depths[tree] -= 1
 
-    def shared_branches(self, labelled: DataFrame, threshold: float) -> DataFrame:
-        """(``node``, ``branch``) for the leaves of rows (``node``, ``labels``) that have a match.
 
-        Nodes under one branch are candidates for each other. The tries are sorted across all
-        tasks, so a crowded branch simply spans several. A leaf at the edge of a batch cannot see
-        one neighbour and is passed on in any case.
-        """
-        ignored_bits = 8 * (DEPTH - np.array(self.depths(threshold)))
-
-        def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tree = batch["tree"].to_numpy()
-                prefix = batch["label"].to_numpy() >> ignored_bits[tree]
-                matches = np.ones(len(tree) + 1, bool)
-                matches[1:-1] = (tree[1:] == tree[:-1]) & (prefix[1:] == prefix[:-1])
-                leaves = pa.record_batch({"node": batch["node"], "tree": tree, "prefix": prefix})
-                yield leaves.filter(matches[1:] | matches[:-1])
-
-        return (
-            labelled.select("node", F.posexplode("labels").alias("tree", "label"))
-            .repartitionByRange("tree", "label", "node")
-            .sortWithinPartitions("tree", "label")
-            .mapInArrow(matched, "node long, tree int, prefix long")
-            .select("node", F.xxhash64("tree", "prefix").alias("branch"))
-        )
+def shared_branches(
+    forest: Forest, labelled: DataFrame, threshold: float, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Rows (``node``, ``branch``), such that nodes under one branch are candidates.
+
+    A pair that meets in a tier is either proposed there or, if its branch is crowded, goes on
+    to the next together. So it is lost only if some tier misses it. ``labelled`` has each
+    ``node`` with its ``labels``, and ``store`` writes a working table.
+    """
+    settled = []
+    for trees in forest.tiers[:-1]:
+        leaves = store(_matched_leaves(labelled, forest.depths(threshold, trees)))
+        crowds = store(leaves.groupBy("branch").count().where(F.col("count") > forest.crowd))
+        if crowds.isEmpty():
+            return union_all([*settled, leaves])
+        marked = lookup_join(leaves, crowds, ["branch"], spread_by=["node"])
+        settled.append(marked.where(F.isnull("count")).drop("count"))
+        in_crowds = marked.where(F.isnotnull("count")).select(F.col("node").alias("key"))
+        nodes = store(in_crowds.distinct())
+        likely, _ = split_by_keys(labelled.withColumn("key", F.col("node")), nodes)
+        labelled = store(likely.join(nodes, "key", "left_semi").select("node", "labels"))
+    last = _matched_leaves(labelled, forest.depths(threshold, forest.tiers[-1]))
+    return store(union_all([*settled, last]))
+
+
+def _matched_leaves(labelled: DataFrame, depths: list[int]) -> DataFrame:
+    """The leaves that share a prefix of the given depth, in the first few trees.
+
+    The tries are sorted across all tasks, so a crowded branch simply spans several. A leaf at the
+    edge of a batch cannot see one neighbour and is passed on in any case.
+    """
+    ignored_bits = 8 * (DEPTH - np.array(depths))
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tree = batch["tree"].to_numpy()
+            prefix = batch["label"].to_numpy() >> ignored_bits[tree]
+            matches = np.ones(len(tree) + 1, bool)
+            matches[1:-1] = (tree[1:] == tree[:-1]) & (prefix[1:] == prefix[:-1])
+            leaves = pa.record_batch({"node": batch["node"], "tree": tree, "prefix": prefix})
+            yield leaves.filter(matches[1:] | matches[:-1])
+
+    leaf = F.posexplode(F.slice("labels", 1, len(depths))).alias("tree", "label")
+    return (
+        labelled.select("node", leaf)
+        .repartitionByRange("tree", "label", "node")
+        .sortWithinPartitions("tree", "label")
+        .mapInArrow(matched, "node long, tree int, prefix long")
+        .select("node", F.xxhash64(F.lit(len(depths)), "tree", "prefix").alias("branch"))
+    )
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
