@@ -214,14 +214,13 @@ def live_dashboard_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refreshed_history(
     spark: SparkSession, data_dir: str, runs: Sequence[tuple[datetime, datetime | None]]
 ) -> DataFrame:
-    """Load up to each run's cutoff and refresh at its time. Runs share only what is stored."""
-    store = scratch_store(spark)
+    """Load up to each run's cutoff and refresh at its time."""
+    warehouse = scratch_warehouse(spark)
     listens, views = (read_log(spark, data_dir, topic) for topic in (LISTENS, PAGE_VIEWS))
     for run_time, cutoff in runs:
-        warehouse = Warehouse(store)
         load_arrivals(warehouse, listens, views, cutoff, writes=session_writes)
         refresh_sessions(warehouse, to_millis(run_time))
-    return _named_sessions(Warehouse(store).snapshot(), *_SESSION_MEASURES)
+    return _named_sessions(warehouse.snapshot(), *_SESSION_MEASURES)
 
 
 def _backfilled(spark: SparkSession, data_dir: str) -> Snapshot:

@@ -17,8 +17,8 @@ from tunemart.warehouse import loads
 from tunemart.warehouse.events import playable
 from tunemart.warehouse.ledger import Load, Warehouse
 
-# Each run's cutoff in epoch milliseconds. Whatever arrived before the latest has been loaded.
-LOADED_ARRIVALS = Table("LoadedArrivals", "cutoff bigint")
+# Each run's cutoff in epoch milliseconds, and the greatest offset of the listens that it loaded.
+LOADED_ARRIVALS = Table("LoadedArrivals", "cutoff bigint, last_offset bigint")
 
 Writes = Callable[[Load, DataFrame, DataFrame, StarSchema], list[Callable[[], None]]]
 
@@ -54,10 +54,11 @@ def load_arrivals(
         listens, views = arrived_before(listens, cutoff), arrived_before(views, cutoff)
     stored, rebuild = warehouse.snapshot(), []
     if stored.is_loaded(LOADED_ARRIVALS):
-        last_cutoff = stored.read(LOADED_ARRIVALS).orderBy(F.desc("cutoff")).first().cutoff
+        runs = stored.read(LOADED_ARRIVALS).coalesce(1)
+        last_cutoff, last_offset = runs.agg(F.max("cutoff"), F.max("last_offset")).first()
         is_new = F.col("arrived_at") >= F.timestamp_millis(F.lit(last_cutoff))
         views = views.where(is_new)
-        if _displaces_a_play(playable(listens), is_new):
+        if _displaces_a_play(playable(listens), is_new, last_offset):
             rebuild = [star.event_fact, *star.working_tables]
         else:
             listens = listens.where(is_new)
@@ -65,16 +66,16 @@ def load_arrivals(
     with warehouse.load(rebuild) as load:
         steps = writes(load, listens, views, star)
         if cutoff is not None:
-            mark = LOADED_ARRIVALS.one_row(warehouse.spark, {"cutoff": to_millis(cutoff)})
-            steps.append(partial(load.add, LOADED_ARRIVALS, mark))
+            run = listens.agg(F.lit(to_millis(cutoff)), F.max("msg_offset"))
+            steps.append(partial(load.add, LOADED_ARRIVALS, run.toDF(*LOADED_ARRIVALS.columns)))
         in_parallel(warehouse.spark, steps)
 
 
-def _displaces_a_play(listens: DataFrame, is_new: Column) -> bool:
-    """In a log in arrival order, the files' offset ranges alone show that nothing is overtaken."""
-    new = listens.where(is_new).select(*EVENT, F.col("msg_offset").alias("new_offset"))
-    lowest = new.agg(F.min("new_offset")).first()[0]
-    overtaken = listens.where(~is_new & (F.col("msg_offset") > F.lit(lowest)))
-    if overtaken.isEmpty():
+def _displaces_a_play(listens: DataFrame, is_new: Column, last_offset: int | None) -> bool:
+    """The loaded part of the log is read only if a new listen is out of order."""
+    behind = listens.where(is_new & (F.col("msg_offset") < F.lit(last_offset)))
+    if behind.isEmpty():
         return False
-    return not overtaken.join(new, list(EVENT)).where("new_offset < msg_offset").isEmpty()
+    rivals = behind.select(*EVENT, F.col("msg_offset").alias("rival"))
+    displaced = listens.where(~is_new).join(rivals, list(EVENT)).where("rival < msg_offset")
+    return not displaced.isEmpty()
