@@ -44,6 +44,8 @@ def token_pieces(
     _require_byte_level(Tokenizer.from_str(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core. The library's own threads would each keep a cache for good.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = BatchEncoder(Tokenizer.from_str(definition))
         for batch in batches:
             done = 0
@@ -73,9 +75,11 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For consecutive portions of the texts: all their ids, and where each text's ids end."""
         fragments, text_ends = zip(*map(_fragments, portions(texts)))
-        encoded = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
         fragment_counts = offsets_of([len(part) for part in fragments])
+        encoded = pa.chunked_array(fragments).dictionary_encode()
         del fragments
+        encoded = encoded.combine_chunks()
+        pa.default_memory_pool().release_unused()
         known = self._ids_of(encoded.dictionary)
         for first, ends in zip(fragment_counts, text_ends):
             lists = known.take(encoded.indices.slice(first, ends.max(initial=0)))
