@@ -56,14 +56,14 @@ def sanitise(
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
+    identifiers = find_identifiers(F.col("text"))
     mentioning = (
-        texts.where(may_hold_identifier(F.col("text")))
+        texts.where(F.when(may_hold_identifier(F.col("text")), F.size(identifiers)) > 0)
         .groupBy("digest", "text")
         .agg(F.count("*").alias("copies"))
-        .withColumn("identifiers", find_identifiers(F.col("text")))
+        .withColumn("identifiers", identifiers)
     )
-    with temporary_table(mentioning) as stored:
-        mentions = stored.where(F.size("identifiers") > 0)
+    with temporary_table(mentioning) as mentions:
         revealing = revealing_terms(texts, mentions, max_disclosure, generalise)
         spans = materialize(
             mentions.join(revealing, "digest", "left").select(
