@@ -63,7 +63,7 @@ def test_revealing_terms_are_generalised_or_removed_and_others_stay(session):
         "bob@example.org has unrepeated words",
         "bob@example.org has unrepeated words",
     ]
-    assert sanitised(session, texts + ordinary) == [
+    assert sanitised(session, texts + ordinary, min_evidence=1.0) == [
         "The gar* [REDACTED] note: [EMAIL], once.",
         "😀 [EMAIL], the gar* [REDACTED]",
         *2 * ["[EMAIL] has unrepeated words"],
@@ -71,6 +71,12 @@ def test_revealing_terms_are_generalised_or_removed_and_others_stay(session):
     ]
 
 
+def test_one_text_convicts_a_rare_word_only_next_to_a_rare_entity(session):
+    footers = [f"see page{number} or write to desk@example.com" for number in range(20)]
+    found = sanitised(session, ["see Quibble at 10.0.0.1", *footers, *40 * ["see or write to at"]])
+    assert found[:2] == ["see [REDACTED] at [IP]", "see page0 or write to [EMAIL]"]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(session):
     # The number carries 5 bits. "clinic" is in twice as many documents and discloses 4 of them.
     texts = ["clinic +1 555 010 0199", "+1 (555) 010-0199 clinic", *2 * ["clinic"], *60 * ["other"]]
@@ -82,7 +88,9 @@ def test_the_threshold_is_a_share_of_the_entitys_information(session):
 def test_overlapping_spans_and_very_long_runs_are_rewritten(session):
     runs = "7" * 200_000 + " " + "a" * 200_000 + " " + "1." * 3 + "x "
     texts = ["\ufeffé 10.0.0.1@example.com!", runs + "a@b" + ".c" * 50_000, "é 10.0.0.1," * 20_000]
-    assert sanitised(session, texts) == ["\ufeffé [EMAIL]!", runs + "[EMAIL]", "é [IP]," * 20_000]
+    expected = ["\ufeffé [EMAIL]!", runs + "[EMAIL]", "é [IP]," * 20_000]
+    assert sanitised(session, texts, min_evidence=1.0) == expected
+    assert sanitised(session, texts)[1] == "[REDACTED] [REDACTED] 1.1.1.[REDACTED] [EMAIL]"
 
 
 def test_awkward_rows_come_out_unchanged(session):

@@ -13,7 +13,6 @@ removed if its generalisation still discloses too much. Other documents are left
 
 import math
 from collections.abc import Callable
-from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from tunemart.llm.identifiers import (
 )
 from tunemart.llm.spans import covered_until, find_matches, rewrite
 from tunemart.operators.joins import lookup_join
-from tunemart.sources.folders import materialize, temporary_table
+from tunemart.sources.folders import materialize, successive_tables, temporary_table
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -42,7 +41,10 @@ def stem(term: Column) -> Column:
 
 
 def sanitise(
-    docs: DataFrame, max_disclosure: float = 0.9, generalise: Callable[[Column], Column] = stem
+    docs: DataFrame,
+    max_disclosure: float = 0.9,
+    min_evidence: float = 0.75,
+    generalise: Callable[[Column], Column] = stem,
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``spans`` and the ``sanitised`` text.
 
@@ -52,6 +54,10 @@ def sanitise(
 
     Args:
         max_disclosure: the share of an entity's information that a term may reveal.
+        min_evidence: a term counts only if what it discloses, summed over the distinct texts in
+            which it meets the entity, exceeds this share of the log2(N) bits that single out a
+            document. The default lets one text convict a rare word next to a rare entity, since
+            anyone with the corpus could link the two. From 1 on, it always takes several texts.
         generalise: maps a lower-cased term to the name of a broader class, or to null.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text"))
@@ -64,7 +70,7 @@ def sanitise(
         .withColumn("identifiers", identifiers)
     )
     with temporary_table(mentioning) as mentions:
-        revealing = revealing_terms(texts, mentions, max_disclosure, generalise)
+        revealing = revealing_terms(texts, mentions, max_disclosure, min_evidence, generalise)
         spans = materialize(
             mentions.join(revealing, "digest", "left").select(
                 "digest", _all_spans(generalise).alias("spans")
@@ -81,63 +87,52 @@ def revealing_terms(
     texts: DataFrame,
     mentions: DataFrame,
     max_disclosure: float,
+    min_evidence: float,
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
-    """Per ``digest``, the sorted terms and classes of terms that are ``revealing`` in that text.
-
-    Any rare word would seem to reveal whatever it happens to stand next to. So a term must also
-    meet the entity in enough distinct texts that chance explains it less than once in N times.
-    """
+    """Per ``digest``, the sorted terms and classes of terms that are ``revealing`` in that text."""
     documents = max(texts.count(), 1)
+    content = F.log2(documents / F.col("with_entity"))
+
+    def disclosed(with_both: str) -> Column:
+        return content + F.log2(F.col(with_both) / F.col("with_term"))
+
     terms = F.explode(_terms_and_classes(generalise)).alias("term")
     frequencies = texts.select(terms).groupBy("term").agg(F.count("*").alias("with_term"))
-    with ExitStack() as tables:
-        profiles = tables.enter_context(temporary_table(_entity_profiles(mentions)))
-        meetings = tables.enter_context(
-            temporary_table(
-                mentions.join(profiles, "digest").select(
-                    "digest", "copies", "profile", "with_entity", terms
-                )
-            )
+    with successive_tables() as save:
+        meetings = mentions.join(save(_entity_profiles(mentions)), "digest").select(
+            "digest", "copies", "profile", "with_entity", terms
         )
-        together = (
-            meetings.groupBy("profile", "with_entity", "term")
-            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("witnesses"))
-            .where(F.col("witnesses") > 1)
-        )
-        content = F.log2(documents / F.col("with_entity"))
-        disclosed = content + F.log2(F.col("with_both") / F.col("with_term"))
+        counted = lookup_join(meetings, frequencies, ["term"], "inner", spread_by=["digest"])
+        # Most terms are too common to reveal an entity even if they never missed it.
+        suspects = save(counted.where(disclosed("with_entity") > max_disclosure * content))
+        evidence = F.col("witnesses") * disclosed("with_both")
         risky = (
-            lookup_join(together, frequencies, ["term"], "inner", meetings, spread_by=["profile"])
-            .where(disclosed > max_disclosure * content)
-            .where(F.col("witnesses") * disclosed > math.log2(documents))
+            suspects.groupBy("profile", "with_entity", "term", "with_term")
+            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("witnesses"))
+            .where(disclosed("with_both") > max_disclosure * content)
+            .where(evidence > min_evidence * math.log2(documents))
             .select("profile", "term")
         )
         return materialize(
-            lookup_join(meetings, risky, ["profile", "term"], "inner", spread_by=["digest"])
+            lookup_join(suspects, risky, ["profile", "term"], "inner", spread_by=["digest"])
             .groupBy("digest")
             .agg(F.sort_array(F.collect_set("term")).alias("revealing"))
         )
 
 
 def _entity_profiles(mentions: DataFrame) -> DataFrame:
-    """Each text's entities that other texts mention too, and in how many documents they occur.
+    """Each text's entities, and in how many documents they occur.
 
     Entities that occur in exactly the same texts have the same statistics and share a ``profile``.
     A list of a thousand addresses is therefore paired with its text's terms only once.
     """
     entities = F.explode(F.array_distinct(F.transform("identifiers", entity_of))).alias("entity")
     occurrences = mentions.select("digest", "copies", entities)
-    recurring = (
-        occurrences.groupBy("entity")
-        .agg(
-            F.bit_xor(F.xxhash64("digest")).alias("profile"),
-            F.sum("copies").alias("with_entity"),
-            F.count("*").alias("texts"),
-        )
-        .where(F.col("texts") > 1)
+    profiles = occurrences.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("digest")).alias("profile"), F.sum("copies").alias("with_entity")
     )
-    joined = lookup_join(occurrences, recurring, ["entity"], "inner", spread_by=["digest"])
+    joined = lookup_join(occurrences, profiles, ["entity"], "inner", spread_by=["digest"])
     return joined.select("digest", "profile", "with_entity").distinct()
 
 
