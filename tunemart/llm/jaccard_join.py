@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tunemart.llm.bloom import split_by_keys
 from tunemart.llm.columns import id_from_order, id_order
 from tunemart.llm.lsh_forest import Forest, shared_branches, shingle_sets
 from tunemart.llm.set_overlap import jaccard_matrix, lowest_reachable
@@ -64,9 +65,11 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, unchanged, of each class of `similar_documents`: that with the lowest id."""
-    dropped = _classes(docs, similarity).where(F.col("key") != F.col("head")).select("key")
-    rows = docs.select(F.struct("*").alias("row"), _row_key())
-    return first_per_key(rows.join(dropped, "key", "left_anti"), ["key"], ["key"]).select("row.*")
+    linked = _classes(docs, similarity).where(F.col("n_links") > 0)
+    contested, alone = split_by_keys(docs.select(F.struct("*").alias("row"), _row_key()), linked)
+    dropped = linked.where(F.col("key") != F.col("head")).select("key").hint("merge")
+    heads = first_per_key(contested.join(dropped, "key", "left_anti"), ["key"], ["key"])
+    return alone.unionByName(heads).select("row.*")
 
 
 def similar_pairs(
@@ -149,7 +152,9 @@ def _tiled(docs: DataFrame, similarity: Similarity) -> Iterator[tuple[DataFrame,
             .join(sets, "node")
             .select("key", "copies", "block", "partners")
         )
-        texts = docs.select(_row_key(), "text").join(members, "key")
+        wanted, _ = split_by_keys(docs.select(_row_key(), "text"), members)
+        # A merge join leaves the rows sorted by key, as dropping the repeated ones needs them.
+        texts = wanted.join(members.hint("merge"), "key")
         tiles = (
             first_per_key(texts, ["key"], ["key"])
             .select("key", "copies", "block", "partners", _shingles(similarity).alias("shingles"))
