@@ -18,7 +18,9 @@ BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    # Thousands of tiny jobs end before the optimising compiler would pay for itself.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
     return build_session(
         "tunemart-tests",
         {
@@ -27,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # Far from UTC and off the hour, to expose any reliance on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": f"{java_options} -Dderby.stream.error.file={log}",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

@@ -4,9 +4,12 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
+from tests.conftest import BROADCAST_THRESHOLD
 from tests.samples import frame
+from tunemart.operators import graph
 from tunemart.operators.graph import connected_components, page_rank
 from tunemart.operators.overlap import candidate_matches, most_similar_sets
 from tunemart.operators.overlap_tiles import Matcher
@@ -46,6 +49,26 @@ def test_page_rank_equals_matrix_iteration(spark, iterations):
     assert_same_rows(ranked, enumerate(scores.tolist()))
 
 
+def test_page_rank_spreads_a_hub_and_adds_no_links_for_dead_ends(spark, monkeypatch):
+    def counting(*arguments):
+        joined = salted_join(*arguments)
+        if joined.sparkSession is session:
+            sizes = joined.groupBy(F.spark_partition_id()).count()
+            per_task.extend(size for _, size in sizes.collect())
+        return joined
+
+    per_task, salted_join = [], graph.salted_join
+    monkeypatch.setattr(graph, "salted_join", counting)
+    session = spark.newSession()
+    session.conf.set(BROADCAST_THRESHOLD, "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    spokes = session.range(1, 4001).selectExpr("0L AS source", "id AS target", "1 AS weight")
+    page_rank(session.range(4001).toDF("node"), spokes, iterations=1)
+    assert sum(per_task) == 4000
+    assert max(per_task) < 1000
+
+
 @pytest.mark.parametrize(
     "layout",
     [(64, 1000, 8), (4, 1000, 2), (4, 25, 3), (4, 25, 0)],

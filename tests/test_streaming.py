@@ -153,7 +153,7 @@ def test_a_late_play_rewrites_only_itself_and_its_two_neighbours(spark, warehous
 def test_the_loads_that_a_batch_finds_neighbours_in_do_not_grow(spark, warehouse, monkeypatch):
     def counting(snapshot, table, batch, on, where=None):
         rows = revisions(snapshot, table, batch, on, where)
-        if on == ["user_id"]:
+        if on == ["user_id"] and batch.sparkSession is spark:
             batch_number = len(snapshot.load_ids(STAR.play_log)) + 1
             touched[batch_number] += len({row.load_id for row in rows.collect()})
         return rows

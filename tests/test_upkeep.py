@@ -132,7 +132,8 @@ def test_a_later_run_loads_and_rolls_up_only_what_is_new(spark, warehouse, monke
         return {"arrived_at": MIDNIGHT + timedelta(day), "session_id": session, "user_id": session}
 
     def counting(versions, facts, bridge, run_time):
-        rolled_up.append(bridge.select("session_sk").distinct().count())
+        if bridge.sparkSession is spark:
+            rolled_up.append(bridge.select("session_sk").distinct().count())
         return session_changes(versions, facts, bridge, run_time)
 
     rolled_up, session_changes = [], sessions.session_changes
