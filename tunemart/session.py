@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A warehouse load plans more than the default 100 stages per micro-batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a load's day partitions directly is faster than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column slows down planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
