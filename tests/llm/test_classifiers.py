@@ -98,3 +98,11 @@ def test_the_sample_of_examples_is_bounded(session):
     marks = labels(session, [(number, number % 2) for number in range(100)])
     with training.labelled_shards(docs, marks, max_examples=30) as (examples, _):
         assert examples.count() == 30
+
+
+def test_vectors_of_many_shards_are_added_in_a_tree(session, monkeypatch):
+    monkeypatch.setattr(training, "_FAN_IN", 2)
+    monkeypatch.setattr(training, "_SEGMENTS", 2)
+    rows = training.with_shard(session.range(100).toDF("draw"), 7)
+    total = training.sum_over_shards(rows, 7, lambda shard: np.arange(5) * shard.num_rows)
+    assert total.tolist() == [0, 100, 200, 300, 400]

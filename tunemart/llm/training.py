@@ -19,6 +19,8 @@ from tunemart.session import SHUFFLE_PARTITIONS
 from tunemart.sources.folders import temporary_table
 
 _SEGMENTS = 16
+# The most vectors of which one task adds up a segment.
+_FAN_IN = 256
 _SEGMENT_SCHEMA = "segment int, numbers binary"
 _SHARD_BYTES = 6 << 20
 
@@ -39,7 +41,7 @@ def sum_over_shards(
 ) -> np.ndarray | None:
     """Add up the vectors that ``compute`` makes of each shard; None if there are no rows.
 
-    Vectors are added on the executors, segment by segment, and only their sum is fetched.
+    Vectors are added on the executors, in a tree for each segment, and only their sum is fetched.
     """
 
     def as_segments(segments: dict[int, np.ndarray]) -> pa.Table:
@@ -61,6 +63,10 @@ def sum_over_shards(
         yield from as_segments(sums).to_batches()
 
     vectors = by_shard(rows, shards).groupBy("shard").applyInArrow(compute_shard, _SEGMENT_SCHEMA)
+    while (shards := math.ceil(shards / _FAN_IN)) > 1:
+        dealt = vectors.withColumn("adder", F.spark_partition_id() % shards)
+        place = F.col("segment") * shards + F.col("adder")
+        vectors = dealt.repartitionById(shards * _SEGMENTS, place).mapInArrow(add, _SEGMENT_SCHEMA)
     total = vectors.repartition("segment").mapInArrow(add, _SEGMENT_SCHEMA).collect()
     if not total:
         return None
