@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.llm.lexicon import SMOOTHING, Lexicon, build_lexicon
@@ -42,7 +42,7 @@ _SCORED_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` is the table of how often each ``word`` was ``seen``; the end is the empty word."""
+    """``counts`` says how often each ``word`` was ``seen``. The end token is the empty word."""
 
     counts: DataFrame
     lexicon: Lexicon
@@ -76,8 +76,12 @@ def fit_language_model(
 
         return improve
 
+    @F.arrow_udf("binary")
+    def units_of(batch: pa.Array) -> pa.Array:
+        return _encode(lexicon, batch).field("units")
+
     shards = max(1, math.ceil(lexicon.tokens / _SHARD_TOKENS))
-    encoded = docs.select("doc_id", _encoded(lexicon)["units"].alias("units"))
+    encoded = docs.select("doc_id", units_of("text").alias("units"))
     drawn = encoded.select("units", F.xxhash64("doc_id", "units").alias("draw"))
     with temporary_table(with_shard(drawn, shards)) as sequences:
         warm_up = trainer(_WARM_UP_UPDATES, _WARM_UP_RATE)
@@ -101,21 +105,21 @@ def score_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lexicon, parameters, hidden = model.lexicon, model.network.parameters, model.network.hidden
     log_masses = np.log10(lexicon.unit_masses)
 
-    @F.arrow_udf("double")
-    def unit_score(batch: pa.Array) -> pa.Array:
+    def score_units(sequences: pa.Array) -> np.ndarray:
         """The sum over the tokens of log10(P(unit | history) / the unit's smoothed count)."""
-        network, scores = Network(parameters, hidden), []
-        for sequences in portions(batch, _SCORED_BYTES):
-            units, lengths = _unpack(sequences)
-            masses = np.add.reduceat(log_masses[units], np.cumsum(lengths) - lengths)
-            scores.append(network.log_likelihoods(units, lengths) / math.log(10) - masses)
-        return pa.array(np.concatenate(scores))
+        units, lengths = _unpack(sequences)
+        masses = np.add.reduceat(log_masses[units], np.cumsum(lengths) - lengths)
+        return Network(parameters, hidden).log_likelihoods(units, lengths) / math.log(10) - masses
+
+    @F.arrow_udf(f"{Lexicon.ENCODED}, unit_score double")
+    def read(batch: pa.Array) -> pa.Array:
+        encoded = pa.RecordBatch.from_struct_array(_encode(lexicon, batch))
+        scores = [score_units(part) for part in portions(encoded["units"], _SCORED_BYTES)]
+        return encoded.append_column("unit_score", np.concatenate(scores)).to_struct_array()
 
     scored = materialize(
-        docs.select("doc_id", _encoded(lexicon).alias("encoded"))
-        .select("doc_id", "encoded.*")
-        .withColumns({"unit_score": unit_score("units")})
-        .withColumn("row", F.monotonically_increasing_id())
+        docs.select("doc_id", read("text").alias("read"))
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "read.*")
         .drop("units")
     )
     rare = scored.select("row", F.explode("rare_words").alias("word"))
@@ -151,12 +155,8 @@ def count_words(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("seen").alias("seen"))
 
 
-def _encoded(lexicon: Lexicon) -> Column:
-    @F.arrow_udf(Lexicon.ENCODED)
-    def encode(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([lexicon.encode(part) for part in portions(batch, _COUNTED_BYTES)])
-
-    return encode("text")
+def _encode(lexicon: Lexicon, texts: pa.Array) -> pa.StructArray:
+    return pa.concat_arrays([lexicon.encode(part) for part in portions(texts, _COUNTED_BYTES)])
 
 
 def _unpack(sequences: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
