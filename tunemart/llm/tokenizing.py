@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tunemart.llm.words import offsets_of, owners, portions, ranges
+from tunemart.llm.words import offsets_of, owners, portions, ranges, release_memory
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -44,7 +44,7 @@ def token_pieces(
     _require_byte_level(Tokenizer.from_str(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core. The library's own threads would each keep a cache for good.
+        # A task has one core. The library's own threads would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = BatchEncoder(Tokenizer.from_str(definition))
         for batch in batches:
@@ -70,19 +70,18 @@ class BatchEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Fragments are distinct, so a cache would not help, and it would outlive the tokenizer.
+        tokenizer.model._resize_cache(0)
         self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For consecutive portions of the texts: all their ids, and where each text's ids end."""
-        fragments, text_ends = zip(*map(_fragments, portions(texts)))
-        fragment_counts = offsets_of([len(part) for part in fragments])
-        encoded = pa.chunked_array(fragments).dictionary_encode()
-        del fragments
-        encoded = encoded.combine_chunks()
-        pa.default_memory_pool().release_unused()
-        known = self._ids_of(encoded.dictionary)
-        for first, ends in zip(fragment_counts, text_ends):
-            lists = known.take(encoded.indices.slice(first, ends.max(initial=0)))
+        coded, text_ends = zip(*map(_fragments, portions(texts)))
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        release_memory()
+        known = self._ids_of(coded[0].dictionary)
+        for fragments, ends in zip(coded, text_ends, strict=True):
+            lists = known.take(fragments.indices)
             yield lists.flatten().to_numpy(), lists.offsets.to_numpy()[ends]
 
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
@@ -118,7 +117,7 @@ _IS_STOP = _byte_class(".,;:!?")
 _OPENS_WORD = _IS_LETTER | np.isin(np.arange(256), [*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
-def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _fragments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut into fragments, and the number of fragments up to the end of each text.
 
     The tokenizer's own pattern always splits before white space that follows a visible character
@@ -138,7 +137,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     fragments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-    return fragments, np.searchsorted(cuts, bounds[1:])
+    return fragments.dictionary_encode(), np.searchsorted(cuts, bounds[1:])
 
 
 def _pieces(

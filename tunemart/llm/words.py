@@ -72,6 +72,7 @@ class Words:
 
 def portions(texts: pa.Array | pa.ChunkedArray, size: int = _PORTION_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, about ``size`` bytes each, with nulls made empty."""
+    release_memory()
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
     for first, end in pairwise([0, *cuts, len(texts)]):
@@ -79,6 +80,15 @@ def portions(texts: pa.Array | pa.ChunkedArray, size: int = _PORTION_BYTES) -> I
         yield portion.combine_chunks() if isinstance(portion, pa.ChunkedArray) else portion
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Workers outlive their tasks, and Arrow's and numpy's allocators would each keep their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
