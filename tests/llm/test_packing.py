@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -47,6 +48,14 @@ def test_encoding_fragments_equals_encoding_whole_texts(tokenizer):
     assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_every_token_and_every_sample_text_is_encoded_as_by_the_tokenizer(tokenizer, data_dir):
+    texts = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
+    texts += pq.read_table(f"{data_dir}/documents.parquet")["text"].to_pylist()
+    found = np.concatenate([ids for ids, _ in BatchEncoder(tokenizer).encode(pa.array(texts))])
+    expected = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert found.tolist() == [token for encoding in expected for token in encoding.ids]
+
+
 def test_a_tokenizer_that_rewrites_the_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         token_pieces(no_documents(spark), tokenizer_file("word_bpe_49k.json"))

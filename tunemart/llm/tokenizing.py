@@ -2,8 +2,11 @@
 
 Such a tokenizer never merges across the edge of a word. So a batch is cut at those edges, and only
 its distinct fragments go through the tokenizer, which is a small part of the text.
+Fragments of plain Latin text are merged by tiktoken, from the same file's vocabulary, which gives
+the same ids several times faster. Anything else is left to the tokenizer itself.
 """
 
+import json
 import os
 import re
 import string
@@ -13,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -22,7 +26,14 @@ from tunemart.llm.words import offsets_of, owners, portions, ranges, release_mem
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 _ID_TYPE = np.dtype("<u4")
-_FRAGMENTS_PER_CALL = 1000
+_NO_IDS = pa.array([], pa.list_(pa.uint32()))
+_FRAGMENTS_PER_CALL = 2000
+
+# The pattern by which byte-level tokenizers split a text before merging.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Plain text has no added token, and no character that Unicode versions could class differently.
+_NOT_PLAIN = r"<|[^\t\n\r\x20-\x7E\x{C0}-\x{24F}]"
+_SEPARATOR = "\0"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> Path:
@@ -40,13 +51,11 @@ def token_pieces(
     null or empty text is the end id alone, and a repeated row gives its pieces again. The
     tokenizer's file is read here and sent to the executors.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_byte_level(Tokenizer.from_str(definition))
+    encoder = BatchEncoder(Tokenizer.from_file(str(tokenizer_path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core. The library's own threads would only take memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = BatchEncoder(Tokenizer.from_str(definition))
         for batch in batches:
             done = 0
             for ids, ends in encoder.encode(batch["text"]):
@@ -68,11 +77,11 @@ class BatchEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for many texts."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
+        _require_byte_level(tokenizer)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # Fragments are distinct, so a cache would not help, and it would outlive the tokenizer.
-        tokenizer.model._resize_cache(0)
-        self._tokenizer = tokenizer
+        self._definition = tokenizer.to_str()
+        self._ranks = _merge_ranks(json.loads(self._definition)["model"])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For consecutive portions of the texts: all their ids, and where each text's ids end."""
@@ -85,12 +94,52 @@ class BatchEncoder:
             yield lists.flatten().to_numpy(), lists.offsets.to_numpy()[ends]
 
     def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            spellings = fragments.slice(first, _FRAGMENTS_PER_CALL).to_numpy(zero_copy_only=False)
-            found = self._tokenizer.encode_batch_fast(spellings.tolist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in found], parts[0].type))
-        return pa.concat_arrays(parts)
+        is_other = pc.match_substring_regex(fragments, _NOT_PLAIN).to_numpy(zero_copy_only=False)
+        plain, other = fragments.filter(~is_other), fragments.filter(is_other)
+        ids = pa.concat_arrays([_NO_IDS, *self._plain_ids(plain), *self._other_ids(other)])
+        places = np.where(is_other, len(plain) + np.cumsum(is_other), np.cumsum(~is_other))
+        return ids.take(places - 1)
+
+    def _plain_ids(self, fragments: pa.Array) -> Iterator[pa.ListArray]:
+        separator_id = max(self._ranks.values()) + 1
+        merger = tiktoken.Encoding(
+            "plain",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=self._ranks,
+            special_tokens={_SEPARATOR: separator_id},
+        )
+        for spellings in _in_calls(fragments):
+            joined = _SEPARATOR.join([*spellings, ""])
+            ids = merger.encode_to_numpy(joined, allowed_special="all", disallowed_special=())
+            ends = np.flatnonzero(ids == separator_id)
+            offsets = offsets_of(np.diff(ends, prepend=-1) - 1)
+            yield pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _other_ids(self, fragments: pa.Array) -> Iterator[pa.ListArray]:
+        if not len(fragments):
+            return
+        tokenizer = Tokenizer.from_str(self._definition)
+        # Fragments are distinct, so a cache would not help, and it would outlive the tokenizer.
+        tokenizer.model._resize_cache(0)
+        for spellings in _in_calls(fragments):
+            found = tokenizer.encode_batch_fast(spellings, add_special_tokens=False)
+            yield pa.array([encoding.ids for encoding in found], _NO_IDS.type)
+
+
+def _in_calls(fragments: pa.Array) -> Iterator[list[str]]:
+    for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
+        yield fragments.slice(first, _FRAGMENTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int]:
+    """Each token's bytes with its id, which must also be the rank of the merge that makes it."""
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        raise ValueError("the tokenizer must number its tokens in the order of their merges")
+    # Visible bytes stand for themselves, and the others, in order, for the code points from 256 on.
+    visible = {ord(letter) for letter in pre_tokenizers.ByteLevel.alphabet()}
+    hidden = dict(enumerate((octet for octet in range(256) if octet not in visible), 256))
+    return {token.translate(hidden).encode("latin-1"): n for token, n in model["vocab"].items()}
 
 
 def _require_byte_level(tokenizer: Tokenizer) -> None:
