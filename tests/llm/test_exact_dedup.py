@@ -57,6 +57,16 @@ def test_one_of_many_repeated_rows_is_kept(session):
     assert mark_copies(docs).where("kept").count() == drop_copies(docs).count() == 1
 
 
+def test_texts_without_a_copy_stay_in_the_task_that_reads_them(session):
+    docs = session.range(3000, numPartitions=3).selectExpr(
+        "id AS doc_id", "IF(id % 3 = 0, 'hot', string(id)) AS text"
+    )
+    kept = drop_copies(docs).selectExpr("spark_partition_id() = doc_id DIV 1000 AS stayed")
+    stayed = [row.stayed for row in kept.collect()]
+    assert len(stayed) == 2001
+    assert sum(stayed) > 1950
+
+
 def test_no_documents_give_no_rows(session):
     assert mark_copies(no_documents(session)).isEmpty()
     assert drop_copies(no_documents(session)).isEmpty()

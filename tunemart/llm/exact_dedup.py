@@ -11,6 +11,7 @@ are settled where they are read. Only the other digests are shuffled, and none o
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemart.llm.bloom import split_by_keys
 from tunemart.llm.columns import WHITE_SPACE, id_from_order, id_order, or_empty
 from tunemart.operators.ranking import first_per_key
 from tunemart.sources.folders import materialize, temporary_table
@@ -27,35 +28,34 @@ def mark_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     digests = materialize(
         docs.select(_digest(), _claim(F.monotonically_increasing_id().alias("row")))
     )
-    joined = digests.join(F.broadcast(heavy_winners(digests, heavy_share)), "digest", "left")
-    is_heavy = F.col("group_size").isNotNull()
-    group = Window.partitionBy("digest")
-    light = joined.where(~is_heavy).withColumns(
-        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
-    )
-    return (
-        joined.where(is_heavy)
-        .unionByName(light)
-        .select(
-            id_from_order(F.col("claim.id")).alias("doc_id"),
-            id_from_order(F.col("winner.id")).alias("keep_id"),
-            "group_size",
-            (F.col("claim") == F.col("winner")).alias("kept"),
-            F.lower(F.hex("digest")).alias("text_sha256"),
-        )
+    return _with_winners(digests, heavy_winners(digests, heavy_share)).select(
+        id_from_order(F.col("claim.id")).alias("doc_id"),
+        id_from_order(F.col("winner.id")).alias("keep_id"),
+        "group_size",
+        (F.col("claim") == F.col("winner")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """The rows, unchanged, that `mark_copies` keeps. Heavy texts lose their copies unshuffled."""
+    """The rows, unchanged, that `mark_copies` keeps.
+
+    The digests show which rows have a copy. All others pass through without a shuffle, and heavy
+    texts lose their copies where they are read. Only the small groups of copies are brought
+    together.
+    """
     with temporary_table(docs.select(_digest(), _claim())) as digests:
         winners = heavy_winners(digests, heavy_share)
+        copied = _with_winners(digests, winners).where(F.col("group_size") > 1)
+        ids = materialize(copied.select(F.col("claim.id").alias("key")))
+    rows = docs.select(F.struct("*").alias("row"), id_order().alias("key"))
+    contested, alone = (part.select("row.*") for part in split_by_keys(rows, ids))
     contenders = (
-        docs.select(F.struct("*").alias("row"), _digest(), _claim())
+        contested.select(F.struct("*").alias("row"), _digest(), _claim())
         .join(F.broadcast(winners), "digest", "left")
         .where(F.col("winner").isNull() | (F.col("claim") == F.col("winner")))
     )
-    return first_per_key(contenders, ["digest"], ["claim"]).select("row.*")
+    return alone.union(first_per_key(contenders, ["digest"], ["claim"]).select("row.*"))
 
 
 def heavy_winners(digests: DataFrame, heavy_share: float) -> DataFrame:
@@ -74,6 +74,17 @@ def heavy_winners(digests: DataFrame, heavy_share: float) -> DataFrame:
     )
 
 
+def _with_winners(digests: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Add each row's ``winner`` and ``group_size``: looked up if heavy, and else by a shuffle."""
+    joined = digests.join(F.broadcast(heavy), "digest", "left")
+    is_heavy = F.col("group_size").isNotNull()
+    group = Window.partitionBy("digest")
+    light = joined.where(~is_heavy).withColumns(
+        {"winner": F.min("claim").over(group), "group_size": F.count("*").over(group)}
+    )
+    return joined.where(is_heavy).unionByName(light)
+
+
 def _digest() -> Column:
     normalised = F.regexp_replace(or_empty("text"), WHITE_SPACE, "")
     return F.unhex(F.sha2(normalised, 256)).alias("digest")
