@@ -1,3 +1,6 @@
+import random
+from itertools import zip_longest
+
 from tests.comparing import assert_same_rows
 from tests.samples import frame
 from tunemart.operators.versioning import insert_versions, supersede_versions
@@ -45,3 +48,22 @@ def test_a_late_version_takes_its_place_by_time(spark):
         insert_versions(frame(spark, VERSIONS, stored), frame(spark, VERSIONS, incoming), "key"),
         [("a", 0, 5, 10, 0), ("a", 1, 10, 20, 0), ("a", 2, 20, 30, 0)],
     )
+
+
+def test_inserted_versions_complete_the_history_of_hot_and_rare_keys(spark):
+    def chained(starts):
+        rows = set()
+        for key in {key for key, _ in starts}:
+            times = sorted(time for other, time in starts if other == key)
+            periods = zip_longest(times, times[1:])
+            rows |= {(key, start, start, end, int(end is None)) for start, end in periods}
+        return rows
+
+    draw, keys = random.Random(0), ["hot"] * 60 + [f"rare {number}" for number in range(60)]
+    old, new = ({(draw.choice(keys), draw.randrange(200)) for _ in range(240)} for _ in range(2))
+    assert old & new
+    stored = frame(spark, VERSIONS, list(chained(old)))
+    incoming = frame(spark, VERSIONS, [(key, start, start, None, 1) for key, start in new])
+    written = insert_versions(stored, incoming, "key")
+    assert_same_rows(written, list(chained(old | new) - chained(old)))
+    assert "Join" not in written._jdf.queryExecution().optimizedPlan().toString()

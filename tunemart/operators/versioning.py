@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import ColumnOrName, as_column, flag
-from tunemart.operators.joins import lookup_join, new_rows
 from tunemart.operators.sequence import Ordering, with_neighbours
 from tunemart.operators.spans import fitted_to
 
@@ -58,23 +57,33 @@ def drop_unchanged_versions(
     return changed.select(*versions.columns)
 
 
-def insert_versions(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def insert_versions(
+    stored: DataFrame, incoming: DataFrame, key: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """The rows to write so that dated versions take their place in a stored history.
 
     ``incoming`` has one row per key and start. A start that is already stored is ignored; any
     other is slotted in by time, however late. The result holds the new versions and those
     stored ones that now end earlier.
+
+    Both sides meet in one timeline, without a join: a repeated start sorts just before the stored
+    version that it repeats. If ``incoming`` is costly to compute, pass the keys and starts of the
+    scan that it comes from as ``skewed_like`` to find hot keys there.
     """
-    keys = incoming.select(key).distinct()
-    touched = lookup_join(stored, keys, [key], "inner", spread_by=[VALID_FROM])
-    merged = (
-        new_rows(incoming, stored, [key, VALID_FROM])
-        .withColumn("_is_new", F.lit(True))
-        .unionByName(touched.withColumn("_old_end", F.col(VALID_TO)), allowMissingColumns=True)
+    starts = (incoming if skewed_like is None else skewed_like).select(key, VALID_FROM)
+    history = history_of(starts.union(stored.select(key, VALID_FROM)), key, "_is_stored")
+    merged = incoming.withColumn("_is_stored", F.lit(False)).unionByName(
+        stored.withColumn("_is_stored", F.lit(True))
+    )
+    is_stored, end = F.col("_is_stored"), F.col(f"next_{VALID_FROM}")
+    is_added = ~is_stored & ~end.eqNullSafe(F.col(VALID_FROM))
+    is_cut_short = is_stored & ~F.col("next__is_stored") & ~end.eqNullSafe(F.col(VALID_TO))
+    return (
+        with_neighbours(merged, history, following=[VALID_FROM, "_is_stored"])
+        .where(is_added | is_cut_short)
+        .withColumns(validity(VALID_FROM, end))
+        .select(*stored.columns)
     )
-    changed = F.col("_is_new") | ~F.col(VALID_TO).eqNullSafe(F.col("_old_end"))
-    history = history_of(incoming.unionByName(stored), key)
-    return chain_versions(merged, history).where(changed).select(*stored.columns)
 
 
 def supersede_versions(

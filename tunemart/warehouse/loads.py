@@ -112,9 +112,9 @@ def load_bridge(load: Load, views: DataFrame, star: StarSchema = STAR) -> None:
 
 def load_event_versions(load: Load, listens: DataFrame) -> None:
     """Merge listens into the versioned fact: a corrected event closes its earlier version."""
-    incoming = load.stage(facts.event_versions(listens))
-    stored = load.before.lookup(facts.VERSIONED_EVENT_FACT, incoming, ["session_id", "event_sk"])
-    load.write(facts.VERSIONED_EVENT_FACT, insert_versions(stored, incoming, "event_sk"))
+    table, starts = facts.VERSIONED_EVENT_FACT, facts.version_starts(listens)
+    stored = load.before.lookup(table, starts, ["session_id", "event_sk"])
+    load.add(table, insert_versions(stored, facts.event_versions(listens), "event_sk", starts))
 
 
 def load_quarantine(load: Load, faulty_messages: DataFrame) -> None:
