@@ -77,6 +77,17 @@ def test_one_text_convicts_a_rare_word_only_next_to_a_rare_entity(session):
     assert found[:2] == ["see [REDACTED] at [IP]", "see page0 or write to [EMAIL]"]
 
 
+def test_copying_a_text_with_an_identifier_changes_no_spans(session):
+    # The names are made up. "Wren" also occurs without the address, so it discloses too little.
+    text = "ask Quibble or Wren at ann@example.com"
+    others = ["Zither: ann@example.com", "Wren", *(f"ask or look at page{n}" for n in range(200))]
+    expected = ["ask [REDACTED] or Wren at [EMAIL]", "[REDACTED]: [EMAIL]", *others[1:]]
+    for copies in (1, 30, 3000):
+        found = sanitised(session, copies * [text] + others)
+        assert set(found[:copies]) == {expected[0]}, copies
+        assert found[copies:] == expected[1:], copies
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(session):
     # The number carries 5 bits. "clinic" is in twice as many documents and discloses 4 of them.
     texts = ["clinic +1 555 010 0199", "+1 (555) 010-0199 clinic", *2 * ["clinic"], *60 * ["other"]]

@@ -49,8 +49,9 @@ def sanitise(
     """Per row: ``doc_id``, its ``spans`` and the ``sanitised`` text.
 
     Spans have ``kind``, ``start``, ``end`` and ``replacement``, and are ordered by start and then
-    kind. Null and empty texts have none and come out empty. Repeated rows all count as documents
-    and get equal results, but copies of one text are only one piece of evidence against a term.
+    kind. Null and empty texts have none and come out empty. Repeated rows get equal results. A
+    text with an identifier counts as one document however often it occurs, so copying it changes
+    no spans. Every row without an identifier counts as a document.
 
     Args:
         max_disclosure: the share of an entity's information that a term may reveal.
@@ -91,25 +92,28 @@ def revealing_terms(
     generalise: Callable[[Column], Column],
 ) -> DataFrame:
     """Per ``digest``, the sorted terms and classes of terms that are ``revealing`` in that text."""
-    documents = max(texts.count(), 1)
+    weighted = _weighted_texts(texts, mentions)
+    documents = weighted.agg(F.sum("weight")).first()[0] or 1
     content = F.log2(documents / F.col("with_entity"))
 
     def disclosed(with_both: str) -> Column:
         return content + F.log2(F.col(with_both) / F.col("with_term"))
 
     terms = F.explode(_terms_and_classes(generalise)).alias("term")
-    frequencies = texts.select(terms).groupBy("term").agg(F.count("*").alias("with_term"))
+    frequencies = (
+        weighted.select("weight", terms).groupBy("term").agg(F.sum("weight").alias("with_term"))
+    )
     with successive_tables() as save:
         meetings = mentions.join(save(_entity_profiles(mentions)), "digest").select(
-            "digest", "copies", "profile", "with_entity", terms
+            "digest", "profile", "with_entity", terms
         )
         counted = lookup_join(meetings, frequencies, ["term"], "inner", spread_by=["digest"])
         # Most terms are too common to reveal an entity even if they never missed it.
         suspects = save(counted.where(disclosed("with_entity") > max_disclosure * content))
-        evidence = F.col("witnesses") * disclosed("with_both")
+        evidence = F.col("with_both") * disclosed("with_both")
         risky = (
             suspects.groupBy("profile", "with_entity", "term", "with_term")
-            .agg(F.sum("copies").alias("with_both"), F.count("*").alias("witnesses"))
+            .agg(F.count("*").alias("with_both"))
             .where(disclosed("with_both") > max_disclosure * content)
             .where(evidence > min_evidence * math.log2(documents))
             .select("profile", "term")
@@ -121,16 +125,26 @@ def revealing_terms(
         )
 
 
+def _weighted_texts(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Rows of ``text`` and ``weight``, where the weights of a text with an identifier add up to 1.
+
+    Taking its further copies off again spares a second search of the corpus for identifiers.
+    """
+    copied = mentions.where(F.col("copies") > 1)
+    surplus = copied.select("text", (1 - F.col("copies")).alias("weight"))
+    return texts.select("text", F.lit(1).alias("weight")).unionByName(surplus)
+
+
 def _entity_profiles(mentions: DataFrame) -> DataFrame:
-    """Each text's entities, and in how many documents they occur.
+    """Each text's entities, and in how many distinct texts they occur.
 
     Entities that occur in exactly the same texts have the same statistics and share a ``profile``.
     A list of a thousand addresses is therefore paired with its text's terms only once.
     """
     entities = F.explode(F.array_distinct(F.transform("identifiers", entity_of))).alias("entity")
-    occurrences = mentions.select("digest", "copies", entities)
+    occurrences = mentions.select("digest", entities)
     profiles = occurrences.groupBy("entity").agg(
-        F.bit_xor(F.xxhash64("digest")).alias("profile"), F.sum("copies").alias("with_entity")
+        F.bit_xor(F.xxhash64("digest")).alias("profile"), F.count("*").alias("with_entity")
     )
     joined = lookup_join(occurrences, profiles, ["entity"], "inner", spread_by=["digest"])
     return joined.select("digest", "profile", "with_entity").distinct()
