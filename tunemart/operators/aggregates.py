@@ -1,12 +1,32 @@
 """Aggregates whose built-in forms keep all of a group's values in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemart.operators.joins import lookup_join
 from tunemart.operators.sequence import Ordering, with_running
+from tunemart.operators.skew import hot_keys, is_among, key_hash
+
+
+def per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Apply an aggregation of several steps, each of which groups by ``keys`` or by more.
+
+    An ordinary key's rows are brought together once, and no step shuffles them again. Those of
+    `hot_keys` stay spread over the tasks and are reduced step by step. If ``rows`` is costly to
+    compute, pass the scan that it comes from as ``skewed_like`` to find hot keys there.
+    """
+    key = key_hash(rows, keys)
+    (hot,) = hot_keys(rows if skewed_like is None else skewed_like, [key])
+    is_hot = is_among(key, hot)
+    ordinary = summarise(rows.where(~is_hot).repartition(*keys))
+    return ordinary.unionByName(summarise(rows.where(is_hot))) if hot else ordinary
 
 
 def commonest(value: str, count: str) -> Column:

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemart.functions.columns import to_snake_case
 from tunemart.functions.keys import SESSION
+from tunemart.operators.aggregates import per_key
 from tunemart.operators.joins import lookup_join, union_all
 from tunemart.operators.versioning import current_versions
 from tunemart.plans.workspace import scratch_store, scratch_warehouse, stream_job
@@ -48,7 +50,8 @@ def warehouse_publish(
     logs = [read_log(spark, data_dir, topic) for topic in WAREHOUSE_TOPICS]
     portions = [_cut_at_arrival(log, first_publication) for log in logs]
     latest_time, readings = _latest_time(logs), []
-    for number, run in enumerate(replay_runs(start_event_load, portions, warehouse), start=1):
+    job = partial(start_event_load, staged=False)
+    for number, run in enumerate(replay_runs(job, portions, warehouse), start=1):
         run.awaitTermination()
         refresh_sessions(warehouse, latest_time + number)
         publish(warehouse, STAR.tables, "parquet", target)
@@ -102,17 +105,16 @@ def _published_sessions(spark: SparkSession, database: str) -> DataFrame:
     def read(table: Table) -> DataFrame:
         return to_snake_case(spark.read.table(f"{database}.{table.name}"))
 
-    facts, songs = read(STAR.event_fact), read(STAR.song_dim)
-    plays = (
-        lookup_join(facts, songs, ["song_sk"], spread_by=["event_sk"])
-        .join(read(STAR.bridge), "event_sk")
-        .groupBy("session_sk")
-        .agg(
+    def counted(plays: DataFrame) -> DataFrame:
+        return plays.groupBy("session_sk").agg(
             F.count("*").alias("plays"),
             F.count_distinct("artist").alias("artists"),
             F.sum("is_last_listen_event").alias("last_plays"),
         )
-    )
+
+    facts, songs, bridge = read(STAR.event_fact), read(STAR.song_dim), read(STAR.bridge)
+    named = lookup_join(facts, songs, ["song_sk"], spread_by=["event_sk"])
+    plays = per_key(named.join(bridge, "event_sk"), ["session_sk"], counted, skewed_like=bridge)
     measures = ("session_start_ts", "session_end_ts", "session_duration")
     versions = current_versions(read(STAR.session_fact)).select("session_sk", *measures)
     sessions = read(STAR.session_dim).join(versions, "session_sk").join(plays, "session_sk")

@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 
 from tunemart.schemas.tables import Table
 from tunemart.session import in_parallel
-from tunemart.sources.folders import list_folder
+from tunemart.sources.folders import COMPRESSED, list_folder
 from tunemart.sources.stores import BigQueryStore, JdbcStore
 from tunemart.warehouse.ledger import Snapshot, Warehouse
 
@@ -76,7 +76,7 @@ def _written_state(
         if name.startswith(prefix) and "_SUCCESS" in list_folder(spark, f"{states}/{name}"):
             return f"{states}/{name}"
     path = f"{states}/{prefix}{time.time_ns()}"
-    table.to_stored(snapshot.read(table)).write.format(file_format).save(path)
+    table.to_stored(snapshot.read(table)).write.format(file_format).options(**COMPRESSED).save(path)
     return path
 
 
